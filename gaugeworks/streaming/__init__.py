@@ -1,0 +1 @@
+"""Running operators on Structured Streaming, exactly once and across restarts."""

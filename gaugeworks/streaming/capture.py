@@ -1,0 +1,121 @@
+"""Polling a table for the rows beyond a cursor."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gaugeworks.operators.screening import passes, required
+from gaugeworks.session import shared_folder
+from gaugeworks.sources.folders import Batch, Commits
+from gaugeworks.sources.tables import Sink
+from gaugeworks.sources.workspace import Workspace
+from gaugeworks.streaming.pace import Pace
+
+
+@dataclass(frozen=True)
+class Poll:
+    """What one poll did. Timestamps in the ``cursor`` are epoch microseconds."""
+
+    number: int
+    row_count: int
+    cursor: list | None
+
+
+class Capture:
+    """Sends the rows of a table that lie beyond a stored cursor to a sink, poll after poll.
+
+    The cursor is made of ``columns``, compared in their order. A rising id sees inserts only. A
+    timestamp also sees updates, but misses rows that tie with the cursor; timestamp and id
+    together don't. ``prepare`` turns the captured rows, with their ``poll`` number, into what
+    the sink takes.
+
+    A poll first fixes its upper bound, then writes, and stores the cursor last. If it is
+    interrupted, the next repeats it with the same bound.
+    """
+
+    def __init__(
+        self,
+        work: Workspace,
+        name: str,
+        columns: Sequence[str],
+        sink: Sink,
+        prepare: Callable[[DataFrame], DataFrame],
+    ):
+        self._name = name
+        self._columns = list(columns)
+        self._sink = sink
+        self._prepare = prepare
+        self._started = Commits(work.progress(name) / "started")
+        self._finished = Commits(work.progress(name) / "finished")
+
+    def poll(self, source: DataFrame) -> Poll:
+        finished, started = self._finished.latest(), self._started.latest()
+        cursor = finished.note["cursor"] if finished else None
+        if started is None or (finished and finished.number == started.number):
+            bounds = self._look_ahead(source, cursor)
+            started = self._started.add(lambda folder, _: bounds)
+        poll = Poll(started.number + 1, started.note["row_count"], started.note["cursor"])
+
+        if poll.row_count or not self._sink.exists():
+            wanted = self._beyond(source, cursor) & ~self._beyond(source, poll.cursor)
+            rows = _stable(source.where(wanted)).select(F.lit(poll.number).alias("poll"), "*")
+            self._sink.write(self._prepare(rows), Batch(self._name, poll.number))
+        self._finished.add(lambda folder, _: {"cursor": poll.cursor})
+        for log in (self._started, self._finished):
+            log.discard_own(keep=[started.number])
+        return poll
+
+    def pending(self, source: DataFrame) -> DataFrame:
+        """The rows that the next poll would capture."""
+        finished = self._finished.latest()
+        return source.where(self._beyond(source, finished.note["cursor"] if finished else None))
+
+    def _look_ahead(self, source: DataFrame, cursor: list | None) -> dict:
+        has_null = ~passes(required(*self._columns))
+        places = [
+            F.unix_micros(name).alias(name) if _is_time(source, name) else F.col(name)
+            for name in self._columns
+        ]
+        row_count, nulls, greatest = (
+            source.where(self._beyond(source, cursor) | has_null)
+            .agg(F.count("*"), F.count_if(has_null), F.max(F.struct(*places)))
+            .collect()[0]
+        )
+        if nulls:
+            raise ValueError(f"{nulls} rows have nulls in the cursor columns {self._columns}")
+        return {"row_count": row_count, "cursor": list(greatest) if row_count else cursor}
+
+    def _beyond(self, source: DataFrame, cursor: list | None) -> Column:
+        """Plain comparisons with constants, which a database or a Parquet scan can evaluate."""
+        if cursor is None:
+            return F.lit(True)
+        beyond = F.lit(False)
+        for name, value in reversed(list(zip(self._columns, cursor))):
+            bound = F.timestamp_micros(F.lit(value)) if _is_time(source, name) else F.lit(value)
+            beyond = (F.col(name) > bound) | ((F.col(name) == bound) & beyond)
+        return beyond
+
+
+def poll_times(pace: Pace) -> Iterator[None]:
+    """Yield once, or, for a job that keeps running, again after every pause."""
+    yield
+    while pace.every_seconds is not None:
+        time.sleep(pace.every_seconds)
+        yield
+
+
+def _is_time(rows: DataFrame, name: str) -> bool:
+    return dict(rows.dtypes)[name] == "timestamp"
+
+
+def _stable(rows: DataFrame) -> DataFrame:
+    """Rows that read the same every time. Files do; a database is copied to the shared folder."""
+    if rows.inputFiles():
+        return rows
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -1,0 +1,37 @@
+"""Consuming a topic as a group that handles each record once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeworks.operators import offsets
+from gaugeworks.sources.tables import MergedTable
+from gaugeworks.sources.workspace import Workspace
+from gaugeworks.streaming.pace import Pace
+from gaugeworks.streaming.steps import Handler, Outputs, Step, run_steps
+
+
+def committed_offsets(work: Workspace, group: str) -> MergedTable:
+    """The offsets that a group has handled, at about one bit each."""
+    return MergedTable(work.progress(group) / "offsets", offsets.merge_offset_sets)
+
+
+def consume(records: DataFrame, work: Workspace, group: str, pace: Pace, handle: Handler) -> None:
+    """Like ``run_steps``, but ``handle`` gets each record once, however often it is delivered.
+
+    The offsets are committed after the outputs are written. They are kept as a set and not as a
+    high-water mark, so nothing is lost if the files of a log are read in another order.
+    """
+    committed = committed_offsets(work, group)
+
+    def step_once(delivered: DataFrame, step: Step) -> Outputs:
+        fresh = offsets.distinct_records(delivered)
+        handled = committed.read_before(step.batch)
+        if handled is not None:
+            lowest = delivered.agg(F.min("record_offset")).collect()[0][0] or 0
+            fresh = offsets.not_in_set(fresh, offsets.from_offset(handled, lowest))
+        step.write(handle(fresh, step))
+        return {committed: offsets.offset_set(delivered)}
+
+    run_steps(records, work, group, pace, step_once)

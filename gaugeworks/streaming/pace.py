@@ -1,0 +1,51 @@
+"""How a streaming job takes its input."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+
+
+@dataclass(frozen=True)
+class Pace:
+    """By default a run treats the files at hand as a backlog: it reads them all and stops.
+
+    Attributes:
+        live: More input is on its way. Windows and event-time rules wait ``disorder_ms`` for
+            stragglers, and what is still open when the run stops is kept for the next.
+        disorder_ms: How far behind the newest event time live input may arrive.
+        every_seconds: Keep running, and look for new input this often. Needs ``live``.
+        files_per_batch: Read at most this many files per micro-batch, oldest first.
+    """
+
+    live: bool = False
+    disorder_ms: int = 5_000
+    every_seconds: float | None = None
+    files_per_batch: int | None = None
+
+    def __post_init__(self):
+        if self.every_seconds is not None and not self.live:
+            raise ValueError("a job that keeps running has live input")
+        if self.disorder_ms < 0:
+            raise ValueError("disorder_ms must not be negative")
+
+    def until_caught_up(self) -> Pace:
+        """The same pace, but stopping when the input at hand has been read."""
+        return replace(self, every_seconds=None)
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        if self.files_per_batch is None:
+            return spark.readStream
+        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+
+    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+        if self.every_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+BACKLOG = Pace()

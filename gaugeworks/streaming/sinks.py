@@ -1,0 +1,60 @@
+"""The common ways from a stream into one table. Each returns the table as it is afterwards."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from gaugeworks.sources.tables import Sink
+from gaugeworks.sources.workspace import Workspace
+from gaugeworks.streaming.pace import Pace
+from gaugeworks.streaming.steps import run_steps, wait_for
+
+
+def start_appending(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> StreamingQuery:
+    """Start Spark's own exactly-once Parquet sink on the table ``name``."""
+    writer = stream.writeStream.format("parquet").option("path", work.files(name).root.path)
+    return pace.start(writer, work.progress(name).path)
+
+
+def read_appended(stream: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """What ``start_appending`` has written of the stream so far."""
+    return work.spark.read.schema(stream.schema).parquet(work.files(name).root.path)
+
+
+def start_preview(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> StreamingQuery:
+    """Start printing the first rows of every micro-batch. Only those rows are computed."""
+    writer = stream.writeStream.foreachBatch(lambda rows, _: rows.show(truncate=False))
+    return pace.start(writer, work.progress(f"{name}_preview").path)
+
+
+def append_stream(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> DataFrame:
+    """Append a stream to the table ``name`` as it is."""
+    if work.database:
+        return write_stream(stream, work, name, pace, work.table(name))
+    wait_for(start_appending(stream, work, name, pace))
+    return read_appended(stream, work, name)
+
+
+def write_stream(
+    stream: DataFrame,
+    work: Workspace,
+    job: str,
+    pace: Pace,
+    sink: Sink,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Write a stream to any sink, each micro-batch as ``prepare`` gives it."""
+    run_steps(stream, work, job, pace, lambda rows, step: {sink: prepare(rows)})
+    return sink.read()
+
+
+def append_results(
+    stream: DataFrame, work: Workspace, name: str, pace: Pace, operator: Callable[..., DataFrame]
+) -> DataFrame:
+    """Append what ``operator(rows, memory=...)`` makes of each micro-batch to the table ``name``."""
+    table = work.table(name)
+    run_steps(stream, work, name, pace, lambda rows, step: {table: operator(rows, memory=step)})
+    return table.read()

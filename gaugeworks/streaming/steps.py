@@ -1,0 +1,140 @@
+"""Handling a stream micro-batch by micro-batch, with several outputs and carried state.
+
+Spark may hand the same micro-batch to ``foreachBatch`` twice. So each becomes a numbered step:
+sinks skip a step that they already hold, and the state that a step leaves behind counts only
+once all its outputs are written. A stop at any point neither loses nor doubles a row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from gaugeworks.operators.memory import Memory
+from gaugeworks.session import side_by_side
+from gaugeworks.sources.folders import Batch, Commit, Commits, Folder
+from gaugeworks.sources.tables import Sink
+from gaugeworks.sources.workspace import Workspace
+from gaugeworks.streaming.pace import Pace
+
+
+class Step(Memory):
+    """One micro-batch of a job, and the memory that links it to the steps before and after."""
+
+    lasting = True
+
+    def __init__(self, spark: SparkSession, job: str, start: Commit, previous: Commit | None):
+        self.batch = Batch(job, start.number)
+        self.closing = start.note["closing"]
+        self.disorder_ms = start.note["disorder_ms"]
+        self._spark = spark
+        self._previous = previous
+        self._values = dict(previous.note["values"]) if previous else {}
+        self._remembered: dict[str, DataFrame] = {}
+        self._cached: list[DataFrame] = []
+
+    def recall(self, name: str) -> DataFrame | None:
+        if self._previous is None or name not in self._previous.note["schemas"]:
+            return None
+        schema = StructType.fromJson(self._previous.note["schemas"][name])
+        return self._spark.read.schema(schema).parquet((self._previous.folder / name).path)
+
+    def remember(self, name: str, rows: DataFrame) -> None:
+        if name in self._remembered:
+            raise ValueError(f"two operators of one job both remember {name!r}")
+        self._remembered[name] = rows
+
+    def value(self, name: str) -> Any:
+        return self._values.get(name)
+
+    def note(self, name: str, value: Any) -> None:
+        self._values[name] = value
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        self._cached.append(rows.persist())
+        return rows
+
+    def write(self, outputs: Outputs) -> None:
+        """Write some outputs now, because the rest of the step must come after them."""
+        side_by_side(self._spark, self._writes(outputs))
+
+    def _writes(self, outputs: Outputs) -> list[Callable[[], None]]:
+        return [partial(sink.write, rows, self.batch) for sink, rows in outputs.items()]
+
+    def _run(self, handle: Handler, rows: DataFrame, state: Folder) -> dict[str, Any]:
+        try:
+            writes = self._writes(handle(rows, self))
+            for name, kept in self._remembered.items():
+                writes.append(partial(kept.write.parquet, (state / name).path))
+            side_by_side(self._spark, writes)
+        finally:
+            for cached in reversed(self._cached):
+                cached.unpersist()
+        schemas = {name: kept.schema.jsonValue() for name, kept in self._remembered.items()}
+        return {"schemas": schemas, "values": self._values}
+
+
+Outputs = Mapping[Sink, DataFrame]
+Handler = Callable[[DataFrame, Step], Outputs]
+
+
+def run_steps(
+    stream: DataFrame, work: Workspace, job: str, pace: Pace, handle: Handler
+) -> dict[str, Any]:
+    """Give each micro-batch to ``handle``, and write the rows that it returns for each sink.
+
+    A run over a backlog ends with a closing step, in which operators let go of whatever they
+    held back. Returns the values that the steps have noted.
+    """
+    progress = work.progress(job)
+    started, finished = Commits(progress / "started"), Commits(progress / "finished")
+
+    def take_step(rows: DataFrame, micro_batch: int | None, closing: bool) -> None:
+        # A repeated step keeps the settings of its first attempt, so that its outputs agree.
+        start = started.latest()
+        if start is None or start.note["micro_batch"] != micro_batch:
+            disorder_ms = pace.disorder_ms if pace.live else None
+            note = {"micro_batch": micro_batch, "closing": closing, "disorder_ms": disorder_ms}
+            start = started.add(lambda folder, _: note)
+
+        def run(state: Folder, previous: Commit | None) -> dict[str, Any]:
+            return Step(rows.sparkSession, job, start, previous)._run(handle, rows, state)
+
+        finished.add(run, Batch(job, start.number))
+        started.discard_own(keep=[start.number])
+        finished.discard_own(keep=[start.number])
+
+    def close_input() -> None:
+        take_step(work.spark.createDataFrame([], stream.schema).limit(0), None, closing=True)
+
+    interrupted = started.latest()
+    if interrupted and interrupted.note["micro_batch"] is None:
+        close_input()
+
+    in_one_batch = not pace.live and pace.files_per_batch is None
+    writer = stream.writeStream.foreachBatch(partial(take_step, closing=in_one_batch))
+    wait_for(pace.start(writer, (progress / "stream").path))
+
+    start, end = started.latest(), finished.latest()
+    caught_up = start and end and start.number == end.number
+    if start is None or (caught_up and not pace.live and not start.note["closing"]):
+        close_input()
+        end = finished.latest()
+    return end.note["values"] if end else {}
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until the queries end. If one fails or the wait is interrupted, stop them all."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()

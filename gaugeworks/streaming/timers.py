@@ -1,0 +1,58 @@
+"""Timers on the machine's clock, kept in Spark's state store."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def wall_clock_alerts(moves: DataFrame, hold_ms: int) -> DataFrame:
+    """Alert when ``hold_ms`` have passed on the machine's clock since a rise without a fall.
+
+    ``moves`` is a stream with one row per sensor and ``step``, as ``rising.net_moves`` gives
+    them, so a sensor's group stays small however many readings it sent. A sensor has state only
+    while its timer is set.
+    """
+
+    def keep_timer(
+        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        set_at = state.get[0] if state.exists else None
+        if set_at is not None and now >= set_at + hold_ms:
+            yield pd.DataFrame({"sensor_id": key, "timer_set_ms": set_at, "alert_ms": now})
+            set_at = None
+        if not state.hasTimedOut:
+            for move in pd.concat(chunks).sort_values("step").itertuples():
+                if move.fell:
+                    set_at = None
+                if move.rose and set_at is None:
+                    set_at = now
+        if set_at is None:
+            state.remove()
+        else:
+            state.update((set_at,))
+            state.setTimeoutDuration(set_at + hold_ms - now)
+
+    return moves.groupBy("sensor_id").applyInPandasWithState(
+        keep_timer,
+        outputStructType="sensor_id string, timer_set_ms bigint, alert_ms bigint",
+        stateStructType="timer_set_ms bigint",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+    )
+
+
+def stop_when_idle(query: StreamingQuery) -> None:
+    """Stop a query once it has no timer left. With such timers it would never end by itself."""
+    try:
+        while not query.awaitTermination(0.05):
+            progress = query.lastProgress
+            if progress and progress.stateOperators and not progress.stateOperators[0].numRowsTotal:
+                break
+    finally:
+        query.stop()
