@@ -52,12 +52,16 @@ def mentioned_terms(text: Column | str, terms: Iterable[str]) -> Column:
 def shard_of(identifier: Column | str, shards: int) -> Column:
     """The number that an id ends in, modulo ``shards``; 0 if it ends in no ASCII digit.
 
-    The number may have any length: one beyond 64 bits is reduced digit by digit.
+    The number may have any length.
     """
+    if 100 % shards == 0:
+        # The last two digits decide the remainder, which is much quicker to find.
+        last_digits = F.regexp_extract(F.right(identifier, F.lit(2)), r"[0-9]*\z", 0)
+        return F.coalesce(last_digits.try_cast("int") % shards, F.lit(0))
     digits = F.regexp_extract(identifier, r"(?<![0-9])[0-9]++\z", 0)
-    reduced = F.aggregate(
+    digit_by_digit = F.aggregate(
         F.regexp_extract_all(digits, F.lit("[0-9]"), 0),
         long(0),
         lambda rest, digit: (rest * 10 + digit.cast("long")) % shards,
     )
-    return F.coalesce(digits.try_cast("long") % shards, reduced).cast("int")
+    return F.coalesce(digits.try_cast("long") % shards, digit_by_digit).cast("int")

@@ -23,7 +23,8 @@ def profile_checks() -> Checks:
 def nested_records(profiles: DataFrame) -> DataFrame:
     """The nested part of each profile, with the address type as an enum symbol or null."""
     symbol = F.expr("if(customer_address.type = 'PO BOX', 'PO_BOX', customer_address.type)")
-    address = F.col("customer_address").withField("type", F.when(symbol.isin(*ADDRESS_TYPES), symbol))
+    known = F.when(symbol.isin(*ADDRESS_TYPES), symbol)
+    address = F.col("customer_address").withField("type", known)
     return profiles.select(
         "profile_id", "customer_emails", address.alias("customer_address"), "signup_ts"
     )

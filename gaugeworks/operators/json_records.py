@@ -20,7 +20,8 @@ def with_document(rows: DataFrame, data: str) -> DataFrame:
     under a session setting, which this switches on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("document", parse_document(data))
+    # As the output of a generator, the parse is not copied into later filters and run again.
+    return rows.withColumn("document", F.explode(F.array(parse_document(data))))
 
 
 def check_records(

@@ -42,7 +42,7 @@ def with_watermark(
             F.greatest(F.max(time), long(clock_before)),
         ).collect()[0]
         overlaps = None not in (first_seq, seq_before) and first_seq <= seq_before
-        if overlaps and memory.disorder_ms is None:
+        if overlaps and memory.checks_order:
             raise ValueError(OUT_OF_ORDER)
         memory.note("clock_ms", clock)
         memory.note("clock_seq", last_seq)

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numbers import LONG_MIN
+
+_FIXED_WIDTH = {"boolean", "int", "bigint", "float", "double", "date", "timestamp"}
+
 
 def union_all(*parts: DataFrame | None) -> DataFrame:
     """All rows of the parts that are given, matched by column name. Absent columns are null."""
@@ -31,8 +35,13 @@ def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _one_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
+    types = {name: data_type for name, data_type in rows.dtypes if name not in keys}
+    if [types.get(name) for name in order] == ["bigint"] and set(types.values()) <= _FIXED_WIDTH:
+        # Column by column, Spark can aggregate these in a hash table and needs no sort.
+        place = F.coalesce(order[0], F.lit(LONG_MIN))
+        chosen = rows.groupBy(*keys).agg(*(choose(name, place).alias(name) for name in types))
+        return chosen.select(*rows.columns)
+    chosen = rows.groupBy(*keys).agg(choose(F.struct(*types), F.struct(*order)).alias("_row"))
     return chosen.selectExpr(*(f"`{n}`" if n in keys else f"_row.`{n}`" for n in rows.columns))
 
 

@@ -13,6 +13,7 @@ from gaugeworks.functions.text import utf8_text
 
 PARTITION = ["topic", "partition_no"]
 RECORD_ID = [*PARTITION, "record_offset"]
+BLOCK_ID = [*PARTITION, "block"]
 
 _BLOCK = "shiftright(record_offset, 6)"
 _BIT = "shiftleft(1L, int(record_offset & 63))"
@@ -36,13 +37,13 @@ def offset_set(records: DataFrame, *per_block: Column) -> DataFrame:
 
 
 def merge_offset_sets(sets: DataFrame) -> DataFrame:
-    return sets.groupBy(*PARTITION, "block").agg(F.bit_or("mask").alias("mask"))
+    return sets.groupBy(*BLOCK_ID).agg(F.bit_or("mask").alias("mask"))
 
 
 def not_in_set(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records whose offsets the set doesn't hold."""
     blocked = records.withColumn("block", F.expr(_BLOCK))
-    matched = blocked.join(offsets, [*PARTITION, "block"], "left")
+    matched = blocked.join(offsets, BLOCK_ID, "left")
     return matched.where(f"coalesce(mask, 0) & {_BIT} = 0").select(*records.columns)
 
 

@@ -19,17 +19,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gaugeworks.functions.numbers import LONG_MIN, column, count_at_most, long
+from gaugeworks.functions.numbers import LONG_MIN, column, long
 from gaugeworks.operators.memory import Memory
 from gaugeworks.operators.merges import union_all
 from gaugeworks.session import shuffle_width
 
 SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 20
+SAMPLES_PER_SLICE = 32
+LEAST_ROWS_PER_TASK = 10_000
+# Up to this many rows in all, no key is worth cutting.
+FEW_ROWS = 50_000
 
-# A slice is named by its key's hash, with the slice's own number in the lowest bits.
+# A slice is named by its key's hash plus its own number within the key, 0 for a whole key.
 _SLICE = "_slice"
-_NUMBER_BITS = 16
+_TASK = "_task"
 
 OUT_OF_ORDER = (
     "a backlog holds rows with a lower seq than rows already handled;"
@@ -83,26 +86,29 @@ def running(
     twice of them at once, so cache it if it is costly to compute.
     """
     slices = _Slices(rows, keys, order)
-    values = _with_values(rows, folds).withColumn(_SLICE, slices.of_row)
+    values = slices.label(_with_values(rows, folds))
     if start is not None:
         start = start.withColumn(_SLICE, slices.of_key)
-    parts = [values, start]
-    if slices.is_cut is not None:
+    if slices.is_cut is None:
+        # Whole keys are shuffled by themselves, which a later grouping by them can reuse.
+        placement = list(keys or [_SLICE])
+        seeded = union_all(values, start).repartition(*placement)
+    else:
         summaries = _fold_groups(values.where(slices.is_cut), [_SLICE, *keys], order, folds)
         if start is not None:
             summaries = union_all(summaries, start.where(slices.is_cut))
-        parts.append(_seeds(summaries, keys, folds))
-    seeded = union_all(*parts)
-    if slices.is_cut is None and keys:
-        # Nothing is cut, so a later grouping by the same keys can reuse this shuffle.
-        seeded = seeded.repartition(*keys)
+        # Slices are dealt out to the tasks in turn; hashing them would pile some up.
+        placement = [_TASK, *keys]
+        seeded = union_all(values, start, _seeds(summaries, keys, folds))
+        seeded = seeded.withColumn(_TASK, F.pmod(_SLICE, F.lit(slices.tasks)).cast("int"))
+        seeded = seeded.repartitionById(slices.tasks, _TASK)
 
     # Seed rows have no place in the order, so they come first and are told apart by that.
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    in_slice = Window.partitionBy(_SLICE, *placement).orderBy(*order)
     results = {
         name: fold.of(name).over(_frame(in_slice, fold.scope)) for name, fold in folds.items()
     }
-    return seeded.withColumns(results).where(F.col(order[0]).isNotNull()).drop(_SLICE)
+    return seeded.withColumns(results).where(F.col(order[0]).isNotNull()).drop(_SLICE, _TASK)
 
 
 def totals(
@@ -143,7 +149,7 @@ def by_arrival(
         return running(rows, keys, ["seq"], folds)
 
     result = running(rows, keys, ["seq"], {**folds, "last_seq": Fold("max", long(None))}, start)
-    if memory.disorder_ms is None:
+    if memory.checks_order:
         in_order = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
         result = result.where(F.assert_true(in_order, OUT_OF_ORDER).isNull())
     return result.drop("last_seq")
@@ -156,32 +162,60 @@ class _Slices:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.of_key = F.shiftleft(F.xxhash64(*keys), _NUMBER_BITS) if keys else long(0)
-        self.of_row = self.of_key
-        self.is_cut: Column | None = None
-
-        place = [self.of_key.alias("_key"), *order]
-        places = rows.select(*place)
-        cuts = self._choose_cuts(places)
-        if cuts:
-            table = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(places.schema))
-            number = count_at_most(table, F.struct(*place), len(cuts)) + 1
-            self.is_cut = self.of_key.isin(sorted({cut["_key"] for cut in cuts}))
-            self.of_row = self.of_key + F.when(self.is_cut, number).otherwise(0)
+        self.of_key = _key_hash(keys)
+        places = rows.select(self.of_key.alias("_key"), *order)
+        count = places.count()
+        self.tasks = max(2, min(shuffle_width(rows.sparkSession), count // LEAST_ROWS_PER_TASK))
+        self._cuts = []
+        if count > (FEW_ROWS if keys else 0):
+            self._cuts = self._choose_cuts(places, count, SLICES_PER_TASK * self.tasks)
+        self._cut_type = places.schema
+        cut_keys = sorted({cut["_key"] for cut in self._cuts})
+        self.is_cut = self.of_key.isin(cut_keys) if cut_keys else None
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, found by a binary search that Spark can compile.
+
+        Each step of the search is a column that refers to the one before it.
+        """
+        if self.is_cut is None:
+            return rows.withColumn(_SLICE, self.of_key)
+        cuts = F.from_json(F.lit(json.dumps(self._cuts, default=str)), ArrayType(self._cut_type))
+        steps, passed = [], "0"
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            reached = self._reaches_cut(f"{passed} + {(1 << bit) - 1}")
+            steps.append(f"{passed} + if(_is_cut AND ({reached}), {1 << bit}, 0) AS _passed_{bit}")
+            passed = f"_passed_{bit}"
+        return (
+            rows.withColumns({"_cuts": cuts, "_key": self.of_key, "_is_cut": self.is_cut})
+            .selectExpr("*", *steps)
+            .select(*rows.columns, F.expr(f"_key + {passed} + int(_is_cut) AS {_SLICE}"))
+        )
+
+    def _reaches_cut(self, index: str) -> str:
+        """Whether a row is at or after a cut, compared column by column to allocate nothing."""
+        pairs = [(f"`{name}`", f"get(_cuts.`{name}`, {index})") for name in self._cut_type.names]
+        *leading, (value, cut) = pairs
+        test = f"{value} >= {cut}"
+        for value, cut in reversed(leading):
+            test = f"{value} > {cut} OR {value} = {cut} AND ({test})"
+        return test
 
     @staticmethod
-    def _choose_cuts(places: DataFrame) -> list[dict]:
-        wanted = min(SLICES_PER_TASK * shuffle_width(places.sparkSession), 2**_NUMBER_BITS - 1)
-        share = min(1.0, wanted * SAMPLES_PER_SLICE / max(places.count(), 1))
+    def _choose_cuts(places: DataFrame, count: int, slices: int) -> list[dict]:
+        share = min(1.0, slices * SAMPLES_PER_SLICE / count)
         sample = sorted(places.sample(share, seed=0).collect())
-        if not sample:
-            return []
-        cuts = [sample[len(sample) * number // wanted] for number in range(1, wanted)]
+        cuts = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
         # A key that only one cut hits is smaller than two slices, and is left whole.
         hits = Counter(cut["_key"] for cut in cuts)
         return [cut.asDict() for cut in dict.fromkeys(cuts) if hits[cut["_key"]] > 1]
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """A hash with room to add a slice's number."""
+    return F.shiftright(F.xxhash64(*keys), 1) if keys else long(0)
+
+
 def _with_values(rows: DataFrame, folds: Folds) -> DataFrame:
     return rows.withColumns({name: column(fold.value) for name, fold in folds.items()})
 
@@ -201,7 +235,8 @@ def _fold_groups(
 
 def _seeds(summaries: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
     """Turn one summary per slice into what each slice must know about its key's other slices."""
-    in_key = Window.partitionBy(F.shiftright(_SLICE, _NUMBER_BITS), *keys).orderBy(_SLICE)
+    # Without keys these few rows form one group, which is named so that Spark doesn't warn.
+    in_key = Window.partitionBy(*(keys or [F.col(_SLICE) >= 0])).orderBy(_SLICE)
 
     def seed(name: str, fold: Fold) -> Column:
         if fold.scope == "all":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import LONG_MIN, count_at_most, long
 from gaugeworks.functions.times import MINUTE_MS, SECOND_MS, window_start
 from gaugeworks.operators.event_time import release, released_until
+from gaugeworks.operators.jumps import with_previous
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
 from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.ordered import previous, running, totals
@@ -24,29 +25,6 @@ BLOCK_MS = 10 * MINUTE_MS
 _BLOCK = ["sensor_id", "block_ms"]
 
 
-def rising_message(hold_ms: int) -> Column:
-    seconds = f"{hold_ms / SECOND_MS:g} second" + ("" if hold_ms == SECOND_MS else "s")
-    return F.concat(
-        F.lit("Temperature of sensor "),
-        "sensor_id",
-        F.lit(f" monotonically increased for {seconds}"),
-    )
-
-
-def net_moves(steps: DataFrame, *groups: Column | str) -> DataFrame:
-    """What a group of readings does to a timer: whether any ``fell``, and any ``rose`` after that.
-
-    A reading without a predecessor, or after a temperature of exactly 0, counts as a fall.
-    """
-    fell = F.expr("coalesce(previous_temperature, 0) = 0 OR temperature < previous_temperature")
-    rose = ~fell & F.expr("temperature > previous_temperature")
-    return (
-        steps.where(fell | rose)
-        .groupBy(*groups)
-        .agg(F.bool_or(fell).alias("fell"), F.max_by(rose, "seq").alias("rose"))
-    )
-
-
 def rising_alerts(
     readings: DataFrame, hold_ms: int = SECOND_MS, memory: Memory = WHOLE_INPUT
 ) -> DataFrame:
@@ -61,7 +39,7 @@ def rising_alerts(
 
     # A straggler on live input counts from the moment that the job has reached.
     moment = F.greatest("ts_ms", long(handled_until)).alias("ts_ms")
-    moves = union_all(net_moves(steps, "sensor_id", moment), memory.recall("timers"))
+    moves = union_all(_net_moves(steps, "sensor_id", moment), memory.recall("timers"))
     block_ms = max(BLOCK_MS, hold_ms)
     rises = memory.cache(_lasting_rises(moves, hold_ms, block_ms))
     timers = _thinned_out(rises, hold_ms, block_ms)
@@ -72,10 +50,58 @@ def rising_alerts(
         as_moves = {"fell": F.lit(False), "rose": F.lit(True)}
         memory.remember("timers", timers.where(~has_run_out).withColumns(as_moves))
         timers = timers.where(has_run_out)
-    message = rising_message(hold_ms)
+    message = _message(hold_ms)
     return timers.select("sensor_id", due.alias("alert_ms"), message.alias("message"))
 
 
+def wall_clock_alerts(
+    readings: DataFrame, now_ms: int, hold_ms: int = SECOND_MS, memory: Memory = WHOLE_INPUT
+) -> DataFrame:
+    """The same rule on the machine's clock, for readings that all arrive at ``now_ms``.
+
+    Timers that have run out by then raise their alerts before the readings take effect.
+    """
+    moves = _net_moves(with_previous(readings, memory), "sensor_id")
+    timers = memory.recall("timers")
+    if timers is None:
+        sensors = moves.withColumn("alert_ms", long(None))
+    else:
+        sensors = moves.join(timers, "sensor_id", "full")
+    still_set = F.expr(f"if(alert_ms > {now_ms} AND fell IS NOT TRUE, alert_ms, NULL)")
+    due = F.coalesce(still_set, F.when(F.col("rose"), long(now_ms + hold_ms)))
+    now_set = sensors.select("sensor_id", due.alias("alert_ms")).where("alert_ms IS NOT NULL")
+
+    run_out = now_set.limit(0) if timers is None else timers.where(F.col("alert_ms") <= now_ms)
+    if memory.closing:
+        run_out = run_out.unionByName(now_set)
+    else:
+        memory.remember("timers", now_set)
+    return run_out.withColumn("message", _message(hold_ms))
+
+
+def _message(hold_ms: int) -> Column:
+    seconds = f"{hold_ms / SECOND_MS:g} second" + ("" if hold_ms == SECOND_MS else "s")
+    return F.concat(
+        F.lit("Temperature of sensor "),
+        "sensor_id",
+        F.lit(f" monotonically increased for {seconds}"),
+    )
+
+
+def _net_moves(steps: DataFrame, *groups: Column | str) -> DataFrame:
+    """What a group of readings does to a timer: whether any ``fell``, and any ``rose`` after that.
+
+    A reading without a predecessor, or after a temperature of exactly 0, counts as a fall.
+    """
+    fell = F.expr("coalesce(previous_temperature, 0) = 0 OR temperature < previous_temperature")
+    rose = ~fell & F.expr("temperature > previous_temperature")
+    return (
+        steps.where(fell | rose)
+        .groupBy(*groups)
+        .agg(F.bool_or(fell).alias("fell"), F.max_by(rose, "seq").alias("rose"))
+    )
+
+
 def _lasting_rises(moves: DataFrame, hold_ms: int, block_ms: int) -> DataFrame:
     """Per block, the sorted ``times`` of the rises that no fall follows within ``hold_ms``."""
     own_block = window_start("ts_ms", block_ms)
@@ -90,6 +116,7 @@ def _lasting_rises(moves: DataFrame, hold_ms: int, block_ms: int) -> DataFrame:
     return (
         moves.withColumn("block_ms", F.explode(blocks))
         .withColumn("next_fall_ms", F.min(F.when(F.col("fell"), F.col("ts_ms"))).over(later))
+        .where(F.col("block_ms") == own_block)
         .where(f"rose AND (next_fall_ms IS NULL OR next_fall_ms >= ts_ms + {hold_ms})")
         .groupBy(*_BLOCK)
         .agg(F.sort_array(F.collect_list("ts_ms")).alias("times"))

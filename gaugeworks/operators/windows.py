@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import celsius, column
 from gaugeworks.functions.text import ASCII_WHITESPACE, split_tokens
 from gaugeworks.functions.times import SECOND_MS, steps_in, window_end, window_start
+from gaugeworks.operators.merges import last_by_key
 from gaugeworks.operators.ordered import Fold, Folds, row_count
 from gaugeworks.session import shuffle_width
 
@@ -46,6 +47,11 @@ class WindowSummary:
     def __post_init__(self):
         steps_in(self.size_ms, self._step_ms)
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a row of the summary."""
+        return [self.key, self.label]
+
     def of(self, rows: DataFrame) -> DataFrame:
         """The summary of a table or of one micro-batch."""
         pane = window_end("ts_ms", self._step_ms).alias(self.label)
@@ -66,7 +72,7 @@ class WindowSummary:
     def merge(self, summaries: DataFrame, *implied: str) -> DataFrame:
         """Combine summaries of separate rows. ``implied`` columns follow from key and label."""
         merged = [fold.of(name).alias(name) for name, fold in self.folds.items()]
-        grouped = summaries.groupBy(self.key, self.label, *implied).agg(*merged)
+        grouped = summaries.groupBy(*self.keys, *implied).agg(*merged)
         return grouped.drop(*implied).withColumns(dict(self.derived))
 
     def of_live(self, stream: DataFrame, disorder_ms: int) -> DataFrame:
@@ -121,6 +127,10 @@ def temperature_range(size_ms: int = 5 * SECOND_MS) -> WindowSummary:
     return WindowSummary("sensor_id", size_ms, folds)
 
 
+def highest_temperature(size_ms: int = 10 * SECOND_MS) -> WindowSummary:
+    return WindowSummary("sensor_id", size_ms, {"max_temperature": Fold("max", "temperature")})
+
+
 def coldest_reading(size_ms: int = 15 * SECOND_MS) -> WindowSummary:
     """The whole ``coldest`` reading; of equally cold ones, the first to arrive."""
     reading = F.struct("temperature", "seq", "ts_ms", "location")
@@ -153,13 +163,9 @@ def with_window(rows: DataFrame, size_ms: int) -> DataFrame:
 
 def latest_maximum(readings: DataFrame, size_ms: int = 10 * SECOND_MS) -> DataFrame:
     """Each sensor's highest temperature in the latest window that holds a reading of it."""
-    end, value = window_end("ts_ms", size_ms), F.col("temperature")
-    return merge_latest_maxima(
-        readings.select("sensor_id", end.alias("window_end_ms"), value.alias("max_temperature"))
-    )
+    return last_by_key(highest_temperature(size_ms).of(readings), ["sensor_id"], ["window_end_ms"])
 
 
 def merge_latest_maxima(maxima: DataFrame) -> DataFrame:
-    """The latest window wins, and within it the highest value: one maximum of pairs."""
-    latest = F.max(F.struct("window_end_ms", "max_temperature")).alias("_latest")
-    return maxima.groupBy("sensor_id").agg(latest).select("sensor_id", "_latest.*")
+    """The latest window wins, and within it the highest value."""
+    return last_by_key(maxima, ["sensor_id"], ["window_end_ms", "max_temperature"])

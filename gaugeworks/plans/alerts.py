@@ -20,13 +20,18 @@ from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.readings import FREEZING_BELOW, usable
 from gaugeworks.operators.sensors import current_sensors
 from gaugeworks.plans.feeds import usable_readings
-from gaugeworks.sources.inputs import Source, literal_table, read_table, stream_table
+from gaugeworks.sources.inputs import (
+    Source,
+    literal_table,
+    read_table,
+    stream_table,
+    with_heartbeat,
+)
 from gaugeworks.sources.schemas import SENSOR_CONTROLS
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import append_results, read_appended, start_appending
+from gaugeworks.streaming.sinks import append_results
 from gaugeworks.streaming.steps import Outputs, Step, run_steps
-from gaugeworks.streaming.timers import stop_when_idle, wall_clock_alerts
 
 
 def jump_alerts(
@@ -85,35 +90,21 @@ def rising_alerts_wall_clock(
 ) -> DataFrame:
     """Warn about rising temperatures by the machine's clock, even when event time stalls.
 
-    One stream reduces each micro-batch to what it does to each sensor's timer, and a second
-    keeps the timers. ``timer_set_ms`` and ``alert_ms`` are wall-clock times. A backlog arrives
-    in one instant, so it warns about the sensors whose last change was a rise.
+    A heartbeat makes the job look at its timers at every trigger, also while no reading comes.
+    ``alert_ms`` is the wall-clock time at which a timer ran out. A backlog arrives in one
+    instant, so it warns about the sensors whose last change was a rise.
     """
-    work, name = Workspace.of(spark, output), "wall_clock_alerts"
-    moves = work.files("temperature_moves")
-
-    def reduce_to_moves(readings: DataFrame, step: Step) -> Outputs:
-        net = rising.net_moves(jumps.with_previous(readings, step), "sensor_id")
-        return {moves: net.withColumn("step", long(step.batch.number))}
+    work = Workspace.of(spark, output)
+    table = work.table("wall_clock_alerts")
 
-    def follow_readings(at: Pace) -> None:
-        readings = usable_readings(spark, source, at).drop("ts_ms")
-        run_steps(readings, work, "temperature_moves", at, reduce_to_moves)
+    def check_timers(rows: DataFrame, step: Step) -> Outputs:
+        readings = rows.where("seq IS NOT NULL")
+        alerts = rising.wall_clock_alerts(readings, step.time_ms, hold_ms, step)
+        return {} if table.exists() and alerts.isEmpty() else {table: alerts}
 
-    follow_readings(pace.until_caught_up())
-    stream = stream_table(
-        spark, work.folder.path, "temperature_moves", schema=moves.read().schema.toDDL()
-    )
-    alerts = wall_clock_alerts(stream, hold_ms).withColumn("message", rising.rising_message(hold_ms))
-    timers = start_appending(alerts, work, name, Pace(live=True, every_seconds=hold_ms / 4_000))
-    if pace.every_seconds is None:
-        stop_when_idle(timers)
-    else:
-        try:
-            follow_readings(pace)
-        finally:
-            timers.stop()
-    return read_appended(alerts, work, name)
+    readings = usable_readings(spark, source, pace).drop("ts_ms")
+    run_steps(with_heartbeat(readings), work, "wall_clock_alerts", pace, check_timers)
+    return table.read()
 
 
 def fire_alerts(
@@ -145,7 +136,7 @@ def switch_gated_readings(
     ``switches`` takes the place of the command feed: triples of sensor, time and duration in
     milliseconds.
     """
-    commands = switches and [(sensor, at, "switch", length, None) for sensor, at, length in switches]
+    commands = switches and [(sensor, at, "switch", span, None) for sensor, at, span in switches]
     work = Workspace.of(spark, output)
     return _judge_by_commands(
         source, commands, controls.switch_controls, work, "gated_readings", pace, controls.gated

@@ -66,7 +66,8 @@ def customer_avro_publish(
 
     profiles = stream_table(spark, source, "customer_profiles", pace)
     run_steps(profiles, work, f"publish_{topic}", pace, publish)
-    return log.read().select("profile_id", "schema_id", lower_hex("record_value").alias("value_hex"))
+    value_hex = lower_hex("record_value").alias("value_hex")
+    return log.read().select("profile_id", "schema_id", value_hex)
 
 
 def payment_avro_publish(
@@ -95,7 +96,8 @@ def payment_avro_publish(
         records = accepted(payments, checks).withColumn("record_value", value)
         return {log: records, aside: rejected(payments, checks)}
 
-    run_steps(stream_table(spark, source, "payments", pace), work, f"publish_{topic}", pace, publish)
+    payments = stream_table(spark, source, "payments", pace)
+    run_steps(payments, work, f"publish_{topic}", pace, publish)
     return log.read().select("id", "amount", lower_hex("record_value").alias("value_hex"))
 
 
@@ -143,7 +145,13 @@ def customer_avro_consume_v2(
 ) -> DataFrame:
     """Read customers of all versions in the newer schema; old ones get its default email."""
     return avro_consume(
-        spark, source, output, topic=topic, reader_schema=CUSTOMER_V2, group="customers_v2", pace=pace
+        spark,
+        source,
+        output,
+        topic=topic,
+        reader_schema=CUSTOMER_V2,
+        group="customers_v2",
+        pace=pace,
     )
 
 
@@ -157,7 +165,13 @@ def customer_avro_consume_v1(
 ) -> DataFrame:
     """Read customers of all versions in the older schema, for a consumer that is not upgraded."""
     return avro_consume(
-        spark, source, output, topic=topic, reader_schema=CUSTOMER_V1, group="customers_v1", pace=pace
+        spark,
+        source,
+        output,
+        topic=topic,
+        reader_schema=CUSTOMER_V1,
+        group="customers_v1",
+        pace=pace,
     )
 
 
@@ -171,7 +185,13 @@ def payment_avro_consume(
 ) -> DataFrame:
     """Decode a topic of payments into the typed table ``received_payments``."""
     return avro_consume(
-        spark, source, output, topic=topic, reader_schema=PAYMENT, group="received_payments", pace=pace
+        spark,
+        source,
+        output,
+        topic=topic,
+        reader_schema=PAYMENT,
+        group="received_payments",
+        pace=pace,
     )
 
 

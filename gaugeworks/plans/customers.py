@@ -148,7 +148,9 @@ def customer_files_evolve(spark: SparkSession, source: Source, output: Output =
     return both.select("profile_id", "reader_version", *rest)
 
 
-def customer_flatten_nested(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def customer_flatten_nested(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Carry nested profiles through Avro files, and flatten them into one row per email.
 
     The files, with a nested record, an array, a union, an enum and a timestamp, go to

@@ -30,7 +30,8 @@ def _violation(name: str) -> str:
 
 _CUSTOMERS = f"""{records_of("customers_json")},
 customers AS (
-    SELECT partition_no, record_offset, coalesce(json_type(document) = 'OBJECT', false) AS is_object,
+    SELECT partition_no, record_offset,
+           coalesce(json_type(document) = 'OBJECT', false) AS is_object,
            {", ".join(map(_state, _TYPES))},
            [{", ".join(f"{name}_is" for name in _SECOND_VERSION)}] AS states
     FROM (SELECT *, {as_json("try(decode(record_value))")} AS document FROM records))"""

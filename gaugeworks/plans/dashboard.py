@@ -189,7 +189,9 @@ def sustained_alerts(
     return Workspace.of(spark, output).save("alert_states", states)
 
 
-def dashboard_minute_rollup(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def dashboard_minute_rollup(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Temperature, pressure, smoke alerts and model per sensor and minute, in one table.
 
     The three measurements are stacked and aggregated together, which needs no outer joins. The

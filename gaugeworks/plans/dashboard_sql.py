@@ -108,7 +108,8 @@ FROM buckets GROUP BY ALL"""
 PANEL_SELECTED_SERIES = f"""
 WITH {_POINTS}
 SELECT sensor_id,
-       row_number() OVER (PARTITION BY sensor_id ORDER BY reading_timestamp, reading_id) AS position,
+       row_number() OVER (PARTITION BY sensor_id ORDER BY reading_timestamp, reading_id)
+           AS position,
        reading_id, reading_timestamp, reading_value
 FROM points WHERE sensor_id IN ('1', '2') AND {_AGE_MICROS} < 60000000"""
 

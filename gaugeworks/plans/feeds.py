@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from gaugeworks.operators import readings as ops
 from gaugeworks.operators.merges import new_rows, union_all
 from gaugeworks.operators.readings import PARIS, READING, RIO, TOKYO, Site
-from gaugeworks.session import side_by_side
 from gaugeworks.sources.inputs import Source, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import append_stream, start_preview
-from gaugeworks.streaming.steps import Outputs, Step, run_steps, wait_for
+from gaugeworks.streaming.sinks import append_stream, previewed
+from gaugeworks.streaming.steps import Outputs, Step, run_steps
 
 
 def usable_readings(spark: SparkSession, source: Source, pace: Pace, *extra: str) -> DataFrame:
@@ -38,10 +38,8 @@ def celsius_feed(
     """
     work = Workspace.of(spark, output)
     converted = ops.in_celsius(stream_table(spark, source, "sensor_readings", pace))
-    actions = [lambda: append_stream(converted, work, "celsius_feed", pace)]
-    if preview:
-        actions.append(lambda: wait_for(start_preview(converted, work, "celsius_feed", pace)))
-    return side_by_side(spark, actions)[0]
+    with previewed(converted, work, "celsius_feed", pace) if preview else nullcontext():
+        return append_stream(converted, work, "celsius_feed", pace)
 
 
 def sensor_id_tokens(

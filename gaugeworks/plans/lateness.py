@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import HOUR_MS, MINUTE_MS, window_start
@@ -101,6 +101,13 @@ def window_avg_on_time(
     return lateness.on_time_means(readings, size_ms, delay_ms)
 
 
+def bounded_watermark(
+    spark: SparkSession, source: Source, *, delay_ms: int = DELAY_MS
+) -> DataFrame:
+    """Show the watermark that each reading meets on arrival, to trace why it was or wasn't late."""
+    return _replay_watermark(spark, source, delay_ms, marker=None)
+
+
 def marker_watermark(
     spark: SparkSession, source: Source, *, marker: str = "sensor_1", delay_ms: int = MINUTE_MS
 ) -> DataFrame:
@@ -108,9 +115,7 @@ def marker_watermark(
 
     Another sensor whose clock runs ahead then cannot make everyone else late.
     """
-    readings = usable(read_table(spark, source, "sensor_readings")).drop("temperature")
-    judged = lateness.with_watermark(readings, delay_ms, F.col("sensor_id") == marker)
-    return judged.withColumn("is_late", lateness.is_late())
+    return _replay_watermark(spark, source, delay_ms, F.col("sensor_id") == marker)
 
 
 def arrival_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,3 +136,11 @@ def arrival_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
     named = {f"p{percent}_delay_ms": F.col("at")[n] for n, percent in enumerate(percents)}
     return hours.withColumns(named).drop("at")
+
+
+def _replay_watermark(
+    spark: SparkSession, source: Source, delay_ms: int, marker: Column | None
+) -> DataFrame:
+    readings = usable(read_table(spark, source, "sensor_readings")).drop("temperature")
+    judged = lateness.with_watermark(readings, delay_ms, marker)
+    return judged.withColumn("is_late", lateness.is_late())

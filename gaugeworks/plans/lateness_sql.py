@@ -43,6 +43,11 @@ SELECT sensor_id, window_end_ms, count(*) FILTER (NOT late) AS on_time_count,
        avg({CELSIUS}) AS complete_celsius
 FROM judged GROUP BY ALL"""
 
+BOUNDED_WATERMARK = f"""
+WITH {_MARKED}
+SELECT seq, sensor_id, ts_ms, watermark_ms, coalesce(ts_ms < watermark_ms, false) AS is_late
+FROM marked"""
+
 MARKER_WATERMARK = f"""
 WITH {READINGS}
 SELECT seq, sensor_id, ts_ms,

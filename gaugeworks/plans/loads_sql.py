@@ -38,7 +38,8 @@ SELECT 'readings' AS load_name, count(*) AS rows_read, 0::BIGINT AS rows_skipped
        count(*) AS target_rows
 FROM db_readings
 UNION ALL
-SELECT 'updates', count(*), count(*) FILTER (reading_id NOT IN (SELECT reading_id FROM db_readings)),
+SELECT 'updates', count(*),
+       count(*) FILTER (reading_id NOT IN (SELECT reading_id FROM db_readings)),
        (SELECT count(*) FROM db_readings)
 FROM db_changes
 UNION ALL

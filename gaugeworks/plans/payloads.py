@@ -134,7 +134,8 @@ def reading_envelopes_unwrap(
     log = work.topic("uniform_readings", partitions, "source_offset bigint, source_partition int")
     schema = record_schemas.ENVELOPE_READING
     fields = parse_schema(schema).spark_type
-    value = envelopes.envelope_of(fields, "reading") if publish_wrapped else json_line(*fields.names)
+    bare, enveloped = json_line(*fields.names), envelopes.envelope_of(fields, "reading")
+    value = enveloped if publish_wrapped else bare
 
     def unwrap(records: DataFrame, step: Step) -> Outputs:
         found = step.cache(envelopes.unwrap(_values(records), schema))
@@ -169,7 +170,7 @@ def topic_to_series_means(
     """
     work = Workspace.of(spark, output)
     points, bad = work.files("series_points"), work.files("series_points_rejected")
-    means = work.merged_table("series_means", merge_bucket_means)
+    means = work.merged_table("series_means", ["sensor_id", "bucket_start_ms"], merge_bucket_means)
 
     def add(records: DataFrame, step: Step) -> Outputs:
         found = step.cache(envelopes.unpack_blocks(_values(records), record_schemas.BLOCK_POINT))
@@ -207,7 +208,8 @@ def _unpack(
     def publish(posted: DataFrame, step: Step) -> Outputs:
         records = step.cache(expand(posted))
         ok = records.where("status = 'ok'").drop("evidence")
-        return {log: ok, good: ok, bad: records.where("status != 'ok'").select(*_OUTCOME, "evidence")}
+        others = records.where("status != 'ok'").select(*_OUTCOME, "evidence")
+        return {log: ok, good: ok, bad: others}
 
     posted = stream_table(work.spark, source, "rest_batches", pace)
     run_steps(posted.where(F.col("body_format") == body_format), work, name, pace, publish)

@@ -29,7 +29,8 @@ _BLOCKS = f"""{records_of("reading_blocks")},
 {json_elements("records", "partition_no, record_offset", "try(decode(record_value))", "data")}"""
 
 _OUTCOME = """request_id, position,
-       CASE WHEN position < 0 THEN 'bad_request' WHEN ok THEN 'ok' ELSE 'bad_record' END AS status"""
+       CASE WHEN position < 0 THEN 'bad_request' WHEN ok THEN 'ok' ELSE 'bad_record' END
+           AS status"""
 
 _PARTITION = f"if(ok, {json_member('element', 'partition', 'INTEGER')}, NULL) AS partition_no"
 
@@ -66,7 +67,8 @@ def _typed(fields: dict[str, str]) -> str:
 REST_BINARY_UNPACK = f"""
 WITH {_posted("binary")},
 judged AS (
-    SELECT *, json_exists(element, '$.value') AND {_is_base64("key")} AND {_is_base64("value")} AS ok
+    SELECT *,
+           json_exists(element, '$.value') AND {_is_base64("key")} AND {_is_base64("value")} AS ok
     FROM elements)
 SELECT {_OUTCOME}, {_hex("key")}, {_hex("value")}, {_PARTITION} FROM judged"""
 

@@ -44,7 +44,8 @@ def post_keyword_feed(
     log = work.topic(topic, partitions, "seq bigint, post_id bigint, terms string")
 
     def publish(feed: DataFrame, step: Step) -> Outputs:
-        found = F.when(F.col("route") == STATUSES, F.array_join(mentioned_terms("text", terms), ","))
+        listed = F.array_join(mentioned_terms("text", terms), ",")
+        found = F.when(F.col("route") == STATUSES, listed)
         records = parse_messages(feed).select("seq", "post_id", found.alias("terms"), _as_value())
         return {log: step.cache(records.where(F.col("terms") != ""))}
 

@@ -19,7 +19,8 @@ messages AS (
                 IF strlen(word) = length(word)])) AS mentions
     FROM members),
 live AS (
-    SELECT * FROM messages QUALIFY seq = max(seq) OVER (PARTITION BY post_id) AND route = 'statuses')
+    SELECT * FROM messages
+    QUALIFY seq = max(seq) OVER (PARTITION BY post_id) AND route = 'statuses')
 """
 
 POST_KEYWORD_FEED = f"""

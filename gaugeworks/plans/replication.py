@@ -21,7 +21,14 @@ from gaugeworks.operators.envelopes import envelope_of, payload_of
 from gaugeworks.operators.framing import framed
 from gaugeworks.operators.merges import audit_replica
 from gaugeworks.sources.folders import Batch
-from gaugeworks.sources.inputs import Source, literal_table, read_table, stream_table, stream_topic
+from gaugeworks.sources.inputs import (
+    Source,
+    is_volatile,
+    literal_table,
+    read_table,
+    stream_table,
+    stream_topic,
+)
 from gaugeworks.sources.record_schemas import CAPTURED_READING
 from gaugeworks.sources.registry import register
 from gaugeworks.sources.schemas import DB_READINGS
@@ -30,7 +37,7 @@ from gaugeworks.streaming.capture import Capture, Poll, poll_times
 from gaugeworks.streaming.pace import BACKLOG, Pace
 from gaugeworks.streaming.sinks import write_stream
 
-KEY, TIME = "reading_id", "reading_timestamp"
+TABLE, KEY, TIME = "db_readings", "reading_id", "reading_timestamp"
 
 _HEADERS = f"poll int, {KEY} bigint"
 _POLL_REPORT = "poll int, captured_rows bigint, rows_behind bigint, lag_ms bigint, took_ms bigint"
@@ -112,7 +119,7 @@ def replica_upsert_sink(
     """
     work = Workspace.of(spark, output)
     replica = work.keyed_table("replica", [KEY], version="change_seq")
-    first_load = read_table(spark, source, "db_readings").select(long(None).alias("change_seq"), "*")
+    first_load = read_table(spark, source, TABLE).select(long(None).alias("change_seq"), "*")
     replica.load(first_load, Batch("first_load"))
     changes = stream_table(spark, source, "db_changes", pace)
     return write_stream(changes, work, "replica_upsert_sink", pace, replica).drop("change_seq")
@@ -126,18 +133,18 @@ def replicate_through_topic(
     Returns each source key with the replica's row and its ``state``: 'current', or 'stale' or
     'missing' where a slow transaction committed behind the cursor.
     """
-    replication = Replication(Workspace.of(spark, output))
+    replication = Replication(Workspace.of(spark, output), volatile=is_volatile(source, TABLE))
     for _ in poll_times(pace):
-        replication.advance(read_table(spark, source, "db_readings"))
-    return replication.audit(read_table(spark, source, "db_readings"))
+        replication.advance(read_table(spark, source, TABLE))
+    return replication.audit(read_table(spark, source, TABLE))
 
 
 def live_replication(
     spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = BACKLOG
 ) -> DataFrame:
     """Keep replicating a table that is being written to, and report each poll's rows and lag."""
-    replication = Replication(Workspace.of(spark, output))
-    return replication.follow(partial(read_table, spark, source, "db_readings"), poll_times(pace))
+    replication = Replication(Workspace.of(spark, output), volatile=is_volatile(source, TABLE))
+    return replication.follow(partial(read_table, spark, source, TABLE), poll_times(pace))
 
 
 class Replication:
@@ -147,8 +154,15 @@ class Replication:
     Records are keyed by id, which makes a row's offsets the order of its versions.
     """
 
-    def __init__(self, work: Workspace, topic: str = "db_readings_events", partitions: int = 3):
+    def __init__(
+        self,
+        work: Workspace,
+        topic: str = "db_readings_events",
+        partitions: int = 3,
+        volatile: bool = False,
+    ):
         self._work = work
+        self._volatile = volatile
         self._topic = topic
         self._schema = StructType.fromDDL(DB_READINGS)
         enveloped = partial(_keyed_records, value=envelope_of(self._schema, "reading"))
@@ -158,7 +172,7 @@ class Replication:
 
     def advance(self, source: DataFrame) -> Poll:
         """Poll the source once, and bring the replica up to the end of the topic."""
-        poll = self.capture.poll(source)
+        poll = self.capture.poll(source, self._volatile)
         self.catch_up()
         return poll
 
@@ -195,7 +209,7 @@ class Replication:
 
 def _poll(spark: SparkSession, source: Source, capture: Capture, pace: Pace) -> None:
     for _ in poll_times(pace):
-        capture.poll(read_table(spark, source, "db_readings"))
+        capture.poll(read_table(spark, source, TABLE), is_volatile(source, TABLE))
 
 
 def _keyed_records(rows: DataFrame, value: Column) -> DataFrame:

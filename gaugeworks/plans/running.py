@@ -35,7 +35,8 @@ def watched_sensor_running_max(
 ) -> DataFrame:
     """With every reading of one sensor, its highest Celsius temperature so far and its time."""
     watched = usable_readings(spark, source, pace).where(F.col("sensor_id") == sensor)
-    return append_results(watched, Workspace.of(spark, output), "watched_peaks", pace, running.peaks)
+    work = Workspace.of(spark, output)
+    return append_results(watched, work, "watched_peaks", pace, running.peaks)
 
 
 def high_count_by_shard(
@@ -81,7 +82,8 @@ def last_temperature_table(
     """
     work = Workspace.of(spark, output)
     table = work.keyed_table("last_temperatures", ["sensor_id"], version="seq")
-    latest = write_stream(usable_readings(spark, source, pace), work, "last_temperatures", pace, table)
+    readings = usable_readings(spark, source, pace)
+    latest = write_stream(readings, work, "last_temperatures", pace, table)
     return latest.select("sensor_id", "seq", "ts_ms", "temperature")
 
 

@@ -23,7 +23,7 @@ from gaugeworks.sources.inputs import Source, stream_lines, stream_table, stream
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.consumer import consume
 from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import read_appended, start_appending
+from gaugeworks.streaming.sinks import append_stream, read_appended, start_appending
 from gaugeworks.streaming.steps import Outputs, Step, run_steps, wait_for
 
 BOARD_SENSORS = ("sensor_0", "sensor_1", "sensor_2", "sensor_3", "sensor_4")
@@ -54,7 +54,8 @@ def window_avg_celsius(
         )
         means = read_appended(closed, work, f"{name}_live")
     else:
-        table, aside = work.merged_table(name, summary.merge), work.files("ignored_readings")
+        table = work.merged_table(name, summary.keys, summary.merge)
+        aside = work.files("ignored_readings")
 
         def summarise(rows: DataFrame, step: Step) -> Outputs:
             return {table: summary.of(usable(rows)), aside: rejected(rows, reading_checks())}
@@ -92,6 +93,20 @@ def window_min_max(
     return _summarise(readings, Workspace.of(spark, output), "temperature_ranges", summary, pace)
 
 
+def window_max(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    size_ms: int = 10_000,
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """The highest temperature of each sensor in every window: the history of the lookup table."""
+    summary = windows.highest_temperature(size_ms)
+    readings = usable_readings(spark, source, pace)
+    return _summarise(readings, Workspace.of(spark, output), "temperature_maxima", summary, pace)
+
+
 def window_coldest_reading(
     spark: SparkSession,
     source: Source,
@@ -143,7 +158,7 @@ def latest_window_max(
     ``maximum_board`` shows the values of ``board_sensors`` side by side, 0.0 for those with none.
     """
     work = Workspace.of(spark, output)
-    maxima = work.merged_table("latest_maxima", windows.merge_latest_maxima)
+    maxima = work.merged_table("latest_maxima", ["sensor_id"], windows.merge_latest_maxima)
     one_row = work.snapshot("maximum_board")
 
     def refresh(readings: DataFrame, step: Step) -> Outputs:
@@ -154,6 +169,33 @@ def latest_window_max(
     return maxima.read()
 
 
+def latest_max_board(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    sensors: Sequence[str] = BOARD_SENSORS,
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """Bring the table of latest maxima up to date, and return its one-row board."""
+    work = Workspace.of(spark, output)
+    latest_window_max(spark, source, work, board_sensors=sensors, pace=pace)
+    return work.snapshot("maximum_board").read()
+
+
+def assign_windows(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    size_ms: int = 30_000,
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """Label each reading with its tumbling window, for consumers that aggregate by themselves."""
+    labelled = windows.with_window(usable_readings(spark, source, pace), size_ms)
+    return append_stream(labelled, Workspace.of(spark, output), "windowed_readings", pace)
+
+
 def sliding_word_count(
     spark: SparkSession,
     source: Source,
@@ -170,7 +212,7 @@ def sliding_word_count(
     Lines are split at every ASCII white-space character. No line is too late to count.
     """
     work, summary = Workspace.of(spark, output), windows.word_counts(size_ms, slide_ms)
-    table = work.merged_table("word_counts", summary.merge)
+    table = work.merged_table("word_counts", summary.keys, summary.merge)
 
     def count(records: DataFrame, step: Step) -> Outputs:
         line, time = utf8_text("record_value"), F.unix_millis("record_time")
@@ -208,6 +250,6 @@ def _summarise(
         closed = summary.of_live(stream, pace.disorder_ms)
         wait_for(start_appending(closed, work, f"{name}_live", pace))
         return read_appended(closed, work, f"{name}_live")
-    table = work.merged_table(name, summary.merge)
+    table = work.merged_table(name, summary.keys, summary.merge)
     run_steps(stream, work, name, pace, lambda rows, step: {table: summary.of(rows)})
     return table.read()

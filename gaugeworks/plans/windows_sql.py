@@ -47,12 +47,26 @@ SELECT sensor_id, window_end_ms, tick_ms, count(*) AS reading_count,
        avg(temperature) AS avg_temperature, tick_ms = window_end_ms AS is_final
 FROM seen GROUP BY ALL"""
 
+WINDOW_MAX = f"""
+WITH {READINGS}
+SELECT sensor_id, {end_of(10000)} AS window_end_ms, max(temperature) AS max_temperature
+FROM readings GROUP BY ALL"""
+
 LATEST_WINDOW_MAX = f"""
-WITH {READINGS},
-maxima AS (
-    SELECT sensor_id, {end_of(10000)} AS window_end_ms, max(temperature) AS max_temperature
-    FROM readings GROUP BY ALL)
-SELECT * FROM maxima QUALIFY window_end_ms = max(window_end_ms) OVER (PARTITION BY sensor_id)"""
+SELECT * FROM ({WINDOW_MAX})
+QUALIFY window_end_ms = max(window_end_ms) OVER (PARTITION BY sensor_id)"""
+
+LATEST_MAX_BOARD = f"""
+SELECT coalesce(COLUMNS(*), 0) FROM (
+    PIVOT (SELECT sensor_id, max_temperature FROM ({LATEST_WINDOW_MAX}))
+    ON sensor_id IN ('sensor_0', 'sensor_1', 'sensor_2', 'sensor_3', 'sensor_4')
+    USING max(max_temperature))"""
+
+ASSIGN_WINDOWS = f"""
+WITH {READINGS}
+SELECT seq, sensor_id, ts_ms, temperature, {floor_to("ts_ms", 30000)} AS window_start_ms,
+       {end_of(30000)} AS window_end_ms
+FROM readings"""
 
 SLIDING_WORD_COUNT = f"""
 WITH {records_of("text_lines")},

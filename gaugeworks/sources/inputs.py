@@ -26,6 +26,7 @@ from gaugeworks.streaming.pace import BACKLOG, Pace
 
 Source = Union[str, Mapping[str, Union[str, DataFrame]]]
 
+JDBC = "jdbc:"
 KAFKA = "kafka://"
 SOCKET = "socket://"
 TOPICS = "topic_records"
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return place
     if place.startswith(KAFKA) and name == TOPICS:
         return read_kafka(spark, place.removeprefix(KAFKA), None)
-    if place.startswith("jdbc:"):
+    if place.startswith(JDBC):
         rows = DatabaseTable(spark, place, name).read()
         return rows.to(StructType.fromDDL(schema)) if schema else rows
     if schema is None:
@@ -47,6 +48,12 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return _load_files(spark.read, Folder(spark, place) / f"{name}.parquet", schema)
 
 
+def is_volatile(source: Source, name: str) -> bool:
+    """Whether a table that ``read_table`` gave can still change. Files are listed only once."""
+    place = _place_of(source, name)
+    return isinstance(place, str) and place.startswith((JDBC, KAFKA))
+
+
 def stream_table(
     spark: SparkSession, source: Source, name: str, pace: Pace = BACKLOG, schema: str | None = None
 ) -> DataFrame:
@@ -92,6 +99,13 @@ def stream_lines(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     )
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add a row of nulls at every trigger, so that there is a micro-batch even without input."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch")
+    empty_rows = beats.options(rowsPerBatch=1, numPartitions=1).load().select()
+    return stream.unionByName(empty_rows, allowMissingColumns=True)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows given as values. They become a constant of the plan; no Python worker starts."""
     schema = StructType.fromDDL(ddl)

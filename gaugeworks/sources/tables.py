@@ -93,13 +93,15 @@ class MergedTable(_FileTable):
     A write costs as much as its own rows, not as much as the table. Whenever ``MERGE_AFTER``
     parts of one generation have piled up they are rewritten as one of the next, so a reader
     opens only logarithmically many. ``merge`` reduces rows to one per key; it must give the same
-    result however the rows were grouped before. The rows of one write have distinct keys.
+    result however the rows were grouped before. The keys of one write are distinct, and
+    hold no nulls.
     """
 
     MERGE_AFTER = 8
 
-    def __init__(self, root: Folder, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, root: Folder, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
         super().__init__(root)
+        self._keys = list(keys)
         self._merge = merge
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -135,9 +137,17 @@ class MergedTable(_FileTable):
         return [*commit.note["earlier_parts"], commit.number]
 
     def _read_parts(self, commit: Commit, parts: Sequence[int]) -> DataFrame:
-        rows = self._scan(commit, [self.commits.folder(part) for part in parts], COMMIT_COLUMN)
-        columns = rows.columns[:-1]
-        return (self._merge(rows) if len(parts) > 1 else rows).select(*columns)
+        oldest, *younger = [self.commits.folder(part) for part in parts]
+        if not younger:
+            return self._scan(commit, [oldest])
+        # The oldest part is usually by far the largest. Only its keys that were written again
+        # are merged, so it needs no shuffle when Spark finds the others small enough to broadcast.
+        base = self._scan(commit, [oldest], COMMIT_COLUMN)
+        changes = self._scan(commit, younger, COMMIT_COLUMN)
+        columns, changed = base.columns[:-1], changes.select(*self._keys)
+        merged = self._merge(base.join(changed, self._keys, "left_semi").unionByName(changes))
+        untouched = base.join(changed, self._keys, "left_anti")
+        return untouched.select(*columns).unionByName(merged.select(*columns))
 
     def _merge_parts(self, commit: Commit) -> None:
         while True:
@@ -172,8 +182,7 @@ class KeyedTable(MergedTable):
 
     def __init__(self, root: Folder, keys: Sequence[str], version: str | None = None):
         order = [version, COMMIT_COLUMN] if version else [COMMIT_COLUMN]
-        super().__init__(root, lambda parts: last_by_key(parts, keys, order))
-        self._keys = keys
+        super().__init__(root, keys, lambda parts: last_by_key(parts, keys, order))
         self._version = version
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -55,10 +55,10 @@ class FileTopic(AppendTable):
             starts = self._end_offsets(previous)
             records = _addressed(rows, self._partitions, self._headers)
             start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})[partition_no]")
-            log = numbered(records, ["partition_no"], self._headers.names, "_place").select(
+            log = numbered(records, ["partition_no"], self._headers.names, "_number").select(
                 F.lit(self.name).alias("topic"),
                 "partition_no",
-                (start + F.col("_place") - 1).alias("record_offset"),
+                (start + F.col("_number") - 1).alias("record_offset"),
                 *records.columns[1:],
             )
             return {**self._save(log, folder), "start_offsets": starts}

@@ -71,8 +71,10 @@ class Workspace:
             return DatabaseTable(self.spark, self.database, name, keys, version)
         return KeyedTable(self.folder / name, keys, version)
 
-    def merged_table(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        return MergedTable(self.folder / name, merge)
+    def merged_table(
+        self, name: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    ) -> MergedTable:
+        return MergedTable(self.folder / name, keys, merge)
 
     def snapshot(self, name: str, partition_by: Sequence[str] = ()) -> SnapshotTable:
         return SnapshotTable(self.folder / name, partition_by)

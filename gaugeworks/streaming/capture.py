@@ -53,7 +53,12 @@ class Capture:
         self._started = Commits(work.progress(name) / "started")
         self._finished = Commits(work.progress(name) / "finished")
 
-    def poll(self, source: DataFrame) -> Poll:
+    def poll(self, source: DataFrame, volatile: bool = False) -> Poll:
+        """Capture what is new.
+
+        A sink may scan its rows several times. So those of a ``volatile`` source, which can
+        change between two scans as a database can, are first copied to the shared folder.
+        """
         finished, started = self._finished.latest(), self._started.latest()
         cursor = finished.note["cursor"] if finished else None
         if started is None or (finished and finished.number == started.number):
@@ -63,7 +68,10 @@ class Capture:
 
         if poll.row_count or not self._sink.exists():
             wanted = self._beyond(source, cursor) & ~self._beyond(source, poll.cursor)
-            rows = _stable(source.where(wanted)).select(F.lit(poll.number).alias("poll"), "*")
+            rows = source.where(wanted).select(F.lit(poll.number).alias("poll"), "*")
+            if volatile:
+                shared_folder(rows.sparkSession)
+                rows = rows.checkpoint()
             self._sink.write(self._prepare(rows), Batch(self._name, poll.number))
         self._finished.add(lambda folder, _: {"cursor": poll.cursor})
         for log in (self._started, self._finished):
@@ -111,11 +119,3 @@ def poll_times(pace: Pace) -> Iterator[None]:
 
 def _is_time(rows: DataFrame, name: str) -> bool:
     return dict(rows.dtypes)[name] == "timestamp"
-
-
-def _stable(rows: DataFrame) -> DataFrame:
-    """Rows that read the same every time. Files do; a database is copied to the shared folder."""
-    if rows.inputFiles():
-        return rows
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

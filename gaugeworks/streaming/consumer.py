@@ -12,18 +12,13 @@ from gaugeworks.streaming.pace import Pace
 from gaugeworks.streaming.steps import Handler, Outputs, Step, run_steps
 
 
-def committed_offsets(work: Workspace, group: str) -> MergedTable:
-    """The offsets that a group has handled, at about one bit each."""
-    return MergedTable(work.progress(group) / "offsets", offsets.merge_offset_sets)
-
-
 def consume(records: DataFrame, work: Workspace, group: str, pace: Pace, handle: Handler) -> None:
     """Like ``run_steps``, but ``handle`` gets each record once, however often it is delivered.
 
     The offsets are committed after the outputs are written. They are kept as a set and not as a
     high-water mark, so nothing is lost if the files of a log are read in another order.
     """
-    committed = committed_offsets(work, group)
+    committed = _committed_offsets(work, group)
 
     def step_once(delivered: DataFrame, step: Step) -> Outputs:
         fresh = offsets.distinct_records(delivered)
@@ -35,3 +30,14 @@ def consume(records: DataFrame, work: Workspace, group: str, pace: Pace, handle:
         return {committed: offsets.offset_set(delivered)}
 
     run_steps(records, work, group, pace, step_once)
+
+
+def committed_positions(work: Workspace, group: str) -> DataFrame:
+    """Per partition, how many records a group has handled, and its ``next_offset``."""
+    return offsets.positions(_committed_offsets(work, group).read())
+
+
+def _committed_offsets(work: Workspace, group: str) -> MergedTable:
+    """The offsets that a group has handled, at about one bit each."""
+    folder = work.progress(group) / "offsets"
+    return MergedTable(folder, offsets.BLOCK_ID, offsets.merge_offset_sets)

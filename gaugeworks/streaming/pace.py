@@ -36,9 +36,11 @@ class Pace:
         return replace(self, every_seconds=None)
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        # Left to itself, Spark skips a new file that is dated a week before the newest.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch is None:
-            return spark.readStream
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            return reader
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         if self.every_seconds is None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +25,17 @@ def read_appended(stream: DataFrame, work: Workspace, name: str) -> DataFrame:
     return work.spark.read.schema(stream.schema).parquet(work.files(name).root.path)
 
 
-def start_preview(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> StreamingQuery:
-    """Start printing the first rows of every micro-batch. Only those rows are computed."""
+@contextmanager
+def previewed(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> Iterator[None]:
+    """While a block runs, print the first rows of every micro-batch. Only those are computed."""
     writer = stream.writeStream.foreachBatch(lambda rows, _: rows.show(truncate=False))
-    return pace.start(writer, work.progress(f"{name}_preview").path)
+    query = pace.start(writer, work.progress(f"{name}_preview").path)
+    try:
+        yield
+        if pace.every_seconds is None:
+            query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def append_stream(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> DataFrame:
@@ -54,7 +62,7 @@ def write_stream(
 def append_results(
     stream: DataFrame, work: Workspace, name: str, pace: Pace, operator: Callable[..., DataFrame]
 ) -> DataFrame:
-    """Append what ``operator(rows, memory=...)`` makes of each micro-batch to the table ``name``."""
+    """Append what ``operator(rows, memory=...)`` makes of each micro-batch to a table."""
     table = work.table(name)
     run_steps(stream, work, name, pace, lambda rows, step: {table: operator(rows, memory=step)})
     return table.read()

@@ -7,6 +7,7 @@ once all its outputs are written. A stop at any point neither loses nor doubles
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugeworks.operators.memory import Memory
-from gaugeworks.session import side_by_side
+from gaugeworks.session import settings, side_by_side
 from gaugeworks.sources.folders import Batch, Commit, Commits, Folder
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
@@ -24,12 +25,18 @@ from gaugeworks.streaming.pace import Pace
 
 
 class Step(Memory):
-    """One micro-batch of a job, and the memory that links it to the steps before and after."""
+    """One micro-batch of a job, and the memory that links it to the steps before and after.
+
+    Attributes:
+        batch: What this step's writes are known by.
+        time_ms: When the step was first attempted, by the machine's clock.
+    """
 
     lasting = True
 
     def __init__(self, spark: SparkSession, job: str, start: Commit, previous: Commit | None):
         self.batch = Batch(job, start.number)
+        self.time_ms = start.note["time_ms"]
         self.closing = start.note["closing"]
         self.disorder_ms = start.note["disorder_ms"]
         self._spark = spark
@@ -56,7 +63,9 @@ class Step(Memory):
         self._values[name] = value
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        self._cached.append(rows.persist())
+        # The rows are read back at once, so compressing them would cost more than it saves.
+        with settings(self._spark, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+            self._cached.append(rows.persist())
         return rows
 
     def write(self, outputs: Outputs) -> None:
@@ -98,12 +107,18 @@ def run_steps(
         # A repeated step keeps the settings of its first attempt, so that its outputs agree.
         start = started.latest()
         if start is None or start.note["micro_batch"] != micro_batch:
-            disorder_ms = pace.disorder_ms if pace.live else None
-            note = {"micro_batch": micro_batch, "closing": closing, "disorder_ms": disorder_ms}
+            note = {
+                "micro_batch": micro_batch,
+                "closing": closing,
+                "disorder_ms": pace.disorder_ms if pace.live else None,
+                "time_ms": time.time_ns() // 1_000_000,
+            }
             start = started.add(lambda folder, _: note)
 
         def run(state: Folder, previous: Commit | None) -> dict[str, Any]:
-            return Step(rows.sparkSession, job, start, previous)._run(handle, rows, state)
+            step = Step(rows.sparkSession, job, start, previous)
+            step.checks_order = not pace.live
+            return step._run(handle, rows, state)
 
         finished.add(run, Batch(job, start.number))
         started.discard_own(keep=[start.number])

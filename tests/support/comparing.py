@@ -44,7 +44,7 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence])
 
 def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, of the same types, and the same rows."""
-    tables = [each.toArrow() if isinstance(each, DataFrame) else each for each in (result, expected)]
+    tables = [t.toArrow() if isinstance(t, DataFrame) else t for t in (result, expected)]
     found, wanted = ([(f.name, f.type.id) for f in table.schema] for table in tables)
     assert found == wanted, f"columns {tables[0].schema} are not {tables[1].schema}"
     assert_same_rows(tables[0], rows_of(tables[1]))
