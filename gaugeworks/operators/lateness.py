@@ -7,6 +7,8 @@ the feed happens to be cut. This one moves with every row, so a replay gives the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from gaugeworks.functions.times import SECOND_MS, window_end
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
 from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.ordered import OUT_OF_ORDER, Fold, running
-from gaugeworks.session import shuffle_width
+from gaugeworks.session import shuffle_width, side_by_side
 
 DELAY_MS = 5 * SECOND_MS
 
@@ -34,19 +36,12 @@ def with_watermark(
     With a ``marker`` condition, only the readings that meet it move the watermark.
     """
     time = F.col("ts_ms") if marker is None else F.when(marker, F.col("ts_ms"))
-    clock_before, seq_before = memory.value("clock_ms"), memory.value("clock_seq")
+    clock_before = memory.value("clock_ms")
+    folds = {"watermark_ms": Fold("max", time, "before")}
+    scans = [partial(running, readings, [], ["seq"], folds)]
     if memory.lasting:
-        first_seq, last_seq, clock = readings.agg(
-            F.min("seq"),
-            F.greatest(F.max("seq"), long(seq_before)),
-            F.greatest(F.max(time), long(clock_before)),
-        ).collect()[0]
-        overlaps = None not in (first_seq, seq_before) and first_seq <= seq_before
-        if overlaps and memory.checks_order:
-            raise ValueError(OUT_OF_ORDER)
-        memory.note("clock_ms", clock)
-        memory.note("clock_seq", last_seq)
-    timed = running(readings, [], ["seq"], {"watermark_ms": Fold("max", time, "before")})
+        scans.append(partial(_note_clock, readings, time, memory))
+    timed = side_by_side(readings.sparkSession, scans)[0]
     watermark = F.greatest("watermark_ms", long(clock_before)) - delay_ms
     return timed.withColumn("watermark_ms", watermark)
 
@@ -143,6 +138,20 @@ def on_time_means(
     )
 
 
+def _note_clock(readings: DataFrame, time: Column, memory: Memory) -> None:
+    """Note the greatest event time and arrival number so far, for the next piece of the feed."""
+    seq_before = memory.value("clock_seq")
+    first_seq, last_seq, clock = readings.agg(
+        F.min("seq"),
+        F.greatest(F.max("seq"), long(seq_before)),
+        F.greatest(F.max(time), long(memory.value("clock_ms"))),
+    ).collect()[0]
+    if memory.checks_order and None not in (first_seq, seq_before) and first_seq <= seq_before:
+        raise ValueError(OUT_OF_ORDER)
+    memory.note("clock_ms", clock)
+    memory.note("clock_seq", last_seq)
+
+
 def _in_windows(readings: DataFrame, size_ms: int, delay_ms: int, memory: Memory) -> DataFrame:
     judged = with_watermark(readings, delay_ms, memory=memory)
     return judged.withColumn("window_end_ms", window_end("ts_ms", size_ms))

@@ -43,6 +43,6 @@ def high_readings(readings: DataFrame, above: float, shards: int) -> DataFrame:
 
 def counts(rows: DataFrame, memory: Memory = WHOLE_INPUT, **keys: str) -> DataFrame:
     """Add running counts of the rows: ``counts(rows, n="shard")`` counts per shard into ``n``."""
-    for name, key in keys.items():
-        rows = by_arrival(rows, [key], {name: row_count()}, memory)
+    for done, (name, key) in enumerate(keys.items()):
+        rows = by_arrival(memory.cache(rows) if done else rows, [key], {name: row_count()}, memory)
     return rows
