@@ -26,6 +26,8 @@ from gaugeworks.functions.avro_schema import (
 
 # Each writer schema becomes part of the query plan, which bounds how many one query can take.
 MAX_WRITER_SCHEMAS = 1_000
+# Planning for up to this many schemas costs less than finding out which of them are in use.
+SMALL_REGISTRY = 16
 
 _SCHEMA_ID = """
     if(length(record_value) >= 5 AND substring(record_value, 1, 1) = X'00',
@@ -50,10 +52,15 @@ def framed(schema_id: int, schema_text: str) -> Column:
 
 
 def writer_schemas(records: DataFrame, registry: DataFrame) -> dict[int, str]:
-    """The registry's schemas that the records name, by id. Unusable ones count as unknown."""
-    named = records.selectExpr(f"{_SCHEMA_ID} AS schema_id").distinct()
-    used = registry.select("schema_id", "schema_text").join(named, "schema_id", "left_semi")
-    found = used.take(MAX_WRITER_SCHEMAS + 1)
+    """The registry's schemas by id; of a large registry, only those that the records name.
+
+    A schema that cannot be used is left out, so that it counts as unknown.
+    """
+    entries = registry.select("schema_id", "schema_text")
+    found = entries.take(SMALL_REGISTRY + 1)
+    if len(found) > SMALL_REGISTRY:
+        named = records.selectExpr(f"{_SCHEMA_ID} AS schema_id").distinct()
+        found = entries.join(named, "schema_id", "left_semi").take(MAX_WRITER_SCHEMAS + 1)
     if len(found) > MAX_WRITER_SCHEMAS:
         raise SchemaError(f"over {MAX_WRITER_SCHEMAS} schemas are in use; decode fewer topics")
     schemas = {}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,34 @@ from gaugeworks.functions.numbers import LONG_MIN
 _FIXED_WIDTH = {"boolean", "int", "bigint", "float", "double", "date", "timestamp"}
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with equal keys become one, in whatever groups they were merged before.
+
+    A rule is plain data, so a table can store it for its readers.
+
+    Attributes:
+        last_by: Keep the whole row that comes last in the order of these columns.
+        aggregates: Or else, for each column, the aggregate function that merges it.
+        derived: Further columns, as SQL over the aggregated ones.
+    """
+
+    keys: Sequence[str]
+    last_by: Sequence[str] = ()
+    aggregates: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if self.last_by:
+            return last_by_key(rows, self.keys, self.last_by)
+        merged = [F.expr(f"{how}(`{name}`) AS `{name}`") for name, how in self.aggregates.items()]
+        return self.complete(rows.groupBy(*self.keys).agg(*merged))
+
+    def complete(self, aggregated: DataFrame) -> DataFrame:
+        """Add the derived columns."""
+        return aggregated.selectExpr("*", *(f"{sql} AS `{n}`" for n, sql in self.derived.items()))
+
+
 def union_all(*parts: DataFrame | None) -> DataFrame:
     """All rows of the parts that are given, matched by column name. Absent columns are null."""
     present = [part for part in parts if part is not None]

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import utf8_text
+from gaugeworks.operators.merges import MergeRule
 
 PARTITION = ["topic", "partition_no"]
 RECORD_ID = [*PARTITION, "record_offset"]
-BLOCK_ID = [*PARTITION, "block"]
+
+# The union of results of ``offset_set``.
+OFFSET_SETS = MergeRule([*PARTITION, "block"], aggregates={"mask": "bit_or"})
 
 _BLOCK = "shiftright(record_offset, 6)"
 _BIT = "shiftleft(1L, int(record_offset & 63))"
@@ -36,14 +39,10 @@ def offset_set(records: DataFrame, *per_block: Column) -> DataFrame:
     return blocks.agg(F.expr(f"bit_or({_BIT}) AS mask"), *per_block)
 
 
-def merge_offset_sets(sets: DataFrame) -> DataFrame:
-    return sets.groupBy(*BLOCK_ID).agg(F.bit_or("mask").alias("mask"))
-
-
 def not_in_set(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records whose offsets the set doesn't hold."""
     blocked = records.withColumn("block", F.expr(_BLOCK))
-    matched = blocked.join(offsets, BLOCK_ID, "left")
+    matched = blocked.join(offsets, OFFSET_SETS.keys, "left")
     return matched.where(f"coalesce(mask, 0) & {_BIT} = 0").select(*records.columns)
 
 

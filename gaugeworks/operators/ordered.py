@@ -25,6 +25,7 @@ from gaugeworks.operators.merges import union_all
 from gaugeworks.session import shuffle_width
 
 SLICES_PER_TASK = 4
+MOST_SLICES = 2**15
 SAMPLES_PER_SLICE = 32
 LEAST_ROWS_PER_TASK = 10_000
 # Up to this many rows in all, no key is worth cutting.
@@ -33,6 +34,8 @@ FEW_ROWS = 50_000
 # A slice is named by its key's hash plus its own number within the key, 0 for a whole key.
 _SLICE = "_slice"
 _TASK = "_task"
+# True on the given rows. It is null on seed rows, which thereby come first.
+_IS_ROW = "_is_row"
 
 OUT_OF_ORDER = (
     "a backlog holds rows with a lower seq than rows already handled;"
@@ -81,12 +84,12 @@ def running(
 ) -> DataFrame:
     """Add one column per fold, accumulated per key in ascending ``order``.
 
-    The order columns are numbers or text without nulls. ``start`` holds values to continue
-    from, at most one row per key, as ``totals`` gives them. ``rows`` is scanned several times,
-    twice of them at once, so cache it if it is costly to compute.
+    The order columns are numbers or text; rows that tie in all of them come in any order.
+    ``start`` holds values to continue from, at most one row per key, as ``totals`` gives them.
+    ``rows`` is scanned twice by this call and twice by its result, so cache it if it is costly.
     """
     slices = _Slices(rows, keys, order)
-    values = slices.label(_with_values(rows, folds))
+    values = slices.label(_with_values(rows, folds).withColumn(_IS_ROW, F.lit(True)))
     if start is not None:
         start = start.withColumn(_SLICE, slices.of_key)
     if slices.is_cut is None:
@@ -103,12 +106,11 @@ def running(
         seeded = seeded.withColumn(_TASK, F.pmod(_SLICE, F.lit(slices.tasks)).cast("int"))
         seeded = seeded.repartitionById(slices.tasks, _TASK)
 
-    # Seed rows have no place in the order, so they come first and are told apart by that.
-    in_slice = Window.partitionBy(_SLICE, *placement).orderBy(*order)
+    in_slice = Window.partitionBy(_SLICE, *placement).orderBy(_IS_ROW, *order)
     results = {
         name: fold.of(name).over(_frame(in_slice, fold.scope)) for name, fold in folds.items()
     }
-    return seeded.withColumns(results).where(F.col(order[0]).isNotNull()).drop(_SLICE, _TASK)
+    return seeded.withColumns(results).where(_IS_ROW).drop(_SLICE, _TASK, _IS_ROW)
 
 
 def totals(
@@ -168,7 +170,8 @@ class _Slices:
         self.tasks = max(2, min(shuffle_width(rows.sparkSession), count // LEAST_ROWS_PER_TASK))
         self._cuts = []
         if count > (FEW_ROWS if keys else 0):
-            self._cuts = self._choose_cuts(places, count, SLICES_PER_TASK * self.tasks)
+            slices = min(SLICES_PER_TASK * self.tasks, MOST_SLICES)
+            self._cuts = self._choose_cuts(places, count, slices)
         self._cut_type = places.schema
         cut_keys = sorted({cut["_key"] for cut in self._cuts})
         self.is_cut = self.of_key.isin(cut_keys) if cut_keys else None
@@ -176,25 +179,27 @@ class _Slices:
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, found by a binary search that Spark can compile.
 
-        Each step of the search is a column that refers to the one before it.
+        The cuts form a search tree. Each of its levels is a constant array, and one column that
+        takes a row from its node on that level to the left or the right child.
         """
         if self.is_cut is None:
             return rows.withColumn(_SLICE, self.of_key)
-        cuts = F.from_json(F.lit(json.dumps(self._cuts, default=str)), ArrayType(self._cut_type))
-        steps, passed = [], "0"
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            reached = self._reaches_cut(f"{passed} + {(1 << bit) - 1}")
-            steps.append(f"{passed} + if(_is_cut AND ({reached}), {1 << bit}, 0) AS _passed_{bit}")
-            passed = f"_passed_{bit}"
+        levels, descent, node = {}, [], "0"
+        for height in reversed(range(len(self._cuts).bit_length())):
+            cuts = json.dumps(self._cuts[2**height - 1 :: 2 ** (height + 1)], default=str)
+            levels[f"_level_{height}"] = F.from_json(F.lit(cuts), ArrayType(self._cut_type))
+            goes_right = self._reaches_cut(f"_level_{height}", node)
+            descent.append(f"2 * {node} + if(_is_cut AND ({goes_right}), 1, 0) AS _node_{height}")
+            node = f"_node_{height}"
         return (
-            rows.withColumns({"_cuts": cuts, "_key": self.of_key, "_is_cut": self.is_cut})
-            .selectExpr("*", *steps)
-            .select(*rows.columns, F.expr(f"_key + {passed} + int(_is_cut) AS {_SLICE}"))
+            rows.withColumns({**levels, "_key": self.of_key, "_is_cut": self.is_cut})
+            .selectExpr("*", *descent)
+            .select(*rows.columns, F.expr(f"_key + {node} + int(_is_cut) AS {_SLICE}"))
         )
 
-    def _reaches_cut(self, index: str) -> str:
+    def _reaches_cut(self, level: str, node: str) -> str:
         """Whether a row is at or after a cut, compared column by column to allocate nothing."""
-        pairs = [(f"`{name}`", f"get(_cuts.`{name}`, {index})") for name in self._cut_type.names]
+        pairs = [(f"`{name}`", f"get({level}.`{name}`, {node})") for name in self._cut_type.names]
         *leading, (value, cut) = pairs
         test = f"{value} >= {cut}"
         for value, cut in reversed(leading):
@@ -204,7 +209,7 @@ class _Slices:
     @staticmethod
     def _choose_cuts(places: DataFrame, count: int, slices: int) -> list[dict]:
         share = min(1.0, slices * SAMPLES_PER_SLICE / count)
-        sample = sorted(places.sample(share, seed=0).collect())
+        sample = sorted(row for row in places.sample(share, seed=0).collect() if None not in [*row])
         cuts = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
         # A key that only one cut hits is smaller than two slices, and is left whole.
         hits = Counter(cut["_key"] for cut in cuts)

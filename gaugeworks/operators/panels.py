@@ -16,6 +16,7 @@ from gaugeworks.functions.times import (
     window_end,
     window_start,
 )
+from gaugeworks.operators.merges import MergeRule
 from gaugeworks.operators.ordered import Folds
 from gaugeworks.operators.quantiles import median, percentile, ranked
 from gaugeworks.session import shuffle_width
@@ -23,19 +24,19 @@ from gaugeworks.session import shuffle_width
 BUCKET_MS = 5 * SECOND_MS
 REFRESH_MS = 5 * SECOND_MS
 
+# How results of ``bucket_means`` for separate points combine.
+BUCKET_MEANS = MergeRule(
+    ["sensor_id", "bucket_start_ms"],
+    aggregates={"point_count": "sum", "value_sum": "sum"},
+    derived={"mean_value": "value_sum / point_count"},
+)
+
 
 def bucket_means(points: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Count, sum and mean of each sensor's points per bucket. Empty buckets are left out."""
     start = window_start("time_ms", bucket_ms).alias("bucket_start_ms")
     singles = points.select("sensor_id", start, F.lit(1).alias("point_count"), "value")
-    return merge_bucket_means(singles.withColumnRenamed("value", "value_sum"))
-
-
-def merge_bucket_means(buckets: DataFrame) -> DataFrame:
-    """Combine results of ``bucket_means`` for separate points."""
-    sums = [F.sum(name).alias(name) for name in ("point_count", "value_sum")]
-    merged = buckets.groupBy("sensor_id", "bucket_start_ms").agg(*sums)
-    return merged.withColumn("mean_value", F.expr("value_sum / point_count"))
+    return BUCKET_MEANS.apply(singles.withColumnRenamed("value", "value_sum"))
 
 
 def filled_means(

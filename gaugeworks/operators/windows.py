@@ -8,7 +8,7 @@ results for separate pieces of a feed combine to the result for the whole.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import celsius, column
 from gaugeworks.functions.text import ASCII_WHITESPACE, split_tokens
 from gaugeworks.functions.times import SECOND_MS, steps_in, window_end, window_start
-from gaugeworks.operators.merges import last_by_key
+from gaugeworks.operators.merges import MergeRule, last_by_key
 from gaugeworks.operators.ordered import Fold, Folds, row_count
 from gaugeworks.session import shuffle_width
 
+# Of two results of ``latest_maximum`` the later window wins, and within it the higher value.
+LATEST_MAXIMA = MergeRule(["sensor_id"], last_by=["window_end_ms", "max_temperature"])
+
 # The greatest distance from 1970 for which a timestamp still leaves room for a window.
 _TIMESTAMP_RANGE_MS = 9 * 10**15
 
@@ -30,7 +33,7 @@ class WindowSummary:
 
     Attributes:
         folds: The sums, minima and maxima to keep.
-        derived: Further columns, computed from those.
+        derived: Further columns, as SQL over those.
         every_ms: Report this often, not just once per window length: sliding windows.
         growing: With ``every_ms``, each report covers the current tumbling window so far.
         label: The name of the column that holds the time of a report.
@@ -39,7 +42,7 @@ class WindowSummary:
     key: str
     size_ms: int
     folds: Folds
-    derived: Mapping[str, Column] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
     every_ms: int | None = None
     growing: bool = False
     label: str = "window_end_ms"
@@ -48,32 +51,26 @@ class WindowSummary:
         steps_in(self.size_ms, self._step_ms)
 
     @property
-    def keys(self) -> list[str]:
-        """The columns that identify a row of the summary."""
-        return [self.key, self.label]
+    def rule(self) -> MergeRule:
+        """How summaries of separate rows combine."""
+        aggregates = {name: fold.how for name, fold in self.folds.items()}
+        return MergeRule([self.key, self.label], aggregates=aggregates, derived=self.derived)
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The summary of a table or of one micro-batch."""
         pane = window_end("ts_ms", self._step_ms).alias(self.label)
-        panes = rows.groupBy(self.key, pane).agg(*self._aggregates())
+        panes, rule = rows.groupBy(self.key, pane).agg(*self._aggregates()), self.rule
         if self._step_ms == self.size_ms:
-            return panes.withColumns(dict(self.derived))
+            return rule.complete(panes)
+
         # Overlapping reports share one aggregate per step; the rows themselves are not copied.
+        panes = panes.withColumn("_last", self._last_report(F.col(self.label) - 1))
         if self.growing:
             # A window's panes are brought together first, so their copies need no shuffle.
-            panes = panes.withColumn("_last", self._last_report(F.col(self.label) - 1))
             panes = panes.repartition(shuffle_width(rows.sparkSession), self.key, "_last")
-            reports = F.sequence(self.label, "_last", F.lit(self._step_ms))
-            return self.merge(panes.withColumn(self.label, F.explode(reports)), "_last")
-        last = self._last_report(F.col(self.label) - 1)
-        reports = F.sequence(self.label, last, F.lit(self._step_ms))
-        return self.merge(panes.withColumn(self.label, F.explode(reports)))
-
-    def merge(self, summaries: DataFrame, *implied: str) -> DataFrame:
-        """Combine summaries of separate rows. ``implied`` columns follow from key and label."""
-        merged = [fold.of(name).alias(name) for name, fold in self.folds.items()]
-        grouped = summaries.groupBy(*self.keys, *implied).agg(*merged)
-        return grouped.drop(*implied).withColumns(dict(self.derived))
+            rule = replace(rule, keys=[*rule.keys, "_last"])
+        reports = F.sequence(self.label, "_last", F.lit(self._step_ms))
+        return rule.apply(panes.withColumn(self.label, F.explode(reports))).drop("_last")
 
     def of_live(self, stream: DataFrame, disorder_ms: int) -> DataFrame:
         """A stream with each report once, when the watermark passes it. Later rows are dropped."""
@@ -87,12 +84,8 @@ class WindowSummary:
         end = F.unix_millis("_window.end")
         if self.growing:
             windows = windows.where(end <= self._last_report("ts_ms"))
-        return (
-            windows.groupBy(self.key, "_window")
-            .agg(*self._aggregates())
-            .select(self.key, end.alias(self.label), *self.folds)
-            .withColumns(dict(self.derived))
-        )
+        closed = windows.groupBy(self.key, "_window").agg(*self._aggregates())
+        return self.rule.complete(closed.select(self.key, end.alias(self.label), *self.folds))
 
     @property
     def _step_ms(self) -> int:
@@ -109,13 +102,13 @@ class WindowSummary:
 
 def mean_celsius(size_ms: int = 5 * SECOND_MS) -> WindowSummary:
     folds = {"reading_count": row_count(), "celsius_sum": Fold("sum", celsius("temperature"))}
-    mean = F.expr("celsius_sum / reading_count")
+    mean = "celsius_sum / reading_count"
     return WindowSummary("sensor_id", size_ms, folds, {"avg_celsius": mean})
 
 
 def mean_temperature(size_ms: int = 15 * SECOND_MS) -> WindowSummary:
     folds = {"reading_count": row_count(), "temperature_sum": Fold("sum", "temperature")}
-    mean = F.expr("temperature_sum / reading_count")
+    mean = "temperature_sum / reading_count"
     return WindowSummary("sensor_id", size_ms, folds, {"avg_temperature": mean})
 
 
@@ -140,9 +133,9 @@ def coldest_reading(size_ms: int = 15 * SECOND_MS) -> WindowSummary:
 def early_means(size_ms: int = 30 * SECOND_MS, every_ms: int = SECOND_MS) -> WindowSummary:
     """A window's mean so far at every tick after its first reading, the last one being final."""
     means = mean_temperature(size_ms)
-    end = window_end(F.col("tick_ms") - 1, size_ms)
-    derived = {**means.derived, "window_end_ms": end, "is_final": F.col("tick_ms") == end}
-    return WindowSummary("sensor_id", size_ms, means.folds, derived, every_ms, True, "tick_ms")
+    to_end = f"pmod(-tick_ms, {size_ms})"
+    derived = {**means.derived, "window_end_ms": f"tick_ms + {to_end}", "is_final": f"{to_end} = 0"}
+    return replace(means, derived=derived, every_ms=every_ms, growing=True, label="tick_ms")
 
 
 def word_counts(size_ms: int = 5 * SECOND_MS, every_ms: int = SECOND_MS) -> WindowSummary:
@@ -164,8 +157,3 @@ def with_window(rows: DataFrame, size_ms: int) -> DataFrame:
 def latest_maximum(readings: DataFrame, size_ms: int = 10 * SECOND_MS) -> DataFrame:
     """Each sensor's highest temperature in the latest window that holds a reading of it."""
     return last_by_key(highest_temperature(size_ms).of(readings), ["sensor_id"], ["window_end_ms"])
-
-
-def merge_latest_maxima(maxima: DataFrame) -> DataFrame:
-    """The latest window wins, and within it the highest value."""
-    return last_by_key(maxima, ["sensor_id"], ["window_end_ms", "max_temperature"])

@@ -146,7 +146,8 @@ def freezing_alarms(
     def check(readings: DataFrame, step: Step) -> Outputs:
         return {passed: readings, alarms: ops.freezing(readings, below)}
 
-    run_steps(usable_readings(spark, source, pace), work, "freezing_alarms", pace, check)
+    whole_readings = usable_readings(spark, source, pace, "location", "arrived_at")
+    run_steps(whole_readings, work, "freezing_alarms", pace, check)
     return alarms.read()
 
 

@@ -15,7 +15,7 @@ from gaugeworks.operators.envelopes import block_of, rows_of_block
 from gaugeworks.operators.merges import union_all, updated_rows
 from gaugeworks.operators.ordered import numbered
 from gaugeworks.operators.readings import smoke_alarm_checks
-from gaugeworks.operators.screening import Checks, accepted, passes, rejected
+from gaugeworks.operators.screening import Checks, accepted, rejected
 from gaugeworks.operators.sensors import sensor_checks
 from gaugeworks.session import side_by_side
 from gaugeworks.sources.folders import Batch
@@ -35,23 +35,22 @@ CORRECTED = ("reading_description", "reading_timestamp", "reading_value")
 class Load:
     """One input table on its way into one target. Each load has a checkpoint of its own.
 
-    ``skipped`` gives the rows of a micro-batch that ``handle`` doesn't apply.
+    ``count_skipped`` counts the rows of a micro-batch that ``handle`` doesn't apply.
     """
 
     name: str
     table: str
     target: Sink
     handle: Handler
-    skipped: Callable[[DataFrame], DataFrame]
+    count_skipped: Callable[[DataFrame], int]
 
     def run(self, source: Source, work: Workspace, pace: Pace) -> dict[str, int]:
         """Apply the input that is new. Returns the rows read and skipped over all runs."""
 
         def tallied(rows: DataFrame, step: Step) -> Outputs:
-            read, skipped, _ = side_by_side(
-                rows.sparkSession,
-                [rows.count, self.skipped(rows).count, lambda: step.write(self.handle(rows, step))],
-            )
+            counts = [rows.count, partial(self.count_skipped, rows)]
+            apply = partial(step.write, self.handle(rows, step))
+            read, skipped, _ = side_by_side(rows.sparkSession, [*counts, apply])
             step.note("rows_read", (step.value("rows_read") or 0) + read)
             step.note("rows_skipped", (step.value("rows_skipped") or 0) + skipped)
             return {}
@@ -217,7 +216,7 @@ def _readings_load(work: Workspace) -> Load:
         table.load(rows.withColumn("change_seq", long(None)), step.batch)
         return {}
 
-    return Load("readings", "db_readings", table, append, lambda rows: rows.limit(0))
+    return Load("readings", "db_readings", table, append, lambda rows: 0)
 
 
 def _updates_load(work: Workspace, lowest_ids: int | None = None) -> Load:
@@ -236,10 +235,11 @@ def _updates_load(work: Workspace, lowest_ids: int | None = None) -> Load:
         corrected = updated_rows(candidates(changes), changes, key, columns, ["change_seq"])
         return {table: corrected} if table.exists() else {}
 
-    def unmatched(changes: DataFrame) -> DataFrame:
-        return changes.select(*key).join(candidates(changes).select(*key), key, "left_anti")
+    def count_unmatched(changes: DataFrame) -> int:
+        unmatched = changes.groupBy(*key).count().join(candidates(changes), key, "left_anti")
+        return unmatched.agg(F.sum("count")).collect()[0][0] or 0
 
-    return Load("updates", "db_changes", table, update, unmatched)
+    return Load("updates", "db_changes", table, update, count_unmatched)
 
 
 def _smoke_alert_load(work: Workspace) -> Load:
@@ -249,7 +249,7 @@ def _smoke_alert_load(work: Workspace) -> Load:
         message = F.col("sensor_id").cast("string").alias("record_value")
         return {topic: accepted(samples, checks).select("seq", message)}
 
-    return Load("smoke_alerts", "smoke_samples", topic, publish, partial(rejected, checks=checks))
+    return Load("smoke_alerts", "smoke_samples", topic, publish, partial(_count_rejected, checks))
 
 
 def _sensor_info_load(work: Workspace) -> Load:
@@ -266,6 +266,10 @@ def _upsert_load(work: Workspace, name: str, feed: str, checks: Checks) -> Load:
     aside = work.files(f"{name}_rejected")
 
     def upsert(rows: DataFrame, step: Step) -> Outputs:
-        return {table: rows.where(passes(checks)), aside: rejected(rows, checks)}
+        return {table: accepted(rows, checks), aside: rejected(rows, checks)}
 
-    return Load(name, feed, table, upsert, partial(rejected, checks=checks))
+    return Load(name, feed, table, upsert, partial(_count_rejected, checks))
+
+
+def _count_rejected(checks: Checks, rows: DataFrame) -> int:
+    return rejected(rows, checks).count()

@@ -13,7 +13,7 @@ from gaugeworks.functions.json_values import json_line
 from gaugeworks.functions.text import lower_hex
 from gaugeworks.operators import envelopes, requests
 from gaugeworks.operators.merges import new_rows, union_all
-from gaugeworks.operators.panels import BUCKET_MS, bucket_means, merge_bucket_means
+from gaugeworks.operators.panels import BUCKET_MEANS, BUCKET_MS, bucket_means
 from gaugeworks.sources import record_schemas
 from gaugeworks.sources.inputs import Source, stream_table, stream_topic
 from gaugeworks.sources.workspace import Output, Workspace
@@ -170,7 +170,7 @@ def topic_to_series_means(
     """
     work = Workspace.of(spark, output)
     points, bad = work.files("series_points"), work.files("series_points_rejected")
-    means = work.merged_table("series_means", ["sensor_id", "bucket_start_ms"], merge_bucket_means)
+    means = work.merged_table("series_means", BUCKET_MEANS)
 
     def add(records: DataFrame, step: Step) -> Outputs:
         found = step.cache(envelopes.unpack_blocks(_values(records), record_schemas.BLOCK_POINT))

@@ -49,7 +49,7 @@ def capture_by_id_to_text(
     """Capture new readings by their rising id, and append each as one line of JSON text.
 
     This sees no updates, and no inserts below the cursor. Returns all lines of the folder
-    ``captured_lines``, parsed again.
+    ``captured_lines.txt``, parsed again.
     """
     work = Workspace.of(spark, output)
     lines = work.lines("captured_lines")

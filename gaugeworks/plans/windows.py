@@ -54,7 +54,7 @@ def window_avg_celsius(
         )
         means = read_appended(closed, work, f"{name}_live")
     else:
-        table = work.merged_table(name, summary.keys, summary.merge)
+        table = work.merged_table(name, summary.rule)
         aside = work.files("ignored_readings")
 
         def summarise(rows: DataFrame, step: Step) -> Outputs:
@@ -158,7 +158,7 @@ def latest_window_max(
     ``maximum_board`` shows the values of ``board_sensors`` side by side, 0.0 for those with none.
     """
     work = Workspace.of(spark, output)
-    maxima = work.merged_table("latest_maxima", ["sensor_id"], windows.merge_latest_maxima)
+    maxima = work.merged_table("latest_maxima", windows.LATEST_MAXIMA)
     one_row = work.snapshot("maximum_board")
 
     def refresh(readings: DataFrame, step: Step) -> Outputs:
@@ -180,7 +180,7 @@ def latest_max_board(
     """Bring the table of latest maxima up to date, and return its one-row board."""
     work = Workspace.of(spark, output)
     latest_window_max(spark, source, work, board_sensors=sensors, pace=pace)
-    return work.snapshot("maximum_board").read()
+    return work.read("maximum_board")
 
 
 def assign_windows(
@@ -209,10 +209,11 @@ def sliding_word_count(
 ) -> DataFrame:
     """Count the words of a topic's lines in sliding windows of the records' times.
 
-    Lines are split at every ASCII white-space character. No line is too late to count.
+    Lines are split at every ASCII white-space character. No line is too late to count. For
+    lines in text files, see ``text_word_count``.
     """
     work, summary = Workspace.of(spark, output), windows.word_counts(size_ms, slide_ms)
-    table = work.merged_table("word_counts", summary.keys, summary.merge)
+    table = work.merged_table("word_counts", summary.rule)
 
     def count(records: DataFrame, step: Step) -> Outputs:
         line, time = utf8_text("record_value"), F.unix_millis("record_time")
@@ -250,6 +251,6 @@ def _summarise(
         closed = summary.of_live(stream, pace.disorder_ms)
         wait_for(start_appending(closed, work, f"{name}_live", pace))
         return read_appended(closed, work, f"{name}_live")
-    table = work.merged_table(name, summary.keys, summary.merge)
+    table = work.merged_table(name, summary.rule)
     run_steps(stream, work, name, pace, lambda rows, step: {table: summary.of(rows)})
     return table.read()

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -54,6 +54,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def stable_copy(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, where the loss of an executor spares them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

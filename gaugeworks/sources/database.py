@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.operators.merges import last_by_key
+from gaugeworks.session import stable_copy
 from gaugeworks.sources.folders import Batch
 
 BATCH_LEDGER = "written_batches"
@@ -83,6 +84,7 @@ class DatabaseTable:
         written = f"{BATCH_LEDGER} WHERE target_table = ? AND writer = ? AND batch_no >= ?"
         if self._count(written, *entry):
             return
+        rows = stable_copy(rows)
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         try:
             self._save(rows, staging)

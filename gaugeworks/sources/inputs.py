@@ -3,6 +3,7 @@
 A source is one of:
 
 * a folder that holds each table as ``<name>.parquet``, a file or a folder of files;
+* a path that ends in ``.parquet``, which is then the table itself;
 * a ``jdbc:`` URL, for tables that are read whole or polled;
 * ``kafka://host:port``, for topics;
 * a mapping from table names to DataFrames or to further sources.
@@ -44,8 +45,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         rows = DatabaseTable(spark, place, name).read()
         return rows.to(StructType.fromDDL(schema)) if schema else rows
     if schema is None:
-        return spark.read.parquet(f"{place}/{name}.parquet")
-    return _load_files(spark.read, Folder(spark, place) / f"{name}.parquet", schema)
+        return spark.read.parquet(_files_of(spark, place, name).path)
+    return _load_files(spark.read, _files_of(spark, place, name), schema)
 
 
 def is_volatile(source: Source, name: str) -> bool:
@@ -61,7 +62,7 @@ def stream_table(
     place = _place_of(source, name)
     if isinstance(place, DataFrame):
         return place
-    files = Folder(spark, place) / f"{name}.parquet"
+    files = _files_of(spark, place, name)
     return _load_files(pace.reader(spark), files, schema or schemas.BY_TABLE[name])
 
 
@@ -119,6 +120,10 @@ def _place_of(source: Source, name: str) -> str | DataFrame:
     return place if isinstance(place, DataFrame) else str(place)
 
 
+def _files_of(spark: SparkSession, place: str, name: str) -> Folder:
+    return Folder(spark, place if place.endswith(".parquet") else f"{place}/{name}.parquet")
+
+
 def _brokers_of(source: Source) -> str | None:
     place = _place_of(source, TOPICS)
     return place.removeprefix(KAFKA) if isinstance(place, str) and place.startswith(KAFKA) else None

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gaugeworks.operators.merges import last_by_key
-from gaugeworks.sources.folders import COMMIT_COLUMN, Batch, Commit, Commits, Folder
+from gaugeworks.operators.merges import MergeRule, last_by_key
+from gaugeworks.sources.folders import COMMIT_COLUMN, Batch, Commit, CommitConflict, Commits, Folder
 
 
 class Sink(Protocol):
@@ -92,17 +93,15 @@ class MergedTable(_FileTable):
 
     A write costs as much as its own rows, not as much as the table. Whenever ``MERGE_AFTER``
     parts of one generation have piled up they are rewritten as one of the next, so a reader
-    opens only logarithmically many. ``merge`` reduces rows to one per key; it must give the same
-    result however the rows were grouped before. The keys of one write are distinct, and
-    hold no nulls.
+    opens only logarithmically many. The keys of one write are distinct, and hold no nulls.
     """
 
     MERGE_AFTER = 8
 
-    def __init__(self, root: Folder, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, root: Folder, rule: MergeRule):
         super().__init__(root)
-        self._keys = list(keys)
-        self._merge = merge
+        self._rule = rule
+        self._keys = list(rule.keys)
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         before = self.commits.latest()
@@ -110,7 +109,7 @@ class MergedTable(_FileTable):
             return
         if before:
             self._merge_parts(before)
-        self._add_part(rows, batch, replaces=0, generation=0)
+        self._add_part(rows, batch)
         if before:
             # What readers of the previous version may still be scanning stays for one more write.
             self.commits.discard_own(keep=self._parts(before) + self._parts(self._latest()))
@@ -145,7 +144,7 @@ class MergedTable(_FileTable):
         base = self._scan(commit, [oldest], COMMIT_COLUMN)
         changes = self._scan(commit, younger, COMMIT_COLUMN)
         columns, changed = base.columns[:-1], changes.select(*self._keys)
-        merged = self._merge(base.join(changed, self._keys, "left_semi").unionByName(changes))
+        merged = self._rule.apply(base.join(changed, self._keys, "left_semi").unionByName(changes))
         untouched = base.join(changed, self._keys, "left_anti")
         return untouched.select(*columns).unionByName(merged.select(*columns))
 
@@ -155,20 +154,23 @@ class MergedTable(_FileTable):
             if len(youngest) < self.MERGE_AFTER or len(set(youngest)) > 1:
                 return
             rows = self._read_parts(commit, self._parts(commit)[-self.MERGE_AFTER :])
-            commit = self._add_part(rows, None, self.MERGE_AFTER, youngest[0] + 1)
+            commit = self._add_part(rows, merged_from=commit)
 
     def _add_part(
-        self, rows: DataFrame, batch: Batch | None, replaces: int, generation: int
+        self, rows: DataFrame, batch: Batch | None = None, merged_from: Commit | None = None
     ) -> Commit:
+        """Add new rows, or rows that replace the youngest parts of the commit ``merged_from``."""
+
         def save(folder: Folder, previous: Commit | None) -> dict[str, Any]:
             parts = self._parts(previous) if previous else []
-            generations = previous.note["generations"] if previous else []
-            kept = len(parts) - replaces
-            return {
-                **self._save(rows, folder),
-                "earlier_parts": parts[:kept],
-                "generations": [*generations[:kept], generation],
-            }
+            generations = [*(previous.note["generations"] if previous else []), 0]
+            if merged_from:
+                if previous.number != merged_from.number:
+                    raise CommitConflict(f"{self.root.path} was written while it was merged")
+                parts = parts[: -self.MERGE_AFTER]
+                generations[len(parts) :] = [generations[len(parts)] + 1]
+            layout = {"earlier_parts": parts, "generations": generations}
+            return {**self._save(rows, folder), **layout, "rule": asdict(self._rule)}
 
         return self.commits.add(save, batch)
 
@@ -182,7 +184,7 @@ class KeyedTable(MergedTable):
 
     def __init__(self, root: Folder, keys: Sequence[str], version: str | None = None):
         order = [version, COMMIT_COLUMN] if version else [COMMIT_COLUMN]
-        super().__init__(root, keys, lambda parts: last_by_key(parts, keys, order))
+        super().__init__(root, MergeRule(keys, last_by=order))
         self._version = version
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -193,3 +195,11 @@ class KeyedTable(MergedTable):
     def load(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Like ``write`` for rows whose keys are known to be distinct, which saves a shuffle."""
         super().write(rows, batch)
+
+
+def open_versioned(root: Folder) -> SnapshotTable | MergedTable:
+    """The snapshot or merged table in a folder, as its last write describes it."""
+    commit = Commits(root).latest()
+    if commit and "rule" in commit.note:
+        return MergedTable(root, MergeRule(**commit.note["rule"]))
+    return SnapshotTable(root)

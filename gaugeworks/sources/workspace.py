@@ -8,11 +8,18 @@ from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeworks.operators.merges import MergeRule
 from gaugeworks.session import shared_folder
 from gaugeworks.sources.database import DatabaseTable
 from gaugeworks.sources.folders import Commits, Folder
 from gaugeworks.sources.inputs import KAFKA, TOPICS
-from gaugeworks.sources.tables import AppendTable, KeyedTable, MergedTable, SnapshotTable
+from gaugeworks.sources.tables import (
+    AppendTable,
+    KeyedTable,
+    MergedTable,
+    SnapshotTable,
+    open_versioned,
+)
 from gaugeworks.sources.topics import FileTopic, KafkaTopic
 
 
@@ -47,6 +54,21 @@ class Workspace:
         """The source from which this workspace's topics can be consumed."""
         return KAFKA + self.brokers if self.brokers else self.folder.path
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table that a job has written here, in this session or another."""
+        if self.database and self.table(name).exists():
+            return self.table(name).read()
+        appended = self.files(name)
+        if appended.exists():
+            return appended.read()
+        if appended.root.exists():
+            return self.spark.read.parquet(appended.root.path)
+        return open_versioned(self.folder / name).read()
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a keyed table or snapshot that hold only versions no longer in use."""
+        return open_versioned(self.folder / name).superseded()
+
     def progress(self, job: str) -> Folder:
         """Where a job records how far it has come."""
         return self.folder / "progress" / job
@@ -57,7 +79,7 @@ class Workspace:
 
     def lines(self, name: str) -> AppendTable:
         """Appended text files, with one line for each ``value``."""
-        return AppendTable(self.folder / name, file_format="text")
+        return AppendTable(self.folder / f"{name}.txt", file_format="text")
 
     def table(self, name: str) -> AppendTable | DatabaseTable:
         if self.database:
@@ -71,10 +93,8 @@ class Workspace:
             return DatabaseTable(self.spark, self.database, name, keys, version)
         return KeyedTable(self.folder / name, keys, version)
 
-    def merged_table(
-        self, name: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-    ) -> MergedTable:
-        return MergedTable(self.folder / name, keys, merge)
+    def merged_table(self, name: str, rule: MergeRule) -> MergedTable:
+        return MergedTable(self.folder / name, rule)
 
     def snapshot(self, name: str, partition_by: Sequence[str] = ()) -> SnapshotTable:
         return SnapshotTable(self.folder / name, partition_by)

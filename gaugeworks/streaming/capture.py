@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.screening import passes, required
-from gaugeworks.session import shared_folder
+from gaugeworks.session import stable_copy
 from gaugeworks.sources.folders import Batch, Commits
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
@@ -70,8 +70,7 @@ class Capture:
             wanted = self._beyond(source, cursor) & ~self._beyond(source, poll.cursor)
             rows = source.where(wanted).select(F.lit(poll.number).alias("poll"), "*")
             if volatile:
-                shared_folder(rows.sparkSession)
-                rows = rows.checkpoint()
+                rows = stable_copy(rows)
             self._sink.write(self._prepare(rows), Batch(self._name, poll.number))
         self._finished.add(lambda folder, _: {"cursor": poll.cursor})
         for log in (self._started, self._finished):

@@ -39,5 +39,4 @@ def committed_positions(work: Workspace, group: str) -> DataFrame:
 
 def _committed_offsets(work: Workspace, group: str) -> MergedTable:
     """The offsets that a group has handled, at about one bit each."""
-    folder = work.progress(group) / "offsets"
-    return MergedTable(folder, offsets.BLOCK_ID, offsets.merge_offset_sets)
+    return MergedTable(work.progress(group) / "offsets", offsets.OFFSET_SETS)

@@ -100,7 +100,7 @@ def test_every_topic_is_dumped_by_its_writers_schemas(spark, tables, work, codec
     notes = Path(Commits(work.folder / "json_lines").latest().folder.path, "topic=notes_avro")
     lines = [line for part in notes.glob("part-*") for line in part.read_bytes().splitlines()]
     assert len(lines) == sum(p[0] == "notes_avro" and o[0] == "ok" for p, o in outcomes.items())
-    aside = work.snapshot("avro_undecodable").read()
+    aside = work.read("avro_undecodable")
     assert aside.where("(status = 'tombstone') != (record_value IS NULL)").isEmpty()
     assert aside.count() == sum(status != "ok" for status, _, _ in outcomes.values())
 
@@ -124,7 +124,7 @@ def test_profiles_are_published_in_both_versions(spark, tables, registry, work):
 
     for _ in range(2):
         assert_same_rows(avro_topics.customer_avro_publish(spark, tables, work), expected)
-    assert work.files("profiles_rejected").read().count() == len(profiles) - len(expected) / 2
+    assert work.read("profiles_rejected").count() == len(profiles) - len(expected) / 2
     log = read_topic(spark, work.folder.path, "customers_avro")
     assert log.where("record_key IS NOT NULL").isEmpty()
 
@@ -146,11 +146,18 @@ def test_published_payments_are_consumed_unchanged(spark, feed, work):
     framed = [frame(4, codec.encode({"id": key, "amount": amount})).hex() for key, amount in sound]
     published = avro_topics.payment_avro_publish(spark, feed.path, work)
     assert_same_rows(published, [(*payment, value) for payment, value in zip(sound, framed)])
-    assert work.files("payments_rejected").read().count() == 3
+    assert work.read("payments_rejected").count() == 3
     consumed = avro_topics.payment_avro_consume(spark, work.folder.path)
     assert_same_rows(consumed.select("id", "amount"), sound)
 
 
+def test_of_a_large_registry_only_the_schemas_in_use_are_taken(spark, feed):
+    feed.add("schema_registry", [(n, "payments", n, PAYMENT) for n in range(5_000)])
+    feed.add_values("payments_avro", frame(4_999, bytes(9)), frame(5_000, bytes(9)))
+    consumed = avro_topics.payment_avro_consume(spark, feed.path).select("status", "amount")
+    assert_same_rows(consumed, [("ok", 0.0), ("unknown_schema", None)])
+
+
 def test_name_files_are_deflated_and_embed_the_derived_schema(spark, tables, work):
     customers.customer_name_files(spark, tables, work)
     header = next(Path(work.folder.path, "name_files").rglob("*.avro")).read_bytes()[:600]

@@ -39,4 +39,4 @@ def test_a_list_can_come_from_a_file_and_a_table_from_elsewhere(spark, feed, tmp
 def test_a_job_that_only_computes_has_its_result_saved(spark, feed, work):
     feed.add("sensor_controls", [(span, "a", 0, "switch", span) for span in (1, 21, 22)])
     run(spark, "scale_and_sum", "--input", feed.path, "--output", work.folder.path, "--factor", 3)
-    assert_same_rows(work.snapshot("scale_and_sum").read(), [("a", 3, 44, 132)])
+    assert_same_rows(work.read("scale_and_sum"), [("a", 3, 44, 132)])

@@ -29,7 +29,7 @@ def test_only_a_reading_strictly_behind_the_watermark_is_late(spark, feed, work)
     late = late_readings(spark, feed.add_readings(*at_seconds(20, 15, 14, -40, -40.001)), work)
     expected = [(3, 15_000, False), (4, 15_000, False), (5, 15_000, True)]
     assert_same_rows(late.select("seq", "watermark_ms", "late_at_60s"), expected)
-    assert_same_rows(work.table("timely_readings").read().select("seq"), [(1,), (2,)])
+    assert_same_rows(work.read("timely_readings").select("seq"), [(1,), (2,)])
 
 
 def test_a_window_is_remembered_only_while_it_is_open(spark, feed, work):
@@ -113,7 +113,7 @@ def test_ignored_readings_are_set_aside_with_a_reason(spark, feed, work):
     feed.add_readings((None, None, 1.0), ("a", None, 1.0), ("a", 0, float("nan")), ("a", 0, 212.0))
     assert_same_rows(windows.window_avg_celsius(spark, feed.path, work), [("a", 5_000, 1, 100.0)])
     assert_same_rows(
-        work.files("ignored_readings").read().select("seq", "reason"),
+        work.read("ignored_readings").select("seq", "reason"),
         [(1, "no_sensor_id"), (2, "no_ts_ms"), (3, "no_finite_temperature")],
     )
 
@@ -121,7 +121,7 @@ def test_ignored_readings_are_set_aside_with_a_reason(spark, feed, work):
 def test_the_board_shows_zero_for_sensors_without_a_result(spark, feed, work):
     feed.add_readings(("sensor_1", 10_000, -5.0), ("sensor_1", 9_999, 80.0), ("sensor_5", 0, 1.0))
     windows.latest_window_max(spark, feed.path, work)
-    board = work.snapshot("maximum_board").read()
+    board = work.read("maximum_board")
     assert board.columns == [f"sensor_{number}" for number in range(5)]
     assert_same_rows(board, [(0.0, -5.0, 0.0, 0.0, 0.0)])
 

@@ -12,6 +12,7 @@ from gaugeworks.operators.readings import spread
 from gaugeworks.plans import dashboard, feeds, loads, loads_sql
 from gaugeworks.sources.inputs import literal_table
 from tests.support.comparing import assert_same_rows, assert_same_table, run_sql
+from tests.support.feeding import load
 from tests.support.odd_rows import ODD_ROWS
 
 
@@ -49,7 +50,12 @@ def test_a_preview_prints_results(spark, feed, capsys):
 
 def test_readings_pass_the_freezing_check_unchanged(spark, feed, work):
     feeds.freezing_alarms(spark, feed.add_readings(("a", 0, 31.9), ("a", 1, 32.0)), work)
-    assert_same_rows(work.table("checked_readings").read(), [(1, "a", 0, 31.9), (2, "a", 1, 32.0)])
+    assert_same_table(work.read("checked_readings"), load(feed.path, "sensor_readings"))
+
+
+def test_removing_redeliveries_again_changes_nothing(spark, tables, work):
+    once = feeds.reading_dedupe(spark, tables, work)
+    assert_same_table(feeds.reading_dedupe(spark, work.files("first_deliveries").root.path), once)
 
 
 def test_connected_sites_store_a_sensor_in_one_stretch(spark, tables):
@@ -70,7 +76,7 @@ def test_a_restart_finishes_open_loads_and_doubles_none(spark, tables, work, tmp
     assert_same_table(report, run_sql(loads_sql.RUN_ALL_FEEDS, tables))
     skipped = dict(report.select("load_name", "rows_skipped").collect())
     for name in ("sensor_info", "pressure"):
-        assert work.files(f"{name}_rejected").read().count() == skipped[name]
+        assert work.read(f"{name}_rejected").count() == skipped[name]
 
 
 def test_an_unknown_load_cannot_be_skipped(spark, tables):
@@ -92,7 +98,7 @@ def test_the_series_table_is_divided_and_explains_its_rejects(spark, tables, wor
     assert list(Path(work.folder.path).glob("series.parquet/*/measurement=*/hour_start_ms=*"))
     inputs = "(FROM db_readings UNION ALL BY NAME SELECT seq FROM pressure_samples)"
     total = run_sql(f"SELECT 1 FROM {inputs} UNION ALL SELECT 1 FROM smoke_samples", tables)
-    assert work.files("series_rejected").read().where("reason != ''").count() == len(total) - points
+    assert work.read("series_rejected").where("reason != ''").count() == len(total) - points
 
 
 def test_retention_leaves_no_expired_row_in_the_store(spark, feed, work):

@@ -36,7 +36,7 @@ def test_a_schema_given_at_run_time_decides_what_is_valid(spark, feed, work):
     feed.add_values("orders", '{"n": 1}', '{"n": 2, "size": "L", "note": null}', '{"size": "M"}')
     checked = customers.customer_validate(spark, feed.path, work, topic="orders", schema=schema)
     assert_same_rows(checked.select("errors"), [("",), ("",), ("n:missing,size:type",)])
-    typed = work.table("valid_customers").read().select("n", "size", "note", "defaulted_count")
+    typed = work.read("valid_customers").select("n", "size", "note", "defaulted_count")
     assert_same_rows(typed, [(1, "S", "none", 2), (2, "L", None, 0)])
 
 

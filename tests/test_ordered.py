@@ -66,6 +66,12 @@ def test_totals_continue_a_run(spark, cut_small_keys):
     assert_same_rows(result.select("id", *folds()), one_by_one(rows, keyed=True)[250:])
 
 
+def test_nulls_in_the_order_come_first(spark):
+    rows = spark.range(300).selectExpr("if(id < 100, NULL, id) AS time", "id")
+    result = numbered(rows, [], ["time", "id"], "position").drop("time")
+    assert_same_rows(result, [(number, number + 1) for number in range(300)])
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_tiny_inputs(spark, count):
     result = numbered(spark.range(count), [], ["id"], "position")

@@ -6,7 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from gaugeworks import Workspace
 from gaugeworks.operators.merges import new_rows, updated_rows
+from gaugeworks.plans.feeds import sensor_id_tokens
+from gaugeworks.plans.running import last_temperature_table
+from gaugeworks.plans.windows import window_avg_mergeable
 from gaugeworks.sources.folders import Batch, CommitConflict, Commits
 from gaugeworks.sources.inputs import literal_table, read_table
 from gaugeworks.sources.tables import MergedTable
@@ -54,7 +58,7 @@ def test_only_versions_of_the_same_run_are_removed(work, pairs):
     table.write(pairs((2, "replaced")))
     table.write(pairs((3, "current")))
     assert table.commits.numbers() == [0, 2]
-    assert [Path(path).name for path in table.superseded()] == ["commit_no=0"]
+    assert [Path(path).name for path in work.superseded("state")] == ["commit_no=0"]
 
 
 def test_an_upsert_replaces_whole_rows_nulls_included(work, pairs):
@@ -83,6 +87,21 @@ def test_many_small_writes_leave_few_parts(work, pairs, monkeypatch):
     assert len(table.commits.numbers()) == 3 and table.superseded() == []
 
 
+def test_another_session_reads_any_table_by_its_name(spark, feed, work):
+    for seq, temperature in enumerate((10.0, 30.0)):
+        feed.add_readings(("a", 0, temperature), first_seq=seq)
+        window_avg_mergeable(spark, feed.path, work)
+        last_temperature_table(spark, feed.path, work)
+    sensor_id_tokens(spark, feed.path, work)
+
+    elsewhere = Workspace(spark.newSession(), work.folder.path)
+    assert_same_rows(elsewhere.read("temperature_means"), [("a", 15_000, 2, 40.0, 20.0)])
+    assert_same_rows(elsewhere.read("last_temperatures"), [(1, "a", 0, 30.0)])
+    assert_same_rows(elsewhere.read("sensor_id_tokens"), [(0, 0, "a"), (1, 0, "a")])
+    with pytest.raises(FileNotFoundError):
+        elsewhere.read("never_written")
+
+
 def test_an_empty_divided_table_keeps_its_columns(work, pairs):
     table = work.files("divided", partition_by=["id"])
     table.write(pairs())

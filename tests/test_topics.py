@@ -77,7 +77,7 @@ def test_retention_can_differ_per_topic(spark, feed, work):
     for _ in range(2):
         report = topics.topic_retention(spark, feed.path, work, per_topic_ms={"b": HOUR_MS})
         assert_same_rows(report, [("a", 0, 3, 1, 7), ("b", 0, 1, 3, 30)])
-        kept = work.snapshot("retained_log").read().select("topic", "record_offset")
+        kept = work.read("retained_log").select("topic", "record_offset")
         assert_same_rows(kept, [("a", 7), ("a", 29), ("a", 30), ("b", 30)])
 
 
@@ -89,7 +89,7 @@ def test_versions_of_a_post_share_a_partition_and_others_get_a_reason(spark, fee
     log = read_topic(spark, work.folder.path, "keyed_posts")
     assert log.count() == 27 and log.select("record_key", "partition_no").distinct().count() == 9
     assert_same_rows(
-        work.files("unkeyed_payloads").read().select("seq", "reason"),
+        work.read("unkeyed_payloads").select("seq", "reason"),
         [(27, "no_payload"), (28, "malformed_json"), (29, "not_a_post")],
     )
 
