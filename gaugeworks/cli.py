@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -105,6 +106,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("gaugeworks").setLevel(logging.INFO)
     result = run(start_session(f"gaugeworks {arguments.job}"), arguments)
     if arguments.show:
         result.show(arguments.show)

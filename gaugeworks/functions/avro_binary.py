@@ -99,7 +99,8 @@ def _encode(values: pa.Array, schema: Schema) -> pa.Array:
     if kind == "enum":
         return _encode(pc.index_in(values, pa.array(schema.symbols)), Schema("int", schema.name))
     if kind in ("string", "bytes", "fixed"):
-        data, lengths = values.cast(pa.binary()), pc.binary_length(values).to_numpy()
+        data = values.cast(pa.binary())
+        lengths = pc.binary_length(values).to_numpy()
         if kind == "fixed" and (lengths != schema.size).any():
             raise ValueError(f"an Avro {schema.tag} has {schema.size} bytes")
         return data if kind == "fixed" else _concat(_varints(lengths), data)
@@ -127,7 +128,8 @@ def _encode_union(values: pa.Array, schema: Schema) -> pa.Array:
 def _encode_items(values: pa.Array, schema: Schema) -> pa.Array:
     """An array or map is one block of items, if it has any, and then an empty block."""
     offsets = values.offsets.to_numpy() if len(values) else np.zeros(1, np.int32)
-    counts, items = np.diff(offsets), values.values[offsets[0] : offsets[-1]]
+    counts = np.diff(offsets)
+    items = values.values[offsets[0] : offsets[-1]]
     if schema.kind == "map":
         keys, items = items.flatten()
         encoded = _concat(_encode(keys, Schema("string")), _encode(items, *schema.members))
@@ -158,7 +160,8 @@ class _Reader:
             return pa.nulls(len(rows))
         if kind == "record":
             parts = [self.read(field.schema, rows) for field in schema.fields]
-            names, present = [field.name for field in schema.fields], np.zeros(len(rows), bool)
+            names = [field.name for field in schema.fields]
+            present = np.zeros(len(rows), bool)
             return pa.StructArray.from_arrays(parts, names, mask=pa.array(present))
         if kind == "union":
             return self._union(schema, rows)
@@ -192,7 +195,8 @@ class _Reader:
         return self._data[self._advance(rows, width)[:, None] + np.arange(width)].ravel()
 
     def _longs(self, rows: np.ndarray) -> np.ndarray:
-        zigzag, unfinished = np.zeros(len(rows), np.uint64), np.flatnonzero(self.intact[rows])
+        zigzag = np.zeros(len(rows), np.uint64)
+        unfinished = np.flatnonzero(self.intact[rows])
         for shift in range(0, 7 * _VARINT_BYTES, 7):
             if not len(unfinished):
                 break
@@ -235,7 +239,10 @@ class _Reader:
     def _items(self, schema: Schema, rows: np.ndarray) -> pa.Array:
         """Read the first item of all rows, then the second of those that have one, and so on."""
         left = np.zeros(len(rows), np.int64)
-        open_places, owners, keys, items = np.arange(len(rows)), [], [], []
+        open_places = np.arange(len(rows))
+        owners = []
+        keys = []
+        items = []
         while not owners or len(open_places):
             starting = open_places[left[open_places] == 0]
             counts = self._longs(rows[starting])

@@ -104,7 +104,8 @@ def parse_schema(text: str) -> Schema:
         return name if "." in name or not space else f"{space}.{name}"
 
     def field(spec: dict, space: str) -> Field:
-        schema, aliases = build(spec["type"], space), tuple(spec.get("aliases", ()))
+        schema = build(spec["type"], space)
+        aliases = tuple(spec.get("aliases", ()))
         return Field(spec["name"], schema, "default" in spec, spec.get("default"), aliases)
 
     def build(spec: Any, space: str) -> Schema:

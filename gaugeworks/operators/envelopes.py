@@ -15,16 +15,17 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from gaugeworks.functions.json_values import LOSSLESS_JSON, elements, json_line, member, members
 from gaugeworks.operators.json_records import check_records, with_document
 
-# What an envelope's schema calls each of Spark's types.
+# What an envelope's schema calls Spark's types. Any other type travels as a string.
 _ENVELOPE_TYPES = {
     "boolean": "boolean",
-    "int": "int32",
-    "bigint": "int64",
+    "byte": "int8",
+    "short": "int16",
+    "integer": "int32",
+    "long": "int64",
     "float": "float",
     "double": "double",
+    "decimal": "double",
     "binary": "bytes",
-    "string": "string",
-    "timestamp": "string",
 }
 
 
@@ -73,7 +74,7 @@ def envelope_of(schema: StructType, name: str) -> Column:
     fields = [
         {
             "field": field.name,
-            "type": _ENVELOPE_TYPES[field.dataType.simpleString()],
+            "type": _ENVELOPE_TYPES.get(field.dataType.typeName(), "string"),
             "optional": field.nullable,
         }
         for field in schema
@@ -112,5 +113,6 @@ def unwrap(records: DataFrame, schema_text: str) -> DataFrame:
 
 
 def _trusted(value: str, name: str, data_type: DataType) -> Column:
-    wrapping, options = StructType().add(name, data_type), {**LOSSLESS_JSON, "mode": "FAILFAST"}
+    wrapping = StructType().add(name, data_type)
+    options = {**LOSSLESS_JSON, "mode": "FAILFAST"}
     return F.from_json(F.col(value).cast("string"), wrapping, options)[name]

@@ -100,7 +100,8 @@ def _decode(
     nothing: Column,
 ) -> DataFrame:
     """Decode all versions in one pass: each writer's decoder is given only its own bodies."""
-    schema_id, body = F.col("schema_id"), F.expr("substring(record_value, 6)")
+    schema_id = F.col("schema_id")
+    body = F.expr("substring(record_value, 6)")
     writers = {f"_written_{n}": (n, parse_schema(text)) for n, text in readable.items()}
     decoded = records.withColumn("schema_id", F.expr(_SCHEMA_ID)).withColumns(
         {

@@ -31,7 +31,8 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     def at(path: str, data_type: str) -> Column:
         return typed(member("document", path), data_type)
 
-    posted, deleted = at("id", "long"), at("delete.status.id", "long")
+    posted = at("id", "long")
+    deleted = at("delete.status.id", "long")
     route = F.when(posted.isNotNull(), STATUSES).when(deleted.isNotNull(), DELETES)
     digits = F.regexp_substr(at("timestamp_ms", "string"), F.lit(r"\A[0-9]+\z"))
     return with_document(feed, "payload").select(

@@ -28,7 +28,8 @@ def ranked(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str) ->
 
 def median(value: str) -> Column:
     """The middle value, or the mean of the two middle ones, as a double."""
-    lower, upper = _at_rank(value, "(_size + 1) DIV 2"), _at_rank(value, "_size DIV 2 + 1")
+    lower = _at_rank(value, "(_size + 1) DIV 2")
+    upper = _at_rank(value, "_size DIV 2 + 1")
     return ((lower + upper) / 2).cast("double")
 
 

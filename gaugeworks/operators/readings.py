@@ -28,7 +28,9 @@ class Site(NamedTuple):
     offset: float
 
 
-PARIS, TOKYO, RIO = Site("paris", 0.0), Site("tokyo", -10.0), Site("rio", 10.0)
+PARIS = Site("paris", 0.0)
+TOKYO = Site("tokyo", -10.0)
+RIO = Site("rio", 10.0)
 
 
 def reading_checks() -> Checks:

@@ -59,7 +59,8 @@ class WindowSummary:
     def of(self, rows: DataFrame) -> DataFrame:
         """The summary of a table or of one micro-batch."""
         pane = window_end("ts_ms", self._step_ms).alias(self.label)
-        panes, rule = rows.groupBy(self.key, pane).agg(*self._aggregates()), self.rule
+        panes = rows.groupBy(self.key, pane).agg(*self._aggregates())
+        rule = self.rule
         if self._step_ms == self.size_ms:
             return rule.complete(panes)
 

@@ -43,7 +43,8 @@ def jump_alerts(
     pace: Pace = BACKLOG,
 ) -> DataFrame:
     """Alert when a temperature exceeds ``ratio`` times the one that its sensor sent before."""
-    readings, detect = usable_readings(spark, source, pace), partial(jumps.jumps, ratio=ratio)
+    readings = usable_readings(spark, source, pace)
+    detect = partial(jumps.jumps, ratio=ratio)
     work = Workspace.of(spark, output)
     return append_results(readings.drop("ts_ms"), work, "jump_alerts", pace, detect)
 
@@ -157,7 +158,8 @@ def dynamic_threshold_alerts(
     ``rules`` takes the place of the feed: pairs of a sensor and a threshold that always holds.
     """
     commands = rules and [(sensor, LONG_MIN, "threshold", None, limit) for sensor, limit in rules]
-    judge, work = partial(controls.jumps_by_rule, default=default), Workspace.of(spark, output)
+    judge = partial(controls.jumps_by_rule, default=default)
+    work = Workspace.of(spark, output)
     return _judge_by_commands(
         source, commands, controls.threshold_controls, work, "threshold_alerts", pace, judge
     )

@@ -21,7 +21,7 @@ from gaugeworks.operators.offsets import RECORD_ID, distinct_records
 from gaugeworks.operators.screening import accepted, rejected, required
 from gaugeworks.session import side_by_side
 from gaugeworks.sources.folders import Folder
-from gaugeworks.sources.inputs import TOPICS, Source, read_table, stream_table, stream_topic
+from gaugeworks.sources.inputs import TOPICS, Source, read_table, stream_table
 from gaugeworks.sources.record_schemas import CUSTOMER_V1, CUSTOMER_V2, PAYMENT
 from gaugeworks.sources.registry import register
 from gaugeworks.sources.workspace import Output, Workspace
@@ -117,7 +117,8 @@ def avro_consume(
     ``<group>_undecodable``. Returns one row per record with its ``status``.
     """
     work = Workspace.of(spark, output)
-    table, aside = work.table(group), work.files(f"{group}_undecodable")
+    table = work.table(group)
+    aside = work.files(f"{group}_undecodable")
     outcome = ["partition_no", "record_offset", "status", "schema_id"]
     fields = [field.name for field in parse_schema(reader_schema).fields]
 
@@ -131,7 +132,7 @@ def avro_consume(
             aside: decoded.where("status != 'ok'").select(*outcome, "record_key", "record_value"),
         }
 
-    consume(stream_topic(spark, source, topic, pace).drop("record_time"), work, group, pace, decode)
+    consume(source, topic, work, group, pace, decode)
     return union_all(table.read(), aside.read().select(*outcome))
 
 

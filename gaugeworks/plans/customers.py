@@ -19,7 +19,7 @@ from gaugeworks.session import side_by_side
 from gaugeworks.sources import record_schemas
 from gaugeworks.sources.avro_files import read_avro, select_fields, write_avro
 from gaugeworks.sources.folders import Folder
-from gaugeworks.sources.inputs import Source, read_table, read_topic, stream_topic
+from gaugeworks.sources.inputs import Source, place_of, read_table, read_topic
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.consumer import consume
 from gaugeworks.streaming.pace import BACKLOG, Pace
@@ -106,7 +106,8 @@ def customer_name_files(
     The schema is derived from the columns. The files go to ``name_files``, and profiles without
     a first or last name to ``name_files_rejected``. A missing nickname is spelled 'null'.
     """
-    work, checks = Workspace.of(spark, output), required("first_name", "last_name")
+    work = Workspace.of(spark, output)
+    checks = required("first_name", "last_name")
     profiles = read_table(spark, source, "customer_profiles").select(
         "profile_id", "first_name", "last_name", "nick_name"
     )
@@ -156,12 +157,26 @@ def customer_flatten_nested(
     The files, with a nested record, an array, a union, an enum and a timestamp, go to
     ``nested_profile_files``. Returns the table ``flat_profiles``.
     """
-    work, schema = Workspace.of(spark, output), record_schemas.NESTED_PROFILE
+    work = Workspace.of(spark, output)
+    schema = record_schemas.NESTED_PROFILE
     records = nested_records(read_table(spark, source, "customer_profiles"))
     files = work.export("nested_profile_files", lambda folder: write_avro(records, folder, schema))
     return work.save("flat_profiles", flattened(read_avro(files)))
 
 
+def avro_files_to_json(
+    spark: SparkSession, source: Source, output: Output = None, *, reader_schema: str | None = None
+) -> DataFrame:
+    """Export any folder of Avro files to ``avro_lines``, as JSON lines that keep null fields.
+
+    ``source`` is that folder. Files in several versions need a ``reader_schema``.
+    """
+    records = read_avro(Folder(spark, place_of(source, "avro_files")), reader_schema)
+    lines = records.select(json_line("*")).write
+    Workspace.of(spark, output).export("avro_lines", lambda folder: lines.text(folder.path))
+    return records
+
+
 def _checked(records: DataFrame, schema: str) -> DataFrame:
     documents = with_document(records.select(*_POSITION, "record_value"), "record_value")
     return check_records(documents, "document", schema).drop("document")
@@ -175,12 +190,13 @@ def _sort_out(
     source: Source, work: Workspace, topic: str, schema: str, name: str, pace: Pace
 ) -> tuple[DataFrame, DataFrame]:
     """Consume a JSON topic into one table of typed records and one of rejected ones."""
-    good, bad = work.table(name), work.files(f"{name}_rejected")
+    good = work.table(name)
+    bad = work.files(f"{name}_rejected")
 
     def check(records: DataFrame, step: Step) -> Outputs:
         checked = step.cache(_checked(records, schema))
         typed = checked.where("valid").select(*_POSITION, "record.*", "defaulted_count")
         return {good: typed, bad: _invalid(checked)}
 
-    consume(stream_topic(work.spark, source, topic, pace), work, name, pace, check)
+    consume(source, topic, work, name, pace, check)
     return good.read(), bad.read()

@@ -159,7 +159,8 @@ def panel_selected_series(
 
     The range ends at ``now_ms``, by default the time of the newest stored reading.
     """
-    readings, time = read_table(spark, source, "db_readings"), F.col("reading_timestamp")
+    readings = read_table(spark, source, "db_readings")
+    time = F.col("reading_timestamp")
     now = newest_micros(readings, "reading_timestamp") if now_ms is None else now_ms * 1000
     shown = (
         accepted(readings, TEMPERATURES.checks())

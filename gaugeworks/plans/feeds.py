@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,13 +65,23 @@ def union_sites(
     output: Output = None,
     *,
     sites: Sequence[Site] = (PARIS, TOKYO, RIO),
+    own_feeds: Mapping[str, str] | None = None,
     pace: Pace = BACKLOG,
 ) -> DataFrame:
     """Merge the Celsius feeds of several sites, with the site's name before each sensor id.
 
-    ``sites`` are pairs of a name and an offset in degrees.
+    ``sites`` are pairs of a name and an offset in degrees. ``own_feeds`` gives the source of
+    each site that has one; the others share ``source``, which is read only once.
     """
-    merged = ops.at_sites(usable_readings(spark, source, pace), sites).select(
+    own_feeds = own_feeds or {}
+    sites_by_feed = defaultdict(list)
+    for name, offset in sites:
+        sites_by_feed[own_feeds.get(name)].append(Site(name, offset))
+    located = [
+        ops.at_sites(usable_readings(spark, feed or source, pace), fed)
+        for feed, fed in sites_by_feed.items()
+    ]
+    merged = union_all(*located).select(
         "seq", F.concat_ws("_", "location", "sensor_id").alias("site_sensor_id"), "ts_ms", "celsius"
     )
     return append_stream(merged, Workspace.of(spark, output), "site_readings", pace)
@@ -114,7 +125,8 @@ def split_high_low(
     Returns both tables, told apart by ``route``.
     """
     work = Workspace.of(spark, output)
-    high, low = work.table("high_readings"), work.table("low_readings")
+    high = work.table("high_readings")
+    low = work.table("low_readings")
     is_high = F.col("temperature") >= high_from
 
     def route(readings: DataFrame, step: Step) -> Outputs:
@@ -141,7 +153,8 @@ def freezing_alarms(
     The readings go to the table ``checked_readings``. Returns the table ``freezing_alarms``.
     """
     work = Workspace.of(spark, output)
-    passed, alarms = work.table("checked_readings"), work.table("freezing_alarms")
+    passed = work.table("checked_readings")
+    alarms = work.table("freezing_alarms")
 
     def check(readings: DataFrame, step: Step) -> Outputs:
         return {passed: readings, alarms: ops.freezing(readings, below)}

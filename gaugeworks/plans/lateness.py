@@ -34,7 +34,8 @@ def late_readings(
     ``late_at_60s`` tells whether a whole minute's delay would not have been enough either.
     """
     work = Workspace.of(spark, output)
-    late, timely = work.table("late_readings"), work.table("timely_readings")
+    late = work.table("late_readings")
+    timely = work.table("timely_readings")
     still_late = F.col("ts_ms") < F.col("watermark_ms") + (delay_ms - MINUTE_MS)
 
     def divert(readings: DataFrame, step: Step) -> Outputs:
@@ -62,7 +63,8 @@ def window_first_on_time(
     Returns the tables ``first_in_window`` and ``late_for_window``, told apart by ``output``.
     """
     work = Workspace.of(spark, output)
-    first, late = work.table("first_in_window"), work.table("late_for_window")
+    first = work.table("first_in_window")
+    late = work.table("late_for_window")
 
     def divert(readings: DataFrame, step: Step) -> Outputs:
         return dict(zip((first, late), lateness.first_and_late(readings, size_ms, delay_ms, step)))
@@ -125,7 +127,8 @@ def arrival_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     most 0.01% in rank.
     """
     readings = usable(read_table(spark, source, "sensor_readings"), "arrived_at")
-    arrival, percents = F.unix_millis("arrived_at"), (50, 95, 99)
+    arrival = F.unix_millis("arrived_at")
+    percents = (50, 95, 99)
     delay = arrival - F.col("ts_ms")
     hours = readings.groupBy(window_start(arrival, HOUR_MS).alias("hour_start_ms")).agg(
         F.count("*").alias("reading_count"),

@@ -155,7 +155,8 @@ def reading_feed_fan_out(
     Returns what the two hold, told apart by ``sink``.
     """
     work = Workspace.of(spark, output)
-    table, log = work.table("fed_readings"), work.topic(topic, partitions, "reading_id bigint")
+    table = work.table("fed_readings")
+    log = work.topic(topic, partitions, "reading_id bigint")
     value = F.when(is_finite("reading_value"), F.col("reading_value"))
     feed = stream_table(spark, source, "db_readings", pace).withColumn("reading_value", value)
     time = F.unix_millis("reading_timestamp").alias("reading_timestamp")
@@ -243,7 +244,8 @@ def _updates_load(work: Workspace, lowest_ids: int | None = None) -> Load:
 
 
 def _smoke_alert_load(work: Workspace) -> Load:
-    topic, checks = work.topic("smoke_alerts", 3, "seq bigint"), smoke_alarm_checks()
+    topic = work.topic("smoke_alerts", 3, "seq bigint")
+    checks = smoke_alarm_checks()
 
     def publish(samples: DataFrame, step: Step) -> Outputs:
         message = F.col("sensor_id").cast("string").alias("record_value")

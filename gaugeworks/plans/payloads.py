@@ -15,7 +15,7 @@ from gaugeworks.operators import envelopes, requests
 from gaugeworks.operators.merges import new_rows, union_all
 from gaugeworks.operators.panels import BUCKET_MEANS, BUCKET_MS, bucket_means
 from gaugeworks.sources import record_schemas
-from gaugeworks.sources.inputs import Source, stream_table, stream_topic
+from gaugeworks.sources.inputs import Source, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.consumer import consume
 from gaugeworks.streaming.pace import BACKLOG, Pace
@@ -83,7 +83,8 @@ def rest_avro_unpack(
     Values must follow ``schema``, with their unions tagged. Bad requests and records go to
     ``rest_avro_rejected``. Returns the outcome of each, with its plain fields.
     """
-    work, expand = Workspace.of(spark, output), partial(requests.avro_records, schema_text=schema)
+    work = Workspace.of(spark, output)
+    expand = partial(requests.avro_records, schema_text=schema)
     fields = [field.name for field in parse_schema(schema).fields]
     records = _unpack(source, work, "avro", expand, partitions, pace)
     return records.select(*_OUTCOME, *fields, "partition_no")
@@ -101,14 +102,16 @@ def reading_blocks_unpack(
 
     Bad blocks and elements go to ``block_readings_rejected``. Returns the outcome of each.
     """
-    work, outcome = Workspace.of(spark, output), [*_POSITION, "position", "status"]
-    good, bad = work.table("block_readings"), work.files("block_readings_rejected")
+    work = Workspace.of(spark, output)
+    outcome = [*_POSITION, "position", "status"]
+    good = work.table("block_readings")
+    bad = work.files("block_readings_rejected")
 
     def unpack(records: DataFrame, step: Step) -> Outputs:
         found = step.cache(envelopes.unpack_blocks(_values(records), record_schemas.BLOCK_READING))
         return {good: found.where("valid").select(*outcome, "record.*"), bad: _bad_elements(found)}
 
-    consume(stream_topic(spark, source, topic, pace), work, "block_readings", pace, unpack)
+    consume(source, topic, work, "block_readings", pace, unpack)
     readings = good.read().withColumnRenamed("reading_timestamp", "reading_ms")
     return union_all(readings, bad.read().select(*outcome))
 
@@ -129,12 +132,15 @@ def reading_envelopes_unwrap(
     bare unless ``publish_wrapped``; the rest to ``unwrapped_readings_rejected``. Returns the
     outcome of each record.
     """
-    work, outcome = Workspace.of(spark, output), [*_POSITION, "wrapped", "status"]
-    good, bad = work.table("unwrapped_readings"), work.files("unwrapped_readings_rejected")
+    work = Workspace.of(spark, output)
+    outcome = [*_POSITION, "wrapped", "status"]
+    good = work.table("unwrapped_readings")
+    bad = work.files("unwrapped_readings_rejected")
     log = work.topic("uniform_readings", partitions, "source_offset bigint, source_partition int")
     schema = record_schemas.ENVELOPE_READING
     fields = parse_schema(schema).spark_type
-    bare, enveloped = json_line(*fields.names), envelopes.envelope_of(fields, "reading")
+    bare = json_line(*fields.names)
+    enveloped = envelopes.envelope_of(fields, "reading")
     value = enveloped if publish_wrapped else bare
 
     def unwrap(records: DataFrame, step: Step) -> Outputs:
@@ -149,7 +155,7 @@ def reading_envelopes_unwrap(
         others = found.where("status != 'ok'").select(*outcome, "errors", "record_value")
         return {good: readings, log: again, bad: others}
 
-    consume(stream_topic(spark, source, topic, pace), work, "unwrapped_readings", pace, unwrap)
+    consume(source, topic, work, "unwrapped_readings", pace, unwrap)
     readings = good.read().withColumnRenamed("reading_timestamp", "reading_ms")
     return union_all(readings, bad.read().select(*outcome))
 
@@ -169,7 +175,8 @@ def topic_to_series_means(
     their buckets, however late they are. The rest go to ``series_points_rejected``.
     """
     work = Workspace.of(spark, output)
-    points, bad = work.files("series_points"), work.files("series_points_rejected")
+    points = work.files("series_points")
+    bad = work.files("series_points_rejected")
     means = work.merged_table("series_means", BUCKET_MEANS)
 
     def add(records: DataFrame, step: Step) -> Outputs:
@@ -180,7 +187,7 @@ def topic_to_series_means(
         names = {"reading_timestamp": "time_ms", "reading_value": "value"}
         return {means: bucket_means(points.read_last_write().withColumnsRenamed(names), bucket_ms)}
 
-    consume(stream_topic(spark, source, topic, pace), work, "series_means", pace, add)
+    consume(source, topic, work, "series_means", pace, add)
     return means.read().drop("value_sum")
 
 
@@ -203,7 +210,8 @@ def _unpack(
     """Publish the good records of one format, keeping a table of them and one of the others."""
     name = f"rest_{body_format}"
     log = work.topic(name, partitions, "request_id bigint, position int")
-    good, bad = work.files(f"{name}_accepted"), work.files(f"{name}_rejected")
+    good = work.files(f"{name}_accepted")
+    bad = work.files(f"{name}_rejected")
 
     def publish(posted: DataFrame, step: Step) -> Outputs:
         records = step.cache(expand(posted))

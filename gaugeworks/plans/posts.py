@@ -67,7 +67,8 @@ def post_keyed_publish(
     Other payloads go to the table ``unkeyed_payloads`` with the reason.
     """
     work = Workspace.of(spark, output)
-    log, aside = work.topic(topic, partitions, "seq bigint"), work.files("unkeyed_payloads")
+    log = work.topic(topic, partitions, "seq bigint")
+    aside = work.files("unkeyed_payloads")
 
     def publish(feed: DataFrame, step: Step) -> Outputs:
         messages = step.cache(_routed(feed))
@@ -92,7 +93,8 @@ def post_route_deletes(
 
     Everything else goes to the table ``other_payloads``. Returns all three, by ``route``.
     """
-    work, headers = Workspace.of(spark, output), "seq bigint, post_id bigint"
+    work = Workspace.of(spark, output)
+    headers = "seq bigint, post_id bigint"
     logs = {route: work.topic(route, partitions, headers) for route in (STATUSES, DELETES)}
     aside = work.files("other_payloads")
 
@@ -117,8 +119,10 @@ def post_table_load(
 
     Payloads that are no post with a text go to ``posts_rejected`` with the reason.
     """
-    work, checks = Workspace.of(spark, output), {**post_checks(), **required("text")}
-    table, aside = work.table("posts"), work.files("posts_rejected")
+    work = Workspace.of(spark, output)
+    checks = {**post_checks(), **required("text")}
+    table = work.table("posts")
+    aside = work.files("posts_rejected")
 
     def insert(feed: DataFrame, step: Step) -> Outputs:
         messages = step.cache(parse_messages(feed))

@@ -1,7 +1,7 @@
-"""Change capture from the readings table, and replicas that are fed by it.
+"""Change capture from a table, and replicas that are fed by it.
 
 A capture job polls once and stores its cursor, or keeps polling every ``pace.every_seconds``.
-Its source may be a folder or a database.
+Its source may be a folder or a database, and ``watched`` names the table and its two columns.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,35 +32,50 @@ from gaugeworks.sources.inputs import (
 )
 from gaugeworks.sources.record_schemas import CAPTURED_READING
 from gaugeworks.sources.registry import register
-from gaugeworks.sources.schemas import DB_READINGS
+from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.capture import Capture, Poll, poll_times
 from gaugeworks.streaming.pace import BACKLOG, Pace
 from gaugeworks.streaming.sinks import write_stream
 
-TABLE, KEY, TIME = "db_readings", "reading_id", "reading_timestamp"
-
-_HEADERS = f"poll int, {KEY} bigint"
 _POLL_REPORT = "poll int, captured_rows bigint, rows_behind bigint, lag_ms bigint, took_ms bigint"
 
 
+class Watched(NamedTuple):
+    """A table, its whole-number primary key, and the timestamp that every write to a row sets."""
+
+    name: str
+    key: str
+    time: str
+
+
+READINGS = Watched("db_readings", "reading_id", "reading_timestamp")
+
+
 def capture_by_id_to_text(
-    spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = BACKLOG
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    watched: Watched = READINGS,
+    pace: Pace = BACKLOG,
 ) -> DataFrame:
-    """Capture new readings by their rising id, and append each as one line of JSON text.
+    """Capture new rows by their rising id, and append each as one line of JSON text.
 
     This sees no updates, and no inserts below the cursor. Returns all lines of the folder
-    ``captured_lines.txt``, parsed again.
+    ``<table>_lines.txt``, parsed again.
     """
     work = Workspace.of(spark, output)
-    lines = work.lines("captured_lines")
+    table = Watched(*watched)
+    lines = work.lines(f"{table.name}_lines")
 
     def as_lines(rows: DataFrame) -> DataFrame:
         return rows.select(json_line("*").alias("value"))
 
-    _poll(spark, source, Capture(work, "capture_by_id", [KEY], lines, as_lines), pace)
-    parsed = F.from_json("value", f"poll int, {DB_READINGS}", LOSSLESS_JSON)
-    return lines.read().select(F.inline(F.array(parsed)))
+    capture = Capture(work, f"capture_{table.name}_lines", [table.key], lines, as_lines)
+    _keep_polling(spark, source, table, capture.poll, pace)
+    schema = read_table(spark, source, table.name).select(F.lit(0).alias("poll"), "*").schema
+    return lines.read().select(_columns_of(F.from_json("value", schema, LOSSLESS_JSON)))
 
 
 def capture_by_time_to_avro(
@@ -67,26 +83,32 @@ def capture_by_time_to_avro(
     source: Source,
     output: Output = None,
     *,
-    topic: str = "db_readings_avro",
-    partitions: int = 3,
+    watched: Watched = READINGS,
+    schema: str = CAPTURED_READING,
     schema_id: int = 8,
+    partitions: int = 3,
+    settle_ms: int | None = None,
     pace: Pace = BACKLOG,
 ) -> DataFrame:
-    """Capture inserted and updated readings by their timestamp, and publish them as framed Avro.
+    """Capture inserted and updated rows by their timestamp, and publish them as framed Avro.
 
-    A row that is committed later with a time at or before the cursor is missed. Returns each
-    record's value in hexadecimal.
+    A row that is committed later with a time at or before the cursor is missed, unless
+    ``settle_ms`` keeps the cursor far enough behind the clock. Timestamps are written as epoch
+    milliseconds. Returns each value of the topic ``<table>_avro`` in hexadecimal.
     """
     work = Workspace.of(spark, output)
-    register(work, topic, {schema_id: CAPTURED_READING})
-    log = work.topic(topic, partitions, _HEADERS)
+    table = Watched(*watched)
+    topic = f"{table.name}_avro"
+    register(work, topic, {schema_id: schema})
+    log = _topic(work, topic, partitions, table)
 
     def as_avro(rows: DataFrame) -> DataFrame:
-        in_millis = rows.withColumn(TIME, F.unix_millis(TIME))
-        return _keyed_records(in_millis, framed(schema_id, CAPTURED_READING))
+        millis = {name: F.unix_millis(name) for name, kind in rows.dtypes if kind == "timestamp"}
+        return _keyed_records(rows.withColumns(millis), table, framed(schema_id, schema))
 
-    _poll(spark, source, Capture(work, "capture_by_time", [TIME], log, as_avro), pace)
-    return log.read().select("poll", KEY, lower_hex("record_value").alias("value_hex"))
+    capture = Capture(work, f"capture_{topic}", [table.time], log, as_avro, settle_ms)
+    _keep_polling(spark, source, table, capture.poll, pace)
+    return log.read().select("poll", table.key, lower_hex("record_value").alias("value_hex"))
 
 
 def capture_by_time_and_id(
@@ -94,19 +116,25 @@ def capture_by_time_and_id(
     source: Source,
     output: Output = None,
     *,
-    topic: str = "db_readings_json",
+    watched: Watched = READINGS,
     partitions: int = 3,
+    settle_ms: int | None = None,
     pace: Pace = BACKLOG,
 ) -> DataFrame:
-    """Capture changed readings by timestamp and id, so that equal timestamps lose nothing.
+    """Capture changed rows by timestamp and id, so that equal timestamps lose nothing.
 
-    Each is published in an envelope with its schema. Returns the rows that the topic holds.
+    Each is published in an envelope with its schema. Rows younger than ``settle_ms`` wait for a
+    later poll. Returns the rows that the topic ``<table>_json`` holds.
     """
-    work, schema = Workspace.of(spark, output), StructType.fromDDL(DB_READINGS)
-    log = work.topic(topic, partitions, _HEADERS)
-    enveloped = partial(_keyed_records, value=envelope_of(schema, "reading"))
-    _poll(spark, source, Capture(work, "capture_by_time_and_id", [TIME, KEY], log, enveloped), pace)
-    return log.read().select("poll", F.inline(F.array(payload_of("record_value", schema))))
+    work = Workspace.of(spark, output)
+    table = Watched(*watched)
+    topic = f"{table.name}_json"
+    log = _topic(work, topic, partitions, table)
+    enveloped = partial(_enveloped, table=table)
+    capture = Capture(work, f"capture_{topic}", [table.time, table.key], log, enveloped, settle_ms)
+    _keep_polling(spark, source, table, capture.poll, pace)
+    schema = read_table(spark, source, table.name).schema
+    return log.read().select("poll", _columns_of(payload_of("record_value", schema)))
 
 
 def replica_upsert_sink(
@@ -118,37 +146,53 @@ def replica_upsert_sink(
     never undoes a later one.
     """
     work = Workspace.of(spark, output)
-    replica = work.keyed_table("replica", [KEY], version="change_seq")
-    first_load = read_table(spark, source, TABLE).select(long(None).alias("change_seq"), "*")
-    replica.load(first_load, Batch("first_load"))
+    replica = work.keyed_table("replica", [READINGS.key], version="change_seq")
+    stored = read_table(spark, source, READINGS.name)
+    replica.load(stored.select(long(None).alias("change_seq"), "*"), Batch("first_load"))
     changes = stream_table(spark, source, "db_changes", pace)
     return write_stream(changes, work, "replica_upsert_sink", pace, replica).drop("change_seq")
 
 
 def replicate_through_topic(
-    spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = BACKLOG
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    watched: Watched = READINGS,
+    partitions: int = 3,
+    settle_ms: int | None = None,
+    pace: Pace = BACKLOG,
 ) -> DataFrame:
-    """Replicate the readings by timestamp capture through a topic, and audit the replica.
+    """Replicate a table by timestamp capture through a topic, and audit the replica.
 
-    Returns each source key with the replica's row and its ``state``: 'current', or 'stale' or
-    'missing' where a slow transaction committed behind the cursor.
+    Returns each source key with the row of ``<table>_replica`` and its ``state``: 'current', or
+    'stale' or 'missing' where a transaction slower than ``settle_ms`` committed behind the cursor.
     """
-    replication = Replication(Workspace.of(spark, output), volatile=is_volatile(source, TABLE))
-    for _ in poll_times(pace):
-        replication.advance(read_table(spark, source, TABLE))
-    return replication.audit(read_table(spark, source, TABLE))
+    table = Watched(*watched)
+    replication = Replication(Workspace.of(spark, output), table, partitions, settle_ms)
+    _keep_polling(spark, source, table, replication.advance, pace)
+    return replication.audit(read_table(spark, source, table.name))
 
 
 def live_replication(
-    spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = BACKLOG
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    watched: Watched = READINGS,
+    partitions: int = 3,
+    settle_ms: int | None = None,
+    pace: Pace = BACKLOG,
 ) -> DataFrame:
     """Keep replicating a table that is being written to, and report each poll's rows and lag."""
-    replication = Replication(Workspace.of(spark, output), volatile=is_volatile(source, TABLE))
-    return replication.follow(partial(read_table, spark, source, TABLE), poll_times(pace))
+    table = Watched(*watched)
+    replication = Replication(Workspace.of(spark, output), table, partitions, settle_ms)
+    read_source = partial(read_table, spark, source, table.name)
+    return replication.follow(read_source, poll_times(pace), is_volatile(source, table.name))
 
 
 class Replication:
-    """Timestamp capture into a topic, and a sink from that topic into the table ``topic_replica``.
+    """Timestamp capture into ``<table>_events``, and a sink from there into ``<table>_replica``.
 
     The capture keeps a cursor and the sink a checkpoint, so either can fail and resume alone.
     Records are keyed by id, which makes a row's offsets the order of its versions.
@@ -157,61 +201,88 @@ class Replication:
     def __init__(
         self,
         work: Workspace,
-        topic: str = "db_readings_events",
+        table: Watched = READINGS,
         partitions: int = 3,
-        volatile: bool = False,
+        settle_ms: int | None = None,
     ):
         self._work = work
-        self._volatile = volatile
-        self._topic = topic
-        self._schema = StructType.fromDDL(DB_READINGS)
-        enveloped = partial(_keyed_records, value=envelope_of(self._schema, "reading"))
-        log = work.topic(topic, partitions, _HEADERS)
-        self.capture = Capture(work, "capture_for_replica", [TIME], log, enveloped)
-        self.replica = work.keyed_table("topic_replica", [KEY], version="record_offset")
-
-    def advance(self, source: DataFrame) -> Poll:
+        self._table = table
+        self._topic = f"{table.name}_events"
+        self.replica = work.keyed_table(f"{table.name}_replica", [table.key], "record_offset")
+        self.capture = Capture(
+            work,
+            f"capture_{self._topic}",
+            [table.time],
+            _topic(work, self._topic, partitions, table),
+            partial(_enveloped, table=table),
+            settle_ms,
+        )
+
+    def advance(self, source: DataFrame, volatile: bool = False) -> Poll:
         """Poll the source once, and bring the replica up to the end of the topic."""
-        poll = self.capture.poll(source, self._volatile)
-        self.catch_up()
+        poll = self.capture.poll(source, volatile)
+        self.catch_up(source.schema)
         return poll
 
-    def catch_up(self) -> None:
-        """Upsert the records of the topic that the replica has not seen yet."""
+    def catch_up(self, schema: StructType) -> None:
+        """Upsert the rows of the topic that the replica has not seen yet."""
         records = stream_topic(self._work.spark, self._work.topic_source, self._topic, BACKLOG)
-        row = F.inline(F.array(payload_of("record_value", self._schema)))
-        changes = records.select("record_offset", row)
-        write_stream(changes, self._work, "replica_from_topic", BACKLOG, self.replica)
+        changes = records.select("record_offset", _columns_of(payload_of("record_value", schema)))
+        write_stream(changes, self._work, f"apply_{self._topic}", BACKLOG, self.replica)
 
     def audit(self, source: DataFrame) -> DataFrame:
-        return audit_replica(source, self.replica.read(), [KEY])
+        return audit_replica(source, self.replica.read(), [self._table.key])
 
-    def follow(self, read_source: Callable[[], DataFrame], polls: Iterable[None]) -> DataFrame:
-        """Advance once per element of ``polls``, and append a line to the table ``poll_reports``.
+    def follow(
+        self, read_source: Callable[[], DataFrame], polls: Iterable[None], volatile: bool = False
+    ) -> DataFrame:
+        """Advance once per element of ``polls``, and append a line to ``<table>_polls``.
 
         The source is looked at again when the replica has caught up. ``rows_behind`` counts the
         rows that have changed meanwhile, and ``lag_ms`` is how far the newest is ahead.
         """
-        reports = self._work.files("poll_reports")
+        reports = self._work.files(f"{self._table.name}_polls")
         for _ in polls:
             began = time.monotonic()
-            poll = self.advance(read_source())
-            took_ms = round((time.monotonic() - began) * 1000)
-            reached = long(poll.cursor[0]) if poll.cursor else F.unix_micros(F.min(TIME))
-            ahead = F.coalesce(F.unix_micros(F.max(TIME)) - reached, F.lit(0))
-            pending = self.capture.pending(read_source())
-            behind, lag_micros = pending.agg(F.count("*"), ahead).collect()[0]
-            line = (poll.number, poll.row_count, behind, lag_micros // 1000, took_ms)
+            poll = self.advance(read_source(), volatile)
+            took_ms = int((time.monotonic() - began) * 1000)
+            line = (poll.number, poll.row_count, *self._lag(read_source(), poll), took_ms)
             report = literal_table(self._work.spark, [line], _POLL_REPORT)
-            reports.write(report, Batch("poll_reports", poll.number))
+            reports.write(report, Batch("polls", poll.number))
         return reports.read()
 
+    def _lag(self, source: DataFrame, poll: Poll) -> tuple[int, int]:
+        micros = F.unix_micros(self._table.time)
+        reached = long(poll.cursor[0]) if poll.cursor else F.min(micros)
+        lag = self.capture.pending(source).agg(F.count("*"), F.max(micros) - reached)
+        rows_behind, lag_micros = lag.collect()[0]
+        return rows_behind, (lag_micros or 0) // 1000
 
-def _poll(spark: SparkSession, source: Source, capture: Capture, pace: Pace) -> None:
+
+def _keep_polling(
+    spark: SparkSession,
+    source: Source,
+    table: Watched,
+    poll: Callable[[DataFrame, bool], Poll],
+    pace: Pace,
+) -> None:
     for _ in poll_times(pace):
-        capture.poll(read_table(spark, source, TABLE), is_volatile(source, TABLE))
+        poll(read_table(spark, source, table.name), is_volatile(source, table.name))
+
+
+def _topic(work: Workspace, name: str, partitions: int, table: Watched) -> Sink:
+    return work.topic(name, partitions, f"poll int, `{table.key}` bigint")
+
+
+def _keyed_records(rows: DataFrame, table: Watched, value: Column) -> DataFrame:
+    key = F.col(table.key).cast("string")
+    return rows.select("poll", table.key, key.alias("record_key"), value.alias("record_value"))
+
+
+def _enveloped(rows: DataFrame, table: Watched) -> DataFrame:
+    return _keyed_records(rows, table, envelope_of(rows.drop("poll").schema, table.name))
 
 
-def _keyed_records(rows: DataFrame, value: Column) -> DataFrame:
-    key = F.col(KEY).cast("string")
-    return rows.select("poll", KEY, key.alias("record_key"), value.alias("record_value"))
+def _columns_of(parsed: Column) -> Column:
+    """The fields of a struct as columns, with the struct computed only once."""
+    return F.inline(F.array(parsed))

@@ -12,18 +12,12 @@ from gaugeworks.functions.numbers import long
 from gaugeworks.functions.times import DAY_MS
 from gaugeworks.operators import offsets
 from gaugeworks.operators.series import is_younger, newest_micros
-from gaugeworks.sources.inputs import (
-    TOPICS,
-    Source,
-    read_table,
-    read_topic,
-    stream_table,
-    stream_topic,
-)
+from gaugeworks.sources.inputs import TOPICS, Source, read_table, read_topic, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.consumer import consume
 from gaugeworks.streaming.pace import BACKLOG, Pace
 from gaugeworks.streaming.sinks import write_stream
+from gaugeworks.streaming.steps import Outputs, Step
 
 
 def topic_publish(
@@ -77,9 +71,12 @@ def topic_consume(
     """
     work = Workspace.of(spark, output)
     table = work.table(f"consumed_by_{group}")
-    records = stream_topic(spark, source, topic, pace)
-    consume(records, work, group, pace, lambda rows, step: {table: offsets.as_text(rows)})
-    return table.read().drop("topic")
+
+    def append(fresh: DataFrame, step: Step) -> Outputs:
+        return {table: offsets.as_text(fresh)}
+
+    consume(source, topic, work, group, pace, append)
+    return table.read().where(F.col("topic") == topic).drop("topic")
 
 
 def topic_replay(

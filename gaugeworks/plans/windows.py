@@ -19,7 +19,7 @@ from gaugeworks.operators.panels import board
 from gaugeworks.operators.readings import READING, reading_checks, usable
 from gaugeworks.operators.screening import rejected
 from gaugeworks.plans.feeds import usable_readings
-from gaugeworks.sources.inputs import Source, stream_lines, stream_table, stream_topic
+from gaugeworks.sources.inputs import Source, stream_lines, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.consumer import consume
 from gaugeworks.streaming.pace import BACKLOG, Pace
@@ -212,16 +212,17 @@ def sliding_word_count(
     Lines are split at every ASCII white-space character. No line is too late to count. For
     lines in text files, see ``text_word_count``.
     """
-    work, summary = Workspace.of(spark, output), windows.word_counts(size_ms, slide_ms)
+    work = Workspace.of(spark, output)
+    summary = windows.word_counts(size_ms, slide_ms)
     table = work.merged_table("word_counts", summary.rule)
 
     def count(records: DataFrame, step: Step) -> Outputs:
-        line, time = utf8_text("record_value"), F.unix_millis("record_time")
+        line = utf8_text("record_value")
+        time = F.unix_millis("record_time")
         lines = records.select(line.alias("line"), time.alias("ts_ms"))
         return {table: summary.of(windows.words(lines, drop_empty))}
 
-    records = stream_topic(spark, source, topic, pace).drop("record_key")
-    consume(records, work, "sliding_word_count", pace, count)
+    consume(source, topic, work, "sliding_word_count", pace, count)
     return table.read()
 
 

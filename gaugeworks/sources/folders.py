@@ -43,6 +43,10 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return re.findall(f"/({pattern})[,}}]", listing)
 
+    def sub_folders(self) -> list[str]:
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:
@@ -163,6 +167,10 @@ class Commits:
         self._made_here.add(number)
         return Commit(number, target, note)
 
+    def add_note(self, **note: Any) -> Commit:
+        """Make a commit that has a note but no files."""
+        return self.add(lambda folder, previous: note)
+
     def discard_own(self, keep: Collection[int]) -> None:
         """Remove the commits that this very object made, except for those in ``keep``."""
         for number in self._made_here - set(keep):

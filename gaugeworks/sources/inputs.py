@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.topics import read_kafka
 from gaugeworks.streaming.pace import BACKLOG, Pace
 
-Source = Union[str, Mapping[str, Union[str, DataFrame]]]
+Source = str | Mapping[str, str | DataFrame]
 
 JDBC = "jdbc:"
 KAFKA = "kafka://"
@@ -35,7 +34,7 @@ TOPICS = "topic_records"
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A whole table, with its declared columns. A table without declaration keeps its own."""
-    place = _place_of(source, name)
+    place = place_of(source, name)
     schema = schemas.BY_TABLE.get(name)
     if isinstance(place, DataFrame):
         return place
@@ -51,7 +50,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def is_volatile(source: Source, name: str) -> bool:
     """Whether a table that ``read_table`` gave can still change. Files are listed only once."""
-    place = _place_of(source, name)
+    place = place_of(source, name)
     return isinstance(place, str) and place.startswith((JDBC, KAFKA))
 
 
@@ -59,7 +58,7 @@ def stream_table(
     spark: SparkSession, source: Source, name: str, pace: Pace = BACKLOG, schema: str | None = None
 ) -> DataFrame:
     """A table as a stream of its files, those present now and those that are added later."""
-    place = _place_of(source, name)
+    place = place_of(source, name)
     if isinstance(place, DataFrame):
         return place
     files = _files_of(spark, place, name)
@@ -88,7 +87,7 @@ def stream_lines(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     They come from a folder of newline-delimited files, or from ``socket://host:port``. A socket
     cannot be read a second time, so a job on one cannot be resumed.
     """
-    place = _place_of(source, "lines")
+    place = place_of(source, "lines")
     if place.startswith(SOCKET):
         host, _, port = place.removeprefix(SOCKET).rpartition(":")
         lines = spark.readStream.format("socket").options(host=host, port=port).load()
@@ -115,7 +114,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
-def _place_of(source: Source, name: str) -> str | DataFrame:
+def place_of(source: Source, name: str) -> str | DataFrame:
+    """Where a source has the named table."""
     place = source[name] if isinstance(source, Mapping) else source
     return place if isinstance(place, DataFrame) else str(place)
 
@@ -125,7 +125,7 @@ def _files_of(spark: SparkSession, place: str, name: str) -> Folder:
 
 
 def _brokers_of(source: Source) -> str | None:
-    place = _place_of(source, TOPICS)
+    place = place_of(source, TOPICS)
     return place.removeprefix(KAFKA) if isinstance(place, str) and place.startswith(KAFKA) else None
 
 

@@ -17,7 +17,8 @@ def register(work: Workspace, topic: str, schemas: Mapping[int, str]) -> None:
     Each must be able to read the topic's previous version and be readable by it, so that
     producers and consumers can be upgraded in any order. Known versions are left alone.
     """
-    table, subject = work.files("schema_registry"), f"{topic}-value"
+    table = work.files("schema_registry")
+    subject = f"{topic}-value"
     versions, taken = [], {}
     if table.exists():
         registry = read_table(work.spark, work.folder.path, "schema_registry")

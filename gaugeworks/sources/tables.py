@@ -143,7 +143,8 @@ class MergedTable(_FileTable):
         # are merged, so it needs no shuffle when Spark finds the others small enough to broadcast.
         base = self._scan(commit, [oldest], COMMIT_COLUMN)
         changes = self._scan(commit, younger, COMMIT_COLUMN)
-        columns, changed = base.columns[:-1], changes.select(*self._keys)
+        columns = base.columns[:-1]
+        changed = changes.select(*self._keys)
         merged = self._rule.apply(base.join(changed, self._keys, "left_semi").unionByName(changes))
         untouched = base.join(changed, self._keys, "left_anti")
         return untouched.select(*columns).unionByName(merged.select(*columns))

@@ -24,7 +24,8 @@ def _addressed(records: DataFrame, partitions: int, headers: StructType) -> Data
     def given(name: str, data_type: str) -> Column:
         return (F.col(name) if name in records.columns else F.lit(None)).cast(data_type)
 
-    key, asked = given("record_key", "binary"), given("partition_no", "int")
+    key = given("record_key", "binary")
+    asked = given("partition_no", "int")
     scatter = F.when(key.isNotNull(), F.hash(key)).otherwise(F.hash(*headers.names))
     partition = F.when(asked.between(0, partitions - 1), asked).otherwise(
         F.pmod(scatter, F.lit(partitions))
@@ -97,7 +98,8 @@ class KafkaTopic:
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         options = {"kafka.bootstrap.servers": self._brokers, "topic": self.name}
         writer = to_kafka(rows, self._partitions, self._headers).write.options(**options)
-        self._sent.add(lambda folder, _: writer.format("kafka").save(), batch)
+        sent = self._sent.add(lambda folder, _: writer.format("kafka").save(), batch)
+        self._sent.discard_own(keep=[sent.number])
 
     def read(self) -> DataFrame:
         return read_kafka(self._sent.root.spark, self._brokers, self.name, self._headers)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from typing import Union
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,9 +64,12 @@ class Workspace:
             return self.spark.read.parquet(appended.root.path)
         return open_versioned(self.folder / name).read()
 
-    def superseded(self, name: str) -> list[str]:
-        """The folders of a keyed table or snapshot that hold only versions no longer in use."""
-        return open_versioned(self.folder / name).superseded()
+    def superseded(self) -> list[str]:
+        """The versions of tables and of job state that earlier runs left and nothing uses.
+
+        They can be deleted while no job or reader is at work here.
+        """
+        return list(_superseded_in(self.folder))
 
     def progress(self, job: str) -> Folder:
         """Where a job records how far it has come."""
@@ -116,4 +118,14 @@ class Workspace:
         return FileTopic(self.folder / f"{TOPICS}.parquet" / name, name, partitions, headers)
 
 
-Output = Union[str, Workspace, None]
+Output = str | Workspace | None
+
+
+def _superseded_in(folder: Folder) -> Iterator[str]:
+    if Commits(folder).numbers():
+        yield from open_versioned(folder).superseded()
+        return
+    # Appended tables, whose names have a suffix, need all their commits.
+    for name in folder.sub_folders():
+        if not name.endswith((".parquet", ".txt")):
+            yield from _superseded_in(folder / name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
 from gaugeworks.streaming.pace import Pace
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Poll:
@@ -32,7 +35,8 @@ class Capture:
     The cursor is made of ``columns``, compared in their order. A rising id sees inserts only. A
     timestamp also sees updates, but misses rows that tie with the cursor; timestamp and id
     together don't. ``prepare`` turns the captured rows, with their ``poll`` number, into what
-    the sink takes.
+    the sink takes. With ``settle_ms``, a cursor that starts with a timestamp stays that far behind
+    the clock, which gives slow transactions time to commit.
 
     A poll first fixes its upper bound, then writes, and stores the cursor last. If it is
     interrupted, the next repeats it with the same bound.
@@ -45,11 +49,13 @@ class Capture:
         columns: Sequence[str],
         sink: Sink,
         prepare: Callable[[DataFrame], DataFrame],
+        settle_ms: int | None = None,
     ):
         self._name = name
         self._columns = list(columns)
         self._sink = sink
         self._prepare = prepare
+        self._settle_ms = settle_ms
         self._started = Commits(work.progress(name) / "started")
         self._finished = Commits(work.progress(name) / "finished")
 
@@ -59,11 +65,11 @@ class Capture:
         A sink may scan its rows several times. So those of a ``volatile`` source, which can
         change between two scans as a database can, are first copied to the shared folder.
         """
-        finished, started = self._finished.latest(), self._started.latest()
+        finished = self._finished.latest()
+        started = self._started.latest()
         cursor = finished.note["cursor"] if finished else None
         if started is None or (finished and finished.number == started.number):
-            bounds = self._look_ahead(source, cursor)
-            started = self._started.add(lambda folder, _: bounds)
+            started = self._started.add_note(**self._look_ahead(source, cursor))
         poll = Poll(started.number + 1, started.note["row_count"], started.note["cursor"])
 
         if poll.row_count or not self._sink.exists():
@@ -72,9 +78,10 @@ class Capture:
             if volatile:
                 rows = stable_copy(rows)
             self._sink.write(self._prepare(rows), Batch(self._name, poll.number))
-        self._finished.add(lambda folder, _: {"cursor": poll.cursor})
+        self._finished.add_note(cursor=poll.cursor)
         for log in (self._started, self._finished):
             log.discard_own(keep=[started.number])
+        logger.info("%s: poll %d captured %d rows", self._name, poll.number, poll.row_count)
         return poll
 
     def pending(self, source: DataFrame) -> DataFrame:
@@ -88,8 +95,12 @@ class Capture:
             F.unix_micros(name).alias(name) if _is_time(source, name) else F.col(name)
             for name in self._columns
         ]
+        wanted = self._beyond(source, cursor)
+        if self._settle_ms is not None:
+            settled_ms = time.time_ns() // 1_000_000 - self._settle_ms
+            wanted &= F.col(self._columns[0]) < F.timestamp_millis(F.lit(settled_ms))
         row_count, nulls, greatest = (
-            source.where(self._beyond(source, cursor) | has_null)
+            source.where(wanted | has_null)
             .agg(F.count("*"), F.count_if(has_null), F.max(F.struct(*places)))
             .collect()[0]
         )

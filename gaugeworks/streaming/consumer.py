@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import offsets
+from gaugeworks.sources.inputs import Source, stream_topic
 from gaugeworks.sources.tables import MergedTable
 from gaugeworks.sources.workspace import Workspace
 from gaugeworks.streaming.pace import Pace
 from gaugeworks.streaming.steps import Handler, Outputs, Step, run_steps
 
 
-def consume(records: DataFrame, work: Workspace, group: str, pace: Pace, handle: Handler) -> None:
+def consume(
+    source: Source, topic: str, work: Workspace, group: str, pace: Pace, handle: Handler
+) -> None:
     """Like ``run_steps``, but ``handle`` gets each record once, however often it is delivered.
 
     The offsets are committed after the outputs are written. They are kept as a set and not as a
     high-water mark, so nothing is lost if the files of a log are read in another order.
     """
-    committed = _committed_offsets(work, group)
+    committed = _committed_offsets(work, group, topic)
 
     def step_once(delivered: DataFrame, step: Step) -> Outputs:
         fresh = offsets.distinct_records(delivered)
@@ -29,14 +32,15 @@ def consume(records: DataFrame, work: Workspace, group: str, pace: Pace, handle:
         step.write(handle(fresh, step))
         return {committed: offsets.offset_set(delivered)}
 
-    run_steps(records, work, group, pace, step_once)
+    records = stream_topic(work.spark, source, topic, pace)
+    run_steps(records, work, f"{group}/{topic}", pace, step_once)
 
 
-def committed_positions(work: Workspace, group: str) -> DataFrame:
+def committed_positions(work: Workspace, group: str, topic: str) -> DataFrame:
     """Per partition, how many records a group has handled, and its ``next_offset``."""
-    return offsets.positions(_committed_offsets(work, group).read())
+    return offsets.positions(_committed_offsets(work, group, topic).read())
 
 
-def _committed_offsets(work: Workspace, group: str) -> MergedTable:
+def _committed_offsets(work: Workspace, group: str, topic: str) -> MergedTable:
     """The offsets that a group has handled, at about one bit each."""
-    return MergedTable(work.progress(group) / "offsets", offsets.OFFSET_SETS)
+    return MergedTable(work.progress(f"{group}/{topic}") / "offsets", offsets.OFFSET_SETS)

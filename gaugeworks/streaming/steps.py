@@ -7,6 +7,7 @@ once all its outputs are written. A stop at any point neither loses nor doubles
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -23,6 +24,15 @@ from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
 from gaugeworks.streaming.pace import Pace
 
+logger = logging.getLogger(__name__)
+
+_CACHE_SETTINGS = {
+    # The rows are read back at once, so compressing them would cost more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A small micro-batch should become few tasks, and so few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 class Step(Memory):
     """One micro-batch of a job, and the memory that links it to the steps before and after.
@@ -34,11 +44,14 @@ class Step(Memory):
 
     lasting = True
 
-    def __init__(self, spark: SparkSession, job: str, start: Commit, previous: Commit | None):
+    def __init__(
+        self, spark: SparkSession, job: str, pace: Pace, start: Commit, previous: Commit | None
+    ):
         self.batch = Batch(job, start.number)
         self.time_ms = start.note["time_ms"]
         self.closing = start.note["closing"]
         self.disorder_ms = start.note["disorder_ms"]
+        self.checks_order = not pace.live
         self._spark = spark
         self._previous = previous
         self._values = dict(previous.note["values"]) if previous else {}
@@ -63,8 +76,7 @@ class Step(Memory):
         self._values[name] = value
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        # The rows are read back at once, so compressing them would cost more than it saves.
-        with settings(self._spark, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        with settings(rows.sparkSession, _CACHE_SETTINGS):
             self._cached.append(rows.persist())
         return rows
 
@@ -72,10 +84,8 @@ class Step(Memory):
         """Write some outputs now, because the rest of the step must come after them."""
         side_by_side(self._spark, self._writes(outputs))
 
-    def _writes(self, outputs: Outputs) -> list[Callable[[], None]]:
-        return [partial(sink.write, rows, self.batch) for sink, rows in outputs.items()]
-
-    def _run(self, handle: Handler, rows: DataFrame, state: Folder) -> dict[str, Any]:
+    def run(self, handle: Handler, rows: DataFrame, state: Folder) -> dict[str, Any]:
+        """Write the step's outputs, and its memory to ``state``. Returns the note for the next."""
         try:
             writes = self._writes(handle(rows, self))
             for name, kept in self._remembered.items():
@@ -87,6 +97,9 @@ class Step(Memory):
         schemas = {name: kept.schema.jsonValue() for name, kept in self._remembered.items()}
         return {"schemas": schemas, "values": self._values}
 
+    def _writes(self, outputs: Outputs) -> list[Callable[[], None]]:
+        return [partial(sink.write, rows, self.batch) for sink, rows in outputs.items()]
+
 
 Outputs = Mapping[Sink, DataFrame]
 Handler = Callable[[DataFrame, Step], Outputs]
@@ -101,24 +114,23 @@ def run_steps(
     held back. Returns the values that the steps have noted.
     """
     progress = work.progress(job)
-    started, finished = Commits(progress / "started"), Commits(progress / "finished")
+    started = Commits(progress / "started")
+    finished = Commits(progress / "finished")
 
     def take_step(rows: DataFrame, micro_batch: int | None, closing: bool) -> None:
         # A repeated step keeps the settings of its first attempt, so that its outputs agree.
         start = started.latest()
         if start is None or start.note["micro_batch"] != micro_batch:
-            note = {
-                "micro_batch": micro_batch,
-                "closing": closing,
-                "disorder_ms": pace.disorder_ms if pace.live else None,
-                "time_ms": time.time_ns() // 1_000_000,
-            }
-            start = started.add(lambda folder, _: note)
+            start = started.add_note(
+                micro_batch=micro_batch,
+                closing=closing,
+                disorder_ms=pace.disorder_ms if pace.live else None,
+                time_ms=time.time_ns() // 1_000_000,
+            )
 
         def run(state: Folder, previous: Commit | None) -> dict[str, Any]:
-            step = Step(rows.sparkSession, job, start, previous)
-            step.checks_order = not pace.live
-            return step._run(handle, rows, state)
+            logger.info("%s: step %d", job, start.number)
+            return Step(rows.sparkSession, job, pace, start, previous).run(handle, rows, state)
 
         finished.add(run, Batch(job, start.number))
         started.discard_own(keep=[start.number])
@@ -127,20 +139,21 @@ def run_steps(
     def close_input() -> None:
         take_step(work.spark.createDataFrame([], stream.schema).limit(0), None, closing=True)
 
-    interrupted = started.latest()
-    if interrupted and interrupted.note["micro_batch"] is None:
+    # Spark repeats its own interrupted micro-batches, but knows nothing of a closing step.
+    last = started.latest()
+    if last and last.note["micro_batch"] is None:
         close_input()
 
     in_one_batch = not pace.live and pace.files_per_batch is None
     writer = stream.writeStream.foreachBatch(partial(take_step, closing=in_one_batch))
     wait_for(pace.start(writer, (progress / "stream").path))
 
-    start, end = started.latest(), finished.latest()
-    caught_up = start and end and start.number == end.number
-    if start is None or (caught_up and not pace.live and not start.note["closing"]):
+    last, done = started.latest(), finished.latest()
+    caught_up = last and done and last.number == done.number
+    if last is None or (caught_up and not pace.live and not last.note["closing"]):
         close_input()
-        end = finished.latest()
-    return end.note["values"] if end else {}
+        done = finished.latest()
+    return done.note["values"] if done else {}
 
 
 def wait_for(*queries: StreamingQuery) -> None:

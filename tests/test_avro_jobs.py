@@ -175,5 +175,8 @@ def test_evolved_files_are_exported_with_nulls_and_refuse_a_bad_reader(spark, fe
         | {"phone_number": None, "email": "missing@example.com"}
     ]
     files = Commits(work.folder / "profile_files").latest().folder
+    customers.avro_files_to_json(spark, files.path, work, reader_schema=PROFILE_V2)
+    exported = spark.read.json(Commits(work.folder / "avro_lines").latest().folder.path)
+    assert_same_rows(exported.select("profile_id", "phone_number"), [(1, None)])
     with pytest.raises(SchemaError):
         read_avro(files, PROFILE_V2.replace(', "default": "missing@example.com"', ""))

@@ -1,5 +1,7 @@
 """Change capture and replication."""
 
+import time
+
 import pytest
 
 from gaugeworks.plans import avro_topics, replication
@@ -59,6 +61,22 @@ def test_captured_avro_decodes_to_the_source_in_milliseconds(spark, tables, work
     assert_same_table(decoded.select(*source.columns), expected)
 
 
+def test_any_table_can_be_replicated_and_young_rows_can_wait(spark, work):
+    events = spark.range(3).selectExpr(
+        "int(id) AS event_id",
+        f"timestamp_seconds({int(time.time())} - id * 3600) AS changed_at",
+        "cast(id / 3 AS decimal(30, 20)) AS share",
+        "date'1969-12-31' AS day",
+    )
+    source, watched = {"events": events}, ("events", "event_id", "changed_at")
+    for settle_ms, youngest in [(1_800_000, "missing"), (0, "current")]:
+        audit = replication.replicate_through_topic(
+            spark, source, work, watched=watched, settle_ms=settle_ms
+        )
+        expected = [(0, youngest), (1, "current"), (2, "current")]
+        assert_same_rows(audit.select("event_id", "state"), expected)
+
+
 def test_a_null_in_the_cursor_is_refused(spark, table_of):
     with pytest.raises(ValueError, match="nulls in the cursor"):
         replication.capture_by_time_and_id(spark, table_of((1, 5), (2, None)))

@@ -12,7 +12,7 @@ from gaugeworks.operators.readings import spread
 from gaugeworks.plans import dashboard, feeds, loads, loads_sql
 from gaugeworks.sources.inputs import literal_table
 from tests.support.comparing import assert_same_rows, assert_same_table, run_sql
-from tests.support.feeding import load
+from tests.support.feeding import Feed, load
 from tests.support.odd_rows import ODD_ROWS
 
 
@@ -58,6 +58,13 @@ def test_removing_redeliveries_again_changes_nothing(spark, tables, work):
     assert_same_table(feeds.reading_dedupe(spark, work.files("first_deliveries").root.path), once)
 
 
+def test_a_site_can_have_a_feed_of_its_own(spark, feed, tmp_path):
+    own_feeds = {"rio": Feed(tmp_path / "rio").add_readings(("b", 5, 212.0))}
+    merged = feeds.union_sites(spark, feed.add_readings(("a", 0, 32.0)), own_feeds=own_feeds)
+    expected = [("paris_a", 0, 0.0), ("tokyo_a", 0, -10.0), ("rio_b", 5, 110.0)]
+    assert_same_rows(merged.drop("seq"), expected)
+
+
 def test_connected_sites_store_a_sensor_in_one_stretch(spark, tables):
     merged = feeds.connect_sites(spark, tables)
     in_file_order = spark.read.parquet(*merged.inputFiles()).orderBy(

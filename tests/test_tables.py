@@ -1,5 +1,6 @@
 """Tables in files: whole-or-nothing writes, repeats, merging and cleaning up."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from gaugeworks import Workspace
 from gaugeworks.operators.merges import new_rows, updated_rows
 from gaugeworks.plans.feeds import sensor_id_tokens
-from gaugeworks.plans.running import last_temperature_table
+from gaugeworks.plans.running import last_temperature_table, running_sums
 from gaugeworks.plans.windows import window_avg_mergeable
 from gaugeworks.sources.folders import Batch, CommitConflict, Commits
 from gaugeworks.sources.inputs import literal_table, read_table
@@ -58,7 +59,20 @@ def test_only_versions_of_the_same_run_are_removed(work, pairs):
     table.write(pairs((2, "replaced")))
     table.write(pairs((3, "current")))
     assert table.commits.numbers() == [0, 2]
-    assert [Path(path).name for path in work.superseded("state")] == ["commit_no=0"]
+    assert [Path(path).name for path in work.superseded()] == ["commit_no=0"]
+
+
+def test_jobs_carry_on_without_the_superseded_folders(spark, feed, work):
+    for seq in range(3):
+        feed.add_readings((f"sensor_{seq % 2}", 1, 32.0), first_seq=seq)
+        sums = running_sums(spark, feed.path, work)
+        latest = last_temperature_table(spark, feed.path, work)
+        unused = work.superseded()
+        assert len(unused) == (4 if seq else 0)
+        for path in unused:
+            shutil.rmtree(path)
+    assert_same_rows(sums.select("seq", "ts_sum"), [(0, 1), (1, 1), (2, 2)])
+    assert_same_rows(latest.select("seq"), [(1,), (2,)])
 
 
 def test_an_upsert_replaces_whole_rows_nulls_included(work, pairs):

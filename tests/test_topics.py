@@ -51,7 +51,7 @@ def test_a_record_may_ask_for_its_partition(spark, work):
 
 def test_each_group_has_a_position_of_its_own(spark, feed, work):
     def position_of(group):
-        return rows_of(committed_positions(work, group))
+        return rows_of(committed_positions(work, group, "text_lines"))
 
     topics.topic_consume(spark, feed.add_values("text_lines", "a", "b"), work, group="early")
     feed.add_values("text_lines", "b", first_offset=1)
