@@ -35,6 +35,11 @@ def parse_document(data: Column | str) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that Spark will not copy into later filters and compute again there."""
+    return F.explode(F.array(value))
+
+
 def member(value: Column | str, path: str) -> Column:
     """The member at a dotted path, or null if there is none."""
     return F.try_variant_get(value, f"$.{path}", "variant")

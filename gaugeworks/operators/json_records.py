@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.avro_schema import Field, SchemaError, default_value, parse_schema
-from gaugeworks.functions.json_values import member_count, members, parse_document, typed
+from gaugeworks.functions.json_values import (
+    computed_once,
+    member_count,
+    members,
+    parse_document,
+    typed,
+)
 
 NOT_OBJECT = "not_object"
 
@@ -20,8 +26,7 @@ def with_document(rows: DataFrame, data: str) -> DataFrame:
     under a session setting, which this switches on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # As the output of a generator, the parse is not copied into later filters and run again.
-    return rows.withColumn("document", F.explode(F.array(parse_document(data))))
+    return rows.withColumn("document", computed_once(parse_document(data)))
 
 
 def check_records(

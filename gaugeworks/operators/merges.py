@@ -90,16 +90,17 @@ def updated_rows(
     return target.drop(*columns).join(latest, list(keys)).select(*target.columns)
 
 
-def new_rows(rows: DataFrame, known: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def new_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not among the ``known`` ones. The keys hold no nulls.
 
-    The known rows are first narrowed to the keys at hand, so that a long history is scanned
-    but not shuffled when Spark finds the new rows few enough to broadcast.
+    Only the known rows within the range of the first key are read, so that should be a number
+    that grows with time. They are then narrowed to the keys at hand, which keeps a long history
+    from being shuffled when Spark finds the new rows few enough to broadcast.
     """
-    if known is None:
-        return rows
     keys = list(keys)
-    repeated = known.select(*keys).join(rows.select(*keys), keys, "left_semi")
+    least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).collect()[0]
+    near = known.select(*keys).where(F.col(keys[0]).between(least, greatest))
+    repeated = near.join(rows.select(*keys), keys, "left_semi")
     return rows.join(repeated, keys, "left_anti").select(*rows.columns)
 
 

@@ -231,7 +231,7 @@ def _judge_by_feed(
     def judge_batch(rows: DataFrame, memory: Step) -> DataFrame:
         return judge(
             rows.where("is_reading").select(*readings.columns),
-            rows.where("NOT is_reading").select(*feed.columns),
+            memory.cache(rows.where("NOT is_reading").select(*feed.columns)),
             memory=memory,
         )
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import readings as ops
-from gaugeworks.operators.merges import new_rows, union_all
+from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.readings import PARIS, READING, RIO, TOKYO, Site
 from gaugeworks.sources.inputs import Source, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import append_stream, previewed
+from gaugeworks.streaming.sinks import append_stream, not_yet_in, previewed
 from gaugeworks.streaming.steps import Outputs, Step, run_steps
 
 
@@ -183,11 +183,11 @@ def reading_dedupe(
     """
     work = Workspace.of(spark, output)
     table = work.table("first_deliveries")
-    identity = ["sensor_id", "ts_ms", "temperature"]
+    identity = ["ts_ms", "sensor_id", "temperature"]
 
     def keep_first(readings: DataFrame, step: Step) -> Outputs:
         first = readings.groupBy(*identity).agg(F.min("seq").alias("seq")).select(*READING)
-        return {table: new_rows(first, table.read() if table.exists() else None, identity)}
+        return {table: not_yet_in(table, first, identity, step)}
 
     run_steps(usable_readings(spark, source, pace), work, "reading_dedupe", pace, keep_first)
     return table.read()

@@ -19,7 +19,7 @@ from gaugeworks.operators.screening import Checks, accepted, rejected
 from gaugeworks.operators.sensors import sensor_checks
 from gaugeworks.session import side_by_side
 from gaugeworks.sources.folders import Batch
-from gaugeworks.sources.inputs import Source, literal_table, read_table, stream_table
+from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.pace import BACKLOG, Pace
@@ -193,21 +193,27 @@ def run_all_feeds(
         [_sensor_info_load(work)],
         [_pressure_load(work)],
     ]
-    unknown = set(skip) - {load.name for chain in chains for load in chain}
-    if unknown:
-        raise ValueError(f"there are no loads named {sorted(unknown)}")
+    names = {load.name for chain in chains for load in chain}
+    if not set(skip) <= names:
+        raise ValueError(f"there are no loads named {sorted(set(skip) - names)}")
+    if set(skip) == names:
+        raise ValueError("all loads are switched off")
 
-    def report(load: Load) -> tuple[str, int, int, int]:
+    def report(load: Load) -> DataFrame:
         tally = load.run(source, work, BACKLOG)
-        size = load.target.read().count() if load.target.exists() else 0
-        return load.name, tally["rows_read"], tally["rows_skipped"], size
-
-    def run_chain(chain: Sequence[Load]) -> list[tuple]:
+        target = load.target.read() if load.target.exists() else spark.range(0)
+        return target.agg(
+            F.lit(load.name).alias("load_name"),
+            long(tally["rows_read"]).alias("rows_read"),
+            long(tally["rows_skipped"]).alias("rows_skipped"),
+            F.count("*").alias("target_rows"),
+        )
+
+    def run_chain(chain: Sequence[Load]) -> list[DataFrame]:
         return [report(load) for load in chain if load.name not in skip]
 
     reports = side_by_side(spark, [partial(run_chain, chain) for chain in chains])
-    columns = "load_name string, rows_read bigint, rows_skipped bigint, target_rows bigint"
-    return literal_table(spark, [line for chain in reports for line in chain], columns)
+    return union_all(*(line for chain in reports for line in chain))
 
 
 def _readings_load(work: Workspace) -> Load:

@@ -12,13 +12,14 @@ from gaugeworks.functions.avro_schema import parse_schema
 from gaugeworks.functions.json_values import json_line
 from gaugeworks.functions.text import lower_hex
 from gaugeworks.operators import envelopes, requests
-from gaugeworks.operators.merges import new_rows, union_all
+from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.panels import BUCKET_MEANS, BUCKET_MS, bucket_means
 from gaugeworks.sources import record_schemas
 from gaugeworks.sources.inputs import Source, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.consumer import consume
 from gaugeworks.streaming.pace import BACKLOG, Pace
+from gaugeworks.streaming.sinks import not_yet_in
 from gaugeworks.streaming.steps import Outputs, Step, run_steps
 
 _POSITION = ("partition_no", "record_offset")
@@ -181,8 +182,9 @@ def topic_to_series_means(
 
     def add(records: DataFrame, step: Step) -> Outputs:
         found = step.cache(envelopes.unpack_blocks(_values(records), record_schemas.BLOCK_POINT))
-        distinct = found.where("valid").select("record.*").distinct()
-        fresh = new_rows(distinct, points.read() if points.exists() else None, distinct.columns)
+        identity = ["reading_timestamp", "sensor_id", "reading_guid", "reading_value"]
+        distinct = found.where("valid").select("record.*").dropDuplicates(identity)
+        fresh = not_yet_in(points, distinct, identity, step)
         step.write({points: fresh, bad: _bad_elements(found)})
         names = {"reading_timestamp": "time_ms", "reading_value": "value"}
         return {means: bucket_means(points.read_last_write().withColumnsRenamed(names), bucket_ms)}

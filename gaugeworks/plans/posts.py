@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.json_values import computed_once
 from gaugeworks.functions.text import mentioned_terms
-from gaugeworks.operators.merges import first_by_key, new_rows, union_all
+from gaugeworks.operators.merges import first_by_key, union_all
 from gaugeworks.operators.posts import (
     DELETES,
     OTHER,
@@ -22,7 +23,7 @@ from gaugeworks.operators.screening import Checks, accepted, rejected, required
 from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
 from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import write_stream
+from gaugeworks.streaming.sinks import not_yet_in, write_stream
 from gaugeworks.streaming.steps import Outputs, Step, run_steps
 
 
@@ -45,7 +46,7 @@ def post_keyword_feed(
 
     def publish(feed: DataFrame, step: Step) -> Outputs:
         listed = F.array_join(mentioned_terms("text", terms), ",")
-        found = F.when(F.col("route") == STATUSES, listed)
+        found = computed_once(F.when(F.col("route") == STATUSES, listed))
         records = parse_messages(feed).select("seq", "post_id", found.alias("terms"), _as_value())
         return {log: step.cache(records.where(F.col("terms") != ""))}
 
@@ -130,8 +131,7 @@ def post_table_load(
             F.col("post_id").alias("id"), "text", "created_at", "timestamp_ms", "seq"
         )
         first = first_by_key(posts, ["id"], ["seq"]).drop("seq")
-        unknown = new_rows(first, table.read() if table.exists() else None, ["id"])
-        return {table: unknown, aside: _set_aside(messages, checks)}
+        return {table: not_yet_in(table, first, ["id"], step), aside: _set_aside(messages, checks)}
 
     run_steps(_feed(spark, source, pace), work, "post_table_load", pace, insert)
     return table.read()

@@ -1,17 +1,18 @@
-"""The common ways from a stream into one table. Each returns the table as it is afterwards."""
+"""The common ways from a stream into one table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeworks.operators.merges import new_rows
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
 from gaugeworks.streaming.pace import Pace
-from gaugeworks.streaming.steps import run_steps, wait_for
+from gaugeworks.streaming.steps import Step, run_steps, wait_for
 
 
 def start_appending(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> StreamingQuery:
@@ -59,6 +60,11 @@ def write_stream(
     return sink.read()
 
 
+def not_yet_in(table: Sink, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    """The rows of a micro-batch whose keys the table doesn't hold yet, as ``new_rows`` finds."""
+    return new_rows(step.cache(rows), table.read(), keys) if table.exists() else rows
+
+
 def append_results(
     stream: DataFrame, work: Workspace, name: str, pace: Pace, operator: Callable[..., DataFrame]
 ) -> DataFrame:

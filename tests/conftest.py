@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 
 from gaugeworks import Workspace
-from gaugeworks.operators import ordered
 from tests.support.feeding import Feed
 from tests.support.odd_rows import ODD_ROWS
-from tests.support.sessions import local_session
+from tests.support.sessions import local_session, small_keys_cut
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +45,6 @@ def work(spark, tmp_path) -> Workspace:
 
 
 @pytest.fixture
-def cut_small_keys(monkeypatch):
-    """Treat the keys of a small input like those of a huge one."""
-    monkeypatch.setattr(ordered, "FEW_ROWS", 0)
-    monkeypatch.setattr(ordered, "LEAST_ROWS_PER_TASK", 1)
+def cut_small_keys():
+    with small_keys_cut():
+        yield

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
+from gaugeworks.operators import ordered
 from gaugeworks.session import start_session
 
 
@@ -24,3 +26,8 @@ def local_session(scratch: Path) -> SparkSession:
     spark.sparkContext.setLogLevel("OFF")
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
     return spark
+
+
+def small_keys_cut():
+    """Within this context, the keys of a small input are treated like those of a huge one."""
+    return patch.multiple(ordered, FEW_ROWS=0, LEAST_ROWS_PER_TASK=1)

@@ -4,10 +4,19 @@ import pytest
 
 from tests.support.comparing import assert_same_table, run_sql
 from tests.support.stated import JOBS, SQL
+from tests.support.together import run_cases
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    def run(name):
+        return JOBS[name](spark, tables).toArrow()
+
+    return run_cases(request, test_job_matches_its_sql, run)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, tables, name):
+def test_job_matches_its_sql(tables, results, name):
     expected = run_sql(SQL[name], tables)
     assert len(expected) > 0
-    assert_same_table(JOBS[name](spark, tables), expected)
+    assert_same_table(results[name].result(), expected)

@@ -5,7 +5,9 @@ import pytest
 from gaugeworks import Pace
 from tests.support.comparing import assert_same_table, run_sql
 from tests.support.feeding import load, pieces
+from tests.support.sessions import small_keys_cut
 from tests.support.stated import JOBS, SQL
+from tests.support.together import run_cases
 
 pytestmark = pytest.mark.usefixtures("cut_small_keys")
 
@@ -13,6 +15,7 @@ ARRIVAL_ORDER = {"db_changes": "change_seq", "db_readings": "reading_id", "topic
 
 RESUMED = {
     "celsius_feed": "sensor_readings",
+    "split_high_low": "sensor_readings",
     "reading_dedupe": "sensor_readings",
     "window_avg_celsius": "sensor_readings",
     "window_coldest_reading": "sensor_readings",
@@ -31,6 +34,10 @@ RESUMED = {
     "reading_feed_fan_out": "db_readings",
     "post_table_load": "post_feed",
     "post_index_sync": "post_feed",
+    "post_route_deletes": "post_feed",
+    "smoke_alert_publish": "smoke_samples",
+    "customer_validate": "topic_records",
+    "reading_blocks_unpack": "topic_records",
 }
 
 
@@ -38,11 +45,23 @@ def arrivals(tables, table, count):
     return pieces(load(tables, table), count, ARRIVAL_ORDER.get(table, "seq"))
 
 
+@pytest.fixture(scope="module")
+def after_two_runs(request, spark, tables, tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("two_runs")
+
+    def run_twice(name):
+        feed, output = Feed(scratch / name / "source"), str(scratch / name / "output")
+        for piece in arrivals(tables, RESUMED[name], 2):
+            result = JOBS[name](spark, feed.add(RESUMED[name], piece), output)
+        return result.toArrow()
+
+    with small_keys_cut():
+        return run_cases(request, test_a_second_run_continues_the_first, run_twice)
+
+
 @pytest.mark.parametrize("name", RESUMED)
-def test_a_second_run_continues_the_first(spark, tables, feed, work, name):
-    for piece in arrivals(tables, RESUMED[name], 2):
-        result = JOBS[name](spark, feed.add(RESUMED[name], piece), work.folder.path)
-    assert_same_table(result, run_sql(SQL[name], tables))
+def test_a_second_run_continues_the_first(tables, after_two_runs, name):
+    assert_same_table(after_two_runs[name].result(), run_sql(SQL[name], tables))
 
 
 @pytest.mark.parametrize("name", ["smoke_levels", "window_min_max", "high_count_by_shard"])
