@@ -4,7 +4,7 @@ import pytest
 
 from gaugeworks import Pace
 from tests.support.comparing import assert_same_table, run_sql
-from tests.support.feeding import load, pieces
+from tests.support.feeding import Feed, load, pieces
 from tests.support.sessions import small_keys_cut
 from tests.support.stated import JOBS, SQL
 from tests.support.together import run_cases
