@@ -88,13 +88,12 @@ def retention_report(records: DataFrame, kept: Column) -> DataFrame:
     )
 
 
-def replay(records: DataFrame, partition: int, start: int, count: int) -> DataFrame:
-    """The first ``count`` records of a partition at or after the offset ``start``.
+def first_records(tail: DataFrame, start: int, count: int) -> DataFrame:
+    """The first ``count`` records of the ``tail`` of a partition that begins at ``start``.
 
     Offsets may have gaps, so the stretch that holds enough records is found by widening it.
     Each try is a range filter that the scan can skip by, not a pass over the partition.
     """
-    tail = records.where((F.col("partition_no") == partition) & (F.col("record_offset") >= start))
     for spare in (2**3, 2**10, 2**20):
         stretch = tail.where(F.col("record_offset") < min(start + count * spare, 2**63 - 1))
         if stretch.select("record_offset").distinct().count() >= count:

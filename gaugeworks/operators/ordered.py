@@ -28,6 +28,7 @@ SLICES_PER_TASK = 4
 MOST_SLICES = 2**15
 SAMPLES_PER_SLICE = 32
 LEAST_ROWS_PER_TASK = 10_000
+MOST_ROWS_PER_TASK = 4_000_000
 # Up to this many rows in all, no key is worth cutting.
 FEW_ROWS = 50_000
 
@@ -160,14 +161,15 @@ def by_arrival(
 class _Slices:
     """Cuts through the large keys, about equally many rows apart.
 
-    The size of the sample and the number of cuts depend on the width of the cluster only.
+    However many rows there are, ``MOST_SLICES`` bounds the cuts and the sample behind them.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.of_key = _key_hash(keys)
         places = rows.select(self.of_key.alias("_key"), *order)
         count = places.count()
-        self.tasks = max(2, min(shuffle_width(rows.sparkSession), count // LEAST_ROWS_PER_TASK))
+        wanted = max(shuffle_width(rows.sparkSession), count // MOST_ROWS_PER_TASK)
+        self.tasks = max(2, min(wanted, count // LEAST_ROWS_PER_TASK, MOST_SLICES))
         self._cuts = []
         if count > (FEW_ROWS if keys else 0):
             slices = min(SLICES_PER_TASK * self.tasks, MOST_SLICES)

@@ -82,6 +82,7 @@ def series_retention(
     if now is not None:
         recent = rows.where(F.col("hour_start_ms") > now // 1000 - retention_ms - HOUR_MS)
         store.write(recent.where(is_younger("reading_timestamp", retention_ms, now)))
+        store.purge()
     return store.read()
 
 

@@ -89,8 +89,8 @@ def topic_replay(
     count: int = 5,
 ) -> DataFrame:
     """Seek to an offset in one partition and read ``count`` records. No group's position moves."""
-    records = offsets.replay(read_topic(spark, source, topic), partition, offset, count)
-    return offsets.as_text(records).drop("topic", "record_time")
+    tail = read_topic(spark, source, topic, seek=(partition, offset))
+    return offsets.as_text(offsets.first_records(tail, offset, count)).drop("topic", "record_time")
 
 
 def topic_delivery_report(spark: SparkSession, source: Source) -> DataFrame:

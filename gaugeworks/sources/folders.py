@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -120,6 +121,7 @@ class Commits:
     def __init__(self, root: Folder):
         self.root = root
         self._made_here: set[int] = set()
+        self._unwanted_since: dict[int, float] = {}
 
     def folder(self, number: int) -> Folder:
         return self.root / f"{COMMIT_COLUMN}={number}"
@@ -171,8 +173,14 @@ class Commits:
         """Make a commit that has a note but no files."""
         return self.add(lambda folder, previous: note)
 
-    def discard_own(self, keep: Collection[int]) -> None:
-        """Remove the commits that this very object made, except for those in ``keep``."""
+    def discard_own(self, keep: Collection[int], grace_seconds: float = 0) -> None:
+        """Remove the commits that this very object made, except for those in ``keep``.
+
+        A commit is spared until the calls have gone without it for ``grace_seconds``.
+        """
+        now = time.monotonic()
         for number in self._made_here - set(keep):
-            self.folder(number)._remove()
-            self._made_here.remove(number)
+            if now - self._unwanted_since.setdefault(number, now) >= grace_seconds:
+                self.folder(number)._remove()
+                self._made_here.remove(number)
+                del self._unwanted_since[number]

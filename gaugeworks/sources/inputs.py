@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from gaugeworks.sources import schemas
 from gaugeworks.sources.database import DatabaseTable
 from gaugeworks.sources.folders import Folder
-from gaugeworks.sources.topics import read_kafka
+from gaugeworks.sources.kafka import read_kafka
 from gaugeworks.streaming.pace import BACKLOG, Pace
 
 Source = str | Mapping[str, str | DataFrame]
@@ -65,12 +65,20 @@ def stream_table(
     return _load_files(pace.reader(spark), files, schema or schemas.BY_TABLE[name])
 
 
-def read_topic(spark: SparkSession, source: Source, topic: str) -> DataFrame:
-    """The records of one topic. A record that was delivered twice is there twice."""
+def read_topic(
+    spark: SparkSession, source: Source, topic: str, seek: tuple[int, int] | None = None
+) -> DataFrame:
+    """The records of a topic, or, with ``seek``, those of one partition from an offset on.
+
+    A record that was delivered twice is there twice.
+    """
     brokers = _brokers_of(source)
     if brokers:
-        return read_kafka(spark, brokers, topic)
-    return read_table(spark, source, TOPICS).where(F.col("topic") == topic)
+        return read_kafka(spark, brokers, topic, seek=seek)
+    wanted = F.col("topic") == topic
+    if seek:
+        wanted &= (F.col("partition_no") == seek[0]) & (F.col("record_offset") >= seek[1])
+    return read_table(spark, source, TOPICS).where(wanted)
 
 
 def stream_topic(spark: SparkSession, source: Source, topic: str, pace: Pace) -> DataFrame:

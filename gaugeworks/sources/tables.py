@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from gaugeworks.operators.merges import MergeRule, last_by_key
 from gaugeworks.sources.folders import COMMIT_COLUMN, Batch, Commit, CommitConflict, Commits, Folder
 
+# How long the files of a replaced version stay, for readers that are still scanning them.
+READER_GRACE_SECONDS = 900
+
 
 class Sink(Protocol):
     """Anything that takes batches of rows exactly once and gives them back."""
@@ -77,7 +80,11 @@ class SnapshotTable(_FileTable):
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         commit = self.commits.add(lambda folder, _: self._save(rows, folder), batch)
-        self.commits.discard_own(keep=[commit.number])
+        self.commits.discard_own([commit.number], READER_GRACE_SECONDS)
+
+    def purge(self) -> None:
+        """Remove the versions that this object has replaced now, without waiting for readers."""
+        self.commits.discard_own([self._latest().number])
 
     def read(self) -> DataFrame:
         commit = self._latest()
@@ -109,10 +116,8 @@ class MergedTable(_FileTable):
             return
         if before:
             self._merge_parts(before)
-        self._add_part(rows, batch)
-        if before:
-            # What readers of the previous version may still be scanning stays for one more write.
-            self.commits.discard_own(keep=self._parts(before) + self._parts(self._latest()))
+        commit = self._add_part(rows, batch)
+        self.commits.discard_own(self._parts(commit), READER_GRACE_SECONDS)
 
     def read(self) -> DataFrame:
         commit = self._latest()

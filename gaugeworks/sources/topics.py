@@ -1,6 +1,6 @@
-"""Partitioned logs, kept as Parquet files or on Kafka brokers.
+"""Partitioned logs, kept as Parquet files.
 
-Both give records with the columns of ``TOPIC_RECORDS``. A producer passes ``record_value`` and
+Records have the columns of ``schemas.TOPIC_RECORDS``. A producer passes ``record_value`` and
 may pass ``record_key``, ``partition_no`` and ``record_time``. A topic can also declare headers:
 columns without nulls that say where a record came from and that order the records of one write.
 """
@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.operators.ordered import numbered
-from gaugeworks.sources.folders import Batch, Commit, Commits, Folder
+from gaugeworks.sources.folders import Batch, Commit, Folder
 from gaugeworks.sources.tables import AppendTable
 
 
-def _addressed(records: DataFrame, partitions: int, headers: StructType) -> DataFrame:
+def addressed(records: DataFrame, partitions: int, headers: StructType) -> DataFrame:
     """Give each record a partition: the one it asks for, else by its key, else by its headers."""
 
     def given(name: str, data_type: str) -> Column:
@@ -54,7 +54,7 @@ class FileTopic(AppendTable):
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         def save(folder: Folder, previous: Commit | None) -> dict[str, Any]:
             starts = self._end_offsets(previous)
-            records = _addressed(rows, self._partitions, self._headers)
+            records = addressed(rows, self._partitions, self._headers)
             start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})[partition_no]")
             log = numbered(records, ["partition_no"], self._headers.names, "_number").select(
                 F.lit(self.name).alias("topic"),
@@ -75,86 +75,3 @@ class FileTopic(AppendTable):
             raise ValueError(f"topic {self.name} has {len(starts)} partitions")
         counts = dict(self._scan(commit, [commit.folder]).groupBy("partition_no").count().collect())
         return [start + counts.get(partition, 0) for partition, start in enumerate(starts)]
-
-
-class KafkaTopic:
-    """An existing topic on Kafka brokers. Needs Spark's Kafka connector on the class path.
-
-    Finished batches are not sent again, but the connector can repeat records of a failed task;
-    their headers let a consumer recognise them. The brokers assign the offsets. To keep the
-    order, one task sends each partition.
-    """
-
-    def __init__(self, sent: Folder, brokers: str, name: str, partitions: int, headers: str):
-        self.name = name
-        self._sent = Commits(sent)
-        self._brokers = brokers
-        self._partitions = partitions
-        self._headers = StructType.fromDDL(headers)
-
-    def exists(self) -> bool:
-        return bool(self._sent.numbers())
-
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        options = {"kafka.bootstrap.servers": self._brokers, "topic": self.name}
-        writer = to_kafka(rows, self._partitions, self._headers).write.options(**options)
-        sent = self._sent.add(lambda folder, _: writer.format("kafka").save(), batch)
-        self._sent.discard_own(keep=[sent.number])
-
-    def read(self) -> DataFrame:
-        return read_kafka(self._sent.root.spark, self._brokers, self.name, self._headers)
-
-
-def to_kafka(records: DataFrame, partitions: int, headers: StructType) -> DataFrame:
-    """Records in the columns and the order in which the Kafka connector should send them."""
-    pairs = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in headers.names
-    ]
-    return (
-        _addressed(records, partitions, headers)
-        .repartition(partitions, "partition_no")
-        .sortWithinPartitions("partition_no", *headers.names)
-        .select(
-            F.col("partition_no").alias("partition"),
-            F.col("record_key").alias("key"),
-            F.col("record_value").alias("value"),
-            F.array(*pairs).alias("headers"),
-        )
-    )
-
-
-def from_kafka(records: DataFrame, headers: StructType | None = None) -> DataFrame:
-    """Records as the Kafka connector gives them, in the columns that the jobs expect."""
-
-    def header(name: str) -> Column:
-        found = F.filter("headers", lambda pair: pair["key"] == name)
-        return F.get(found, 0)["value"].cast("string")
-
-    return records.select(
-        "topic",
-        F.col("partition").alias("partition_no"),
-        F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("record_time"),
-        F.col("key").alias("record_key"),
-        F.col("value").alias("record_value"),
-        *(header(field.name).try_cast(field.dataType).alias(field.name) for field in headers or ()),
-    )
-
-
-def read_kafka(
-    spark: SparkSession,
-    brokers: str,
-    topic: str | None,
-    headers: StructType | None = None,
-    streaming: bool = False,
-) -> DataFrame:
-    """One topic, or all of them, from the earliest offset."""
-    options = {
-        "kafka.bootstrap.servers": brokers,
-        "startingOffsets": "earliest",
-        "includeHeaders": "true",
-        **({"subscribe": topic} if topic else {"subscribePattern": ".*"}),
-    }
-    reader = spark.readStream if streaming else spark.read
-    return from_kafka(reader.format("kafka").options(**options).load(), headers)

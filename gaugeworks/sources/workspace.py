@@ -12,6 +12,7 @@ from gaugeworks.session import shared_folder
 from gaugeworks.sources.database import DatabaseTable
 from gaugeworks.sources.folders import Commits, Folder
 from gaugeworks.sources.inputs import KAFKA, TOPICS
+from gaugeworks.sources.kafka import KafkaTopic
 from gaugeworks.sources.tables import (
     AppendTable,
     KeyedTable,
@@ -19,7 +20,7 @@ from gaugeworks.sources.tables import (
     SnapshotTable,
     open_versioned,
 )
-from gaugeworks.sources.topics import FileTopic, KafkaTopic
+from gaugeworks.sources.topics import FileTopic
 
 
 class Workspace:

@@ -57,7 +57,10 @@ def test_only_versions_of_the_same_run_are_removed(work, pairs):
     work.snapshot("state").write(pairs((1, "earlier run")))
     table = work.snapshot("state")
     table.write(pairs((2, "replaced")))
+    slow_reader = table.read()
     table.write(pairs((3, "current")))
+    assert_same_rows(slow_reader, [(2, "replaced")])
+    table.purge()
     assert table.commits.numbers() == [0, 2]
     assert [Path(path).name for path in work.superseded()] == ["commit_no=0"]
 
@@ -93,11 +96,16 @@ def test_the_greatest_version_wins_whenever_it_is_written(spark, work):
 def test_many_small_writes_leave_few_parts(work, pairs, monkeypatch):
     monkeypatch.setattr(MergedTable, "MERGE_AFTER", 2)
     table = work.keyed_table("latest", ["id"])
-    for number in range(10):
-        earlier_view = table.read() if number else None
+    views = []
+    for number in range(9):
         table.write(pairs((number % 4, str(number))), Batch("load", number))
+        views.append(table.read())
+    assert_same_rows(views[4], [(0, "4"), (1, "1"), (2, "2"), (3, "3")])
+
+    monkeypatch.setattr("gaugeworks.sources.tables.READER_GRACE_SECONDS", 0)
+    table.write(pairs((1, "9")), Batch("load", 9))
     assert_same_rows(table.read(), [(0, "8"), (1, "9"), (2, "6"), (3, "7")])
-    assert_same_rows(earlier_view, [(0, "8"), (1, "5"), (2, "6"), (3, "7")])
+    # The first eight writes have become one part, and the last two are parts of their own.
     assert len(table.commits.numbers()) == 3 and table.superseded() == []
 
 

@@ -10,7 +10,7 @@ from gaugeworks.functions.times import HOUR_MS
 from gaugeworks.plans import payloads, posts, topics
 from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import literal_table, read_topic
-from gaugeworks.sources.topics import from_kafka, to_kafka
+from gaugeworks.sources.kafka import connector_options, from_kafka, subscription, to_kafka
 from gaugeworks.streaming.consumer import committed_positions
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.support.feeding import load, pieces
@@ -117,3 +117,15 @@ def test_records_survive_the_columns_of_the_kafka_connector(spark):
         (1, b"k", None),
         (2, b"k", b"later"),
     ]
+
+
+def test_an_address_and_a_seek_become_options_of_the_kafka_connector():
+    assert connector_options("a:1,b:2?security.protocol=SSL&maxOffsetsPerTrigger=9") == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "kafka.security.protocol": "SSL",
+        "maxOffsetsPerTrigger": "9",
+    }
+    assert subscription("t", seek=(0, 15)) == {
+        "assign": '{"t": [0]}',
+        "startingOffsets": '{"t": {"0": 15}}',
+    }
