@@ -1,4 +1,4 @@
-"""Readings judged by a second feed: smoke levels, switches and threshold rules."""
+"""Readings steered by a second feed: smoke levels, switches and threshold rules."""
 
 from __future__ import annotations
 
@@ -47,8 +47,8 @@ def fire_risks(
         raise ValueError(f"the smoke levels are {list(SMOKE_LEVELS)}, not {level!r}")
     hot = release(readings, memory).where(F.col("temperature") > above)
     levels = all_controls(levels, [], ["ts_ms", "seq"], memory)
-    judged = as_of(hot, levels, [], {"level": Fold("last", "level")})
-    return judged.where(F.coalesce("level", F.lit("Low")) == level).select(
+    joined = as_of(hot, levels, [], {"level": Fold("last", "level")})
+    return joined.where(F.coalesce("level", F.lit("Low")) == level).select(
         *READING, F.lit("Risk of fire!").alias("message")
     )
 
@@ -57,8 +57,8 @@ def gated(readings: DataFrame, switches: DataFrame, memory: Memory = WHOLE_INPUT
     """The readings that were taken while a switch held their sensor's gate open."""
     readings = release(readings, memory)
     switches = all_controls(switches, ["sensor_id"], ["last_open_ms"], memory)
-    judged = as_of(readings, switches, ["sensor_id"], {"last_open_ms": Fold("max", "last_open_ms")})
-    return judged.where("ts_ms <= last_open_ms").drop("last_open_ms")
+    joined = as_of(readings, switches, ["sensor_id"], {"last_open_ms": Fold("max", "last_open_ms")})
+    return joined.where("ts_ms <= last_open_ms").drop("last_open_ms")
 
 
 def jumps_by_rule(
@@ -75,9 +75,9 @@ def jumps_by_rule(
     memory.remember("temperatures", totals(readings, ["sensor_id"], ["ts_ms", "seq"], last, start))
 
     folds = {**last, "threshold": previous("threshold")}
-    judged = as_of(readings, rules, ["sensor_id"], folds, start)
-    judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(float(default))))
-    return judged.where(step_ratio() > F.col("threshold"))
+    joined = as_of(readings, rules, ["sensor_id"], folds, start)
+    joined = joined.withColumn("threshold", F.coalesce("threshold", F.lit(float(default))))
+    return joined.where(step_ratio() > F.col("threshold"))
 
 
 def _of_kind(commands: DataFrame, kind: str) -> DataFrame:

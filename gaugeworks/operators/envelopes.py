@@ -65,8 +65,8 @@ def unpack_blocks(records: DataFrame, schema_text: str) -> DataFrame:
     checked = check_records(each_element(records, "record_value", "data"), "element", schema_text)
     status = "CASE WHEN position < 0 THEN 'bad_block' WHEN valid THEN 'ok' ELSE 'bad_record' END"
     evidence = "if(valid, NULL, coalesce(record_value, binary(to_json(element))))"
-    judged = checked.withColumns({"status": F.expr(status), "record_value": F.expr(evidence)})
-    return judged.drop("element", "defaulted_count")
+    marked = checked.withColumns({"status": F.expr(status), "record_value": F.expr(evidence)})
+    return marked.drop("element", "defaulted_count")
 
 
 def envelope_of(schema: StructType, name: str) -> Column:

@@ -67,19 +67,19 @@ def first_and_late(
     Only the windows that are still open are remembered.
     """
     columns = ["seq", "sensor_id", "window_end_ms", "ts_ms", "temperature"]
-    judged = memory.cache(_in_windows(readings, size_ms, delay_ms, memory))
+    marked = memory.cache(_in_windows(readings, size_ms, delay_ms, memory))
     first = (
-        judged.where(~_has_closed())
+        marked.where(~_has_closed())
         .groupBy(*_WINDOW)
         .agg(*(F.min_by(name, "seq").alias(name) for name in ("seq", "ts_ms", "temperature")))
     )
     reported = memory.recall("reported_windows")
     if reported is not None:
         first = first.join(reported, _WINDOW, "left_anti")
-    seen = union_all(reported, judged.select(*_WINDOW))
+    seen = union_all(reported, marked.select(*_WINDOW))
     still_open = seen.where(~_has_closed(next_watermark(memory, delay_ms)))
     memory.remember("reported_windows", still_open.distinct())
-    return first.select(*columns), judged.where(_has_closed()).select(*columns)
+    return first.select(*columns), marked.where(_has_closed()).select(*columns)
 
 
 def corrected_counts(
@@ -94,8 +94,8 @@ def corrected_counts(
     A window's lowest count has the ``kind`` 'first' and the others 'update'. ``lateness_ms``
     after closing, a window is forgotten and takes no more readings.
     """
-    judged = _in_windows(readings, size_ms, delay_ms, memory)
-    arrivals = judged.where(~_has_closed(grace_ms=lateness_ms)).select(
+    marked = _in_windows(readings, size_ms, delay_ms, memory)
+    arrivals = marked.where(~_has_closed(grace_ms=lateness_ms)).select(
         *_WINDOW,
         (~_has_closed()).cast("long").alias("counted"),
         _has_closed().cast("long").alias("late"),
@@ -153,8 +153,8 @@ def _note_clock(readings: DataFrame, time: Column, memory: Memory) -> None:
 
 
 def _in_windows(readings: DataFrame, size_ms: int, delay_ms: int, memory: Memory) -> DataFrame:
-    judged = with_watermark(readings, delay_ms, memory=memory)
-    return judged.withColumn("window_end_ms", window_end("ts_ms", size_ms))
+    marked = with_watermark(readings, delay_ms, memory=memory)
+    return marked.withColumn("window_end_ms", window_end("ts_ms", size_ms))
 
 
 def _has_closed(watermark: Column | None = None, grace_ms: int = 0) -> Column:

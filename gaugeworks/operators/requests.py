@@ -32,7 +32,7 @@ def binary_records(requests: DataFrame) -> DataFrame:
         "(_value IS NOT NULL OR is_variant_null(value))"
         " AND (_key IS NOT NULL OR key IS NULL OR is_variant_null(key))"
     )
-    return _judged(records, ok, {"record_key": F.col("_key"), "record_value": F.col("_value")})
+    return _marked(records, ok, {"record_key": F.col("_key"), "record_value": F.col("_value")})
 
 
 def json_records(requests: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def json_records(requests: DataFrame) -> DataFrame:
         "value_number": typed("value", "double"),
         "value_size": F.coalesce(F.array_size(elements("value")), member_count("value")),
     }
-    return _judged(_records(requests), F.col("value").isNotNull(), columns)
+    return _marked(_records(requests), F.col("value").isNotNull(), columns)
 
 
 def avro_records(requests: DataFrame, schema_text: str) -> DataFrame:
@@ -57,7 +57,7 @@ def avro_records(requests: DataFrame, schema_text: str) -> DataFrame:
         "record_value": avro_json(F.col("record"), schema),
         **{field.name: F.col("record")[field.name] for field in schema.fields},
     }
-    return _judged(checked, F.col("valid"), columns)
+    return _marked(checked, F.col("valid"), columns)
 
 
 def _records(requests: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _records(requests: DataFrame) -> DataFrame:
     return rows.withColumn("_parts", parts).select(*rows.columns, "_parts.*")
 
 
-def _judged(records: DataFrame, ok: Column, columns: Mapping[str, Column]) -> DataFrame:
+def _marked(records: DataFrame, ok: Column, columns: Mapping[str, Column]) -> DataFrame:
     status = "CASE WHEN position < 0 THEN 'bad_request' WHEN _ok THEN 'ok' ELSE 'bad_record' END"
     columns = {**columns, "partition_no": typed("partition", "int")}
     return records.withColumn("_ok", ok).select(

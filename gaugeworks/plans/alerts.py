@@ -1,4 +1,4 @@
-"""Alerts on the temperature stream, by itself or judged by a feed of controls.
+"""Alerts on the temperature stream, by itself or steered by a feed of controls.
 
 Jumps follow the order of arrival. The rules that follow event time give a backlog's exact
 result whatever its order; on live input they wait ``pace.disorder_ms`` for stragglers.
@@ -119,9 +119,9 @@ def fire_alerts(
 ) -> DataFrame:
     """Raise a fire alert for each hot reading taken while the site's smoke was at ``level``."""
     levels = controls.level_controls(stream_table(spark, source, "smoke_samples", pace))
-    judge = partial(controls.fire_risks, above=above, level=level)
+    rule = partial(controls.fire_risks, above=above, level=level)
     readings = usable_readings(spark, source, pace)
-    return _judge_by_feed(readings, levels, Workspace.of(spark, output), "fire_alerts", pace, judge)
+    return _steer_by_feed(readings, levels, Workspace.of(spark, output), "fire_alerts", pace, rule)
 
 
 def switch_gated_readings(
@@ -139,7 +139,7 @@ def switch_gated_readings(
     """
     commands = switches and [(sensor, at, "switch", span, None) for sensor, at, span in switches]
     work = Workspace.of(spark, output)
-    return _judge_by_commands(
+    return _steer_by_commands(
         source, commands, controls.switch_controls, work, "gated_readings", pace, controls.gated
     )
 
@@ -158,10 +158,10 @@ def dynamic_threshold_alerts(
     ``rules`` takes the place of the feed: pairs of a sensor and a threshold that always holds.
     """
     commands = rules and [(sensor, LONG_MIN, "threshold", None, limit) for sensor, limit in rules]
-    judge = partial(controls.jumps_by_rule, default=default)
+    rule = partial(controls.jumps_by_rule, default=default)
     work = Workspace.of(spark, output)
-    return _judge_by_commands(
-        source, commands, controls.threshold_controls, work, "threshold_alerts", pace, judge
+    return _steer_by_commands(
+        source, commands, controls.threshold_controls, work, "threshold_alerts", pace, rule
     )
 
 
@@ -220,40 +220,40 @@ def alert_digest(spark: SparkSession, source: Source, output: Output = None) ->
     return Workspace.of(spark, output).save("alert_digest", digest)
 
 
-def _judge_by_feed(
-    readings: DataFrame, feed: DataFrame, work: Workspace, name: str, pace: Pace, judge: Callable
+def _steer_by_feed(
+    readings: DataFrame, feed: DataFrame, work: Workspace, name: str, pace: Pace, rule: Callable
 ) -> DataFrame:
     """Run two streams as one, so that they share their micro-batches and their checkpoint."""
     both = union_all(
         readings.withColumn("is_reading", F.lit(True)), feed.withColumn("is_reading", F.lit(False))
     )
 
-    def judge_batch(rows: DataFrame, memory: Step) -> DataFrame:
-        return judge(
+    def apply_rule(rows: DataFrame, memory: Step) -> DataFrame:
+        return rule(
             rows.where("is_reading").select(*readings.columns),
             memory.cache(rows.where("NOT is_reading").select(*feed.columns)),
             memory=memory,
         )
 
-    return append_results(both, work, name, pace, judge_batch)
+    return append_results(both, work, name, pace, apply_rule)
 
 
-def _judge_by_commands(
+def _steer_by_commands(
     source: Source,
     literals: Sequence[tuple] | None,
     choose: Callable[[DataFrame], DataFrame],
     work: Workspace,
     name: str,
     pace: Pace,
-    judge: Callable,
+    rule: Callable,
 ) -> DataFrame:
-    """Judge the readings by the command feed, or by ``literals``: commands without their seq."""
+    """Steer the readings by the command feed, or by ``literals``: commands without their seq."""
     readings = usable_readings(work.spark, source, pace)
     if literals is None:
         feed = choose(stream_table(work.spark, source, "sensor_controls", pace))
-        return _judge_by_feed(readings, feed, work, name, pace, judge)
+        return _steer_by_feed(readings, feed, work, name, pace, rule)
 
-    def judge_batch(rows: DataFrame, memory: Step) -> DataFrame:
+    def apply_rule(rows: DataFrame, memory: Step) -> DataFrame:
         # Commands are remembered, so a list is issued only when it differs from the last.
         listed = json.dumps(literals)
         issued = [] if memory.value("literal_commands") == listed else literals
@@ -261,6 +261,6 @@ def _judge_by_commands(
         first_seq = memory.batch.number << 32
         commands = [(seq, *command) for seq, command in enumerate(issued, first_seq)]
         feed = choose(literal_table(rows.sparkSession, commands, SENSOR_CONTROLS))
-        return judge(rows, feed, memory=memory)
+        return rule(rows, feed, memory=memory)
 
-    return append_results(readings, work, name, pace, judge_batch)
+    return append_results(readings, work, name, pace, apply_rule)

@@ -39,10 +39,10 @@ def late_readings(
     still_late = F.col("ts_ms") < F.col("watermark_ms") + (delay_ms - MINUTE_MS)
 
     def divert(readings: DataFrame, step: Step) -> Outputs:
-        judged = step.cache(lateness.with_watermark(readings, delay_ms, memory=step))
+        marked = step.cache(lateness.with_watermark(readings, delay_ms, memory=step))
         return {
-            late: judged.where(lateness.is_late()).withColumn("late_at_60s", still_late),
-            timely: judged.where(~lateness.is_late()).select(*READING),
+            late: marked.where(lateness.is_late()).withColumn("late_at_60s", still_late),
+            timely: marked.where(~lateness.is_late()).select(*READING),
         }
 
     run_steps(usable_readings(spark, source, pace), work, "late_readings", pace, divert)
@@ -145,5 +145,5 @@ def _replay_watermark(
     spark: SparkSession, source: Source, delay_ms: int, marker: Column | None
 ) -> DataFrame:
     readings = usable(read_table(spark, source, "sensor_readings")).drop("temperature")
-    judged = lateness.with_watermark(readings, delay_ms, marker)
-    return judged.withColumn("is_late", lateness.is_late())
+    marked = lateness.with_watermark(readings, delay_ms, marker)
+    return marked.withColumn("is_late", lateness.is_late())

@@ -6,9 +6,9 @@ _MARKED = f"""{READINGS},
 marked AS (SELECT *, max(ts_ms) OVER {EARLIER_ARRIVALS} - 5000 AS watermark_ms FROM readings)"""
 
 
-def _judged(size_ms: int) -> str:
+def _windowed(size_ms: int) -> str:
     return f"""{_MARKED},
-judged AS (
+windowed AS (
     SELECT *, {end_of(size_ms)} AS window_end_ms,
            coalesce(watermark_ms >= window_end_ms - 1, false) AS late
     FROM marked)"""
@@ -20,28 +20,28 @@ SELECT seq, sensor_id, ts_ms, temperature, watermark_ms, ts_ms < watermark_ms -
 FROM marked WHERE ts_ms < watermark_ms"""
 
 WINDOW_FIRST_ON_TIME = f"""
-WITH {_judged(10000)}
+WITH {_windowed(10000)}
 SELECT seq, if(late, 'late', 'first') AS output, sensor_id, window_end_ms, ts_ms, temperature
-FROM judged
+FROM windowed
 QUALIFY late OR seq = min(seq) OVER (PARTITION BY sensor_id, window_end_ms, late)"""
 
 ALLOWED_LATENESS_COUNTS = f"""
-WITH {_judged(10000)},
+WITH {_windowed(10000)},
 counted AS (
     SELECT sensor_id, window_end_ms,
            row_number() OVER (PARTITION BY sensor_id, window_end_ms ORDER BY seq) AS reading_count
-    FROM judged WHERE coalesce(watermark_ms < window_end_ms + 4999, true)
+    FROM windowed WHERE coalesce(watermark_ms < window_end_ms + 4999, true)
     QUALIFY late OR seq = max(seq) OVER (PARTITION BY sensor_id, window_end_ms, late))
 SELECT *, if(reading_count = min(reading_count) OVER (PARTITION BY sensor_id, window_end_ms),
              'first', 'update') AS kind
 FROM counted"""
 
 WINDOW_AVG_ON_TIME = f"""
-WITH {_judged(5000)}
+WITH {_windowed(5000)}
 SELECT sensor_id, window_end_ms, count(*) FILTER (NOT late) AS on_time_count,
        count(*) FILTER (late) AS late_count, avg({CELSIUS}) FILTER (NOT late) AS on_time_celsius,
        avg({CELSIUS}) AS complete_celsius
-FROM judged GROUP BY ALL"""
+FROM windowed GROUP BY ALL"""
 
 BOUNDED_WATERMARK = f"""
 WITH {_MARKED}

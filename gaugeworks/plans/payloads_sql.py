@@ -66,15 +66,15 @@ def _typed(fields: dict[str, str]) -> str:
 
 REST_BINARY_UNPACK = f"""
 WITH {_posted("binary")},
-judged AS (
+checked AS (
     SELECT *,
            json_exists(element, '$.value') AND {_is_base64("key")} AND {_is_base64("value")} AS ok
     FROM elements)
-SELECT {_OUTCOME}, {_hex("key")}, {_hex("value")}, {_PARTITION} FROM judged"""
+SELECT {_OUTCOME}, {_hex("key")}, {_hex("value")}, {_PARTITION} FROM checked"""
 
 REST_AVRO_UNPACK = f"""
 WITH {_posted("avro")},
-judged AS (
+checked AS (
     SELECT *, {json_member("element", "value.name", "VARCHAR")} AS given_name,
            {json_member("element", "value.age.int", "INTEGER")} AS given_age,
            given_name IS NOT NULL AND (
@@ -82,7 +82,7 @@ judged AS (
                OR given_age IS NOT NULL AND json_keys(element, '$.value.age') = ['int']) AS ok
     FROM elements)
 SELECT {_OUTCOME}, if(ok, given_name, NULL) AS name, if(ok, given_age, NULL) AS age, {_PARTITION}
-FROM judged"""
+FROM checked"""
 
 READING_BLOCKS_UNPACK = f"""
 WITH {_BLOCKS}

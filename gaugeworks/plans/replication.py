@@ -247,8 +247,7 @@ class Replication:
             poll = self.advance(read_source(), volatile)
             took_ms = int((time.monotonic() - began) * 1000)
             line = (poll.number, poll.row_count, *self._lag(read_source(), poll), took_ms)
-            report = literal_table(self._work.spark, [line], _POLL_REPORT)
-            reports.write(report, Batch("polls", poll.number))
+            reports.write(literal_table(self._work.spark, [line], _POLL_REPORT))
         return reports.read()
 
     def _lag(self, source: DataFrame, poll: Poll) -> tuple[int, int]:

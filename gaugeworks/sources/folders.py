@@ -93,6 +93,15 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+def new_writer(job: str) -> str:
+    """A name for a job that counts its batches from 0.
+
+    It is unique, so a sink that outlives the job's record of progress won't mistake the batches
+    of a fresh start for repeats.
+    """
+    return f"{job}-{uuid.uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished write: its files, and a small JSON note about them."""

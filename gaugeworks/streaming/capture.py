@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators.screening import passes, required
 from gaugeworks.session import stable_copy
-from gaugeworks.sources.folders import Batch, Commits
+from gaugeworks.sources.folders import Batch, Commits, new_writer
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
 from gaugeworks.streaming.pace import Pace
@@ -69,7 +69,8 @@ class Capture:
         started = self._started.latest()
         cursor = finished.note["cursor"] if finished else None
         if started is None or (finished and finished.number == started.number):
-            started = self._started.add_note(**self._look_ahead(source, cursor))
+            writer = started.note["writer"] if started else new_writer(self._name)
+            started = self._started.add_note(writer=writer, **self._look_ahead(source, cursor))
         poll = Poll(started.number + 1, started.note["row_count"], started.note["cursor"])
 
         if poll.row_count or not self._sink.exists():
@@ -77,7 +78,7 @@ class Capture:
             rows = source.where(wanted).select(F.lit(poll.number).alias("poll"), "*")
             if volatile:
                 rows = stable_copy(rows)
-            self._sink.write(self._prepare(rows), Batch(self._name, poll.number))
+            self._sink.write(self._prepare(rows), Batch(started.note["writer"], poll.number))
         self._finished.add_note(cursor=poll.cursor)
         for log in (self._started, self._finished):
             log.discard_own(keep=[started.number])

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from gaugeworks.operators.memory import Memory
 from gaugeworks.session import settings, side_by_side
-from gaugeworks.sources.folders import Batch, Commit, Commits, Folder
+from gaugeworks.sources.folders import Batch, Commit, Commits, Folder, new_writer
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
 from gaugeworks.streaming.pace import Pace
@@ -44,10 +44,8 @@ class Step(Memory):
 
     lasting = True
 
-    def __init__(
-        self, spark: SparkSession, job: str, pace: Pace, start: Commit, previous: Commit | None
-    ):
-        self.batch = Batch(job, start.number)
+    def __init__(self, spark: SparkSession, pace: Pace, start: Commit, previous: Commit | None):
+        self.batch = Batch(start.note["writer"], start.number)
         self.time_ms = start.note["time_ms"]
         self.closing = start.note["closing"]
         self.disorder_ms = start.note["disorder_ms"]
@@ -122,6 +120,7 @@ def run_steps(
         start = started.latest()
         if start is None or start.note["micro_batch"] != micro_batch:
             start = started.add_note(
+                writer=start.note["writer"] if start else new_writer(job),
                 micro_batch=micro_batch,
                 closing=closing,
                 disorder_ms=pace.disorder_ms if pace.live else None,
@@ -130,7 +129,7 @@ def run_steps(
 
         def run(state: Folder, previous: Commit | None) -> dict[str, Any]:
             logger.info("%s: step %d", job, start.number)
-            return Step(rows.sparkSession, job, pace, start, previous).run(handle, rows, state)
+            return Step(rows.sparkSession, pace, start, previous).run(handle, rows, state)
 
         finished.add(run, Batch(job, start.number))
         started.discard_own(keep=[start.number])

@@ -10,6 +10,7 @@ from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import literal_table
 from gaugeworks.sources.schemas import DB_READINGS
 from tests.support.comparing import assert_same_rows, assert_same_table, run_sql
+from tests.support.feeding import Feed
 
 
 @pytest.fixture
@@ -52,9 +53,12 @@ def test_all_loads_run_into_a_database(spark, sample, database):
     assert_same_table(updated, run_sql(loads_sql.READING_UPDATE_BY_KEY, sample))
 
 
-def test_a_plain_stream_can_end_in_a_database(spark, feed, database):
-    converted = feeds.celsius_feed(spark, feed.add_readings(("a", 7, 212.0)), database)
-    assert_same_rows(converted, [(1, "a", 7, 100.0)])
+def test_jobs_with_separate_folders_can_fill_one_table(spark, database, tmp_path):
+    for seq in (1, 2):
+        source = Feed(tmp_path / f"in_{seq}").add_readings(("a", 7, 212.0), first_seq=seq)
+        output = Workspace(spark, str(tmp_path / f"out_{seq}"), database=database.database)
+        feeds.celsius_feed(spark, source, output)
+    assert_same_rows(database.read("celsius_feed"), [(1, "a", 7, 100.0), (2, "a", 7, 100.0)])
 
 
 def test_rows_marked_in_place_are_captured_again(spark, database, work):

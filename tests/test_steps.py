@@ -13,6 +13,7 @@ from gaugeworks.plans.feeds import usable_readings
 from gaugeworks.plans.lateness import late_readings
 from gaugeworks.plans.running import high_count_by_shard
 from gaugeworks.session import settings
+from gaugeworks.sources.inputs import with_heartbeat
 from gaugeworks.streaming.steps import run_steps
 from tests.support.comparing import assert_same_rows
 
@@ -92,6 +93,22 @@ def test_an_interrupted_closing_step_is_finished_before_new_input(feed, work):
         assert_same_rows(table.read(), [(1,), (2,)])
 
 
+def test_a_stream_with_a_heartbeat_recovers_from_a_failure(spark, feed, work):
+    sink = FailsOnce(work.files("out"))
+
+    def attempt():
+        stream = with_heartbeat(usable_readings(spark, feed.path, Pace()))
+        run_steps(stream, work, "job", Pace(), lambda rows, step: {sink: rows.dropna()})
+
+    for seq in (1, 2):
+        feed.add_readings(("a", 0, 1.0), first_seq=seq)
+        sink.armed = True
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            attempt()
+        attempt()
+    assert_same_rows(work.read("out").select("seq"), [(1,), (2,)])
+
+
 def test_a_run_keeps_only_its_latest_state_and_leaves_nothing_cached(spark, feed, work):
     cached = []
 
