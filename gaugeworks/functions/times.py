@@ -12,10 +12,23 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# Times this close to the ends of 64 bits still leave room for any window or delay.
+_OUTERMOST = 2**63 - 2**54
+
+
+def bounded(time: Column | str) -> Column:
+    """A time that arithmetic cannot overflow, so that one absurd clock cannot stop a stream.
+
+    Only times nearly 300 million years from now or ago are changed.
+    """
+    time = column(time)
+    beyond = F.when(time > _OUTERMOST, _OUTERMOST).when(time < -_OUTERMOST, -_OUTERMOST)
+    return beyond.otherwise(time)
+
 
 def window_start(time: Column | str, size: int) -> Column:
     """The start of the epoch-aligned window that holds ``time``, also before 1970."""
-    time = column(time)
+    time = bounded(time)
     return time - F.pmod(time, F.lit(size))
 
 
@@ -26,7 +39,8 @@ def window_end(time: Column | str, size: int) -> Column:
 
 def next_multiple(time: Column | str, step: int) -> Column:
     """The first multiple of ``step`` at or after ``time``."""
-    return window_end(column(time) - 1, step)
+    time = bounded(time)
+    return time + F.pmod(-time, F.lit(step))
 
 
 def ceiling_millis(timestamp: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import celsius, long
-from gaugeworks.functions.times import SECOND_MS, window_end
+from gaugeworks.functions.times import SECOND_MS, bounded, window_end
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
 from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.ordered import OUT_OF_ORDER, Fold, running
@@ -42,13 +42,13 @@ def with_watermark(
     if memory.lasting:
         scans.append(partial(_note_clock, readings, time, memory))
     timed = side_by_side(readings.sparkSession, scans)[0]
-    watermark = F.greatest("watermark_ms", long(clock_before)) - delay_ms
+    watermark = bounded(F.greatest("watermark_ms", long(clock_before))) - delay_ms
     return timed.withColumn("watermark_ms", watermark)
 
 
 def next_watermark(memory: Memory, delay_ms: int) -> Column:
     """After ``with_watermark``: the watermark that the next piece of the feed starts with."""
-    return long(memory.value("clock_ms")) - delay_ms
+    return bounded(long(memory.value("clock_ms"))) - delay_ms
 
 
 def is_late() -> Column:

@@ -65,7 +65,7 @@ class WindowSummary:
             return rule.complete(panes)
 
         # Overlapping reports share one aggregate per step; the rows themselves are not copied.
-        panes = panes.withColumn("_last", self._last_report(F.col(self.label) - 1))
+        panes = panes.withColumn("_last", self._last_report(F.col(self.label)))
         if self.growing:
             # A window's panes are brought together first, so their copies need no shuffle.
             panes = panes.repartition(shuffle_width(rows.sparkSession), self.key, "_last")
@@ -84,7 +84,7 @@ class WindowSummary:
         )
         end = F.unix_millis("_window.end")
         if self.growing:
-            windows = windows.where(end <= self._last_report("ts_ms"))
+            windows = windows.where(end <= self._last_report(window_end("ts_ms", self._step_ms)))
         closed = windows.groupBy(self.key, "_window").agg(*self._aggregates())
         return self.rule.complete(closed.select(self.key, end.alias(self.label), *self.folds))
 
@@ -92,10 +92,11 @@ class WindowSummary:
     def _step_ms(self) -> int:
         return self.every_ms or self.size_ms
 
-    def _last_report(self, time: Column | str) -> Column:
+    def _last_report(self, first_report: Column) -> Column:
+        """The last report that covers the rows which ``first_report`` is the first to cover."""
         if self.growing:
-            return window_end(time, self.size_ms)
-        return window_start(time, self._step_ms) + self.size_ms
+            return first_report + F.pmod(-first_report, F.lit(self.size_ms))
+        return first_report + (self.size_ms - self._step_ms)
 
     def _aggregates(self) -> list[Column]:
         return [fold.of(column(fold.value)).alias(name) for name, fold in self.folds.items()]

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import HOUR_MS, MINUTE_MS, window_start
+from gaugeworks.functions.times import HOUR_MS, MINUTE_MS, bounded, window_start
 from gaugeworks.operators import lateness
 from gaugeworks.operators.lateness import DELAY_MS
 from gaugeworks.operators.merges import union_all
@@ -129,7 +129,7 @@ def arrival_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     readings = usable(read_table(spark, source, "sensor_readings"), "arrived_at")
     arrival = F.unix_millis("arrived_at")
     percents = (50, 95, 99)
-    delay = arrival - F.col("ts_ms")
+    delay = arrival - bounded("ts_ms")
     hours = readings.groupBy(window_start(arrival, HOUR_MS).alias("hour_start_ms")).agg(
         F.count("*").alias("reading_count"),
         F.count_if(delay > DELAY_MS).alias("over_5s"),

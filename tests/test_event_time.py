@@ -5,8 +5,12 @@ from pathlib import Path
 import pytest
 
 from gaugeworks import Pace
+from gaugeworks.functions.numbers import LONG_MAX, LONG_MIN
 from gaugeworks.functions.times import DAY_MS, HOUR_MS
 from gaugeworks.operators import lateness
+from gaugeworks.operators.readings import usable
+from gaugeworks.operators.rising import rising_alerts
+from gaugeworks.operators.windows import early_means
 from gaugeworks.plans import alerts, windows
 from gaugeworks.plans.lateness import allowed_lateness_counts, late_readings, window_first_on_time
 from gaugeworks.sources.folders import Commits
@@ -118,6 +122,15 @@ def test_ignored_readings_are_set_aside_with_a_reason(spark, feed, work):
     )
 
 
+def test_absurd_clocks_stop_nothing_and_lose_no_reading(spark, feed):
+    feed.add_readings(("a", LONG_MIN, 1.0), ("a", LONG_MAX, 2.0), ("a", 0, 1.0))
+    readings = usable(read_table(spark, feed.path, "sensor_readings"))
+    counts = lateness.on_time_means(readings).select("on_time_count", "late_count")
+    assert_same_rows(counts, [(1, 0), (1, 0), (0, 1)])
+    assert early_means().of(readings).where("is_final").count() == 3
+    assert rising_alerts(readings).count() == 1
+
+
 def test_the_board_shows_zero_for_sensors_without_a_result(spark, feed, work):
     feed.add_readings(("sensor_1", 10_000, -5.0), ("sensor_1", 9_999, 80.0), ("sensor_5", 0, 1.0))
     windows.latest_window_max(spark, feed.path, work)
