@@ -5,42 +5,47 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numbers import column
+from gaugeworks.functions.numbers import LONG_MAX, LONG_MIN, column
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# Times this close to the ends of 64 bits still leave room for any window or delay.
-_OUTERMOST = 2**63 - 2**54
 
+def with_room(time: Column | str, before: int = 0, after: int = 0) -> Column:
+    """A time, moved in from the very ends of 64 bits if it leaves less room than asked for.
 
-def bounded(time: Column | str) -> Column:
-    """A time that arithmetic cannot overflow, so that one absurd clock cannot stop a stream.
-
-    Only times nearly 300 million years from now or ago are changed.
+    Without this, one absurd clock would overflow and fail its micro-batch for good.
     """
     time = column(time)
-    beyond = F.when(time > _OUTERMOST, _OUTERMOST).when(time < -_OUTERMOST, -_OUTERMOST)
-    return beyond.otherwise(time)
+    if before:
+        time = F.when(time < LONG_MIN + before, LONG_MIN + before).otherwise(time)
+    if after:
+        time = F.when(time > LONG_MAX - after, LONG_MAX - after).otherwise(time)
+    return time
+
+
+def behind(time: Column | str, delay: int) -> Column:
+    """The time that lies ``delay`` before another."""
+    return with_room(time, before=delay) - delay
 
 
 def window_start(time: Column | str, size: int) -> Column:
     """The start of the epoch-aligned window that holds ``time``, also before 1970."""
-    time = bounded(time)
+    time = with_room(time, before=size)
     return time - F.pmod(time, F.lit(size))
 
 
 def window_end(time: Column | str, size: int) -> Column:
     """The excluded end of the epoch-aligned window that holds ``time``."""
-    return window_start(time, size) + size
+    time = with_room(time, after=size)
+    return time + (size - F.pmod(time, F.lit(size)))
 
 
-def next_multiple(time: Column | str, step: int) -> Column:
-    """The first multiple of ``step`` at or after ``time``."""
-    time = bounded(time)
-    return time + F.pmod(-time, F.lit(step))
+def first_refresh(time: Column | str, range_ms: int, every_ms: int) -> Column:
+    """The first multiple of ``every_ms`` at or after ``time``, with room for a range of them."""
+    return window_end(with_room(time, before=1, after=range_ms) - 1, every_ms)
 
 
 def ceiling_millis(timestamp: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import HOUR_MS, bounded
+from gaugeworks.functions.times import HOUR_MS, behind
 from gaugeworks.operators.lateness import DELAY_MS, next_watermark, with_watermark
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
 from gaugeworks.operators.ordered import by_arrival, previous
@@ -44,12 +44,12 @@ def recent_jumps(
 
     That keeps the memory as small as the set of recently active sensors.
     """
-    clock = F.coalesce("watermark_ms", bounded("ts_ms") - DELAY_MS)
+    clock = F.coalesce("watermark_ms", behind("ts_ms", DELAY_MS))
     timed = with_watermark(readings, memory=memory).withColumn("clock_ms", clock)
     timed = memory.cache(timed.select("seq", "sensor_id", "temperature", "clock_ms"))
 
     def is_remembered(now: Column) -> Column:
-        return now < F.col("heard_at_ms") + forget_after_ms
+        return F.try_subtract(now, "heard_at_ms") < forget_after_ms
 
     folds = {"previous_temperature": previous("temperature"), "heard_at_ms": previous("clock_ms")}
     keep = is_remembered(next_watermark(memory, DELAY_MS))

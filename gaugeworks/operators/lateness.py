@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import celsius, long
-from gaugeworks.functions.times import SECOND_MS, bounded, window_end
+from gaugeworks.functions.times import SECOND_MS, behind, window_end
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
 from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.ordered import OUT_OF_ORDER, Fold, running
@@ -42,13 +42,13 @@ def with_watermark(
     if memory.lasting:
         scans.append(partial(_note_clock, readings, time, memory))
     timed = side_by_side(readings.sparkSession, scans)[0]
-    watermark = bounded(F.greatest("watermark_ms", long(clock_before))) - delay_ms
+    watermark = behind(F.greatest("watermark_ms", long(clock_before)), delay_ms)
     return timed.withColumn("watermark_ms", watermark)
 
 
 def next_watermark(memory: Memory, delay_ms: int) -> Column:
     """After ``with_watermark``: the watermark that the next piece of the feed starts with."""
-    return bounded(long(memory.value("clock_ms"))) - delay_ms
+    return behind(long(memory.value("clock_ms")), delay_ms)
 
 
 def is_late() -> Column:
@@ -160,7 +160,7 @@ def _in_windows(readings: DataFrame, size_ms: int, delay_ms: int, memory: Memory
 def _has_closed(watermark: Column | None = None, grace_ms: int = 0) -> Column:
     """Whether a watermark, by default the row's own, has reached the window's last millisecond."""
     watermark = F.col("watermark_ms") if watermark is None else watermark
-    return (watermark >= F.col("window_end_ms") + (grace_ms - 1)).eqNullSafe(True)
+    return (watermark >= F.try_add("window_end_ms", F.lit(grace_ms - 1))).eqNullSafe(True)
 
 
 def _each_number(ranges: DataFrame, name: str) -> DataFrame:

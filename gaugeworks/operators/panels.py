@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.times import (
     MINUTE_MS,
     SECOND_MS,
-    next_multiple,
+    first_refresh,
     steps_in,
     ticks,
     window_end,
@@ -90,10 +90,10 @@ def trailing(
     points: DataFrame, folds: Folds, range_ms: int, refresh_ms: int = REFRESH_MS
 ) -> DataFrame:
     """The folds over each sensor's last ``range_ms``, at every refresh that sees a point."""
-    first_refresh = next_multiple("until_ms", refresh_ms).alias("refresh_ms")
+    first = first_refresh("until_ms", range_ms, refresh_ms).alias("refresh_ms")
     refreshes = ticks("refresh_ms", steps_in(range_ms, refresh_ms), refresh_ms)
     return (
-        points.groupBy("sensor_id", first_refresh)
+        points.groupBy("sensor_id", first)
         .agg(*(fold.of(fold.value).alias(name) for name, fold in folds.items()))
         .withColumn("refresh_ms", F.explode(refreshes))
         .groupBy("sensor_id", "refresh_ms")
@@ -103,8 +103,8 @@ def trailing(
 
 def trailing_summary(points: DataFrame, range_ms: int, refresh_ms: int = REFRESH_MS) -> DataFrame:
     """Exact statistics of each sensor's last ``range_ms``, at every refresh that sees a point."""
-    first_refresh = next_multiple("until_ms", refresh_ms)
-    refreshes = ticks(first_refresh, steps_in(range_ms, refresh_ms), refresh_ms)
+    first = first_refresh("until_ms", range_ms, refresh_ms)
+    refreshes = ticks(first, steps_in(range_ms, refresh_ms), refresh_ms)
     keys = ["sensor_id", "refresh_ms"]
     return (
         ranked(points.withColumn("refresh_ms", F.explode(refreshes)), keys, "value", "source_id")

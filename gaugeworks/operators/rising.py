@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import LONG_MIN, count_at_most, long
-from gaugeworks.functions.times import MINUTE_MS, SECOND_MS, bounded, window_start
+from gaugeworks.functions.times import MINUTE_MS, SECOND_MS, window_start, with_room
 from gaugeworks.operators.event_time import release, released_until
 from gaugeworks.operators.jumps import with_previous
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
@@ -37,10 +37,11 @@ def rising_alerts(
     memory.remember("temperatures", totals(readings, keys, order, last, start))
     steps = running(readings, keys, order, last, start)
 
+    block_ms = max(BLOCK_MS, hold_ms)
+    time = with_room("ts_ms", before=2 * block_ms, after=2 * block_ms)
     # A straggler on live input counts from the moment that the job has reached.
-    moment = F.greatest(bounded("ts_ms"), long(handled_until)).alias("ts_ms")
+    moment = F.greatest(time, long(handled_until)).alias("ts_ms")
     moves = union_all(_net_moves(steps, "sensor_id", moment), memory.recall("timers"))
-    block_ms = max(BLOCK_MS, hold_ms)
     rises = memory.cache(_lasting_rises(moves, hold_ms, block_ms))
     timers = _thinned_out(rises, hold_ms, block_ms)
 

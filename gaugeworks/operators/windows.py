@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import celsius, column
 from gaugeworks.functions.text import ASCII_WHITESPACE, split_tokens
-from gaugeworks.functions.times import SECOND_MS, steps_in, window_end, window_start
+from gaugeworks.functions.times import SECOND_MS, steps_in, window_end, window_start, with_room
 from gaugeworks.operators.merges import MergeRule, last_by_key
 from gaugeworks.operators.ordered import Fold, Folds, row_count
 from gaugeworks.session import shuffle_width
@@ -58,7 +58,7 @@ class WindowSummary:
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The summary of a table or of one micro-batch."""
-        pane = window_end("ts_ms", self._step_ms).alias(self.label)
+        pane = self._first_report().alias(self.label)
         panes = rows.groupBy(self.key, pane).agg(*self._aggregates())
         rule = self.rule
         if self._step_ms == self.size_ms:
@@ -84,7 +84,7 @@ class WindowSummary:
         )
         end = F.unix_millis("_window.end")
         if self.growing:
-            windows = windows.where(end <= self._last_report(window_end("ts_ms", self._step_ms)))
+            windows = windows.where(end <= self._last_report(self._first_report()))
         closed = windows.groupBy(self.key, "_window").agg(*self._aggregates())
         return self.rule.complete(closed.select(self.key, end.alias(self.label), *self.folds))
 
@@ -92,6 +92,10 @@ class WindowSummary:
     def _step_ms(self) -> int:
         return self.every_ms or self.size_ms
 
+    def _first_report(self) -> Column:
+        overlap = self.size_ms if self.every_ms else 0
+        return window_end(with_room("ts_ms", after=overlap), self._step_ms)
+
     def _last_report(self, first_report: Column) -> Column:
         """The last report that covers the rows which ``first_report`` is the first to cover."""
         if self.growing:
@@ -152,8 +156,8 @@ def words(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
 
 def with_window(rows: DataFrame, size_ms: int) -> DataFrame:
     """Label each row with the start and the end of its tumbling window."""
-    start = window_start("ts_ms", size_ms)
-    return rows.withColumns({"window_start_ms": start, "window_end_ms": start + size_ms})
+    start, end = window_start("ts_ms", size_ms), window_end("ts_ms", size_ms)
+    return rows.withColumns({"window_start_ms": start, "window_end_ms": end})
 
 
 def latest_maximum(readings: DataFrame, size_ms: int = 10 * SECOND_MS) -> DataFrame:

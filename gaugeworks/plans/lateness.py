@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import HOUR_MS, MINUTE_MS, bounded, window_start
+from gaugeworks.functions.numbers import LONG_MAX
+from gaugeworks.functions.times import HOUR_MS, MINUTE_MS, behind, window_start
 from gaugeworks.operators import lateness
 from gaugeworks.operators.lateness import DELAY_MS
 from gaugeworks.operators.merges import union_all
@@ -36,7 +37,7 @@ def late_readings(
     work = Workspace.of(spark, output)
     late = work.table("late_readings")
     timely = work.table("timely_readings")
-    still_late = F.col("ts_ms") < F.col("watermark_ms") + (delay_ms - MINUTE_MS)
+    still_late = F.col("ts_ms") < behind(F.col("watermark_ms") + delay_ms, MINUTE_MS)
 
     def divert(readings: DataFrame, step: Step) -> Outputs:
         marked = step.cache(lateness.with_watermark(readings, delay_ms, memory=step))
@@ -129,7 +130,7 @@ def arrival_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     readings = usable(read_table(spark, source, "sensor_readings"), "arrived_at")
     arrival = F.unix_millis("arrived_at")
     percents = (50, 95, 99)
-    delay = arrival - bounded("ts_ms")
+    delay = F.coalesce(F.try_subtract(arrival, "ts_ms"), F.lit(LONG_MAX))
     hours = readings.groupBy(window_start(arrival, HOUR_MS).alias("hour_start_ms")).agg(
         F.count("*").alias("reading_count"),
         F.count_if(delay > DELAY_MS).alias("over_5s"),
