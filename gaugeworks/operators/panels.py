@@ -44,44 +44,34 @@ def filled_means(
 ) -> DataFrame:
     """Bucket means with the empty buckets shown, for every panel in which a sensor has a point.
 
-    A sensor's panel is one row with at most one entry per second, and its buckets are unfolded
-    from that row. The grid is never shuffled or joined, and silent stretches cost nothing.
+    A panel is one row with at most one entry per bucket, and is unfolded from that row. The grid
+    is never shuffled or joined, and silent stretches cost nothing.
     """
-    for size in bucket_seconds:
-        steps_in(panel_seconds * SECOND_MS, size * SECOND_MS)
-    panel = window_start("bucket_start_ms", panel_seconds * SECOND_MS)
-    second = F.expr("struct(bucket_start_ms AS start_ms, point_count, value_sum)")
-    grid = ", ".join(
-        f"struct({size}, {start * SECOND_MS})"
-        for size in bucket_seconds
-        for start in range(0, panel_seconds, size)
-    )
+    panel_ms = panel_seconds * SECOND_MS
+    buckets = []
+    for seconds in dict.fromkeys(bucket_seconds):
+        steps_in(panel_ms, seconds * SECOND_MS)
+        start = window_start("time_ms", seconds * SECOND_MS)
+        buckets.append(F.struct(F.lit(seconds).alias("bucket_seconds"), start.alias("start_ms")))
+    panel = ["sensor_id", "bucket_seconds", "panel_start_ms"]
+    grid = f"sequence(panel_start_ms, panel_start_ms + {panel_ms - 1}, bucket_seconds * 1000)"
     return (
-        bucket_means(points, SECOND_MS)
-        .withColumn("panel_ms", panel)
+        points.select("sensor_id", "value", F.inline(F.array(*buckets)))
+        .groupBy("sensor_id", "bucket_seconds", "start_ms")
+        .agg(F.count("*").alias("points"), F.avg("value").alias("mean"))
+        .withColumn("panel_start_ms", window_start("start_ms", panel_ms))
         # A fixed width, as Spark would size the tasks by these rows and not by what they become.
-        .repartition(shuffle_width(points.sparkSession), "sensor_id", "panel_ms")
-        .groupBy("sensor_id", "panel_ms")
-        .agg(F.collect_list(second).alias("seconds"))
-        .selectExpr("*", f"inline(array({grid})) AS (bucket_seconds, offset_ms)")
-        .selectExpr(
-            "sensor_id",
-            "bucket_seconds",
-            "panel_ms + offset_ms AS bucket_start_ms",
-            """aggregate(
-                filter(seconds, s ->
-                    s.start_ms - panel_ms - offset_ms BETWEEN 0 AND bucket_seconds * 1000 - 1),
-                struct(0L AS points, 0D AS total),
-                (sums, s) -> struct(
-                    sums.points + s.point_count AS points, sums.total + s.value_sum AS total)
-            ) AS sums""",
-        )
+        .repartition(shuffle_width(points.sparkSession), *panel)
+        .groupBy(*panel)
+        .agg(F.expr("map_from_entries(collect_list((start_ms, (points, mean)))) AS filled"))
+        .withColumn("bucket_start_ms", F.explode(F.expr(grid)))
+        .withColumn("bucket", F.try_element_at("filled", "bucket_start_ms"))
         .selectExpr(
             "sensor_id",
             "bucket_seconds",
             "bucket_start_ms",
-            "sums.points AS point_count",
-            "try_divide(sums.total, sums.points) AS mean_value",
+            "coalesce(bucket.points, 0) AS point_count",
+            "bucket.mean AS mean_value",
         )
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import celsius, column
@@ -60,18 +60,13 @@ class WindowSummary:
         """The summary of a table or of one micro-batch."""
         pane = self._first_report().alias(self.label)
         panes = rows.groupBy(self.key, pane).agg(*self._aggregates())
-        rule = self.rule
         if self._step_ms == self.size_ms:
-            return rule.complete(panes)
-
+            return self.rule.complete(panes)
         # Overlapping reports share one aggregate per step; the rows themselves are not copied.
         panes = panes.withColumn("_last", self._last_report(F.col(self.label)))
         if self.growing:
-            # A window's panes are brought together first, so their copies need no shuffle.
-            panes = panes.repartition(shuffle_width(rows.sparkSession), self.key, "_last")
-            rule = replace(rule, keys=[*rule.keys, "_last"])
-        reports = F.sequence(self.label, "_last", F.lit(self._step_ms))
-        return rule.apply(panes.withColumn(self.label, F.explode(reports))).drop("_last")
+            return self.rule.complete(self._repeated(self._accumulated(panes)))
+        return self.rule.apply(self._repeated(panes))
 
     def of_live(self, stream: DataFrame, disorder_ms: int) -> DataFrame:
         """A stream with each report once, when the watermark passes it. Later rows are dropped."""
@@ -102,6 +97,24 @@ class WindowSummary:
             return first_report + F.pmod(-first_report, F.lit(self.size_ms))
         return first_report + (self.size_ms - self._step_ms)
 
+    def _accumulated(self, panes: DataFrame) -> DataFrame:
+        """Let each pane cover its window so far, and last only until the next pane."""
+        in_window = Window.partitionBy(self.key, "_last").orderBy(self.label)
+        so_far = in_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before_next = F.lead(self.label).over(in_window) - self._step_ms
+        # A fixed width, as Spark would size the tasks by the panes and not by their repeats.
+        return panes.repartition(shuffle_width(panes.sparkSession), self.key, "_last").select(
+            self.key,
+            self.label,
+            *(fold.of(name).over(so_far).alias(name) for name, fold in self.folds.items()),
+            F.coalesce(before_next, "_last").alias("_last"),
+        )
+
+    def _repeated(self, panes: DataFrame) -> DataFrame:
+        """Each pane once for every report up to its ``_last``."""
+        reports = F.sequence(self.label, "_last", F.lit(self._step_ms))
+        return panes.withColumn(self.label, F.explode(reports)).drop("_last")
+
     def _aggregates(self) -> list[Column]:
         return [fold.of(column(fold.value)).alias(name) for name, fold in self.folds.items()]
 

@@ -3,6 +3,7 @@
 Timestamps are epoch microseconds. Ids lie apart from those of the sample tables.
 """
 
+import random
 from decimal import Decimal
 from math import inf, nan
 
@@ -20,7 +21,29 @@ def _on_topic(topic: str, *values) -> list[tuple]:
     return 2 * [(topic, 99, 62 + n, MICROS + 999 * n, None, v) for n, v in enumerate(values)]
 
 
+def _on_the_edges(count: int, *choices: list) -> list[tuple]:
+    """Rows of a time and random choices, on or just beside the bounds of windows and delays.
+
+    The times rise over one minute, with stragglers and a pause of exactly an hour.
+    """
+    pick = random.Random(count).choice
+
+    def time_of(row: int) -> int:
+        second = row * 60 // count + (3600 if row > count * 0.6 else 0)
+        behind = pick([0, 0, 0, 1, 4, 5, 9, 10, 14, 15, 60])
+        return MS + 3_000_000 + (second - behind) * 1000 + pick([-2, -1, -1, 0] + [-500] * 9)
+
+    return [(time_of(row), *map(pick, choices)) for row in range(count)]
+
+
+_SENSORS = ["sensor_9", "sensor_9", "sensor_1", "sensor_2", "\uffff", "😀"]
+_TEMPERATURES = [0.0, 10.0, 11.0, 12.1, 30.0, 32.0, 60.0, 61.0, 100.0, 100.5, 110.0]
+
 SENSOR_READINGS = _numbered(
+    *(
+        (sensor, time, temperature, "hall", MICROS)
+        for time, sensor, temperature in _on_the_edges(900, _SENSORS, _TEMPERATURES)
+    ),
     *(
         (sensor, time, temperature, None, MICROS)
         for sensor, time, temperature in [
@@ -53,6 +76,7 @@ SENSOR_READINGS = _numbered(
 )
 
 SMOKE_SAMPLES = _numbered(
+    *((9, *sample) for sample in _on_the_edges(90, [3.0, 3.1, 6.0, 6.1], [0, 1])),
     (None, MS, 3.0, 1),
     (1, MS, 6.0, -3),
     (1, MS, nan, -2),
@@ -63,6 +87,10 @@ SMOKE_SAMPLES = _numbered(
 )
 
 SENSOR_CONTROLS = _numbered(
+    *(
+        ("sensor_9", *command)
+        for command in _on_the_edges(60, ["switch", "threshold"], [1, 1000], [0.0, 1.0, 1.1])
+    ),
     ("___", MS, "switch", 1000, None),
     ("___", MS, "switch", 1, None),
     ("", -5001, "switch", 0, None),
@@ -104,6 +132,8 @@ DB_READINGS = _numbered(
     ("g", MICROS, -inf, "null", " 1"),
     ("h", -1, -0.05, "before 1970", ""),
     ("i", MICROS, 7.0, "no sensor", None),
+    *(("j", MICROS + minute * 60_000_000, 0.57, "on the limit", "steady") for minute in range(8)),
+    *(("k", MICROS + minute * 60_000_000, 0.58, "above it", "high") for minute in (0, 1, 7, 13)),
 )
 
 DB_CHANGES = 2 * _numbered(
