@@ -21,20 +21,6 @@ LOSSLESS_JSON = {
 }
 
 
-def parse_document(data: Column | str) -> Column:
-    """Text or bytes as a VARIANT; null unless they are exactly one well-formed UTF-8 JSON value.
-
-    Spark stops reading after the first value. To notice what follows it, the text is parsed as
-    the first element of an array whose second element must be the text's own checksum.
-    """
-    text = F.try_validate_utf8(column(data).cast("string"))
-    checksum = F.xxhash64(data).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    pair = F.array(F.try_variant_get(wrapped, "$", "array<variant>"))
-    whole = F.filter(pair, lambda parsed: F.get(parsed, 1).try_cast("string") == checksum)
-    return F.get(F.get(whole, 0), 0)
-
-
 def computed_once(value: Column) -> Column:
     """A costly column that Spark will not copy into later filters and compute again there."""
     return F.explode(F.array(value))

@@ -8,25 +8,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.avro_schema import Field, SchemaError, default_value, parse_schema
-from gaugeworks.functions.json_values import (
-    computed_once,
-    member_count,
-    members,
-    parse_document,
-    typed,
-)
+from gaugeworks.functions.json_values import computed_once, member_count, members, typed
 
 NOT_OBJECT = "not_object"
 
 
 def with_document(rows: DataFrame, data: str) -> DataFrame:
-    """Add ``document``: the column ``data`` parsed as JSON, or null if it is malformed.
+    """Add ``document``: the text or bytes in ``data`` as a VARIANT.
+
+    It is null unless they are exactly one well-formed UTF-8 JSON value. Spark stops reading after
+    the first value. To notice what follows it, the text is parsed as the first element of an
+    array whose second element must be the text's own checksum.
 
     JSON lets a name occur twice in one object, and readers take the last. Spark does so only
     under a session setting, which this switches on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("document", computed_once(parse_document(data)))
+    text = F.try_validate_utf8(F.col(data).cast("string"))
+    checksum = F.xxhash64(data)
+    pair = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get("_pair", "$[1]", "long") == checksum
+    document = F.when(is_whole, F.try_variant_get("_pair", "$[0]", "variant"))
+    parsed = rows.withColumn("_pair", computed_once(F.try_parse_json(pair)))
+    return parsed.withColumn("document", computed_once(document)).drop("_pair")
 
 
 def check_records(

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.json_values import member, typed
+from gaugeworks.functions.json_values import computed_once, member, members, typed
 from gaugeworks.functions.text import mentioned_terms
 from gaugeworks.functions.times import HOUR_MS, window_start
 from gaugeworks.operators.json_records import with_document
@@ -27,22 +27,23 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     for a notice with such an id at ``delete.status.id``, and otherwise 'other'. ``post_id`` is
     that id. ``text``, ``created_at`` and ``timestamp_ms`` are the members of those names.
     """
-
-    def at(path: str, data_type: str) -> Column:
-        return typed(member("document", path), data_type)
-
-    posted = at("id", "long")
-    deleted = at("delete.status.id", "long")
-    route = F.when(posted.isNotNull(), STATUSES).when(deleted.isNotNull(), DELETES)
-    digits = F.regexp_substr(at("timestamp_ms", "string"), F.lit(r"\A[0-9]+\z"))
-    return with_document(feed, "payload").select(
+    top = members("document", ["id", "text", "created_at", "timestamp_ms", "delete"])
+    ids = {
+        "_posted": typed("_top.id", "long"),
+        "_deleted": typed(member("_top.delete", "status.id"), "long"),
+    }
+    route = F.when(F.isnotnull("_posted"), STATUSES).when(F.isnotnull("_deleted"), DELETES)
+    digits = F.regexp_extract(typed("_top.timestamp_ms", "string"), r"\A[0-9]+\z", 0)
+    timestamp_ms = F.coalesce(typed("_top.timestamp_ms", "long"), digits.try_cast("long"))
+    opened = with_document(feed, "payload").withColumn("_top", computed_once(top)).withColumns(ids)
+    return opened.select(
         *feed.columns,
-        F.col("document").isNotNull().alias("well_formed"),
+        F.isnotnull("document").alias("well_formed"),
         route.otherwise(OTHER).alias("route"),
-        F.coalesce(posted, deleted).alias("post_id"),
-        at("text", "string").alias("text"),
-        at("created_at", "string").alias("created_at"),
-        F.coalesce(at("timestamp_ms", "long"), digits.try_cast("long")).alias("timestamp_ms"),
+        F.coalesce("_posted", "_deleted").alias("post_id"),
+        typed("_top.text", "string").alias("text"),
+        typed("_top.created_at", "string").alias("created_at"),
+        timestamp_ms.alias("timestamp_ms"),
     )
 
 
