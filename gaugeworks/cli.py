@@ -12,6 +12,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from textwrap import shorten
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +160,8 @@ def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=read, metavar=metavar, required=True)
     else:
         default = parameter.default
-        command.add_argument(flag, type=read, metavar=metavar, default=default, help="%(default)s")
+        shown = shorten(f"default: {default if kind == 'str' else json.dumps(default)}", 80)
+        command.add_argument(flag, type=read, metavar=metavar, default=default, help=shown)
 
 
 def _text(given: str) -> str:

@@ -88,7 +88,11 @@ def allowed_lateness_counts(
     delay_ms: int = DELAY_MS,
     pace: Pace = BACKLOG,
 ) -> DataFrame:
-    """Count readings per window, and correct the count for each that is a little too late."""
+    """Count readings per window, and correct the count for each that is a little too late.
+
+    Windows that are still open when a backlog ends are reported as they stand, and any readings
+    of a later run come as updates. A live run keeps them open instead.
+    """
     count = partial(
         lateness.corrected_counts, size_ms=size_ms, lateness_ms=lateness_ms, delay_ms=delay_ms
     )

@@ -27,7 +27,7 @@ class Workspace:
     """A folder of tables, topics and checkpoints.
 
     Appended tables and topics are laid out like a source, so one job's workspace can be the
-    next job's input. With a ``database`` URL, appended and keyed tables go to that database;
+    next job's input. With a ``database`` URL, ``table`` and ``keyed_table`` live there;
     with ``brokers``, topics go to Kafka. Without a ``path``, a new folder is made under
     ``spark.checkpoint.dir``.
     """
