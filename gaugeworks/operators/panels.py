@@ -19,6 +19,7 @@ from gaugeworks.functions.times import (
 from gaugeworks.operators.merges import MergeRule
 from gaugeworks.operators.ordered import Folds
 from gaugeworks.operators.quantiles import median, percentile, ranked
+from gaugeworks.operators.windows import merge_overlapping
 from gaugeworks.session import shuffle_width
 
 BUCKET_MS = 5 * SECOND_MS
@@ -81,14 +82,11 @@ def trailing(
 ) -> DataFrame:
     """The folds over each sensor's last ``range_ms``, at every refresh that sees a point."""
     first = first_refresh("until_ms", range_ms, refresh_ms).alias("refresh_ms")
-    refreshes = ticks("refresh_ms", steps_in(range_ms, refresh_ms), refresh_ms)
-    return (
-        points.groupBy("sensor_id", first)
-        .agg(*(fold.of(fold.value).alias(name) for name, fold in folds.items()))
-        .withColumn("refresh_ms", F.explode(refreshes))
-        .groupBy("sensor_id", "refresh_ms")
-        .agg(*(fold.of(name).alias(name) for name, fold in folds.items()))
-    )
+    aggregates = [fold.of(fold.value).alias(name) for name, fold in folds.items()]
+    panes = points.groupBy("sensor_id", first).agg(*aggregates)
+    how = {name: fold.how for name, fold in folds.items()}
+    rule = MergeRule(["sensor_id", "refresh_ms"], aggregates=how)
+    return merge_overlapping(panes, rule, range_ms, refresh_ms)
 
 
 def trailing_summary(points: DataFrame, range_ms: int, refresh_ms: int = REFRESH_MS) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import celsius, column
 from gaugeworks.functions.text import ASCII_WHITESPACE, split_tokens
-from gaugeworks.functions.times import SECOND_MS, steps_in, window_end, window_start, with_room
+from gaugeworks.functions.times import (
+    SECOND_MS,
+    steps_in,
+    ticks,
+    window_end,
+    window_start,
+    with_room,
+)
 from gaugeworks.operators.merges import MergeRule, last_by_key
 from gaugeworks.operators.ordered import Fold, Folds, row_count
 from gaugeworks.session import shuffle_width
@@ -23,6 +30,8 @@ from gaugeworks.session import shuffle_width
 # Of two results of ``latest_maximum`` the later window wins, and within it the higher value.
 LATEST_MAXIMA = MergeRule(["sensor_id"], last_by=["window_end_ms", "max_temperature"])
 
+_WINDOWS_PER_STRETCH = 16
+
 # The greatest distance from 1970 for which a timestamp still leaves room for a window.
 _TIMESTAMP_RANGE_MS = 9 * 10**15
 
@@ -63,10 +72,9 @@ class WindowSummary:
         if self._step_ms == self.size_ms:
             return self.rule.complete(panes)
         # Overlapping reports share one aggregate per step; the rows themselves are not copied.
-        panes = panes.withColumn("_last", self._last_report(F.col(self.label)))
         if self.growing:
-            return self.rule.complete(self._repeated(self._accumulated(panes)))
-        return self.rule.apply(self._repeated(panes))
+            return self.rule.complete(self._accumulated(panes))
+        return merge_overlapping(panes, self.rule, self.size_ms, self._step_ms)
 
     def of_live(self, stream: DataFrame, disorder_ms: int) -> DataFrame:
         """A stream with each report once, when the watermark passes it. Later rows are dropped."""
@@ -79,7 +87,7 @@ class WindowSummary:
         )
         end = F.unix_millis("_window.end")
         if self.growing:
-            windows = windows.where(end <= self._last_report(self._first_report()))
+            windows = windows.where(end <= self._final_report(self._first_report()))
         closed = windows.groupBy(self.key, "_window").agg(*self._aggregates())
         return self.rule.complete(closed.select(self.key, end.alias(self.label), *self.folds))
 
@@ -91,34 +99,48 @@ class WindowSummary:
         overlap = self.size_ms if self.every_ms else 0
         return window_end(with_room("ts_ms", after=overlap), self._step_ms)
 
-    def _last_report(self, first_report: Column) -> Column:
-        """The last report that covers the rows which ``first_report`` is the first to cover."""
-        if self.growing:
-            return first_report + F.pmod(-first_report, F.lit(self.size_ms))
-        return first_report + (self.size_ms - self._step_ms)
+    def _final_report(self, report: Column) -> Column:
+        """The end of the growing window that a report belongs to."""
+        return report + F.pmod(-report, F.lit(self.size_ms))
 
     def _accumulated(self, panes: DataFrame) -> DataFrame:
-        """Let each pane cover its window so far, and last only until the next pane."""
-        in_window = Window.partitionBy(self.key, "_last").orderBy(self.label)
+        """Let each pane cover its window so far, and repeat it at every report until the next."""
+        in_window = Window.partitionBy(self.key, "_final").orderBy(self.label)
         so_far = in_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before_next = F.lead(self.label).over(in_window) - self._step_ms
-        # A fixed width, as Spark would size the tasks by the panes and not by their repeats.
-        return panes.repartition(shuffle_width(panes.sparkSession), self.key, "_last").select(
-            self.key,
-            self.label,
-            *(fold.of(name).over(so_far).alias(name) for name, fold in self.folds.items()),
-            F.coalesce(before_next, "_last").alias("_last"),
+        until = F.coalesce(F.lead(self.label).over(in_window) - self._step_ms, "_final")
+        sums = {name: fold.of(name).over(so_far) for name, fold in self.folds.items()}
+        reports = F.sequence(self.label, "_until", F.lit(self._step_ms))
+        return (
+            panes.withColumn("_final", self._final_report(F.col(self.label)))
+            # A fixed width, as Spark would size the tasks by the panes and not by their repeats.
+            .repartition(shuffle_width(panes.sparkSession), self.key, "_final")
+            .withColumns({**sums, "_until": until})
+            .select(self.key, F.explode(reports).alias(self.label), *self.folds)
         )
 
-    def _repeated(self, panes: DataFrame) -> DataFrame:
-        """Each pane once for every report up to its ``_last``."""
-        reports = F.sequence(self.label, "_last", F.lit(self._step_ms))
-        return panes.withColumn(self.label, F.explode(reports)).drop("_last")
-
     def _aggregates(self) -> list[Column]:
         return [fold.of(column(fold.value)).alias(name) for name, fold in self.folds.items()]
 
 
+def merge_overlapping(panes: DataFrame, rule: MergeRule, size_ms: int, step_ms: int) -> DataFrame:
+    """Merge the aggregate of each step into every window of ``size_ms`` that covers it.
+
+    The rule's last key is the time of a pane's first window. The panes are shuffled by stretches
+    of time and only then copied, so just those at the end of a stretch travel twice.
+    """
+    *keys, label = rule.keys
+    reports = ticks(label, steps_in(size_ms, step_ms), step_ms)
+    stretch_ms = _WINDOWS_PER_STRETCH * size_ms
+    stretches = f"{label} DIV {stretch_ms}, ({label} + {size_ms - step_ms}) DIV {stretch_ms}"
+    copies = (
+        panes.withColumn("_stretch", F.expr(f"explode(sequence({stretches}))"))
+        .repartition(shuffle_width(panes.sparkSession), *keys, "_stretch")
+        .withColumn(label, F.explode(reports))
+        .where(f"{label} DIV {stretch_ms} = _stretch")
+    )
+    return replace(rule, keys=[*rule.keys, "_stretch"]).apply(copies).drop("_stretch")
+
+
 def mean_celsius(size_ms: int = 5 * SECOND_MS) -> WindowSummary:
     folds = {"reading_count": row_count(), "celsius_sum": Fold("sum", celsius("temperature"))}
     mean = "celsius_sum / reading_count"
