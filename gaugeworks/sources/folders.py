@@ -56,10 +56,13 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
-        """Create a small JSON file. An existing file is never replaced."""
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. An existing file is never replaced."""
         stream = self._file_system.create((self / name)._hadoop_path, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
