@@ -47,8 +47,8 @@ class Training:
 
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
-    max_features: int = 512
-    steps: int = 400
+    max_features: int = 1024
+    steps: int = 300
     rate: float = 0.2
     sparsity: float = 1e-5
 
@@ -134,7 +134,7 @@ def train(
 
 
 def score_toxicity(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic, from the text alone.
+    """Add ``score``, from 0 for clean to 1 for toxic, from the whole ``text`` alone.
 
     A null or empty text gets the score of a text without evidence. Equal texts get equal scores. A
     column ``score`` is replaced.
@@ -146,17 +146,17 @@ def score_toxicity(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame
 def non_negative_risk(
     logits: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The corrected logistic risk, and for each logit the gradient to descend along.
+    """The corrected risk under the sigmoid loss, and for each logit the gradient to descend along.
 
-    While the estimated risk on clean text is negative, the gradient is the one that raises it.
+    While the estimated risk on clean text is negative, the gradient is the one that raises it. The
+    loss is bounded, so a few examples with very high logits can't drive that estimate below zero.
     """
     toxic_share, mixed_share = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
-    clean_share, probability = mixed_share - toxic_share, sigmoid(logits)
-    toxic_risk = toxic_share @ np.logaddexp(0, -logits)
-    clean_risk = clean_share @ np.logaddexp(0, logits)
+    clean_share, score = mixed_share - toxic_share, sigmoid(logits)
+    toxic_risk, clean_risk, slope = toxic_share @ (1 - score), clean_share @ score, score * (1 - score)
     if clean_risk < 0:
-        return toxic_risk, -clean_share * probability
-    return toxic_risk + clean_risk, toxic_share * (probability - 1) + clean_share * probability
+        return toxic_risk, -clean_share * slope
+    return toxic_risk + clean_risk, (clean_share - toxic_share) * slope
 
 
 def _fit(
