@@ -1,6 +1,6 @@
 """Sensor and event analytics on Spark: windows, alerts, late data, topics and replication."""
 
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.streaming.pace import Pace
+from gaugeworks.microbatch.pace import Pace
 
 __all__ = ["Pace", "Workspace"]

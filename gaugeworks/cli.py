@@ -34,7 +34,7 @@ from gaugeworks.plans import (
 )
 from gaugeworks.session import start_session
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.streaming.pace import BACKLOG, Pace
+from gaugeworks.microbatch.pace import BACKLOG, Pace
 
 Job = Callable[..., DataFrame]
 

@@ -15,7 +15,7 @@ from gaugeworks.session import stable_copy
 from gaugeworks.sources.folders import Batch, Commits, new_writer
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.streaming.pace import Pace
+from gaugeworks.microbatch.pace import Pace
 
 logger = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from gaugeworks.operators import offsets
 from gaugeworks.sources.inputs import Source, stream_topic
 from gaugeworks.sources.tables import MergedTable
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.streaming.pace import Pace
-from gaugeworks.streaming.steps import Handler, Outputs, Step, run_steps
+from gaugeworks.microbatch.pace import Pace
+from gaugeworks.microbatch.steps import Handler, Outputs, Step, run_steps
 
 
 def consume(

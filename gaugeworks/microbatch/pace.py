@@ -1,4 +1,4 @@
-"""How a streaming job takes its input."""
+"""How a job on a stream takes its input."""
 
 from __future__ import annotations
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeworks.operators.merges import new_rows
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.streaming.pace import Pace
-from gaugeworks.streaming.steps import Step, run_steps, wait_for
+from gaugeworks.microbatch.pace import Pace
+from gaugeworks.microbatch.steps import Step, run_steps, wait_for
 
 
 def start_appending(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> StreamingQuery:

@@ -22,7 +22,7 @@ from gaugeworks.session import settings, side_by_side
 from gaugeworks.sources.folders import Batch, Commit, Commits, Folder, new_writer
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.streaming.pace import Pace
+from gaugeworks.microbatch.pace import Pace
 
 logger = logging.getLogger(__name__)
 

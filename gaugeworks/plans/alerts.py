@@ -29,9 +29,9 @@ from gaugeworks.sources.inputs import (
 )
 from gaugeworks.sources.schemas import SENSOR_CONTROLS
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import append_results
-from gaugeworks.streaming.steps import Outputs, Step, run_steps
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import append_results
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def jump_alerts(

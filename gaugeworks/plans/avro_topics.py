@@ -25,9 +25,9 @@ from gaugeworks.sources.inputs import TOPICS, Source, read_table, stream_table
 from gaugeworks.sources.record_schemas import CUSTOMER_V1, CUSTOMER_V2, PAYMENT
 from gaugeworks.sources.registry import register
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.consumer import consume
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.steps import Outputs, Step, run_steps
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def customer_avro_publish(

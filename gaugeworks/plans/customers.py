@@ -21,9 +21,9 @@ from gaugeworks.sources.avro_files import read_avro, select_fields, write_avro
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.inputs import Source, place_of, read_table, read_topic
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.consumer import consume
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.steps import Outputs, Step
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.steps import Outputs, Step
 
 _POSITION = ("partition_no", "record_offset")
 

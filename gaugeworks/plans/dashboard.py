@@ -30,8 +30,8 @@ from gaugeworks.operators.series import (
 from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.steps import Outputs, Step, run_steps
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def series_store_load(

@@ -14,9 +14,9 @@ from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.readings import PARIS, READING, RIO, TOKYO, Site
 from gaugeworks.sources.inputs import Source, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import append_stream, not_yet_in, previewed
-from gaugeworks.streaming.steps import Outputs, Step, run_steps
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import append_stream, not_yet_in, previewed
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def usable_readings(spark: SparkSession, source: Source, pace: Pace, *extra: str) -> DataFrame:

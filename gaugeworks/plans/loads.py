@@ -22,8 +22,8 @@ from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.steps import Handler, Outputs, Step, run_steps
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.steps import Handler, Outputs, Step, run_steps
 
 UPDATE_MARKER = "__UPDATED__"
 

@@ -17,10 +17,10 @@ from gaugeworks.operators.panels import BUCKET_MEANS, BUCKET_MS, bucket_means
 from gaugeworks.sources import record_schemas
 from gaugeworks.sources.inputs import Source, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.consumer import consume
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import not_yet_in
-from gaugeworks.streaming.steps import Outputs, Step, run_steps
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import not_yet_in
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 _POSITION = ("partition_no", "record_offset")
 _OUTCOME = ("request_id", "position", "status")

@@ -22,9 +22,9 @@ from gaugeworks.operators.posts import (
 from gaugeworks.operators.screening import Checks, accepted, rejected, required
 from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import not_yet_in, write_stream
-from gaugeworks.streaming.steps import Outputs, Step, run_steps
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import not_yet_in, write_stream
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def post_keyword_feed(

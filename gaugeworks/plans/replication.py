@@ -34,9 +34,9 @@ from gaugeworks.sources.record_schemas import CAPTURED_READING
 from gaugeworks.sources.registry import register
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.capture import Capture, Poll, poll_times
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import write_stream
+from gaugeworks.microbatch.capture import Capture, Poll, poll_times
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import write_stream
 
 _POLL_REPORT = "poll int, captured_rows bigint, rows_behind bigint, lag_ms bigint, took_ms bigint"
 

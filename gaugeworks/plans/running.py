@@ -13,8 +13,8 @@ from gaugeworks.operators.readings import scaled_totals
 from gaugeworks.plans.feeds import usable_readings
 from gaugeworks.sources.inputs import Source, read_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import append_results, write_stream
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import append_results, write_stream
 
 
 def running_sums(

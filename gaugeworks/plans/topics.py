@@ -14,10 +14,10 @@ from gaugeworks.operators import offsets
 from gaugeworks.operators.series import is_younger, newest_micros
 from gaugeworks.sources.inputs import TOPICS, Source, read_table, read_topic, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.consumer import consume
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import write_stream
-from gaugeworks.streaming.steps import Outputs, Step
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import write_stream
+from gaugeworks.microbatch.steps import Outputs, Step
 
 
 def topic_publish(

@@ -21,10 +21,10 @@ from gaugeworks.operators.screening import rejected
 from gaugeworks.plans.feeds import usable_readings
 from gaugeworks.sources.inputs import Source, stream_lines, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.streaming.consumer import consume
-from gaugeworks.streaming.pace import BACKLOG, Pace
-from gaugeworks.streaming.sinks import append_stream, read_appended, start_appending
-from gaugeworks.streaming.steps import Outputs, Step, run_steps, wait_for
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import append_stream, read_appended, start_appending
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps, wait_for
 
 BOARD_SENSORS = ("sensor_0", "sensor_1", "sensor_2", "sensor_3", "sensor_4")
 

@@ -22,7 +22,7 @@ from gaugeworks.sources import schemas
 from gaugeworks.sources.database import DatabaseTable
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.kafka import read_kafka
-from gaugeworks.streaming.pace import BACKLOG, Pace
+from gaugeworks.microbatch.pace import BACKLOG, Pace
 
 Source = str | Mapping[str, str | DataFrame]
 
@@ -85,7 +85,7 @@ def stream_topic(spark: SparkSession, source: Source, topic: str, pace: Pace) ->
     """The records of one topic as a stream, from its earliest offset."""
     brokers = _brokers_of(source)
     if brokers:
-        return read_kafka(spark, brokers, topic, streaming=True)
+        return read_kafka(spark, brokers, topic, as_stream=True)
     return stream_table(spark, source, TOPICS, pace).where(F.col("topic") == topic)
 
 

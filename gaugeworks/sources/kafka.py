@@ -96,12 +96,12 @@ def read_kafka(
     brokers: str,
     topic: str | None,
     headers: StructType | None = None,
-    streaming: bool = False,
+    as_stream: bool = False,
     seek: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The records that ``subscription`` describes."""
     options = {**subscription(topic, seek), "includeHeaders": "true", **connector_options(brokers)}
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream if as_stream else spark.read
     return from_kafka(reader.format("kafka").options(**options).load(), headers)
 
 

@@ -8,7 +8,7 @@ from gaugeworks.plans import avro_topics, replication
 from gaugeworks.sources.inputs import literal_table, read_table
 from gaugeworks.sources.record_schemas import CAPTURED_READING
 from gaugeworks.sources.schemas import DB_READINGS
-from gaugeworks.streaming.capture import Capture
+from gaugeworks.microbatch.capture import Capture
 from tests.support.comparing import assert_same_rows, assert_same_table
 
 

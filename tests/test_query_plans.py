@@ -9,7 +9,7 @@ from gaugeworks.operators.readings import usable
 from gaugeworks.plans import dashboard, lateness, running, topics
 from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import read_table
-from gaugeworks.streaming.capture import Capture
+from gaugeworks.microbatch.capture import Capture
 from tests.support.stated import JOBS
 
 

@@ -1,4 +1,4 @@
-"""Streaming jobs give the same result however their input is cut and wherever they are stopped."""
+"""Jobs give the same result however their stream is cut and wherever they are stopped."""
 
 import pytest
 

@@ -14,7 +14,7 @@ from gaugeworks.plans.lateness import late_readings
 from gaugeworks.plans.running import high_count_by_shard
 from gaugeworks.session import settings
 from gaugeworks.sources.inputs import with_heartbeat
-from gaugeworks.streaming.steps import run_steps
+from gaugeworks.microbatch.steps import run_steps
 from tests.support.comparing import assert_same_rows
 
 

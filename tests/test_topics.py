@@ -11,7 +11,7 @@ from gaugeworks.plans import payloads, posts, topics
 from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import literal_table, read_topic
 from gaugeworks.sources.kafka import connector_options, from_kafka, subscription, to_kafka
-from gaugeworks.streaming.consumer import committed_positions
+from gaugeworks.microbatch.consumer import committed_positions
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.support.feeding import load, pieces
 
