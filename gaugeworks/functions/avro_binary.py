@@ -6,7 +6,10 @@ UDFs that handle one field at a time for a whole batch of rows, so no Python run
 
 from __future__ import annotations
 
+import json
 import sys
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +17,19 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StringType, StructType
 
-from gaugeworks.functions.avro_schema import Schema
+from gaugeworks.functions.avro_schema import Schema, SchemaError, parse_schema
 
 # The UDFs carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FLOATS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
 _VARINT_BYTES = 10
+# Items such as nulls take no bytes, so only this keeps a corrupt count from exhausting memory.
+_MOST_EMPTY_ITEMS = 1 << 24
+_NEEDS_ESCAPE = r'["\\\x00-\x1F\x{85}\x{2028}\x{2029}]'
 
 # The well-formed UTF-8 byte sequences of RFC 3629.
 _UTF8 = (
@@ -42,16 +49,63 @@ def encode(value: Column, schema: Schema) -> Column:
     return avro_encode(value.cast(schema.spark_type))
 
 
-def decode(data: Column, schema: Schema) -> Column:
-    """A struct whose ``value`` is what the bytes start with, or null if they hold no such value."""
+def decode(data: Column, writer_text: Column, reader: Schema) -> Column:
+    """The ``value`` that the bytes start with, as the reader's type, and a ``status``.
 
-    @F.arrow_udf(StructType().add("value", schema.spark_type))
-    def avro_decode(bodies: pa.Array) -> pa.Array:
-        reader = _Reader(bodies)
-        values = reader.read(schema, np.arange(len(bodies)))
-        return pa.StructArray.from_arrays([values], ["value"], mask=pa.array(~reader.intact))
+    Each row brings its writer's schema. Fields match by name or alias: those the writer lacks take
+    their default, those the reader lacks are dropped, and numbers are widened. The value is null
+    unless the status is 'ok'; the others are 'unknown_schema', 'incompatible' and 'bad_body'.
+    """
+
+    def read(bodies: _Reader, writer: Schema, rows: np.ndarray) -> pa.Array:
+        return bodies.read(writer, reader, rows)
+
+    return _decoder(read, reader.spark_type)(data, writer_text)
+
+
+def decode_to_json(data: Column, writer_text: Column) -> Column:
+    """Like ``decode``, with the value as it was written, in Avro's JSON encoding."""
+    return _decoder(_Reader.json, StringType())(data, writer_text)
+
+
+def _decoder(read: Callable, value_type: DataType) -> Callable[[Column, Column], Column]:
+    """One UDF for any number of schemas: it reads a batch schema by schema."""
+    arrow_type = to_arrow_type(value_type)
 
-    return avro_decode(data)
+    def outcome(status: Sequence[str], values: pa.Array) -> pa.Array:
+        columns = [pa.array(status, pa.string()), values.cast(arrow_type)]
+        return pa.StructArray.from_arrays(columns, ["status", "value"])
+
+    def failed(status: str, bodies: pa.Array) -> pa.Array:
+        return outcome([status] * len(bodies), pa.nulls(len(bodies), arrow_type))
+
+    def of_one_schema(bodies: pa.Array, text: str) -> pa.Array:
+        try:
+            writer = parse_schema(text, recursive=True)
+        except SchemaError:
+            return failed("unknown_schema", bodies)
+        reader, rows = _Reader(bodies), np.arange(len(bodies))
+        try:
+            values = read(reader, writer, rows)
+        except SchemaError:
+            return failed("incompatible", bodies)
+        except RecursionError:
+            # Halving finds the bodies that nest deeper than the stack allows, and spares the rest.
+            if len(bodies) == 1:
+                return failed("bad_body", bodies)
+            halves = bodies[: len(bodies) // 2], bodies[len(bodies) // 2 :]
+            return pa.concat_arrays([of_one_schema(half, text) for half in halves])
+        sound = values.take(pa.array(rows, mask=~reader.intact))
+        return outcome(pc.if_else(reader.intact, "ok", "bad_body"), sound)
+
+    @F.arrow_udf(StructType().add("status", "string").add("value", value_type))
+    def avro_decode(bodies: pa.Array, writer_texts: pa.Array) -> pa.Array:
+        schemas = writer_texts.fill_null("").dictionary_encode()
+        numbers, texts = schemas.indices.to_numpy(), schemas.dictionary.to_pylist()
+        parts = [of_one_schema(bodies.filter(numbers == n), text) for n, text in enumerate(texts)]
+        return _interleaved(parts, numbers) if parts else failed("ok", bodies)
+
+    return avro_decode
 
 
 def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
@@ -72,6 +126,57 @@ def _placed(values: pa.Array, chosen: np.ndarray) -> pa.Array:
     return values.take(pa.array(np.cumsum(chosen) - 1, mask=~chosen))
 
 
+def _interleaved(parts: Sequence[pa.Array], numbers: np.ndarray) -> pa.Array:
+    """For each number, the next value of the part with that number."""
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(numbers, kind="stable")))
+
+
+def _struct(parts: dict[str, pa.Array], length: int) -> pa.Array:
+    present = pa.array(np.zeros(length, bool))
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts), mask=present)
+
+
+def _nulls(schema: Schema, length: int) -> pa.Array:
+    return pa.nulls(length, to_arrow_type(schema.spark_type))
+
+
+def _default(value, schema: Schema):
+    """A default as its schema's JSON has it, in the form that Arrow takes."""
+    if value is None:
+        return None
+    if schema.kind == "union":
+        first = _default(value, schema.choices[0])
+        return {"member0": first} if len(schema.choices) > 1 else first
+    if schema.kind == "record":
+        return {f.name: _default(value.get(f.name, f.default), f.schema) for f in schema.fields}
+    if schema.kind == "array":
+        return [_default(item, *schema.members) for item in value]
+    if schema.kind == "map":
+        return [(key, _default(item, *schema.members)) for key, item in value.items()]
+    return value.encode("latin-1") if schema.kind in ("bytes", "fixed") else value
+
+
+def _takes_no_bytes(schema: Schema) -> bool:
+    if schema.kind == "record":
+        return all(_takes_no_bytes(field.schema) for field in schema.fields)
+    return schema.kind == "null" or (schema.kind == "fixed" and not schema.size)
+
+
+def _scalars_as_json(values: pa.Array) -> pa.Array:
+    if pa.types.is_binary(values.type):
+        values = pa.array([value.decode("latin-1") for value in values.to_pylist()], pa.string())
+    text = values.cast(pa.string()).fill_null("null")
+    if pa.types.is_string(values.type):
+        special = pc.match_substring_regex(text, _NEEDS_ESCAPE)
+        escaped = [json.dumps(value)[1:-1] for value in text.filter(special).to_pylist()]
+        text = pc.replace_with_mask(text, special, pa.array(escaped, pa.string()))
+        return _concat(b'"', text.cast(pa.binary()), b'"')
+    if pa.types.is_floating(values.type):
+        for plain, spelled in ((r"-?\d+", r"\0.0"), ("(-?)inf", r'"\1Infinity"'), ("nan", '"NaN"')):
+            text = pc.replace_substring_regex(text, f"^{plain}$", spelled)
+    return text.cast(pa.binary())
+
+
 def _varints(numbers: np.ndarray) -> pa.Array:
     signed = numbers.astype(np.int64)
     zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
@@ -154,19 +259,80 @@ class _Reader:
         self._data = np.frombuffer(padded.buffers()[2], np.uint8)
         self._at, self._end = offsets[:-1].copy(), offsets[1:]
 
-    def read(self, schema: Schema, rows: np.ndarray) -> pa.Array:
+    def read(self, writer: Schema, reader: Schema, rows: np.ndarray) -> pa.Array:
+        """Values of the reader's type. Whatever the rows, a writer that doesn't fit is an error."""
+        if writer.kind == "union":
+            return self._union(writer, rows, lambda member, some: self.read(member, reader, some))
+        place = writer.place_in(reader)
+        if place.kind == "null":
+            return _nulls(reader, len(rows))
+        values = self._read_as(writer, place, rows)
+        if len(reader.choices) > 1:
+            members = [values if c is place else _nulls(c, len(rows)) for c in reader.choices]
+            values = _struct({f"member{n}": member for n, member in enumerate(members)}, len(rows))
+        return values.cast(to_arrow_type(reader.spark_type), safe=False)
+
+    def json(self, schema: Schema, rows: np.ndarray) -> pa.Array:
+        """Values as JSON text. It follows the data, so the schema may be recursive."""
+        nothing = pa.repeat(b"", len(rows))
+        if not self.intact[rows].any():
+            return nothing
+        if schema.kind == "union":
+            return self._union(schema, rows, self._tagged)
+        if schema.kind == "record":
+            parts = []
+            for field in schema.fields:
+                parts += b",", f"{json.dumps(field.name)}:".encode(), self.json(field.schema, rows)
+            return _concat(nothing, b"{", *parts[1:], b"}")
+        if schema.kind not in ("array", "map"):
+            return _scalars_as_json(self._scalars(schema, rows))
+        offsets, keys, items = self._items(schema, rows, partial(self.json, *schema.members))
+        if keys is not None:
+            items = _concat(_scalars_as_json(keys), b":", items)
+        listed = pc.binary_join(pa.ListArray.from_arrays(offsets, items), b",")
+        return _concat(b"[", listed, b"]") if keys is None else _concat(b"{", listed, b"}")
+
+    def _tagged(self, member: Schema, rows: np.ndarray) -> pa.Array:
+        value, tag = self.json(member, rows), json.dumps(member.tag).encode()
+        return value if member.kind == "null" else _concat(b"{", tag, b":", value, b"}")
+
+    def _read_as(self, writer: Schema, reader: Schema, rows: np.ndarray) -> pa.Array:
+        if writer.kind == "record":
+            return self._record(writer, reader, rows)
+        if writer.kind in ("array", "map"):
+            read_item = partial(self.read, *writer.members, *reader.members)
+            offsets, keys, items = self._items(writer, rows, read_item)
+            if keys is None:
+                return pa.ListArray.from_arrays(offsets, items)
+            return pa.MapArray.from_arrays(offsets, keys, items)
+        if writer.kind == "enum":
+            symbols = [s if s in reader.symbols else reader.default_symbol for s in writer.symbols]
+            if None in symbols:
+                raise SchemaError(f"{reader.tag} lacks a symbol and has no default")
+            return self._scalars(Schema("enum", symbols=tuple(symbols)), rows)
+        return self._scalars(reader if reader.kind == "string" else writer, rows)
+
+    def _record(self, writer: Schema, reader: Schema, rows: np.ndarray) -> pa.Array:
+        written, wanted, parts = {field.name for field in writer.fields}, {}, {}
+        for field in reader.fields:
+            name = next((name for name in (field.name, *field.aliases) if name in written), None)
+            if name is None and not field.has_default:
+                raise SchemaError(f"field {field.name} is not written and has no default")
+            wanted[name] = field
+            default = [None if name else _default(field.default, field.schema)]
+            constant = pa.array(default, to_arrow_type(field.schema.spark_type))
+            parts[field.name] = constant.take(np.zeros(len(rows), np.int64))
+        for field in writer.fields:
+            if target := wanted.get(field.name):
+                parts[target.name] = self.read(field.schema, target.schema, rows)
+            else:
+                self.json(field.schema, rows)
+        return _struct(parts, len(rows))
+
+    def _scalars(self, schema: Schema, rows: np.ndarray) -> pa.Array:
         kind = schema.kind
         if kind == "null":
             return pa.nulls(len(rows))
-        if kind == "record":
-            parts = [self.read(field.schema, rows) for field in schema.fields]
-            names = [field.name for field in schema.fields]
-            present = np.zeros(len(rows), bool)
-            return pa.StructArray.from_arrays(parts, names, mask=pa.array(present))
-        if kind == "union":
-            return self._union(schema, rows)
-        if kind in ("array", "map"):
-            return self._items(schema, rows)
         if kind == "enum":
             return pa.array(schema.symbols).take(self._within(rows, 0, len(schema.symbols)))
         if kind == "int":
@@ -227,22 +393,20 @@ class _Reader:
             self.intact[rows] &= well_formed.to_numpy(zero_copy_only=False)
             return pc.if_else(well_formed, data, b"").cast(pa.string())
 
-    def _union(self, schema: Schema, rows: np.ndarray) -> pa.Array:
+    def _union(self, schema: Schema, rows: np.ndarray, read_member: Callable) -> pa.Array:
         branch = self._within(rows, 0, len(schema.members))
-        chosen = [branch == schema.members.index(choice) for choice in schema.choices]
-        parts = [_placed(self.read(c, rows[at]), at) for c, at in zip(schema.choices, chosen)]
-        if len(parts) < 2:
-            return parts[0] if parts else pa.nulls(len(rows))
-        names = [f"member{number}" for number in range(len(parts))]
-        return pa.StructArray.from_arrays(parts, names, mask=pa.array(~np.any(chosen, axis=0)))
-
-    def _items(self, schema: Schema, rows: np.ndarray) -> pa.Array:
+        parts = [read_member(member, rows[branch == n]) for n, member in enumerate(schema.members)]
+        return _interleaved(parts, branch)
+
+    def _items(
+        self, schema: Schema, rows: np.ndarray, read_item: Callable
+    ) -> tuple[np.ndarray, pa.Array | None, pa.Array]:
         """Read the first item of all rows, then the second of those that have one, and so on."""
-        left = np.zeros(len(rows), np.int64)
+        is_map = schema.kind == "map"
+        empty_items = not is_map and _takes_no_bytes(*schema.members)
+        left, counted = np.zeros((2, len(rows)), np.int64)
         open_places = np.arange(len(rows))
-        owners = []
-        keys = []
-        items = []
+        owners, keys, items = [], [], []
         while not owners or len(open_places):
             starting = open_places[left[open_places] == 0]
             counts = self._longs(rows[starting])
@@ -250,19 +414,18 @@ class _Reader:
             self._longs(rows[starting[counts < 0]])
             left[starting] = np.abs(counts)
             reading = rows[open_places]
-            too_many = left[open_places].view(np.uint64) > self._end[reading] - self._at[reading]
-            self.intact[reading[too_many]] = False
+            room = self._end[reading] - self._at[reading]
+            room = _MOST_EMPTY_ITEMS - counted[open_places] if empty_items else room
+            self.intact[reading[left[open_places].view(np.uint64) > room]] = False
             open_places = open_places[(left[open_places] > 0) & self.intact[reading]]
-            if schema.kind == "map":
-                keys.append(self.read(Schema("string"), rows[open_places]))
-            items.append(self.read(*schema.members, rows[open_places]))
-            owners.append(open_places)
-            left[open_places] -= 1
-
-        owner = np.concatenate(owners)
-        by_row = np.argsort(owner, kind="stable")
-        offsets = _offsets(np.bincount(owner, minlength=len(rows)))
-        values = pa.concat_arrays(items).take(by_row)
-        if schema.kind == "map":
-            return pa.MapArray.from_arrays(offsets, pa.concat_arrays(keys).take(by_row), values)
-        return pa.ListArray.from_arrays(offsets, values)
+            taken = left[open_places] if empty_items else 1
+            owners.append(np.repeat(open_places, taken))
+            if is_map:
+                keys.append(self._scalars(Schema("string"), rows[open_places]))
+            items.append(read_item(rows[owners[-1]]))
+            left[open_places] -= taken
+            counted[open_places] += taken
+
+        by_row = np.argsort(np.concatenate(owners), kind="stable")
+        keys = pa.concat_arrays(keys).take(by_row) if is_map else None
+        return _offsets(counted), keys, pa.concat_arrays(items).take(by_row)

@@ -1,4 +1,4 @@
-"""Avro schemas: their structure, their Spark types, and reading one version as another."""
+"""Avro schemas: their structure, their Spark types, and which can be read as which."""
 
 from __future__ import annotations
 
@@ -26,6 +26,14 @@ _PRIMITIVES = {
     "bytes": T.BinaryType(),
     "string": T.StringType(),
 }
+# The types to which Avro promotes each type.
+_PROMOTIONS = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "bytes": ("string",),
+}
 _TIMESTAMPS = {"timestamp-millis": F.timestamp_millis, "timestamp-micros": F.timestamp_micros}
 
 
@@ -42,7 +50,7 @@ class Field:
     aliases: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Schema:
     """An Avro type. ``members`` are a union's branches, or the one item type of an array or map.
 
@@ -58,6 +66,7 @@ class Schema:
     default_symbol: str | None = None
     size: int = 0
     logical_type: str | None = None
+    aliases: tuple[str, ...] = ()
 
     @property
     def choices(self) -> tuple[Schema, ...]:
@@ -89,6 +98,19 @@ class Schema:
             return T.StructType(fields) if len(types) > 1 else types[0]
         return _PRIMITIVES[{"enum": "string", "fixed": "bytes"}.get(self.kind, self.kind)]
 
+    def place_in(self, reader: Schema) -> Schema:
+        """The reader's type, or the branch of its union, as which a value of this type is read."""
+        members = reader.members if reader.kind == "union" else (reader,)
+        short_name = self.name.rpartition(".")[2]
+        for member in members:
+            same_name = member.name.rpartition(".")[2] == short_name or self.name in member.aliases
+            if member.kind == self.kind and member.size == self.size and same_name:
+                return member
+        for member in members:
+            if member.kind in _PROMOTIONS.get(self.kind, ()):
+                return member
+        raise SchemaError(f"{self.tag} cannot be read as {reader.tag}")
+
     def branches(self, value: Column) -> list[tuple[Schema, Column]]:
         """Each choice with its part of ``value``. At most one of the parts is not null."""
         if len(self.choices) == 1:
@@ -96,8 +118,8 @@ class Schema:
         return [(choice, value[f"member{n}"]) for n, choice in enumerate(self.choices)]
 
 
-def parse_schema(text: str) -> Schema:
-    """The structure of a schema's JSON. Recursive types, which Spark lacks, are refused."""
+def parse_schema(text: str, recursive: bool = False) -> Schema:
+    """The structure of a schema's JSON. A ``recursive`` one may hold itself, unlike Spark's."""
     named: dict[str, Schema] = {}
 
     def qualified(name: str, space: str) -> str:
@@ -121,15 +143,20 @@ def parse_schema(text: str) -> Schema:
         if kind not in ("record", "enum", "fixed"):
             return named.get(qualified(kind, space)) or named[kind]
         name = qualified(spec["name"], spec.get("namespace", space))
-        named[name] = Schema(
+        schema = Schema(
             kind,
             name,
-            fields=tuple(field(each, name.rpartition(".")[0]) for each in spec.get("fields", ())),
             symbols=tuple(spec.get("symbols", ())),
             default_symbol=spec.get("default"),
             size=spec.get("size", 0),
         )
-        return named[name]
+        if recursive:
+            named[name] = schema
+        space = name.rpartition(".")[0]
+        schema.fields = tuple(field(each, space) for each in spec.get("fields", ()))
+        schema.aliases = tuple(qualified(alias, space) for alias in spec.get("aliases", ()))
+        named[name] = schema
+        return schema
 
     try:
         return build(json.loads(text), "")
@@ -164,38 +191,6 @@ def default_value(field: Field) -> Column:
     return _constant(field.default, field.schema)
 
 
-def resolve(value: Column, writer: Schema, reader: Schema) -> Column:
-    """A value of the writer's type as one of the reader's, for schemas that ``can_read`` accepts.
-
-    Fields match by name or alias. Those the writer lacks take their default, those the reader
-    lacks are dropped, and numbers are widened.
-    """
-    if writer == reader:
-        return value
-    if "union" in (writer.kind, reader.kind):
-        return _resolve_union(value, writer, reader)
-    if reader.kind == "record":
-        written = {field.name: field.schema for field in writer.fields}
-
-        def read(field: Field) -> Column:
-            name = next((name for name in (field.name, *field.aliases) if name in written), None)
-            if name is None:
-                return default_value(field)
-            return resolve(value[name], written[name], field.schema)
-
-        fields = [read(field).alias(field.name) for field in reader.fields]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if reader.kind == "array":
-        return F.transform(value, lambda item: resolve(item, *writer.members, *reader.members))
-    if reader.kind == "map":
-        return F.transform_values(
-            value, lambda _, item: resolve(item, *writer.members, *reader.members)
-        )
-    if reader.kind == "enum":
-        return F.when(~value.isin(*reader.symbols), reader.default_symbol).otherwise(value)
-    return value.cast(reader.spark_type)
-
-
 def logical_value(value: Column, schema: Schema) -> Column:
     """Turn the number that carries a timestamp or a date into one."""
     logical_type = schema.choices[0].logical_type if len(schema.choices) == 1 else None
@@ -249,26 +244,6 @@ def _as_union(parts: list[list[Column]], schema: Schema) -> Column:
     return F.when(is_set, F.struct(*(m.alias(f"member{n}") for n, m in enumerate(members))))
 
 
-def _resolve_union(value: Column, writer: Schema, reader: Schema) -> Column:
-    # The types to which Avro promotes each type.
-    promotions = {
-        "int": ("long", "float", "double"),
-        "long": ("float", "double"),
-        "float": ("double",),
-        "string": ("bytes",),
-        "bytes": ("string",),
-    }
-    parts: list[list[Column]] = [[] for _ in reader.choices]
-    for written, part in writer.branches(value):
-        fitting = (
-            [choice for choice in reader.choices if choice.tag == written.tag]
-            or [choice for choice in reader.choices if choice.kind == written.kind]
-            or [choice for choice in reader.choices if choice.kind in promotions[written.kind]]
-        )
-        parts[reader.choices.index(fitting[0])].append(resolve(part, written, fitting[0]))
-    return _as_union(parts, reader)
-
-
 def _constant(value: Any, schema: Schema) -> Column:
     if value is None:
         constant = F.lit(None)

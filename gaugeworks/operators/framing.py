@@ -6,28 +6,14 @@ value), 'bad_frame', 'unknown_schema', 'incompatible' (with the reader), 'bad_bo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from contextlib import suppress
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import avro_binary
-from gaugeworks.functions.avro_schema import (
-    Schema,
-    SchemaError,
-    avro_json,
-    can_read,
-    default_value,
-    logical_value,
-    parse_schema,
-    resolve,
-)
-
-# Each writer schema becomes part of the query plan, which bounds how many one query can take.
-MAX_WRITER_SCHEMAS = 1_000
-# Planning for up to this many schemas costs less than finding out which of them are in use.
-SMALL_REGISTRY = 16
+from gaugeworks.functions.avro_schema import default_value, logical_value, parse_schema
+from gaugeworks.functions.json_values import computed_once
 
 _SCHEMA_ID = """
     if(length(record_value) >= 5 AND substring(record_value, 1, 1) = X'00',
@@ -51,75 +37,34 @@ def framed(schema_id: int, schema_text: str) -> Column:
     return F.concat(F.lit(b"\0" + schema_id.to_bytes(4, "big")), body)
 
 
-def writer_schemas(records: DataFrame, registry: DataFrame) -> dict[int, str]:
-    """The registry's schemas by id; of a large registry, only those that the records name.
-
-    A schema that cannot be used is left out, so that it counts as unknown.
-    """
-    entries = registry.select("schema_id", "schema_text")
-    found = entries.take(SMALL_REGISTRY + 1)
-    if len(found) > SMALL_REGISTRY:
-        named = records.selectExpr(f"{_SCHEMA_ID} AS schema_id").distinct()
-        found = entries.join(named, "schema_id", "left_semi").take(MAX_WRITER_SCHEMAS + 1)
-    if len(found) > MAX_WRITER_SCHEMAS:
-        raise SchemaError(f"over {MAX_WRITER_SCHEMAS} schemas are in use; decode fewer topics")
-    schemas = {}
-    for schema_id, text in sorted(found):
-        with suppress(SchemaError):
-            parse_schema(text)
-            schemas[schema_id] = text
-    return schemas
-
-
-def decode_as(records: DataFrame, writers: Mapping[int, str], reader_text: str) -> DataFrame:
+def decode_as(records: DataFrame, registry: DataFrame, reader_text: str) -> DataFrame:
     """Add ``status``, ``schema_id`` and the reader's fields, which are null unless it is 'ok'."""
     reader = parse_schema(reader_text)
-    readable = {
-        schema_id: text
-        for schema_id, text in writers.items()
-        if can_read(records.sparkSession, reader_text, text)
-    }
-    nothing = F.lit(None).cast(reader.spark_type)
-    decoded = _decode(records, writers, readable, lambda v, w: resolve(v, w, reader), nothing)
+    decoded = _decode(records, registry, lambda *given: avro_binary.decode(*given, reader))
     value = F.col("_value")
     fields = [logical_value(value[f.name], f.schema).alias(f.name) for f in reader.fields]
     return decoded.select("*", *fields).drop("_value")
 
 
-def decode_to_json(records: DataFrame, writers: Mapping[int, str]) -> DataFrame:
+def decode_to_json(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``status``, ``schema_id`` and ``json_text``: the value under its own writer's schema."""
-    decoded = _decode(records, writers, writers, avro_json, F.lit(None).cast("string"))
+    decoded = _decode(records, registry, avro_binary.decode_to_json)
     return decoded.withColumnRenamed("_value", "json_text")
 
 
 def _decode(
-    records: DataFrame,
-    known: Collection[int],
-    readable: Mapping[int, str],
-    convert: Callable[[Column, Schema], Column],
-    nothing: Column,
+    records: DataFrame, registry: DataFrame, decode: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Decode all versions in one pass: each writer's decoder is given only its own bodies."""
-    schema_id = F.col("schema_id")
-    body = F.expr("substring(record_value, 6)")
-    writers = {f"_written_{n}": (n, parse_schema(text)) for n, text in readable.items()}
-    decoded = records.withColumn("schema_id", F.expr(_SCHEMA_ID)).withColumns(
-        {
-            name: avro_binary.decode(F.when(schema_id == number, body), schema)
-            for name, (number, schema) in writers.items()
-        }
-    )
-    values = [
-        F.when(F.col(name).isNotNull(), convert(F.col(name)["value"], schema))
-        for name, (_, schema) in writers.items()
-    ]
+    """Join each record to its writer's schema, so that a registry may be of any size."""
+    schemas = registry.select("schema_id", "schema_text")
+    named = records.withColumn("schema_id", F.expr(_SCHEMA_ID))
+    described = named.join(schemas, "schema_id", "left")
+    found = decode(F.expr("substring(record_value, 6)"), F.col("schema_text"))
     status = (
         F.when(F.col("record_value").isNull(), "tombstone")
-        .when(schema_id.isNull(), "bad_frame")
-        .when(~schema_id.isin(list(known)), "unknown_schema")
-        .when(~schema_id.isin(list(readable)), "incompatible")
-        .when(F.col("_value").isNull(), "bad_body")
-        .otherwise("ok")
+        .when(F.col("schema_id").isNull(), "bad_frame")
+        .otherwise(F.col("_found.status"))
+    )
+    return described.withColumn("_found", computed_once(found)).select(
+        *records.columns, status.alias("status"), "schema_id", F.col("_found.value").alias("_value")
     )
-    converted = decoded.withColumn("_value", F.coalesce(*values, nothing))
-    return converted.select(*records.columns, status.alias("status"), "schema_id", "_value")

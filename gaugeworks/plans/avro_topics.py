@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.avro_schema import parse_schema
 from gaugeworks.functions.numbers import is_finite, long
 from gaugeworks.functions.text import lower_hex
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 from gaugeworks.operators import framing
 from gaugeworks.operators.customers import profile_checks
 from gaugeworks.operators.merges import union_all
@@ -25,9 +28,6 @@ from gaugeworks.sources.inputs import TOPICS, Source, read_table, stream_table
 from gaugeworks.sources.record_schemas import CUSTOMER_V1, CUSTOMER_V2, PAYMENT
 from gaugeworks.sources.registry import register
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.consumer import consume
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def customer_avro_publish(
@@ -53,16 +53,13 @@ def customer_avro_publish(
     aside = work.files("profiles_rejected")
 
     def publish(profiles: DataFrame, step: Step) -> Outputs:
-        complete = accepted(profiles, profile_checks())
         versions = [
-            complete.select(
-                "profile_id",
-                long(schema_id).alias("schema_id"),
-                framing.framed(schema_id, text).alias("record_value"),
-            )
-            for schema_id, text in schemas.items()
+            F.struct(long(n).alias("schema_id"), framing.framed(n, text).alias("record_value"))
+            for n, text in schemas.items()
         ]
-        return {log: union_all(*versions), aside: rejected(profiles, profile_checks())}
+        complete = accepted(profiles, profile_checks())
+        records = step.cache(complete.select("profile_id", F.inline(F.array(*versions))))
+        return {log: records, aside: rejected(profiles, profile_checks())}
 
     profiles = stream_table(spark, source, "customer_profiles", pace)
     run_steps(profiles, work, f"publish_{topic}", pace, publish)
@@ -125,8 +122,7 @@ def avro_consume(
     def decode(records: DataFrame, step: Step) -> Outputs:
         # The registry is read anew for each batch, as producers may add versions at any time.
         registry = read_table(records.sparkSession, source, "schema_registry")
-        writers = framing.writer_schemas(records, registry)
-        decoded = step.cache(framing.decode_as(records, writers, reader_schema))
+        decoded = step.cache(framing.decode_as(records, registry, reader_schema))
         return {
             table: decoded.where("status = 'ok'").select(*outcome, *fields),
             aside: decoded.where("status != 'ok'").select(*outcome, "record_key", "record_value"),
@@ -206,11 +202,11 @@ def avro_topics_to_json(
     """
     work = Workspace.of(spark, output)
     records = read_table(spark, source, TOPICS).where(F.col("topic").endswith(suffix))
-    writers = framing.writer_schemas(records, read_table(spark, source, "schema_registry"))
+    registry = read_table(spark, source, "schema_registry")
     once = distinct_records(records.select(*RECORD_ID, "record_value"))
     evidence = F.expr("if(status = 'ok', NULL, record_value)")
     outcomes = work.save(
-        "avro_dump", framing.decode_to_json(once, writers).withColumn("record_value", evidence)
+        "avro_dump", framing.decode_to_json(once, registry).withColumn("record_value", evidence)
     )
 
     def write_lines(folder: Folder) -> None:

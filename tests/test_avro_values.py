@@ -1,14 +1,16 @@
 """The batch Avro codec and schema resolution, against Avro's own Java library."""
 
 import json
+import math
 import random
+import struct
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.avro_binary import decode, encode
-from gaugeworks.functions.avro_schema import SchemaError, avro_json, can_read, parse_schema, resolve
+from gaugeworks.functions.avro_binary import decode, decode_to_json, encode
+from gaugeworks.functions.avro_schema import SchemaError, avro_json, can_read, parse_schema
 from gaugeworks.sources.inputs import literal_table
 from tests.support.plain_avro import PlainAvro
 
@@ -72,9 +74,15 @@ def bodies(spark, data):
     return literal_table(spark, rows, "n int, hex string").select("n", F.unhex("hex").alias("body"))
 
 
-def decoded(spark, data, schema_text):
-    found = decode(F.col("body"), parse_schema(schema_text))
-    return bodies(spark, data).select(found.alias("found"))
+def decoded(spark, data, schema_text, reader_text=None):
+    found = decode(F.col("body"), F.lit(schema_text), parse_schema(reader_text or schema_text))
+    return bodies(spark, data).select(F.when(found["status"] == "ok", found).alias("found"))
+
+
+def dumped(spark, data, schema_text):
+    found = decode_to_json(F.col("body"), F.lit(schema_text))
+    outcomes = bodies(spark, data).select(found).collect()
+    return [json.loads(text) if status == "ok" else status for ((status, text),) in outcomes]
 
 
 def test_every_type_decodes_and_encodes_as_avro_itself_does(spark):
@@ -86,6 +94,7 @@ def test_every_type_decodes_and_encodes_as_avro_itself_does(spark):
     rows = with_surplus.select(avro_json(value, schema), encode(value, schema)).collect()
     assert [json.loads(text) for text, _ in rows] == values
     assert [bytes(body) for _, body in rows] == data
+    assert dumped(spark, data, EVERYTHING) == values
 
 
 def test_a_body_cut_off_anywhere_is_bad_and_harms_no_neighbour(spark):
@@ -94,6 +103,7 @@ def test_a_body_cut_off_anywhere_is_bad_and_harms_no_neighbour(spark):
     data = [None] + [body[:length] for body in whole for length in range(len(body), -1, -1)]
     intact = decoded(spark, data, EVERYTHING).select(F.isnotnull("found")).collect()
     assert [row[0] for row in intact] == [body in whole for body in data]
+    assert [v != "bad_body" for v in dumped(spark, data, EVERYTHING)] == [row[0] for row in intact]
 
 
 # Bodies that are corrupt on purpose, each followed by a sound one.
@@ -145,8 +155,8 @@ def test_a_writer_is_resolved_to_a_reader(spark):
 
     written = {"dropped": "x", "old_name": 4, "level": "NEW", "code": {"int": 9}}
     written["parts"] = [{"size": 1.5}]
-    found = decoded(spark, [PlainAvro(spark, writer).encode(written)], writer)
-    value = resolve(F.col("found.value"), parse_schema(writer), parse_schema(reader))
+    found = decoded(spark, [PlainAvro(spark, writer).encode(written)], writer, reader)
+    value = F.col("found.value")
     assert json.loads(found.select(avro_json(value, parse_schema(reader))).first()[0]) == {
         "parts": [{"size": 1.5, "unit": "cm"}],
         "new_name": {"long": 4},
@@ -159,6 +169,45 @@ def test_a_writer_is_resolved_to_a_reader(spark):
 @pytest.mark.parametrize(
     "text", ["{", '"integer"', json.dumps(record("Node", next=["null", "Node"]))]
 )
-def test_malformed_and_recursive_schemas_are_refused(text):
+def test_malformed_and_recursive_schemas_have_no_spark_type(text):
     with pytest.raises(SchemaError):
         parse_schema(text)
+
+
+def test_a_recursive_schema_is_dumped_and_its_recursive_field_skipped(spark):
+    node = json.dumps(record("Node", next=["null", "Node"], size="int"))
+    chain = {"next": {"test.Node": {"next": None, "size": 2}}, "size": 1}
+    # The second body nests without end, on purpose.
+    data = [PlainAvro(spark, node).encode(chain), b"\2" * 5_000]
+    assert dumped(spark, data, node) == [chain, "bad_body"]
+    flat = decoded(spark, data[:1], node, json.dumps(record("Node", size="long")))
+    assert flat.first().found.value.size == 1
+
+
+def test_items_may_take_no_bytes(spark):
+    data = [b"\6\0", b"\0", b"\xfe\xff\xff\xff\x7f\0"]
+    assert dumped(spark, data, json.dumps(array_of("null"))) == [[None] * 3, [], "bad_body"]
+
+
+def test_odd_numbers_keep_their_value_in_a_dump(spark):
+    data = [struct.pack("<d", number) for number in (-0.0, math.nan, -math.inf, 1e22)]
+    assert list(map(str, dumped(spark, data, '"double"'))) == ["-0.0", "NaN", "-Infinity", "1e+22"]
+
+
+def test_the_decoder_agrees_with_avro_on_what_is_compatible(spark):
+    def fixed(name, size):
+        return {"type": "fixed", "name": name, "size": size}
+
+    schemas = [
+        *("int", "double", "bytes", ["null", "long"], ["string", "float"], array_of("long")),
+        *(fixed("F", 2), fixed("F", 3), fixed("other.F", 2), record("A", x="int")),
+        record("A", x="long", y=("int", {"default": 0})),
+        {**record("B", x="int"), "aliases": ["A"]},
+        *({"type": "enum", "name": "E", "symbols": symbols} for symbols in (["P"], ["P", "Q"])),
+    ]
+    texts = [json.dumps(schema) for schema in schemas]
+    verdicts = [decode(F.lit(b""), F.col("text"), parse_schema(t))["status"] for t in texts]
+    writers = literal_table(spark, [(text,) for text in texts], "text string")
+    for writer, *statuses in writers.select("text", *verdicts).collect():
+        expected = [can_read(spark, reader, writer) for reader in texts]
+        assert [status != "incompatible" for status in statuses] == expected, writer
