@@ -41,10 +41,10 @@ def split_tokens(text: Column | str, separators: str) -> Column:
 def mentioned_terms(text: Column | str, terms: Iterable[str]) -> Column:
     """The sorted, distinct terms that occur in the text as whole words, ignoring ASCII case.
 
-    A word is a maximal run of Unicode letters and digits.
+    A word is a maximal run of Unicode letters and decimal digits.
     """
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = F.split(lowered, r"[^\p{L}\p{N}]+")
+    words = F.split(lowered, r"[^\p{L}\p{Nd}]+")
     wanted = sorted({term.translate(_ASCII_LOWER) for term in terms if term})
     return F.array_intersect(F.lit(wanted).cast("array<string>"), words)
 

@@ -15,7 +15,7 @@ messages AS (
                 ELSE 'other' END AS route,
            list_sort(list_intersect(
                ['bitcoin', 'usa', 'politics', 'sport', 'soccer'],
-               [lower(word) FOR word IN regexp_extract_all(text, '[\pL\pN]+')
+               [lower(word) FOR word IN regexp_extract_all(text, '[\pL\p{{Nd}}]+')
                 IF strlen(word) = length(word)])) AS mentions
     FROM members),
 live AS (
