@@ -27,10 +27,10 @@ class DatabaseTable:
     fill a staging table. One transaction inside the database then moves those rows and records
     the batch in ``BATCH_LEDGER``, so a batch takes effect once or not at all. Upserts use the
     standard ``MERGE`` statement. At most ``connections`` tasks talk to the database at once.
+    Text keys are created with room for ``key_length`` characters.
     """
 
     ROWS_PER_REQUEST = 1_000
-    KEY_TEXT = "VARCHAR(1000)"
 
     def __init__(
         self,
@@ -40,6 +40,7 @@ class DatabaseTable:
         keys: Sequence[str] = (),
         version: str | None = None,
         connections: int = 16,
+        key_length: int = 1_000,
     ):
         if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", name, re.ASCII):
             raise ValueError(f"{name!r} is not a plain table name")
@@ -49,20 +50,21 @@ class DatabaseTable:
         self._keys = list(keys)
         self._version = version
         self._connections = connections
+        self._key_length = key_length
         self._quote = self._java("org.apache.spark.sql.jdbc.JdbcDialects").get(url).quoteIdentifier
 
     def exists(self) -> bool:
         return self._has_table(self.name)
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """Scan the table in ranges of an integer column, by default its first.
+        """Scan the table in ranges of an integer column, by default its key, or else its first.
 
         Filters and the choice of columns are passed on to the database.
         """
         reader = self._spark.read.option("fetchsize", self.ROWS_PER_REQUEST)
         whole = reader.jdbc(self._url, self.name)
         integers = [name for name, kind in whole.dtypes if kind in ("int", "bigint")]
-        split_by = split_by or next(iter(integers), None)
+        split_by = split_by or next((n for n in (*self._keys, *integers) if n in integers), None)
         if split_by is None:
             return whole
         column = self._quote(split_by)
@@ -145,7 +147,7 @@ class DatabaseTable:
         text_keys = [name for name, kind in rows.dtypes if name in self._keys and kind == "string"]
         if text_keys:
             # Spark's default type for text is a large object, which cannot be indexed.
-            types = ", ".join(f"{name} {self.KEY_TEXT}" for name in text_keys)
+            types = ", ".join(f"{name} VARCHAR({self._key_length})" for name in text_keys)
             writer = writer.option("createTableColumnTypes", types)
         writer.option("batchsize", self.ROWS_PER_REQUEST).jdbc(self._url, table)
 
@@ -185,3 +187,14 @@ class DatabaseTable:
 
     def _java(self, name: str):
         return getattr(self._spark._jvm, name)
+
+
+def table_names(spark: SparkSession, url: str) -> list[str]:
+    """The tables of a database's current schema, in lower case, without the ledger of batches."""
+    names = set()
+    with closing(getattr(spark._jvm, "java.sql.DriverManager").getConnection(url)) as connection:
+        found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+        while found.next():
+            if found.getString("TABLE_TYPE") == "TABLE":
+                names.add(found.getString("TABLE_NAME").lower())
+    return sorted(names - {BATCH_LEDGER})

@@ -30,8 +30,8 @@ class KafkaTopic:
     """An existing topic, which takes and gives the same columns as a ``FileTopic``.
 
     Finished batches are not sent again, but the connector can repeat records of a failed task;
-    their headers let a consumer recognise them. The brokers assign the offsets. To keep the
-    order, one task sends each partition.
+    their headers let a consumer recognise them. The brokers assign the offsets. The records
+    of one key are sent in order, by one task; those without a key have no order to keep.
     """
 
     def __init__(self, sent: Folder, brokers: str, name: str, partitions: int, headers: str):
@@ -60,16 +60,15 @@ def to_kafka(records: DataFrame, partitions: int, headers: StructType) -> DataFr
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in headers.names
     ]
-    return (
-        addressed(records, partitions, headers)
-        .repartition(partitions, "partition_no")
-        .sortWithinPartitions("partition_no", *headers.names)
-        .select(
-            F.col("partition_no").alias("partition"),
-            F.col("record_key").alias("key"),
-            F.col("record_value").alias("value"),
-            F.array(*pairs).alias("headers"),
-        )
+    placed = addressed(records, partitions, headers)
+    if "record_key" in records.columns:
+        sender = F.when(F.isnull("record_key"), F.xxhash64(*headers.names))
+        placed = placed.repartition("record_key", sender).sortWithinPartitions(*headers.names)
+    return placed.select(
+        F.col("partition_no").alias("partition"),
+        F.col("record_key").alias("key"),
+        F.col("record_value").alias("value"),
+        F.array(*pairs).alias("headers"),
     )
 
 
