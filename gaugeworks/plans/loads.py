@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_finite, long
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.steps import Handler, Outputs, Step, run_steps
 from gaugeworks.operators.envelopes import block_of, rows_of_block
 from gaugeworks.operators.merges import union_all, updated_rows
 from gaugeworks.operators.ordered import numbered
@@ -22,8 +24,6 @@ from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.steps import Handler, Outputs, Step, run_steps
 
 UPDATE_MARKER = "__UPDATED__"
 
@@ -44,8 +44,10 @@ class Load:
     handle: Handler
     count_skipped: Callable[[DataFrame], int]
 
-    def run(self, source: Source, work: Workspace, pace: Pace) -> dict[str, int]:
-        """Apply the input that is new. Returns the rows read and skipped over all runs."""
+    def run(
+        self, source: Source, work: Workspace, pace: Pace, tally: bool = False
+    ) -> dict[str, int]:
+        """Apply the input that is new. Returns the rows read and skipped by runs that ``tally``."""
 
         def tallied(rows: DataFrame, step: Step) -> Outputs:
             counts = [rows.count, partial(self.count_skipped, rows)]
@@ -56,7 +58,7 @@ class Load:
             return {}
 
         stream = stream_table(work.spark, source, self.table, pace)
-        return run_steps(stream, work, f"load_{self.name}", pace, tallied)
+        return run_steps(stream, work, f"load_{self.name}", pace, tallied if tally else self.handle)
 
 
 def sensor_info_upsert(
@@ -200,12 +202,12 @@ def run_all_feeds(
         raise ValueError("all loads are switched off")
 
     def report(load: Load) -> DataFrame:
-        tally = load.run(source, work, BACKLOG)
+        tally = load.run(source, work, BACKLOG, tally=True)
         target = load.target.read() if load.target.exists() else spark.range(0)
         return target.agg(
             F.lit(load.name).alias("load_name"),
-            long(tally["rows_read"]).alias("rows_read"),
-            long(tally["rows_skipped"]).alias("rows_skipped"),
+            long(tally.get("rows_read", 0)).alias("rows_read"),
+            long(tally.get("rows_skipped", 0)).alias("rows_skipped"),
             F.count("*").alias("target_rows"),
         )
 
