@@ -17,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeworks.microbatch.pace import BACKLOG, Pace
 from gaugeworks.plans import (
     alerts,
     avro_topics,
@@ -25,6 +26,7 @@ from gaugeworks.plans import (
     feeds,
     lateness,
     loads,
+    monitoring,
     payloads,
     posts,
     replication,
@@ -34,7 +36,6 @@ from gaugeworks.plans import (
 )
 from gaugeworks.session import start_session
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.microbatch.pace import BACKLOG, Pace
 
 Job = Callable[..., DataFrame]
 
@@ -45,6 +46,7 @@ _MODULES = (
     alerts,
     lateness,
     dashboard,
+    monitoring,
     loads,
     replication,
     topics,
@@ -91,7 +93,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
     elsewhere = (entry.split("=", 1) for entry in arguments.table)
-    source = defaultdict(lambda: arguments.input, elsewhere)
+    source = defaultdict(lambda: arguments.input, elsewhere) if arguments.table else arguments.input
     work = Workspace(
         spark, arguments.output, database=arguments.database, brokers=arguments.brokers
     )
@@ -99,7 +101,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if "pace" in parameters:
         every = arguments.every_seconds
         live = arguments.live or every is not None
-        settings["pace"] = Pace(live, arguments.disorder_ms, every, arguments.files_per_batch)
+        limits = arguments.files_per_batch, arguments.bytes_per_batch
+        settings["pace"] = Pace(live, arguments.disorder_ms, every, *limits)
     if "output" in parameters:
         return job(spark, source, work, **settings)
     return work.save(arguments.job, job(spark, source, **settings))
@@ -140,6 +143,7 @@ def _add_pace(command: argparse.ArgumentParser) -> None:
     group.add_argument("--live", action="store_true", help="more input will follow this run")
     group.add_argument("--every-seconds", type=float, help="keep running, live, at this interval")
     group.add_argument("--files-per-batch", type=int, help="read at most this many files at once")
+    group.add_argument("--bytes-per-batch", type=int, help="or about this many bytes")
     group.add_argument(
         "--disorder-ms",
         type=int,

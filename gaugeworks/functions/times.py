@@ -11,6 +11,8 @@ SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+# The greatest distance from 1970 for which a timestamp still leaves room for a window.
+TIMESTAMP_RANGE_MS = 9 * 10**15
 
 
 def with_room(time: Column | str, before: int = 0, after: int = 0) -> Column:

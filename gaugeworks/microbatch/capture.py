@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.microbatch.pace import Pace
 from gaugeworks.operators.screening import passes, required
 from gaugeworks.session import stable_copy
 from gaugeworks.sources.folders import Batch, Commits, new_writer
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.microbatch.pace import Pace
 
 logger = logging.getLogger(__name__)
 
@@ -91,6 +91,8 @@ class Capture:
         return source.where(self._beyond(source, finished.note["cursor"] if finished else None))
 
     def _look_ahead(self, source: DataFrame, cursor: list | None) -> dict:
+        if absent := [name for name in self._columns if name not in source.columns]:
+            raise ValueError(f"{self._name}: the table lacks the cursor columns {absent}")
         has_null = ~passes(required(*self._columns))
         places = [
             F.unix_micros(name).alias(name) if _is_time(source, name) else F.col(name)

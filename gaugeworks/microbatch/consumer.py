@@ -1,46 +1,43 @@
-"""Consuming a topic as a group that handles each record once."""
+"""Consuming a topic as a group. Spark's checkpoint for the group is its position."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gaugeworks.operators import offsets
-from gaugeworks.sources.inputs import Source, stream_topic
-from gaugeworks.sources.tables import MergedTable
-from gaugeworks.sources.workspace import Workspace
 from gaugeworks.microbatch.pace import Pace
+from gaugeworks.microbatch.sinks import not_yet_in
 from gaugeworks.microbatch.steps import Handler, Outputs, Step, run_steps
+from gaugeworks.operators.offsets import PARTITION, distinct_records
+from gaugeworks.sources.inputs import Source, stream_topic
+from gaugeworks.sources.tables import Sink, SpannedTable
+from gaugeworks.sources.workspace import Workspace
+
+OFFSETS_PER_SPAN = 1 << 22
+
+_RECORD_ID = ["record_offset", *PARTITION]
 
 
 def consume(
-    source: Source, topic: str, work: Workspace, group: str, pace: Pace, handle: Handler
+    source: Source,
+    topic: str,
+    work: Workspace,
+    group: str,
+    pace: Pace,
+    handle: Handler,
+    received: Sink | None = None,
 ) -> None:
-    """Like ``run_steps``, but ``handle`` gets each record once, however often it is delivered.
+    """Like ``run_steps``, but a record that is delivered again is dropped like any other repeat.
 
-    The offsets are committed after the outputs are written. They are kept as a set and not as a
-    high-water mark, so nothing is lost if the files of a log are read in another order.
+    ``received`` is an output of ``handle`` with the topic, partition and offset of every record.
+    Without one, these three columns are appended to a table beside the checkpoint.
     """
-    committed = _committed_offsets(work, group, topic)
-
-    def step_once(delivered: DataFrame, step: Step) -> Outputs:
-        fresh = offsets.distinct_records(delivered)
-        handled = committed.read_before(step.batch)
-        if handled is not None:
-            lowest = delivered.agg(F.min("record_offset")).collect()[0][0] or 0
-            fresh = offsets.not_in_set(fresh, offsets.from_offset(handled, lowest))
-        step.write(handle(fresh, step))
-        return {committed: offsets.offset_set(delivered)}
-
-    records = stream_topic(work.spark, source, topic, pace)
-    run_steps(records, work, f"{group}/{topic}", pace, step_once)
-
-
-def committed_positions(work: Workspace, group: str, topic: str) -> DataFrame:
-    """Per partition, how many records a group has handled, and its ``next_offset``."""
-    return offsets.positions(_committed_offsets(work, group, topic).read())
+    job = f"{group}/{topic}"
+    ids = SpannedTable(work.progress(job) / "received.parquet", "record_offset", OFFSETS_PER_SPAN)
 
+    def handle_once(delivered: DataFrame, step: Step) -> Outputs:
+        fresh = not_yet_in(received or ids, distinct_records(delivered), _RECORD_ID, step)
+        outputs = handle(fresh, step)
+        return outputs if received else {**outputs, ids: delivered.select(*_RECORD_ID)}
 
-def _committed_offsets(work: Workspace, group: str, topic: str) -> MergedTable:
-    """The offsets that a group has handled, at about one bit each."""
-    return MergedTable(work.progress(f"{group}/{topic}") / "offsets", offsets.OFFSET_SETS)
+    records = stream_topic(work.spark, source, topic, pace.in_any_order())
+    run_steps(records, work, job, pace, handle_once)

@@ -7,23 +7,27 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+DEFAULT_BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class Pace:
     """By default a run treats the files at hand as a backlog: it reads them all and stops.
 
     Attributes:
-        live: More input is on its way. Windows and event-time rules wait ``disorder_ms`` for
-            stragglers, and what is still open when the run stops is kept for the next.
-        disorder_ms: How far behind the newest event time live input may arrive.
+        live: More input is on its way, so windows that are still open when the run stops are kept
+            for the next, and rows are taken in the order in which they come.
+        disorder_ms: How long a live feed of closed windows waits for stragglers, in event time.
         every_seconds: Keep running, and look for new input this often. Needs ``live``.
         files_per_batch: Read at most this many files per micro-batch, oldest first.
+        bytes_per_batch: Or else, read about this many bytes per micro-batch.
     """
 
     live: bool = False
     disorder_ms: int = 5_000
     every_seconds: float | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def __post_init__(self):
         if self.every_seconds is not None and not self.live:
@@ -31,6 +35,14 @@ class Pace:
         if self.disorder_ms < 0:
             raise ValueError("disorder_ms must not be negative")
 
+    @property
+    def in_one_batch(self) -> bool:
+        return not (self.live or self.files_per_batch or self.bytes_per_batch)
+
+    def in_any_order(self) -> Pace:
+        """How to read for a job whose result no order of files changes: in bounded batches."""
+        return replace(self, bytes_per_batch=self.bytes_per_batch or DEFAULT_BATCH_BYTES)
+
     def until_caught_up(self) -> Pace:
         """The same pace, but stopping when the input at hand has been read."""
         return replace(self, every_seconds=None)
@@ -38,9 +50,11 @@ class Pace:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         # Left to itself, Spark skips a new file that is dated a week before the newest.
         reader = spark.readStream.option("maxFileAge", "36500d")
-        if self.files_per_batch is None:
-            return reader
-        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            return reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return reader
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         if self.every_seconds is None:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.operators.merges import new_rows
-from gaugeworks.sources.tables import Sink
-from gaugeworks.sources.workspace import Workspace
 from gaugeworks.microbatch.pace import Pace
 from gaugeworks.microbatch.steps import Step, run_steps, wait_for
+from gaugeworks.operators.merges import new_rows
+from gaugeworks.sources.tables import Sink, SpannedTable
+from gaugeworks.sources.workspace import Workspace
 
 
 def start_appending(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> StreamingQuery:
@@ -27,10 +27,8 @@ def read_appended(stream: DataFrame, work: Workspace, name: str) -> DataFrame:
 
 
 @contextmanager
-def previewed(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> Iterator[None]:
-    """While a block runs, print the first rows of every micro-batch. Only those are computed."""
-    writer = stream.writeStream.foreachBatch(lambda rows, _: rows.show(truncate=False))
-    query = pace.start(writer, work.progress(f"{name}_preview").path)
+def alongside(query: StreamingQuery, pace: Pace) -> Iterator[None]:
+    """Let a second query run while a block does, and finish or stop with it."""
     try:
         yield
         if pace.every_seconds is None:
@@ -39,6 +37,12 @@ def previewed(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> Iter
         query.stop()
 
 
+def previewed(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> AbstractContextManager:
+    """While a block runs, print the first rows of every micro-batch. Only those are computed."""
+    writer = stream.writeStream.foreachBatch(lambda rows, _: rows.show(truncate=False))
+    return alongside(pace.start(writer, work.progress(f"{name}_preview").path), pace)
+
+
 def append_stream(stream: DataFrame, work: Workspace, name: str, pace: Pace) -> DataFrame:
     """Append a stream to the table ``name`` as it is."""
     if work.database:
@@ -61,8 +65,15 @@ def write_stream(
 
 
 def not_yet_in(table: Sink, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
-    """The rows of a micro-batch whose keys the table doesn't hold yet, as ``new_rows`` finds."""
-    return new_rows(step.cache(rows), table.read(), keys) if table.exists() else rows
+    """The rows of a micro-batch whose keys the table doesn't hold yet, as ``new_rows`` finds.
+
+    Of a table that is divided into spans, only those are read in which the batch has a row.
+    """
+    if not table.exists():
+        return rows
+    rows = step.cache(rows)
+    known = table.read_before(step.batch, rows) if isinstance(table, SpannedTable) else table.read()
+    return rows if known is None else new_rows(rows, known, keys)
 
 
 def append_results(

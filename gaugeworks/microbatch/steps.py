@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaugeworks.microbatch.pace import Pace
 from gaugeworks.operators.memory import Memory
-from gaugeworks.session import settings, side_by_side
+from gaugeworks.session import allow_repeated_json_names, settings, side_by_side
 from gaugeworks.sources.folders import Batch, Commit, Commits, Folder, new_writer
 from gaugeworks.sources.tables import Sink
 from gaugeworks.sources.workspace import Workspace
-from gaugeworks.microbatch.pace import Pace
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,6 @@ class Step(Memory):
         self.batch = Batch(start.note["writer"], start.number)
         self.time_ms = start.note["time_ms"]
         self.closing = start.note["closing"]
-        self.disorder_ms = start.note["disorder_ms"]
         self.checks_order = not pace.live
         self._spark = spark
         self._previous = previous
@@ -123,7 +122,6 @@ def run_steps(
                 writer=start.note["writer"] if start else new_writer(job),
                 micro_batch=micro_batch,
                 closing=closing,
-                disorder_ms=pace.disorder_ms if pace.live else None,
                 time_ms=time.time_ns() // 1_000_000,
             )
 
@@ -135,6 +133,11 @@ def run_steps(
         started.discard_own(keep=[start.number])
         finished.discard_own(keep=[start.number])
 
+    def take_micro_batch(rows: DataFrame, number: int) -> None:
+        # A stream runs in a session of its own, so the caller's stays as it is.
+        allow_repeated_json_names(rows.sparkSession)
+        take_step(rows, number, closing=pace.in_one_batch)
+
     def close_input() -> None:
         take_step(work.spark.createDataFrame([], stream.schema).limit(0), None, closing=True)
 
@@ -143,8 +146,7 @@ def run_steps(
     if last and last.note["micro_batch"] is None:
         close_input()
 
-    in_one_batch = not pace.live and pace.files_per_batch is None
-    writer = stream.writeStream.foreachBatch(partial(take_step, closing=in_one_batch))
+    writer = stream.writeStream.foreachBatch(take_micro_batch)
     wait_for(pace.start(writer, (progress / "stream").path))
 
     last, done = started.latest(), finished.latest()

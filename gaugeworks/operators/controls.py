@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import LONG_MAX, is_finite
-from gaugeworks.operators.event_time import all_controls, as_of, release
+from gaugeworks.operators.event_time import Spans, TimeRule, as_of
 from gaugeworks.operators.jumps import DEFAULT_THRESHOLD, step_ratio
-from gaugeworks.operators.memory import WHOLE_INPUT, Memory
-from gaugeworks.operators.ordered import Fold, previous, totals
+from gaugeworks.operators.ordered import Fold, previous
 from gaugeworks.operators.readings import READING, SMOKE_LEVELS, smoke_level
 
 
@@ -33,11 +35,7 @@ def threshold_controls(commands: DataFrame) -> DataFrame:
 
 
 def fire_risks(
-    readings: DataFrame,
-    levels: DataFrame,
-    above: float = 100.0,
-    level: str = "Low",
-    memory: Memory = WHOLE_INPUT,
+    readings: DataFrame, levels: DataFrame, above: float = 100.0, level: str = "Low"
 ) -> DataFrame:
     """The readings warmer than ``above`` that were taken while the smoke was at ``level``.
 
@@ -45,41 +43,77 @@ def fire_risks(
     """
     if level not in SMOKE_LEVELS:
         raise ValueError(f"the smoke levels are {list(SMOKE_LEVELS)}, not {level!r}")
-    hot = release(readings, memory).where(F.col("temperature") > above)
-    levels = all_controls(levels, [], ["ts_ms", "seq"], memory)
+    hot = readings.where(F.col("temperature") > above)
     joined = as_of(hot, levels, [], {"level": Fold("last", "level")})
     return joined.where(F.coalesce("level", F.lit("Low")) == level).select(
         *READING, F.lit("Risk of fire!").alias("message")
     )
 
 
-def gated(readings: DataFrame, switches: DataFrame, memory: Memory = WHOLE_INPUT) -> DataFrame:
+def gated(readings: DataFrame, switches: DataFrame) -> DataFrame:
     """The readings that were taken while a switch held their sensor's gate open."""
-    readings = release(readings, memory)
-    switches = all_controls(switches, ["sensor_id"], ["last_open_ms"], memory)
     joined = as_of(readings, switches, ["sensor_id"], {"last_open_ms": Fold("max", "last_open_ms")})
     return joined.where("ts_ms <= last_open_ms").drop("last_open_ms")
 
 
 def jumps_by_rule(
-    readings: DataFrame,
-    rules: DataFrame,
-    default: float = DEFAULT_THRESHOLD,
-    memory: Memory = WHOLE_INPUT,
+    readings: DataFrame, rules: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The readings whose ratio to the one before exceeds the threshold in force at their time."""
-    readings = release(readings, memory)
-    rules = all_controls(rules, ["sensor_id"], ["ts_ms", "seq"], memory)
-    last = {"previous_temperature": previous("temperature")}
-    start = memory.recall("temperatures")
-    memory.remember("temperatures", totals(readings, ["sensor_id"], ["ts_ms", "seq"], last, start))
-
-    folds = {**last, "threshold": previous("threshold")}
-    joined = as_of(readings, rules, ["sensor_id"], folds, start)
+    folds = {"previous_temperature": previous("temperature"), "threshold": previous("threshold")}
+    joined = as_of(readings, rules, ["sensor_id"], folds)
     joined = joined.withColumn("threshold", F.coalesce("threshold", F.lit(float(default))))
     return joined.where(step_ratio() > F.col("threshold"))
 
 
+def fire_rule(above: float, level: str) -> TimeRule:
+    """``fire_risks`` on one feed of readings and levels. A level matters until the next."""
+    results = _on_one_feed(partial(fire_risks, above=above, level=level))
+    landmarks = {"level": _last("level")}
+    return TimeRule([], results, landmarks, lambda spans: _until_next(spans, "level"), ["level"])
+
+
+def gate_rule() -> TimeRule:
+    """``gated`` on one feed of readings and switches. A switch matters as long as it is open."""
+
+    def reach(spans: Spans) -> Column:
+        return F.max("new.switch.last_open_ms").over(spans.so_far) >= F.col("ts_ms")
+
+    longest = F.when(F.isnotnull("last_open_ms"), F.struct("last_open_ms", "ts_ms", "seq"))
+    landmarks = {"switch": Fold("max", longest)}
+    return TimeRule(["sensor_id"], _on_one_feed(gated), landmarks, reach, ["switch"])
+
+
+def threshold_rule(default: float) -> TimeRule:
+    """``jumps_by_rule`` on one feed of readings and rules. Each matters until the next."""
+
+    def reach(spans: Spans) -> Column:
+        return _until_next(spans, "threshold") | _until_next(spans, "temperature")
+
+    results = _on_one_feed(partial(jumps_by_rule, default=default))
+    landmarks = {name: _last(name) for name in ("threshold", "temperature")}
+    return TimeRule(["sensor_id"], results, landmarks, reach, list(landmarks))
+
+
+def _on_one_feed(operator: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """In a union of usable readings and controls, only the readings have a temperature."""
+
+    def results(events: DataFrame) -> DataFrame:
+        readings = events.where("temperature IS NOT NULL").select(*READING)
+        return operator(readings, events.where("temperature IS NULL").drop("temperature"))
+
+    return results
+
+
+def _last(name: str) -> Fold:
+    """The last event that has a value in this column."""
+    return Fold("max", F.when(F.isnotnull(name), F.struct("ts_ms", "seq", name)))
+
+
+def _until_next(spans: Spans, landmark: str) -> Column:
+    return spans.after(F.isnotnull(f"new.{landmark}"), F.isnotnull(f"old.{landmark}"))
+
+
 def _of_kind(commands: DataFrame, kind: str) -> DataFrame:
     addressed = commands.where("sensor_id IS NOT NULL AND ts_ms IS NOT NULL")
     return addressed.where(F.col("kind") == kind)

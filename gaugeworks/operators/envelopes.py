@@ -7,13 +7,22 @@ shares its topics with bare rows.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from gaugeworks.functions.json_values import LOSSLESS_JSON, elements, json_line, member, members
+from gaugeworks.functions.json_values import (
+    LOSSLESS_JSON,
+    elements,
+    json_line,
+    member,
+    members,
+    typed,
+)
 from gaugeworks.operators.json_records import check_records, with_document
+from gaugeworks.operators.screening import first_failure
 
 # What an envelope's schema calls Spark's types. Any other type travels as a string.
 _ENVELOPE_TYPES = {
@@ -23,10 +32,12 @@ _ENVELOPE_TYPES = {
     "integer": "int32",
     "long": "int64",
     "float": "float",
-    "double": "double",
     "decimal": "double",
+    "double": "double",
     "binary": "bytes",
+    "string": "string",
 }
+_SPARK_TYPES = {kind: spark_type for spark_type, kind in _ENVELOPE_TYPES.items()}
 
 
 def block_of(*columns: Column | str) -> Column:
@@ -89,6 +100,69 @@ def payload_of(value: str, schema: StructType) -> Column:
     return _trusted(value, "payload", schema)
 
 
+def payload_text(value: str) -> Column:
+    """The JSON text of the row in an envelope that ``envelope_of`` made."""
+    return F.regexp_extract(F.col(value).cast("string"), r'(?s)\]\},"payload":(.*)\}', 1)
+
+
+def self_described(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Check each record's payload against the schema in its own envelope, coercing nothing.
+
+    Adds the ``fields`` that the schema declares (name and type), the ``payload`` as a map from
+    names to JSON values, and a ``reason`` unless the payload fits and has all of the ``keys``.
+    """
+
+    def declared(field: Column) -> Column:
+        return F.struct(
+            typed(member(field, "field"), "string").alias("name"),
+            typed(member(field, "type"), "string").alias("type"),
+            typed(member(field, "optional"), "boolean").eqNullSafe(True).alias("optional"),
+        )
+
+    def fits(field: Column) -> Column:
+        value = F.try_element_at("payload", field["name"])
+        absent = value.isNull() | F.is_variant_null(value)
+        of_its_type = [
+            F.when(field["type"] == kind, _as_declared(value, kind).isNotNull())
+            for kind in _SPARK_TYPES
+        ]
+        known_type = field["type"].isin(*_SPARK_TYPES)
+        may_lack = known_type & field["optional"] & ~field["name"].isin(*keys)
+        return F.when(absent, may_lack).otherwise(F.coalesce(*of_its_type)).eqNullSafe(True)
+
+    names = F.col("fields.name")
+    checks = {
+        "tombstone": F.isnotnull("record_value"),
+        "bad_json": F.isnotnull("document"),
+        "no_schema": F.size(F.array_distinct(F.array_compact(names))) == F.array_size(names),
+        "no_payload": F.isnotnull("payload"),
+        "no_key": F.size(F.array_except(F.lit(list(keys)), names)) == 0,
+        "bad_record": F.forall("fields", fits),
+    }
+    parts = {
+        "fields": F.transform(elements(member("document", "schema.fields")), declared),
+        "payload": F.try_variant_get("document", "$.payload", "map<string, variant>"),
+    }
+    opened = with_document(records, "record_value").withColumns(parts)
+    fields = F.transform("fields", lambda field: field.dropFields("optional"))
+    return opened.withColumns({"reason": first_failure(checks), "fields": fields}).drop("document")
+
+
+def declared_columns(fields: Sequence[Sequence[str]]) -> list[Column]:
+    """The members of a checked ``payload`` as columns, for pairs of a name and a type."""
+    return [
+        _as_declared(F.try_element_at("payload", F.lit(name)), kind).alias(name)
+        for name, kind in fields
+    ]
+
+
+def _as_declared(value: Column, kind: str) -> Column:
+    """A JSON value as an envelope's type, or null if it is written as another or doesn't fit."""
+    if kind == "bytes":
+        return F.try_to_binary(typed(value, "string"), F.lit("base64"))
+    return typed(value, "long" if kind.startswith("int") else kind).try_cast(_SPARK_TYPES[kind])
+
+
 def unwrap(records: DataFrame, schema_text: str) -> DataFrame:
     """Check each record's row, ``wrapped`` in an envelope or bare, as in ``check_records``.
 

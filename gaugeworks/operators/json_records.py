@@ -20,10 +20,8 @@ def with_document(rows: DataFrame, data: str) -> DataFrame:
     the first value. To notice what follows it, the text is parsed as the first element of an
     array whose second element must be the text's own checksum.
 
-    JSON lets a name occur twice in one object, and readers take the last. Spark does so only
-    under a session setting, which this switches on.
+    An object in which a name occurs twice needs ``session.allow_repeated_json_names``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.try_validate_utf8(F.col(data).cast("string"))
     checksum = F.xxhash64(data)
     pair = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))

@@ -18,13 +18,11 @@ class Memory:
     Attributes:
         lasting: Whether anything that is remembered can be recalled later.
         closing: Whether this piece ends the input, so that nothing may be held back.
-        disorder_ms: On live input, how long to wait for stragglers. None for a backlog.
         checks_order: Whether a piece that goes back in ``seq`` is an error, and not just late.
     """
 
     lasting = False
     closing = True
-    disorder_ms: int | None = None
     checks_order = True
 
     def recall(self, name: str) -> DataFrame | None:

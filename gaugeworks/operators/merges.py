@@ -24,12 +24,14 @@ class MergeRule:
         last_by: Keep the whole row that comes last in the order of these columns.
         aggregates: Or else, for each column, the aggregate function that merges it.
         derived: Further columns, as SQL over the aggregated ones.
+        shown: Which merged rows a table shows, as SQL; the others stand for deleted keys.
     """
 
     keys: Sequence[str]
     last_by: Sequence[str] = ()
     aggregates: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
+    shown: str = "true"
 
     def apply(self, rows: DataFrame) -> DataFrame:
         if self.last_by:

@@ -1,7 +1,7 @@
-"""Sets of log offsets, and the reports and seeks that follow from them.
+"""Reports on a log's offsets, and seeks within them.
 
 A record is identified by its topic, partition and offset, and may be delivered more than once.
-Offsets are kept as bit masks of 64 neighbours, which counts each once without shuffling records.
+Reports count offsets in bit masks of 64 neighbours: each once, without shuffling records.
 """
 
 from __future__ import annotations
@@ -10,14 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import utf8_text
-from gaugeworks.operators.merges import MergeRule
 
 PARTITION = ["topic", "partition_no"]
 RECORD_ID = [*PARTITION, "record_offset"]
 
-# The union of results of ``offset_set``.
-OFFSET_SETS = MergeRule([*PARTITION, "block"], aggregates={"mask": "bit_or"})
-
 _BLOCK = "shiftright(record_offset, 6)"
 _BIT = "shiftleft(1L, int(record_offset & 63))"
 
@@ -39,26 +35,6 @@ def offset_set(records: DataFrame, *per_block: Column) -> DataFrame:
     return blocks.agg(F.expr(f"bit_or({_BIT}) AS mask"), *per_block)
 
 
-def not_in_set(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records whose offsets the set doesn't hold."""
-    blocked = records.withColumn("block", F.expr(_BLOCK))
-    matched = blocked.join(offsets, OFFSET_SETS.keys, "left")
-    return matched.where(f"coalesce(mask, 0) & {_BIT} = 0").select(*records.columns)
-
-
-def from_offset(offsets: DataFrame, lowest: int) -> DataFrame:
-    """The part of a set that can hold offsets from ``lowest`` on."""
-    return offsets.where(F.col("block") >= lowest >> 6)
-
-
-def positions(offsets: DataFrame) -> DataFrame:
-    """Per partition, how many offsets the set holds, and the ``next_offset`` after them all."""
-    return offsets.groupBy(*PARTITION).agg(
-        F.expr("sum(bit_count(mask)) AS record_count"),
-        F.expr("max(block * 64 + length(bin(mask))) AS next_offset"),
-    )
-
-
 def delivery_report(records: DataFrame) -> DataFrame:
     """Number of records, range of offsets and latest time of each partition."""
     extremes = {"first_offset": F.min, "last_offset": F.max, "latest_time": F.max}

@@ -158,6 +158,17 @@ def by_arrival(
     return result.drop("last_seq")
 
 
+def check_arrival_order(rows: DataFrame, memory: Memory) -> None:
+    """Refuse a piece of a backlog that goes back in ``seq``, where that would change the result."""
+    first, last = rows.agg(F.min("seq"), F.max("seq")).collect()[0]
+    reached = memory.value("last_seq")
+    if first is None:
+        return
+    if memory.checks_order and reached is not None and first < reached:
+        raise ValueError(OUT_OF_ORDER)
+    memory.note("last_seq", last if reached is None else max(last, reached))
+
+
 class _Slices:
     """Cuts through the large keys, about equally many rows apart.
 

@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numbers import is_finite
 from gaugeworks.functions.times import (
     MINUTE_MS,
     SECOND_MS,
+    behind,
     first_refresh,
     steps_in,
     ticks,
     window_end,
     window_start,
 )
-from gaugeworks.operators.merges import MergeRule
+from gaugeworks.operators.merges import MergeRule, union_all
 from gaugeworks.operators.ordered import Folds
 from gaugeworks.operators.quantiles import median, percentile, ranked
 from gaugeworks.operators.windows import merge_overlapping
@@ -31,6 +33,8 @@ BUCKET_MEANS = MergeRule(
     aggregates={"point_count": "sum", "value_sum": "sum"},
     derived={"mean_value": "value_sum / point_count"},
 )
+# Of results of ``revised_means`` the latest counts, and an emptied bucket is not shown.
+CURRENT_MEANS = MergeRule(BUCKET_MEANS.keys, last_by=["revision"], shown="point_count > 0")
 
 
 def bucket_means(points: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
@@ -40,13 +44,31 @@ def bucket_means(points: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     return BUCKET_MEANS.apply(singles.withColumnRenamed("value", "value_sum"))
 
 
+def bucket_of(readings: DataFrame, bucket_ms: int, *kept: str) -> DataFrame:
+    """Each stored reading's sensor and bucket, with a ``value`` unless it is no point."""
+    start = window_start(F.unix_millis("reading_timestamp"), bucket_ms).alias("bucket_start_ms")
+    value = F.when(is_finite("reading_value"), F.col("reading_value")).alias("value")
+    return readings.select(*kept, "sensor_id", start, value)
+
+
+def revised_means(current: DataFrame, changed: DataFrame) -> DataFrame:
+    """Count and mean of the ``current`` values in each bucket that a ``changed`` row names."""
+    bucket = list(BUCKET_MEANS.keys)
+    named = changed.select(*bucket).dropna().distinct()
+    values = union_all(current.join(named, bucket, "left_semi"), named).groupBy(*bucket)
+    return values.agg(F.count("value").alias("point_count"), F.avg("value").alias("mean_value"))
+
+
 def filled_means(
-    points: DataFrame, bucket_seconds: Sequence[int] = (1, 5), panel_seconds: int = 60
+    points: DataFrame,
+    bucket_seconds: Sequence[int] = (1, 5),
+    panel_seconds: int = 60,
+    from_ms: int = 0,
 ) -> DataFrame:
     """Bucket means with the empty buckets shown, for every panel in which a sensor has a point.
 
     A panel is one row with at most one entry per bucket, and is unfolded from that row. The grid
-    is never shuffled or joined, and silent stretches cost nothing.
+    is never shuffled or joined, and silent stretches cost nothing. One panel starts at ``from_ms``.
     """
     panel_ms = panel_seconds * SECOND_MS
     buckets = []
@@ -55,12 +77,14 @@ def filled_means(
         start = window_start("time_ms", seconds * SECOND_MS)
         buckets.append(F.struct(F.lit(seconds).alias("bucket_seconds"), start.alias("start_ms")))
     panel = ["sensor_id", "bucket_seconds", "panel_start_ms"]
-    grid = f"sequence(panel_start_ms, panel_start_ms + {panel_ms - 1}, bucket_seconds * 1000)"
+    first = "panel_start_ms - pmod(panel_start_ms, bucket_seconds * 1000)"
+    grid = f"sequence({first}, panel_start_ms + {panel_ms - 1}, bucket_seconds * 1000)"
+    shift = from_ms % panel_ms
+    panel_start = (window_start(behind("time_ms", shift), panel_ms) + shift).alias("panel_start_ms")
     return (
-        points.select("sensor_id", "value", F.inline(F.array(*buckets)))
-        .groupBy("sensor_id", "bucket_seconds", "start_ms")
+        points.select("sensor_id", "value", panel_start, F.inline(F.array(*buckets)))
+        .groupBy(*panel, "start_ms")
         .agg(F.count("*").alias("points"), F.avg("value").alias("mean"))
-        .withColumn("panel_start_ms", window_start("start_ms", panel_ms))
         # A fixed width, as Spark would size the tasks by these rows and not by what they become.
         .repartition(shuffle_width(points.sparkSession), *panel)
         .groupBy(*panel)
@@ -93,9 +117,14 @@ def trailing_summary(points: DataFrame, range_ms: int, refresh_ms: int = REFRESH
     """Exact statistics of each sensor's last ``range_ms``, at every refresh that sees a point."""
     first = first_refresh("until_ms", range_ms, refresh_ms)
     refreshes = ticks(first, steps_in(range_ms, refresh_ms), refresh_ms)
-    keys = ["sensor_id", "refresh_ms"]
+    seen = points.withColumn("refresh_ms", F.explode(refreshes))
+    return summary(seen, ["sensor_id", "refresh_ms"])
+
+
+def summary(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, mean, extremes, and exact median and 95th percentile of each group of points."""
     return (
-        ranked(points.withColumn("refresh_ms", F.explode(refreshes)), keys, "value", "source_id")
+        ranked(points, keys, "value", "source_id")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("point_count"),
@@ -152,13 +181,13 @@ def board(rows: DataFrame, value: str, sensors: Sequence[str]) -> DataFrame:
 
 
 def rule_states(
-    points: DataFrame,
+    buckets: DataFrame,
     above: float = 0.57,
     range_ms: int = 5 * MINUTE_MS,
     for_ms: int = 5 * MINUTE_MS,
     tick_ms: int = MINUTE_MS,
 ) -> DataFrame:
-    """Evaluate "the average of the last ``range_ms`` is too high" at every tick.
+    """Evaluate "the average of the last ``range_ms`` is too high" on ``bucket_means``.
 
     The ``state`` is 'ok', 'pending' while the rule has held for less than ``for_ms``, 'alerting'
     from then on, and 'no_data' for one tick after a sensor has gone silent. The only window
@@ -169,8 +198,7 @@ def rule_states(
     in_range = F.col("age") < seen_by
     average = F.sum(F.when(in_range, F.col("means"))) / F.sum(F.when(in_range, F.col("buckets")))
     averages = (
-        bucket_means(points)
-        .groupBy("sensor_id", window_end("bucket_start_ms", tick_ms).alias("first_ms"))
+        buckets.groupBy("sensor_id", window_end("bucket_start_ms", tick_ms).alias("first_ms"))
         .agg(F.sum("mean_value").alias("means"), F.count("*").alias("buckets"))
         .select("*", F.posexplode(ticks("first_ms", seen_by + 1, tick_ms)).alias("age", "tick_ms"))
         .groupBy("sensor_id", "tick_ms")
@@ -186,3 +214,11 @@ def rule_states(
         .otherwise("pending")
     )
     return averages.withColumn("state", state)
+
+
+def state_changes(states: DataFrame) -> DataFrame:
+    """The ticks of ``rule_states`` whose state is not that of the tick before."""
+    in_order = Window.partitionBy("sensor_id").orderBy("tick_ms")
+    before = F.lag("state", default="no_data").over(in_order).alias("previous_state")
+    compared = states.select("sensor_id", "tick_ms", before, "state", "avg_value")
+    return compared.where("state != previous_state")

@@ -9,50 +9,57 @@ bounds a group's size for even the busiest sensor.
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numbers import LONG_MIN, count_at_most, long
+from gaugeworks.functions.numbers import count_at_most, long
 from gaugeworks.functions.times import MINUTE_MS, SECOND_MS, window_start, with_room
-from gaugeworks.operators.event_time import release, released_until
+from gaugeworks.operators.event_time import Spans, TimeRule
 from gaugeworks.operators.jumps import with_previous
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
-from gaugeworks.operators.merges import union_all
-from gaugeworks.operators.ordered import previous, running, totals
+from gaugeworks.operators.ordered import Fold, previous, running
 
 BLOCK_MS = 10 * MINUTE_MS
 
 _BLOCK = ["sensor_id", "block_ms"]
 
 
-def rising_alerts(
-    readings: DataFrame, hold_ms: int = SECOND_MS, memory: Memory = WHOLE_INPUT
-) -> DataFrame:
-    """One alert, at ``alert_ms``, for each timer of ``hold_ms`` that runs out in event time."""
-    handled_until = released_until(memory)
-    readings = release(readings, memory)
-    keys, order = ["sensor_id"], ["ts_ms", "seq"]
+def rising_alerts(readings: DataFrame, hold_ms: int = SECOND_MS) -> DataFrame:
+    """One alert, at ``alert_ms``, for each timer of ``hold_ms`` that no reading cancels."""
     last = {"previous_temperature": previous("temperature")}
-    start = memory.recall("temperatures")
-    memory.remember("temperatures", totals(readings, keys, order, last, start))
-    steps = running(readings, keys, order, last, start)
-
+    steps = running(readings, ["sensor_id"], ["ts_ms", "seq"], last)
     block_ms = max(BLOCK_MS, hold_ms)
-    time = with_room("ts_ms", before=2 * block_ms, after=2 * block_ms)
-    # A straggler on live input counts from the moment that the job has reached.
-    moment = F.greatest(time, long(handled_until)).alias("ts_ms")
-    moves = union_all(_net_moves(steps, "sensor_id", moment), memory.recall("timers"))
-    rises = memory.cache(_lasting_rises(moves, hold_ms, block_ms))
+    time = with_room("ts_ms", before=2 * block_ms, after=2 * block_ms).alias("ts_ms")
+    rises = _lasting_rises(_net_moves(steps, "sensor_id", time), hold_ms, block_ms)
+    due = (F.col("ts_ms") + hold_ms).alias("alert_ms")
     timers = _thinned_out(rises, hold_ms, block_ms)
+    return timers.select("sensor_id", due, _message(hold_ms).alias("message"))
+
+
+def rising_rule(hold_ms: int = SECOND_MS) -> TimeRule:
+    """``rising_alerts`` for a growing feed.
+
+    A reading can shift all timers of its rising stretch, but none beyond a span in which the
+    temperature falls, or stands still for a timer's length.
+    """
+    reading = F.struct("ts_ms", "seq", "temperature")
+    landmarks = {
+        "first": Fold("min", reading),
+        "last": Fold("max", reading),
+        "coldest": Fold("min", "temperature"),
+        "warmest": Fold("max", "temperature"),
+    }
 
-    due = F.col("ts_ms") + hold_ms
-    if not memory.closing:
-        timers, has_run_out = memory.cache(timers), due <= released_until(memory)
-        as_moves = {"fell": F.lit(False), "rose": F.lit(True)}
-        memory.remember("timers", timers.where(~has_run_out).withColumns(as_moves))
-        timers = timers.where(has_run_out)
-    message = _message(hold_ms)
-    return timers.select("sensor_id", due.alias("alert_ms"), message.alias("message"))
+    def reach(spans: Spans) -> Column:
+        falls = "old.first.temperature > old.coldest OR old.last.temperature < old.warmest"
+        stands = f"old.coldest = old.warmest AND old.last.ts_ms - old.first.ts_ms >= {hold_ms}"
+        touched, settles = F.isnotnull("new"), F.expr(f"{falls} OR {stands}")
+        return spans.before(touched, settles) | spans.after(touched, settles)
+
+    return TimeRule(["sensor_id"], partial(rising_alerts, hold_ms=hold_ms), landmarks, reach)
 
 
 def wall_clock_alerts(
@@ -141,7 +148,7 @@ def _timers_across_blocks(blocks: DataFrame, hold_ms: int, block_ms: int) -> Dat
 
     Such a timer decides which of a block's first few times is taken. So each block works out,
     for every one of those, when its own last timer would run out. Only these short tables are
-    then chained, along each stretch of blocks whose rises follow one another without a pause.
+    then chained, in one pass over at most one row per sensor and block.
     """
     times = F.col("times")
     first, last = F.get(times, 0), F.element_at(times, -1)
@@ -155,32 +162,25 @@ def _timers_across_blocks(blocks: DataFrame, hold_ms: int, block_ms: int) -> Dat
         free_from = F.aggregate(timers, taken_first, next_timer)
         return F.struct(taken_first.alias("taken_first"), free_from.alias("free_from"))
 
-    def pass_through(free_from: Column, outcomes: Column) -> Column:
-        possible = F.filter(outcomes, lambda each: each["taken_first"] >= free_from)
-        return F.coalesce(F.get(possible, 0)["free_from"], free_from)
-
     reaches_out = last + hold_ms > F.col("block_ms") + block_ms
     reached_until = F.col("block_ms") + hold_ms
     openers = F.slice(times, 1, count_at_most(times, reached_until, block_ms) + 1)
     edges = blocks.where((first < reached_until) | reaches_out).select(
         *_BLOCK,
-        first.alias("first_ms"),
-        last.alias("last_ms"),
         F.when(reaches_out, F.transform(openers, outcome)).alias("outcomes"),
     )
 
-    in_order = Window.partitionBy("sensor_id").orderBy("block_ms")
-    linked = (F.col("first_ms") - F.lag("last_ms").over(in_order) < hold_ms).eqNullSafe(True)
-    earlier_in_stretch = (
-        Window.partitionBy("sensor_id", "stretch")
-        .orderBy("block_ms")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    free_from = F.aggregate("earlier", long(LONG_MIN), pass_through)
-    return (
-        edges.withColumn("linked", linked)
-        .withColumn("stretch", F.count_if(~F.col("linked")).over(in_order))
-        .withColumn("earlier", F.collect_list("outcomes").over(earlier_in_stretch))
-        .where("linked")
-        .select(*_BLOCK, free_from.alias("free_from_ms"))
-    )
+    def chained(batches):
+        sensor = free_from = None
+        for batch in batches:
+            entered = []
+            for block in batch.to_pylist():
+                if block["sensor_id"] != sensor:
+                    sensor, free_from = block["sensor_id"], block["block_ms"]
+                entered.append(free_from)
+                possible = [o for o in block["outcomes"] or () if o["taken_first"] >= free_from]
+                free_from = possible[0]["free_from"] if possible else free_from
+            yield batch.set_column(2, "free_from_ms", pa.array(entered, pa.int64()))
+
+    in_order = edges.repartition("sensor_id").sortWithinPartitions(*_BLOCK)
+    return in_order.mapInArrow(chained, "sensor_id string, block_ms long, free_from_ms long")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugeworks.operators.event_time import as_of
 from gaugeworks.operators.merges import last_by_key
+from gaugeworks.operators.ordered import Fold
 from gaugeworks.operators.screening import Checks, accepted, required
 
 
@@ -16,3 +19,20 @@ def sensor_checks() -> Checks:
 def current_sensors(feed: DataFrame) -> DataFrame:
     """Each sensor's model and manager, from its last complete row."""
     return last_by_key(accepted(feed, sensor_checks()), ["sensor_id"], ["seq"]).drop("seq")
+
+
+def by_name(rows: DataFrame) -> DataFrame:
+    """Turn a numeric ``sensor_id`` into the name that the sensor's readings bear."""
+    name = F.concat(F.lit("sensor_"), F.col("sensor_id").cast("string"))
+    return rows.withColumn("sensor_id", name)
+
+
+def enriched(readings: DataFrame, sensors: DataFrame, pressures: DataFrame) -> DataFrame:
+    """Add each reading's model and manager, and its sensor's last pressure point up to its time."""
+    samples = by_name(pressures).selectExpr(
+        "source_id AS seq", "sensor_id", "time_ms AS ts_ms", "value", "time_ms"
+    )
+    latest = {"pressure": Fold("last", "value"), "pressure_ms": Fold("last", "time_ms")}
+    found = as_of(readings, samples, ["sensor_id"], latest)
+    found = found.join(by_name(sensors), "sensor_id", "left")
+    return found.select(*readings.columns, "sensor_model", "managed_by", *latest)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class Measurement:
 
     A point has a ``source_id``, a ``sensor_id``, a ``value``, and its time in milliseconds twice:
     ``time_ms`` is rounded down, for buckets that exclude their end, and ``until_ms`` is rounded
-    up, for trailing ranges that exclude their start.
+    up, for trailing ranges that exclude their start. In a table that is ``redelivered``, rows with
+    equal ids are copies.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Measurement:
     id_column: str
     checks: Callable[[], Checks]
     columns: Callable[[], dict[str, Column]]
+    redelivered: bool = False
 
     def points(self, rows: DataFrame) -> DataFrame:
         columns = {"source_id": F.col(self.id_column), **self.columns()}
@@ -42,6 +44,7 @@ class Measurement:
             F.col(self.id_column).alias("source_id"),
             columns["sensor_id"].cast("string").alias("sensor"),
             columns["time_ms"].alias("time_ms"),
+            columns["until_ms"].alias("until_ms"),
             columns["value"].cast("double").alias("value"),
             first_failure(self.checks()).alias("reason"),
         )
@@ -91,7 +94,10 @@ SMOKE_ALERTS = Measurement(
     },
 )
 
-MEASUREMENTS = (TEMPERATURES, PRESSURES, SMOKE_ALERTS)
+# Every later write to the table of readings is one more temperature.
+CHANGES = replace(TEMPERATURES, table="db_changes", id_column="change_seq", redelivered=True)
+
+BY_TABLE = {each.table: each for each in (TEMPERATURES, PRESSURES, SMOKE_ALERTS, CHANGES)}
 
 
 def newest_micros(rows: DataFrame, timestamp: str) -> int | None:

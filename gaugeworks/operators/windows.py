@@ -17,6 +17,7 @@ from gaugeworks.functions.numbers import celsius, column
 from gaugeworks.functions.text import ASCII_WHITESPACE, split_tokens
 from gaugeworks.functions.times import (
     SECOND_MS,
+    TIMESTAMP_RANGE_MS,
     steps_in,
     ticks,
     window_end,
@@ -32,9 +33,6 @@ LATEST_MAXIMA = MergeRule(["sensor_id"], last_by=["window_end_ms", "max_temperat
 
 _WINDOWS_PER_STRETCH = 16
 
-# The greatest distance from 1970 for which a timestamp still leaves room for a window.
-_TIMESTAMP_RANGE_MS = 9 * 10**15
-
 
 @dataclass(frozen=True)
 class WindowSummary:
@@ -80,7 +78,7 @@ class WindowSummary:
         """A stream with each report once, when the watermark passes it. Later rows are dropped."""
         span = F.window("_time", f"{self.size_ms} milliseconds", f"{self._step_ms} milliseconds")
         windows = (
-            stream.where(F.col("ts_ms").between(-_TIMESTAMP_RANGE_MS, _TIMESTAMP_RANGE_MS))
+            stream.where(F.col("ts_ms").between(-TIMESTAMP_RANGE_MS, TIMESTAMP_RANGE_MS))
             .withColumn("_time", F.timestamp_millis("ts_ms"))
             .withWatermark("_time", f"{disorder_ms} milliseconds")
             .withColumn("_window", span)

@@ -1,7 +1,8 @@
 """Alerts on the temperature stream, by itself or steered by a feed of controls.
 
-Jumps follow the order of arrival. The rules that follow event time give a backlog's exact
-result whatever its order; on live input they wait ``pace.disorder_ms`` for stragglers.
+Jumps follow the order of arrival. The rules that follow event time give the exact result for all
+input so far, whatever its order and however late a reading or a control comes. Their tables are
+logs: a row with ``change`` 1 adds a result, and one with -1 withdraws it.
 """
 
 from __future__ import annotations
@@ -15,10 +16,16 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import LONG_MIN, long
 from gaugeworks.functions.times import HOUR_MS, window_start
+from gaugeworks.microbatch.corrections import append_corrected
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import append_results
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 from gaugeworks.operators import controls, jumps, rising
-from gaugeworks.operators.merges import union_all
+from gaugeworks.operators.event_time import TimeRule
+from gaugeworks.operators.merges import last_by_key, union_all
+from gaugeworks.operators.ordered import numbered
 from gaugeworks.operators.readings import FREEZING_BELOW, usable
-from gaugeworks.operators.sensors import current_sensors
+from gaugeworks.operators.sensors import by_name, current_sensors
 from gaugeworks.plans.feeds import usable_readings
 from gaugeworks.sources.inputs import (
     Source,
@@ -29,9 +36,6 @@ from gaugeworks.sources.inputs import (
 )
 from gaugeworks.sources.schemas import SENSOR_CONTROLS
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.sinks import append_results
-from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def jump_alerts(
@@ -74,11 +78,12 @@ def rising_alerts(
 ) -> DataFrame:
     """Warn when a sensor's temperature has risen and not fallen for ``hold_ms`` of event time.
 
-    Timers that are still set when a backlog ends run out; a live run keeps them for the next.
+    A timer that is still set is listed with the time at which it will run out, and is withdrawn
+    if a fall comes first.
     """
-    detect = partial(rising.rising_alerts, hold_ms=hold_ms)
-    readings = usable_readings(spark, source, pace)
-    return append_results(readings, Workspace.of(spark, output), "rising_alerts", pace, detect)
+    readings = usable_readings(spark, source, pace.in_any_order())
+    work = Workspace.of(spark, output)
+    return append_corrected(readings, work, "rising_alerts", pace, rising.rising_rule(hold_ms))
 
 
 def rising_alerts_wall_clock(
@@ -118,10 +123,10 @@ def fire_alerts(
     pace: Pace = BACKLOG,
 ) -> DataFrame:
     """Raise a fire alert for each hot reading taken while the site's smoke was at ``level``."""
-    levels = controls.level_controls(stream_table(spark, source, "smoke_samples", pace))
-    rule = partial(controls.fire_risks, above=above, level=level)
-    readings = usable_readings(spark, source, pace)
-    return _steer_by_feed(readings, levels, Workspace.of(spark, output), "fire_alerts", pace, rule)
+    samples = stream_table(spark, source, "smoke_samples", pace.in_any_order())
+    hot = usable_readings(spark, source, pace.in_any_order()).where(F.col("temperature") > above)
+    events, work = union_all(hot, controls.level_controls(samples)), Workspace.of(spark, output)
+    return append_corrected(events, work, "fire_alerts", pace, controls.fire_rule(above, level))
 
 
 def switch_gated_readings(
@@ -138,9 +143,9 @@ def switch_gated_readings(
     milliseconds.
     """
     commands = switches and [(sensor, at, "switch", span, None) for sensor, at, span in switches]
-    work = Workspace.of(spark, output)
+    work, rule = Workspace.of(spark, output), controls.gate_rule()
     return _steer_by_commands(
-        source, commands, controls.switch_controls, work, "gated_readings", pace, controls.gated
+        source, commands, controls.switch_controls, work, "gated_readings", pace, rule
     )
 
 
@@ -158,8 +163,7 @@ def dynamic_threshold_alerts(
     ``rules`` takes the place of the feed: pairs of a sensor and a threshold that always holds.
     """
     commands = rules and [(sensor, LONG_MIN, "threshold", None, limit) for sensor, limit in rules]
-    rule = partial(controls.jumps_by_rule, default=default)
-    work = Workspace.of(spark, output)
+    work, rule = Workspace.of(spark, output), controls.threshold_rule(default)
     return _steer_by_commands(
         source, commands, controls.threshold_controls, work, "threshold_alerts", pace, rule
     )
@@ -176,23 +180,32 @@ def threshold_calibration(
 ) -> DataFrame:
     """Fit each sensor's jump threshold to its history, so that ``alert_share`` of its steps alert.
 
-    The fitted thresholds are appended to the table ``sensor_controls`` as rules that hold from
-    ``effective_ms`` on, where ``dynamic_threshold_alerts`` can read them.
+    Fitted thresholds that are new are appended to the table ``sensor_controls`` as rules that hold
+    from ``effective_ms`` on, where ``dynamic_threshold_alerts`` can read them.
     """
     work = Workspace.of(spark, output)
     readings = usable(read_table(spark, source, "sensor_readings"))
     fits = work.save("fitted_thresholds", jumps.fitted_thresholds(readings, alert_share, min_steps))
     table = work.files("sensor_controls")
-    rules = fits.where("fitted").select(
+    rules = fits.where("fitted").select("sensor_id", long(effective_ms).alias("ts_ms"), "threshold")
+    last_seq = 0
+    if table.exists():
+        in_force = last_by_key(table.read(), ["sensor_id", "ts_ms"], ["seq"])
+        rules = rules.join(in_force, rules.columns, "left_anti")
+        if rules.isEmpty():
+            return fits
         # A later calibration outranks an earlier one for the same moment.
-        long(len(table.commits.numbers())).alias("seq"),
-        "sensor_id",
-        long(effective_ms).alias("ts_ms"),
-        F.lit("threshold").alias("kind"),
-        long(None).alias("duration_ms"),
-        "threshold",
+        last_seq = table.read().agg(F.max("seq")).collect()[0][0] or 0
+    table.write(
+        numbered(rules, [], ["sensor_id"], "number").select(
+            (F.col("number") + last_seq).alias("seq"),
+            "sensor_id",
+            "ts_ms",
+            F.lit("threshold").alias("kind"),
+            long(None).alias("duration_ms"),
+            "threshold",
+        )
     )
-    table.write(rules)
     return fits
 
 
@@ -213,31 +226,11 @@ def alert_digest(spark: SparkSession, source: Source, output: Output = None) ->
     )
     hour = window_start("ts_ms", HOUR_MS).alias("hour_start_ms")
     counts = [F.count_if(kind).alias(f"{kind}_count") for kind in ("freezing", "jump", "fire")]
-    sensors = current_sensors(read_table(spark, source, "sensor_info_feed")).withColumn(
-        "sensor_id", F.concat(F.lit("sensor_"), F.col("sensor_id").cast("string"))
-    )
+    sensors = by_name(current_sensors(read_table(spark, source, "sensor_info_feed")))
     digest = alerts.groupBy("sensor_id", hour).agg(*counts).join(sensors, "sensor_id", "left")
     return Workspace.of(spark, output).save("alert_digest", digest)
 
 
-def _steer_by_feed(
-    readings: DataFrame, feed: DataFrame, work: Workspace, name: str, pace: Pace, rule: Callable
-) -> DataFrame:
-    """Run two streams as one, so that they share their micro-batches and their checkpoint."""
-    both = union_all(
-        readings.withColumn("is_reading", F.lit(True)), feed.withColumn("is_reading", F.lit(False))
-    )
-
-    def apply_rule(rows: DataFrame, memory: Step) -> DataFrame:
-        return rule(
-            rows.where("is_reading").select(*readings.columns),
-            memory.cache(rows.where("NOT is_reading").select(*feed.columns)),
-            memory=memory,
-        )
-
-    return append_results(both, work, name, pace, apply_rule)
-
-
 def _steer_by_commands(
     source: Source,
     literals: Sequence[tuple] | None,
@@ -245,22 +238,21 @@ def _steer_by_commands(
     work: Workspace,
     name: str,
     pace: Pace,
-    rule: Callable,
+    rule: TimeRule,
 ) -> DataFrame:
     """Steer the readings by the command feed, or by ``literals``: commands without their seq."""
-    readings = usable_readings(work.spark, source, pace)
+    readings = usable_readings(work.spark, source, pace.in_any_order())
     if literals is None:
-        feed = choose(stream_table(work.spark, source, "sensor_controls", pace))
-        return _steer_by_feed(readings, feed, work, name, pace, rule)
+        # As one stream, the two feeds share their micro-batches and their checkpoint.
+        feed = choose(stream_table(work.spark, source, "sensor_controls", pace.in_any_order()))
+        return append_corrected(union_all(readings, feed), work, name, pace, rule)
 
-    def apply_rule(rows: DataFrame, memory: Step) -> DataFrame:
-        # Commands are remembered, so a list is issued only when it differs from the last.
+    def with_commands(rows: DataFrame, step: Step) -> DataFrame:
+        # Commands are stored, so a list is issued only when it differs from the last.
         listed = json.dumps(literals)
-        issued = [] if memory.value("literal_commands") == listed else literals
-        memory.note("literal_commands", listed)
-        first_seq = memory.batch.number << 32
-        commands = [(seq, *command) for seq, command in enumerate(issued, first_seq)]
-        feed = choose(literal_table(rows.sparkSession, commands, SENSOR_CONTROLS))
-        return rule(rows, feed, memory=memory)
-
-    return append_results(readings, work, name, pace, apply_rule)
+        issued = [] if step.value("literal_commands") == listed else literals
+        step.note("literal_commands", listed)
+        commands = [(seq, *command) for seq, command in enumerate(issued, step.batch.number << 32)]
+        return union_all(rows, choose(literal_table(rows.sparkSession, commands, SENSOR_CONTROLS)))
+
+    return append_corrected(readings, work, name, pace, rule, with_commands)

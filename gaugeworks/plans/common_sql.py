@@ -34,6 +34,15 @@ def millis(timestamp: str) -> str:
     return f"({floor_to(f'epoch_us({timestamp})', 1000)} // 1000)"
 
 
+PRESSURES = f"""
+pressures AS (
+    SELECT seq, try_cast(sensor_id AS BIGINT) AS sensor_id, {millis("sampled_at")} AS time_ms,
+           epoch_us(sampled_at) AS micros, pressure::DOUBLE AS pressure, pressure AS exact_pressure
+    FROM pressure_samples
+    WHERE sampled_at IS NOT NULL AND pressure IS NOT NULL
+      AND try_cast(sensor_id AS BIGINT) = sensor_id)"""
+
+
 def records_of(topic: str) -> str:
     return f"records AS (SELECT DISTINCT * FROM topic_records WHERE topic = '{topic}')"
 

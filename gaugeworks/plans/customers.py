@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.avro_schema import record_schema
 from gaugeworks.functions.json_values import json_line
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.steps import Outputs, Step
 from gaugeworks.operators.customers import flattened, nested_records, profile_checks
 from gaugeworks.operators.framing import as_record
 from gaugeworks.operators.json_records import check_records, with_document
 from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.offsets import distinct_records
 from gaugeworks.operators.screening import accepted, rejected, required
-from gaugeworks.session import side_by_side
+from gaugeworks.session import allow_repeated_json_names, side_by_side
 from gaugeworks.sources import record_schemas
 from gaugeworks.sources.avro_files import read_avro, select_fields, write_avro
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.inputs import Source, place_of, read_table, read_topic
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.consumer import consume
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.steps import Outputs, Step
 
 _POSITION = ("partition_no", "record_offset")
 
@@ -82,6 +82,7 @@ def customer_avro_files(
     ``also_read`` names further fields to ask for; one that the files lack reads as null.
     """
     work = Workspace.of(spark, output)
+    allow_repeated_json_names(spark)
     checked = _checked(distinct_records(read_topic(spark, source, topic)), schema).persist()
     try:
         valid = checked.where("valid").select("record.*")

@@ -1,6 +1,7 @@
-"""The dashboard: its time-series table, its panels and its alert rule.
+"""The dashboard's panels and its alert rule, over the whole history.
 
-A panel that shows "the last so many seconds" is computed for every refresh in the history.
+A panel that shows "the last so many seconds" is computed for every refresh in the history. For the
+stored series and a single viewing moment, see ``monitoring``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import HOUR_MS, MINUTE_MS, window_start
+from gaugeworks.functions.times import MINUTE_MS, window_start
 from gaugeworks.operators import panels
 from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.ordered import Fold, numbered, row_count
@@ -19,7 +20,6 @@ from gaugeworks.operators.readings import usable
 from gaugeworks.operators.screening import accepted
 from gaugeworks.operators.sensors import current_sensors
 from gaugeworks.operators.series import (
-    MEASUREMENTS,
     PRESSURES,
     SMOKE_ALERTS,
     TEMPERATURES,
@@ -27,63 +27,8 @@ from gaugeworks.operators.series import (
     is_younger,
     newest_micros,
 )
-from gaugeworks.sources.folders import Batch
-from gaugeworks.sources.inputs import Source, read_table, stream_table
+from gaugeworks.sources.inputs import Source, read_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.steps import Outputs, Step, run_steps
-
-
-def series_store_load(
-    spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = BACKLOG
-) -> DataFrame:
-    """Load temperatures, pressures and smoke alerts into the one long table ``series``.
-
-    It is divided by measurement and hour, so a panel reads only the folders that it shows. Rows
-    that are no point go to ``series_rejected`` with the reason.
-    """
-    work = Workspace.of(spark, output)
-    store = work.files("series", partition_by=["measurement", "hour_start_ms"])
-    aside = work.files("series_rejected")
-
-    def load(rows: DataFrame, step: Step) -> Outputs:
-        points = rows.where("reason IS NULL").drop("reason")
-        return {
-            store: points.withColumn("hour_start_ms", window_start("time_ms", HOUR_MS)),
-            aside: rows.where("reason IS NOT NULL").select("measurement", "source_id", "reason"),
-        }
-
-    feeds = [each.long_form(stream_table(spark, source, each.table, pace)) for each in MEASUREMENTS]
-    run_steps(union_all(*feeds), work, "series_store_load", pace, load)
-    return store.read().drop("hour_start_ms")
-
-
-def series_retention(
-    spark: SparkSession,
-    source: Source,
-    output: Output = None,
-    *,
-    retention_ms: int = HOUR_MS,
-    now_ms: int | None = None,
-) -> DataFrame:
-    """Cut the table ``retained_series`` down to its last ``retention_ms``, row by row.
-
-    The table is divided by hour, and starts as a copy of the stored readings. Ages count from
-    ``now_ms``, by default the newest row's time. Expired hours are never read, and the kept rows
-    replace the table in one step, so a run that is stopped loses nothing.
-    """
-    store = Workspace.of(spark, output).snapshot("retained_series", ["hour_start_ms"])
-    hour = window_start(F.unix_millis("reading_timestamp"), HOUR_MS)
-    readings = read_table(spark, source, "db_readings").withColumn("hour_start_ms", hour)
-    store.write(readings, Batch("first_load"))
-
-    rows = store.read()
-    now = newest_micros(rows, "reading_timestamp") if now_ms is None else now_ms * 1000
-    if now is not None:
-        recent = rows.where(F.col("hour_start_ms") > now // 1000 - retention_ms - HOUR_MS)
-        store.write(recent.where(is_younger("reading_timestamp", retention_ms, now)))
-        store.purge()
-    return store.read()
 
 
 def panel_mean_filled(
@@ -187,7 +132,8 @@ def sustained_alerts(
 
     The result is the table ``alert_states``: 'ok', 'pending', 'alerting' or 'no_data'.
     """
-    states = panels.rule_states(_points(spark, source, TEMPERATURES), above, range_ms, for_ms)
+    buckets = panels.bucket_means(_points(spark, source, TEMPERATURES))
+    states = panels.rule_states(buckets, above, range_ms, for_ms)
     return Workspace.of(spark, output).save("alert_states", states)
 
 

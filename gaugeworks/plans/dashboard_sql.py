@@ -1,38 +1,30 @@
 """What the jobs of ``dashboard`` return with their default settings."""
 
-from gaugeworks.plans.common_sql import SENSORS, floor_to, millis
+from gaugeworks.plans.common_sql import PRESSURES, SENSORS, floor_to, millis
 
-_POINTS = f"""
+POINTS = f"""
 points AS (
     SELECT *, {millis("reading_timestamp")} AS time_ms FROM db_readings
     WHERE sensor_id IS NOT NULL AND isfinite(reading_value))"""
 
-_PRESSURES = f"""
-pressures AS (
-    SELECT seq, try_cast(sensor_id AS BIGINT) AS sensor_id, {millis("sampled_at")} AS time_ms,
-           pressure::DOUBLE AS pressure
-    FROM pressure_samples
-    WHERE sampled_at IS NOT NULL AND pressure IS NOT NULL
-      AND try_cast(sensor_id AS BIGINT) = sensor_id)"""
-
-_ALARMS = """
+ALARMS = """
 alarms AS (
     SELECT seq, sensor_id, ts_ms AS time_ms FROM smoke_samples
     WHERE sensor_id IS NOT NULL AND ts_ms IS NOT NULL AND status_code % 2 <> 0)"""
 
-_REFRESHES = f"""{_POINTS},
+_REFRESHES = f"""{POINTS},
 refreshes AS (
     SELECT sensor_id, reading_value,
            {floor_to("epoch_us(reading_timestamp) - 1", 5000000)} // 1000 + unnest([5000, 10000])
                AS refresh_ms
     FROM points)"""
 
-_BUCKETS = f"""{_POINTS},
+_BUCKETS = f"""{POINTS},
 buckets AS (
     SELECT sensor_id, {floor_to("time_ms", 5000)} AS start_ms, avg(reading_value) AS mean
     FROM points GROUP BY ALL)"""
 
-_SERIES = f"""{_POINTS}, {_PRESSURES}, {_ALARMS},
+SERIES = f"""{POINTS}, {PRESSURES}, {ALARMS},
 series AS (
     SELECT 'temperature_readings' AS measurement, reading_id AS source_id, sensor_id AS sensor,
            time_ms, reading_value AS value
@@ -40,18 +32,12 @@ series AS (
     UNION ALL SELECT 'sensor_pressure', seq, sensor_id::VARCHAR, time_ms, pressure FROM pressures
     UNION ALL SELECT 'smoke_alerts', seq, sensor_id::VARCHAR, time_ms, 1 FROM alarms)"""
 
-_AGE_MICROS = (
+AGE_MICROS = (
     "(SELECT max(epoch_us(reading_timestamp)) FROM db_readings) - epoch_us(reading_timestamp)"
 )
 
-SERIES_STORE_LOAD = f"WITH {_SERIES} SELECT * FROM series"
-
-SERIES_RETENTION = f"""
-SELECT *, {floor_to(millis("reading_timestamp"), 3600000)} AS hour_start_ms
-FROM db_readings WHERE {_AGE_MICROS} < 3600000000"""
-
 PANEL_MEAN_FILLED = f"""
-WITH {_POINTS},
+WITH {POINTS},
 sized AS (SELECT *, unnest([1, 5]) AS bucket_seconds FROM points),
 panels AS (
     SELECT DISTINCT sensor_id, bucket_seconds, {floor_to("time_ms", 60000)} AS start_ms FROM sized),
@@ -81,20 +67,20 @@ SELECT sensor_id, refresh_ms, count(*) AS point_count, avg(reading_value) AS mea
 FROM refreshes GROUP BY sensor_id, refresh_ms"""
 
 PANEL_PRESSURE_MEDIAN = f"""
-WITH {_PRESSURES}
+WITH {PRESSURES}
 SELECT sensor_id, {floor_to("time_ms", 5000)} AS bucket_start_ms, count(*) AS point_count,
        median(pressure) AS median_pressure
 FROM pressures GROUP BY ALL"""
 
 PANEL_SMOKE_TOTALS = f"""
-WITH {_ALARMS},
+WITH {ALARMS},
 refreshes AS (
     SELECT sensor_id, {floor_to("time_ms - 1", 5000)} + 5000 * unnest(range(1, 13)) AS refresh_ms
     FROM alarms)
 SELECT sensor_id, refresh_ms, count(*) AS alert_count FROM refreshes GROUP BY ALL"""
 
 PANEL_HEAT_GRID = f"""
-WITH {_POINTS}
+WITH {POINTS}
 SELECT {floor_to("time_ms", 5000)} AS bucket_start_ms,
        floor(reading_value * 20)::BIGINT AS value_bucket, count(*) AS point_count
 FROM points GROUP BY ALL"""
@@ -106,12 +92,12 @@ SELECT sensor_id, count(*) AS bucket_count, avg(mean) AS avg_value,
 FROM buckets GROUP BY ALL"""
 
 PANEL_SELECTED_SERIES = f"""
-WITH {_POINTS}
+WITH {POINTS}
 SELECT sensor_id,
        row_number() OVER (PARTITION BY sensor_id ORDER BY reading_timestamp, reading_id)
            AS position,
        reading_id, reading_timestamp, reading_value
-FROM points WHERE sensor_id IN ('1', '2') AND {_AGE_MICROS} < 60000000"""
+FROM points WHERE sensor_id IN ('1', '2') AND {AGE_MICROS} < 60000000"""
 
 SUSTAINED_ALERTS = f"""
 WITH {_BUCKETS},
@@ -131,7 +117,7 @@ SELECT sensor_id, tick_ms, avg_value,
 FROM averages"""
 
 DASHBOARD_MINUTE_ROLLUP = f"""
-WITH {_SERIES}, {SENSORS}
+WITH {SERIES}, {SENSORS}
 SELECT sensor, {floor_to("time_ms", 60000)} AS minute_start_ms,
        avg(value) FILTER (measurement = 'temperature_readings') AS mean_temperature,
        max(value) FILTER (measurement = 'temperature_readings') AS max_temperature,

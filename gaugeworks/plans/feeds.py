@@ -9,14 +9,18 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.times import HOUR_MS
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import append_stream, not_yet_in, previewed, write_stream
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 from gaugeworks.operators import readings as ops
 from gaugeworks.operators.merges import union_all
+from gaugeworks.operators.ordered import check_arrival_order
 from gaugeworks.operators.readings import PARIS, READING, RIO, TOKYO, Site
-from gaugeworks.sources.inputs import Source, stream_table
+from gaugeworks.operators.sensors import current_sensors, enriched
+from gaugeworks.operators.series import PRESSURES
+from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.sinks import append_stream, not_yet_in, previewed
-from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def usable_readings(spark: SparkSession, source: Source, pace: Pace, *extra: str) -> DataFrame:
@@ -180,14 +184,35 @@ def reading_dedupe(
 
     Deliveries are the same reading if sensor, time and temperature agree. The table
     ``first_deliveries`` is itself the record of what was seen, so the job needs no other state.
+    A micro-batch looks only at the hours in which it has a reading.
     """
     work = Workspace.of(spark, output)
-    table = work.table("first_deliveries")
+    table = work.spanned_table("first_deliveries", "ts_ms", HOUR_MS)
     identity = ["ts_ms", "sensor_id", "temperature"]
 
     def keep_first(readings: DataFrame, step: Step) -> Outputs:
+        check_arrival_order(readings, step)
         first = readings.groupBy(*identity).agg(F.min("seq").alias("seq")).select(*READING)
         return {table: not_yet_in(table, first, identity, step)}
 
     run_steps(usable_readings(spark, source, pace), work, "reading_dedupe", pace, keep_first)
     return table.read()
+
+
+def readings_enrich(
+    spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = BACKLOG
+) -> DataFrame:
+    """Give every reading its sensor's model and manager, and the sensor's pressure at that moment.
+
+    The sensor list and the pressure samples are looked up anew for each micro-batch; where they
+    have no match, the columns are null. The result is the table ``enriched_readings``.
+    """
+    work, name = Workspace.of(spark, output), "enriched_readings"
+
+    def enrich(readings: DataFrame) -> DataFrame:
+        sensors = current_sensors(read_table(spark, source, "sensor_info_feed"))
+        pressures = PRESSURES.points(read_table(spark, source, PRESSURES.table))
+        return enriched(readings, sensors, pressures)
+
+    readings = usable_readings(spark, source, pace.in_any_order())
+    return write_stream(readings, work, name, pace, work.table(name), enrich)

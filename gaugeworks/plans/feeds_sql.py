@@ -1,6 +1,6 @@
 """What the jobs of ``feeds`` return with their default settings."""
 
-from gaugeworks.plans.common_sql import CELSIUS, READINGS, tokens_of
+from gaugeworks.plans.common_sql import CELSIUS, PRESSURES, READINGS, SENSORS, tokens_of
 
 CELSIUS_FEED = f"""
 SELECT seq, sensor_id, ts_ms, if(isfinite(temperature), {CELSIUS}, NULL) AS celsius
@@ -43,3 +43,13 @@ READING_DEDUPE = f"""
 WITH {READINGS}
 SELECT seq, sensor_id, ts_ms, temperature FROM readings
 QUALIFY row_number() OVER (PARTITION BY sensor_id, ts_ms, temperature ORDER BY seq) = 1"""
+
+READINGS_ENRICH = f"""
+WITH {READINGS}, {SENSORS}, {PRESSURES},
+samples AS (
+    SELECT 'sensor_' || sensor_id AS name, time_ms, exact_pressure FROM pressures
+    QUALIFY seq = max(seq) OVER (PARTITION BY sensor_id, time_ms))
+SELECT r.seq, r.sensor_id, ts_ms, temperature, sensor_model, managed_by,
+       exact_pressure AS pressure, time_ms AS pressure_ms
+FROM readings r ASOF LEFT JOIN samples ON r.sensor_id = name AND ts_ms >= time_ms
+    LEFT JOIN sensors ON r.sensor_id = 'sensor_' || sensors.sensor_id"""

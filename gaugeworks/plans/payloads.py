@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.avro_schema import parse_schema
 from gaugeworks.functions.json_values import json_line
 from gaugeworks.functions.text import lower_hex
+from gaugeworks.functions.times import HOUR_MS
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import not_yet_in
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 from gaugeworks.operators import envelopes, requests
 from gaugeworks.operators.merges import union_all
 from gaugeworks.operators.panels import BUCKET_MEANS, BUCKET_MS, bucket_means
 from gaugeworks.sources import record_schemas
 from gaugeworks.sources.inputs import Source, stream_table
+from gaugeworks.sources.tables import SpannedTable
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.consumer import consume
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.sinks import not_yet_in
-from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 _POSITION = ("partition_no", "record_offset")
 _OUTCOME = ("request_id", "position", "status")
@@ -176,7 +178,7 @@ def topic_to_series_means(
     their buckets, however late they are. The rest go to ``series_points_rejected``.
     """
     work = Workspace.of(spark, output)
-    points = work.files("series_points")
+    points = SpannedTable(work.files("series_points").root, "reading_timestamp", HOUR_MS)
     bad = work.files("series_points_rejected")
     means = work.merged_table("series_means", BUCKET_MEANS)
 

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.json_values import computed_once
 from gaugeworks.functions.text import mentioned_terms
+from gaugeworks.functions.times import DAY_MS
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import not_yet_in, write_stream
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 from gaugeworks.operators.merges import first_by_key, union_all
 from gaugeworks.operators.posts import (
     DELETES,
@@ -20,11 +24,9 @@ from gaugeworks.operators.posts import (
     post_checks,
 )
 from gaugeworks.operators.screening import Checks, accepted, rejected, required
+from gaugeworks.session import allow_repeated_json_names
 from gaugeworks.sources.inputs import Source, read_table, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.sinks import not_yet_in, write_stream
-from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 
 
 def post_keyword_feed(
@@ -122,7 +124,8 @@ def post_table_load(
     """
     work = Workspace.of(spark, output)
     checks = {**post_checks(), **required("text")}
-    table = work.table("posts")
+    # A post's id is its time in milliseconds, followed by 22 more bits.
+    table = work.spanned_table("posts", "id", DAY_MS << 22)
     aside = work.files("posts_rejected")
 
     def insert(feed: DataFrame, step: Step) -> Outputs:
@@ -148,6 +151,7 @@ def post_index_sync(
     work = Workspace.of(spark, output)
     table = work.keyed_table("post_documents", ["post_id"], version="seq")
     document = F.when(F.col("route") == STATUSES, F.col("payload")).alias("document")
+    allow_repeated_json_names(spark)
     operations = _routed(_feed(spark, source, pace)).where(F.col("route") != OTHER)
     changes = operations.select("post_id", "seq", document)
     return write_stream(changes, work, "post_index_sync", pace, table).where("document IS NOT NULL")
@@ -157,6 +161,7 @@ def post_term_counts(
     spark: SparkSession, source: Source, *, terms: Sequence[str] = TRACKED_TERMS
 ) -> DataFrame:
     """Count the posts that mention each term per hour, after resends, edits and deletes."""
+    allow_repeated_json_names(spark)
     messages = parse_messages(read_table(spark, source, "post_feed"))
     return live_term_counts(messages, terms).withColumnRenamed("start_ms", "hour_start_ms")
 

@@ -7,7 +7,7 @@ Its source may be a folder or a database, and ``watched`` names the table and it
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,27 +18,44 @@ from pyspark.sql.types import StructType
 from gaugeworks.functions.json_values import LOSSLESS_JSON, json_line
 from gaugeworks.functions.numbers import long
 from gaugeworks.functions.text import lower_hex
-from gaugeworks.operators.envelopes import envelope_of, payload_of
-from gaugeworks.operators.framing import framed
-from gaugeworks.operators.merges import audit_replica
+from gaugeworks.microbatch.capture import Capture, Poll, poll_times
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import write_stream
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
+from gaugeworks.operators.envelopes import (
+    declared_columns,
+    envelope_of,
+    payload_of,
+    payload_text,
+    self_described,
+)
+from gaugeworks.operators.framing import decode_as, framed
+from gaugeworks.operators.merges import audit_replica, union_all
+from gaugeworks.operators.panels import BUCKET_MS, CURRENT_MEANS, bucket_of, revised_means
+from gaugeworks.session import side_by_side
 from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import (
+    TOPICS,
     Source,
     is_volatile,
     literal_table,
     read_table,
     stream_table,
     stream_topic,
+    tables_of,
 )
 from gaugeworks.sources.record_schemas import CAPTURED_READING
 from gaugeworks.sources.registry import register
-from gaugeworks.sources.tables import Sink
+from gaugeworks.sources.tables import KeyedTable, Sink
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.capture import Capture, Poll, poll_times
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.sinks import write_stream
 
-_POLL_REPORT = "poll int, captured_rows bigint, rows_behind bigint, lag_ms bigint, took_ms bigint"
+# The cursor columns of the tables for which a rising ``seq`` isn't the best choice.
+CURSORS = {"db_readings": ("reading_timestamp", "reading_id"), "post_feed": ("received_at", "seq")}
+
+_POLL_REPORT = """
+    poll int, captured_rows bigint, rows_behind bigint, lag_ms bigint, rows_missing bigint,
+    rows_stale bigint, took_ms bigint"""
 
 
 class Watched(NamedTuple):
@@ -103,8 +120,7 @@ def capture_by_time_to_avro(
     log = _topic(work, topic, partitions, table)
 
     def as_avro(rows: DataFrame) -> DataFrame:
-        millis = {name: F.unix_millis(name) for name, kind in rows.dtypes if kind == "timestamp"}
-        return _keyed_records(rows.withColumns(millis), table, framed(schema_id, schema))
+        return _keyed_records(_with_millis(rows), table, framed(schema_id, schema))
 
     capture = Capture(work, f"capture_{topic}", [table.time], log, as_avro, settle_ms)
     _keep_polling(spark, source, table, capture.poll, pace)
@@ -137,6 +153,148 @@ def capture_by_time_and_id(
     return log.read().select("poll", _columns_of(payload_of("record_value", schema)))
 
 
+def capture_tables_to_topics(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    tables: Sequence[str] | None = None,
+    cursors: Mapping[str, Sequence[str]] = CURSORS,
+    default_cursor: Sequence[str] = ("seq",),
+    prefix: str = "postgres_event_",
+    partitions: int = 3,
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """Capture some tables, by default all of the source, each into the topic ``<prefix><table>``.
+
+    The last of a table's cursor columns is its id. Every table keeps a cursor of its own, so one
+    that is refused, or a stop, costs the others nothing. Records carry their schema, and have
+    timestamps as epoch milliseconds. Returns the payloads that the topics hold.
+    """
+    work = Workspace.of(spark, output)
+    names = tables_of(spark, source) if tables is None else tables
+    if not names:
+        raise ValueError("there is no table to capture")
+    logs = {n: work.topic(prefix + n, partitions, "poll int, source_id bigint") for n in names}
+
+    def poller(name: str) -> Callable[[], Poll]:
+        columns = cursors.get(name, default_cursor)
+
+        def as_records(rows: DataFrame) -> DataFrame:
+            rows, key = _with_millis(rows), F.col(columns[-1])
+            value = envelope_of(rows.drop("poll").schema, name).alias("record_value")
+            return rows.select(
+                "poll", key.alias("source_id"), key.cast("string").alias("record_key"), value
+            )
+
+        capture = Capture(work, f"capture_{prefix}{name}", columns, logs[name], as_records)
+        return lambda: capture.poll(read_table(spark, source, name), is_volatile(source, name))
+
+    polls = [poller(name) for name in logs]
+    for _ in poll_times(pace):
+        side_by_side(spark, polls)
+    return union_all(*(log.read() for log in logs.values())).select(
+        "topic", "poll", "source_id", payload_text("record_value").alias("payload_json")
+    )
+
+
+def replica_from_topic(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    topic: str = "reading_envelopes",
+    keys: Sequence[str] = ("reading_id",),
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """Keep the table ``<topic>_replica`` from a topic alone, whose records carry their schema.
+
+    The table is created with the fields that most of the first sound records declare. Of a key's
+    records, that with the greatest offset counts. Those that can't be applied, also those with
+    a field that the table lacks, go to ``<topic>_rejected`` with their bytes and the reason.
+    """
+    work = Workspace.of(spark, output)
+    replica = work.keyed_table(f"{topic}_replica", keys, "record_position")
+    aside = work.files(f"{topic}_rejected")
+    position = F.col("record_offset").cast("decimal(19,0)") * 2**32 + F.col("partition_no")
+
+    def apply(records: DataFrame, step: Step) -> Outputs:
+        checked = step.cache(self_described(records, keys))
+        fields = step.value("fields") or _commonest_fields(checked.where("reason IS NULL"))
+        step.note("fields", fields)
+        known = [F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in fields]
+        foreign = F.when(F.size(F.array_except("fields", F.array(*known))) > 0, "other_schema")
+        checked = checked.withColumn("reason", F.coalesce("reason", foreign))
+        outputs = {aside: checked.where("reason IS NOT NULL").select(*records.columns, "reason")}
+        if fields:
+            outputs[replica] = checked.where("reason IS NULL").select(
+                *declared_columns(fields), position.cast("decimal(30,0)").alias("record_position")
+            )
+        return outputs
+
+    consume(source, topic, work, "replica", pace, apply)
+    if not replica.exists():
+        return spark.range(0).select(*(F.col("id").alias(key) for key in keys))
+    return replica.read().drop("record_position")
+
+
+def database_to_dashboard(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    bucket_ms: int = BUCKET_MS,
+    settle_ms: int | None = None,
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """Keep the table ``bucket_means`` in step with readings that get updated, by way of a topic.
+
+    Each poll publishes the changed rows as framed Avro, for ``topic_to_current_means`` to apply.
+    """
+    work = Workspace.of(spark, output)
+    topic = {TOPICS: work.topic_source, "schema_registry": work.folder.path}
+    for _ in poll_times(pace):
+        capture_by_time_to_avro(spark, source, work, settle_ms=settle_ms)
+        means = topic_to_current_means(spark, topic, work, bucket_ms=bucket_ms)
+    return means
+
+
+def topic_to_current_means(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    topic: str = "db_readings_avro",
+    bucket_ms: int = BUCKET_MS,
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """Keep ``bucket_means`` of the last version of each reading on an Avro topic keyed by id.
+
+    Only the buckets that a new version enters or an old one leaves are written. They are summed
+    afresh, as subtracting a huge value would leave its rounding error behind for good. Records that
+    can't be decoded go to ``bucket_means_undecodable``.
+    """
+    work, key = Workspace.of(spark, output), [READINGS.key]
+    versions = KeyedTable(work.folder / "last_versions", key, "record_offset")
+    means = work.merged_table("bucket_means", CURRENT_MEANS)
+    aside = work.files("bucket_means_undecodable")
+
+    def apply(records: DataFrame, step: Step) -> Outputs:
+        registry = read_table(spark, source, "schema_registry")
+        decoded = step.cache(decode_as(records, registry, CAPTURED_READING))
+        arrived = bucket_of(decoded.where("status = 'ok'"), bucket_ms, *key, "record_offset")
+        undecodable = decoded.where("status != 'ok'").select(*records.columns, "status")
+        step.write({versions: arrived, aside: undecodable})
+        before = versions.read_before(step.batch)
+        replaced = None if before is None else before.join(arrived, key, "left_semi")
+        revised = revised_means(versions.read(), union_all(arrived, replaced))
+        return {means: revised.withColumn("revision", long(step.batch.number))}
+
+    records = stream_topic(spark, source, topic, pace.in_any_order())
+    run_steps(records, work, "bucket_means", pace, apply)
+    return means.read().drop("revision")
+
+
 def replica_upsert_sink(
     spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = BACKLOG
 ) -> DataFrame:
@@ -239,7 +397,9 @@ class Replication:
         """Advance once per element of ``polls``, and append a line to ``<table>_polls``.
 
         The source is looked at again when the replica has caught up. ``rows_behind`` counts the
-        rows that have changed meanwhile, and ``lag_ms`` is how far the newest is ahead.
+        rows that have changed meanwhile, and ``lag_ms`` is how far the newest is ahead. The cursor
+        can't see what was committed behind it, so ``rows_missing`` and ``rows_stale`` come from
+        comparing the replica with the source.
         """
         reports = self._work.files(f"{self._table.name}_polls")
         for _ in polls:
@@ -250,12 +410,13 @@ class Replication:
             reports.write(literal_table(self._work.spark, [line], _POLL_REPORT))
         return reports.read()
 
-    def _lag(self, source: DataFrame, poll: Poll) -> tuple[int, int]:
+    def _lag(self, source: DataFrame, poll: Poll) -> tuple[int, ...]:
         micros = F.unix_micros(self._table.time)
         reached = long(poll.cursor[0]) if poll.cursor else F.min(micros)
         lag = self.capture.pending(source).agg(F.count("*"), F.max(micros) - reached)
         rows_behind, lag_micros = lag.collect()[0]
-        return rows_behind, (lag_micros or 0) // 1000
+        faults = [F.count_if(F.col("state") == state) for state in ("missing", "stale")]
+        return rows_behind, (lag_micros or 0) // 1000, *self.audit(source).agg(*faults).collect()[0]
 
 
 def _keep_polling(
@@ -269,6 +430,16 @@ def _keep_polling(
         poll(read_table(spark, source, table.name), is_volatile(source, table.name))
 
 
+def _with_millis(rows: DataFrame) -> DataFrame:
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns({name: F.unix_millis(name) for name in times})
+
+
+def _commonest_fields(records: DataFrame) -> list[list[str]]:
+    commonest = records.groupBy("fields").count().orderBy(F.desc("count"), "fields").first()
+    return [list(field) for field in commonest.fields] if commonest else []
+
+
 def _topic(work: Workspace, name: str, partitions: int, table: Watched) -> Sink:
     return work.topic(name, partitions, f"poll int, `{table.key}` bigint")
 

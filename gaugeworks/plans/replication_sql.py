@@ -1,8 +1,35 @@
 """What the jobs of ``replication`` return with their default settings."""
 
-from gaugeworks.plans.common_sql import LAST_CHANGES
+from gaugeworks.plans.common_sql import (
+    LAST_CHANGES,
+    as_json,
+    json_member,
+    json_optional,
+    records_of,
+)
 
 REPLICA_UPSERT_SINK = f"""
 WITH {LAST_CHANGES}
 SELECT * FROM db_readings ANTI JOIN last_changes USING (reading_id)
 UNION ALL SELECT * FROM last_changes"""
+
+# The fields that the sample's envelopes declare; all but the key and the time are optional.
+_FIELDS = {
+    "reading_id": "BIGINT",
+    "reading_guid": "VARCHAR",
+    "reading_timestamp": "BIGINT",
+    "reading_value": "DOUBLE",
+    "reading_description": "VARCHAR",
+    "sensor_id": "VARCHAR",
+}
+_MEMBERS = [f"{json_member('envelope', f'payload.{n}', t)} AS {n}" for n, t in _FIELDS.items()]
+_FITTING = [json_optional("envelope", f"payload.{name}", kind) for name, kind in _FIELDS.items()]
+
+REPLICA_FROM_TOPIC = f"""
+WITH {records_of("reading_envelopes")},
+envelopes AS (SELECT *, {as_json("try(decode(record_value))")} AS envelope FROM records)
+SELECT {", ".join(_MEMBERS)} FROM envelopes
+WHERE json_type(envelope, '$.schema.fields') = 'ARRAY' AND {" AND ".join(_FITTING)}
+  AND reading_id IS NOT NULL AND reading_timestamp IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY reading_id ORDER BY record_offset DESC, partition_no DESC) = 1"""

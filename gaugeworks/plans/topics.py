@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,17 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.json_values import json_line
 from gaugeworks.functions.numbers import long
-from gaugeworks.functions.times import DAY_MS
+from gaugeworks.functions.times import DAY_MS, MINUTE_MS, TIMESTAMP_RANGE_MS
+from gaugeworks.microbatch.consumer import OFFSETS_PER_SPAN, consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import write_stream
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 from gaugeworks.operators import offsets
-from gaugeworks.operators.series import is_younger, newest_micros
+from gaugeworks.operators.ordered import check_arrival_order
+from gaugeworks.operators.series import SMOKE_ALERTS, is_younger, newest_micros
+from gaugeworks.session import stable_copy
 from gaugeworks.sources.inputs import TOPICS, Source, read_table, read_topic, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.consumer import consume
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.sinks import write_stream
-from gaugeworks.microbatch.steps import Outputs, Step
 
 
 def topic_publish(
@@ -70,12 +73,12 @@ def topic_consume(
     Each ``group`` has a position of its own and appends to the table ``consumed_by_<group>``.
     """
     work = Workspace.of(spark, output)
-    table = work.table(f"consumed_by_{group}")
+    table = work.spanned_table(f"consumed_by_{group}", "record_offset", OFFSETS_PER_SPAN)
 
     def append(fresh: DataFrame, step: Step) -> Outputs:
         return {table: offsets.as_text(fresh)}
 
-    consume(source, topic, work, group, pace, append)
+    consume(source, topic, work, group, pace, append, received=table)
     return table.read().where(F.col("topic") == topic).drop("topic")
 
 
@@ -109,13 +112,68 @@ def topic_retention(
 ) -> DataFrame:
     """Purge the records that are older than their topic's retention, and report what remains.
 
-    The kept records, with their offsets, become the table ``retained_log``. Ages count from
-    ``now_ms``, by default the time of the newest record.
+    The kept records, with their offsets, are the output's ``topic_records``, which any topic job
+    can read. The output may be the source itself; otherwise it takes in the kept records that it
+    lacks. Ages count from ``now_ms``, by default the time of the newest record.
     """
     records = read_table(spark, source, TOPICS)
     now = newest_micros(records, "record_time") if now_ms is None else now_ms * 1000
     special = [F.when(F.col("topic") == t, long(ms)) for t, ms in (per_topic_ms or {}).items()]
     kept = is_younger("record_time", F.coalesce(*special, long(retention_ms)), now)
-    log = Workspace.of(spark, output).snapshot("retained_log")
-    log.write(offsets.distinct_records(records.where(kept)))
-    return offsets.retention_report(records, kept)
+    report = stable_copy(offsets.retention_report(records, kept))
+
+    work, lacking = Workspace.of(spark, output), records.where(kept)
+    if logs := work.logs():
+        held = read_table(spark, work.folder.path, TOPICS)
+        lacking = lacking.join(held, offsets.RECORD_ID, "left_anti")
+    if not (logs and lacking.isEmpty()):
+        work.copied_records().write(offsets.distinct_records(lacking))
+    for log in logs:
+        log.remove(~kept)
+    return report
+
+
+def topic_publish_purge_consume(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    topic: str = "smoke_alerts",
+    retention_ms: int = 5 * MINUTE_MS,
+    group: str | None = None,
+    pace: Pace = BACKLOG,
+) -> DataFrame:
+    """Publish smoke alarms to a topic in files, purge it after each batch, and read what remains.
+
+    A purge keeps the records less than ``retention_ms`` older than the newest one published.
+    Returns what the consumer ``group``, by default a new one, has received.
+    """
+    work = Workspace.of(spark, output)
+    if work.brokers:
+        raise ValueError("Kafka purges its topics itself; set the topic's retention.ms there")
+    log = work.topic(topic, 1, "seq bigint")
+
+    def publish_and_purge(samples: DataFrame, step: Step) -> Outputs:
+        check_arrival_order(samples, step)
+        alarms = SMOKE_ALERTS.points(samples)
+        # A time that no timestamp can hold becomes the nearest that one can.
+        time = F.least(F.greatest("time_ms", long(-TIMESTAMP_RANGE_MS)), long(TIMESTAMP_RANGE_MS))
+        records = alarms.select(
+            F.col("source_id").alias("seq"),
+            F.timestamp_millis(time).alias("record_time"),
+            F.col("sensor_id").cast("string").alias("record_value"),
+        )
+        step.write({log: records})
+        newest = alarms.agg(F.greatest(F.max(time), long(step.value("newest_ms")))).collect()[0][0]
+        step.note("newest_ms", newest)
+        log.remove(F.unix_millis("record_time") <= long(newest) - retention_ms)
+        return {}
+
+    samples = stream_table(spark, source, SMOKE_ALERTS.table, pace)
+    run_steps(samples, work, f"publish_{topic}", pace, publish_and_purge)
+    group = group or f"reader_{uuid.uuid4().hex[:12]}"
+    return topic_consume(spark, work.folder.path, work, topic=topic, group=group).select(
+        "record_offset",
+        F.unix_millis("record_time").alias("record_ms"),
+        F.col("value_text").alias("message"),
+    )

@@ -27,3 +27,9 @@ SELECT topic, partition_no, count(*) FILTER (kept) AS kept_count,
        count(*) FILTER (NOT kept) AS purged_count,
        min(record_offset) FILTER (kept) AS first_kept_offset
 FROM aged GROUP BY ALL"""
+
+TOPIC_PUBLISH_PURGE_CONSUME = """
+SELECT row_number() OVER (ORDER BY seq) - 1 AS record_offset, ts_ms AS record_ms,
+       sensor_id::VARCHAR AS message
+FROM smoke_samples WHERE sensor_id IS NOT NULL AND ts_ms IS NOT NULL AND status_code % 2 <> 0
+QUALIFY ts_ms > max(ts_ms) OVER () - 300000"""

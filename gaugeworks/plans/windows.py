@@ -1,30 +1,31 @@
 """Windowed aggregates, from a stream to a table.
 
-A backlog keeps every row: each micro-batch adds partial results to a merged table, so a late
-row corrects its window and no state piles up. Live input uses Spark's watermark, which tolerates
-``pace.disorder_ms``: each window is appended once, when it closes, to a table of its own whose
-name ends in ``_live``, and later rows are dropped.
+Every row counts: each micro-batch adds partial results to a merged table, so a late row corrects
+its window and no state piles up. That table is a job's result. On live input a second table, whose
+name ends in ``_live``, also gets each window once, as it stood when Spark's watermark closed it
+``pace.disorder_ms`` after its end. What that feed leaves out is the difference between the two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import utf8_text
+from gaugeworks.microbatch.consumer import consume
+from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.microbatch.sinks import alongside, append_stream, start_appending, write_stream
+from gaugeworks.microbatch.steps import Outputs, Step, run_steps
 from gaugeworks.operators import windows
 from gaugeworks.operators.panels import board
 from gaugeworks.operators.readings import READING, reading_checks, usable
 from gaugeworks.operators.screening import rejected
 from gaugeworks.plans.feeds import usable_readings
-from gaugeworks.sources.inputs import Source, stream_lines, stream_table
+from gaugeworks.sources.inputs import Source, holds_lines, stream_lines, stream_table
 from gaugeworks.sources.workspace import Output, Workspace
-from gaugeworks.microbatch.consumer import consume
-from gaugeworks.microbatch.pace import BACKLOG, Pace
-from gaugeworks.microbatch.sinks import append_stream, read_appended, start_appending
-from gaugeworks.microbatch.steps import Outputs, Step, run_steps, wait_for
 
 BOARD_SENSORS = ("sensor_0", "sensor_1", "sensor_2", "sensor_3", "sensor_4")
 
@@ -44,25 +45,15 @@ def window_avg_celsius(
     """
     work, name = Workspace.of(spark, output), "celsius_means"
     summary = windows.mean_celsius(size_ms)
-    readings = stream_table(spark, source, "sensor_readings", pace).select(*READING)
-    if pace.live:
-        closed = summary.of_live(usable(readings), pace.disorder_ms)
-        ignored = rejected(readings, reading_checks())
-        wait_for(
-            start_appending(closed, work, f"{name}_live", pace),
-            start_appending(ignored, work, "ignored_readings_live", pace),
-        )
-        means = read_appended(closed, work, f"{name}_live")
-    else:
-        table = work.merged_table(name, summary.rule)
-        aside = work.files("ignored_readings")
-
-        def summarise(rows: DataFrame, step: Step) -> Outputs:
-            return {table: summary.of(usable(rows)), aside: rejected(rows, reading_checks())}
+    readings = stream_table(spark, source, "sensor_readings", pace.in_any_order()).select(*READING)
+    table, aside = work.merged_table(name, summary.rule), work.files("ignored_readings")
+
+    def summarise(rows: DataFrame, step: Step) -> Outputs:
+        return {table: summary.of(usable(rows)), aside: rejected(rows, reading_checks())}
 
+    with _closed_windows(usable(readings), work, name, summary, pace):
         run_steps(readings, work, name, pace, summarise)
-        means = table.read()
-    return means.select("sensor_id", "window_end_ms", "reading_count", "avg_celsius")
+    return table.read().select("sensor_id", "window_end_ms", "reading_count", "avg_celsius")
 
 
 def window_avg_mergeable(
@@ -75,7 +66,7 @@ def window_avg_mergeable(
 ) -> DataFrame:
     """Each window's mean Fahrenheit temperature, with the sum and count that let means merge."""
     summary = windows.mean_temperature(size_ms)
-    readings = usable_readings(spark, source, pace)
+    readings = usable_readings(spark, source, pace.in_any_order())
     return _summarise(readings, Workspace.of(spark, output), "temperature_means", summary, pace)
 
 
@@ -89,7 +80,7 @@ def window_min_max(
 ) -> DataFrame:
     """The lowest and the highest temperature of each sensor in every window."""
     summary = windows.temperature_range(size_ms)
-    readings = usable_readings(spark, source, pace)
+    readings = usable_readings(spark, source, pace.in_any_order())
     return _summarise(readings, Workspace.of(spark, output), "temperature_ranges", summary, pace)
 
 
@@ -103,7 +94,7 @@ def window_max(
 ) -> DataFrame:
     """The highest temperature of each sensor in every window: the history of the lookup table."""
     summary = windows.highest_temperature(size_ms)
-    readings = usable_readings(spark, source, pace)
+    readings = usable_readings(spark, source, pace.in_any_order())
     return _summarise(readings, Workspace.of(spark, output), "temperature_maxima", summary, pace)
 
 
@@ -117,7 +108,7 @@ def window_coldest_reading(
 ) -> DataFrame:
     """Each sensor's coldest whole reading in every window; on a tie, the first to arrive."""
     summary = windows.coldest_reading(size_ms)
-    readings = usable_readings(spark, source, pace, "location")
+    readings = usable_readings(spark, source, pace.in_any_order(), "location")
     coldest = _summarise(readings, Workspace.of(spark, output), "coldest_readings", summary, pace)
     fields = [f"coldest.{name}" for name in ("seq", "ts_ms", "temperature", "location")]
     return coldest.select("sensor_id", "window_end_ms", *fields)
@@ -137,7 +128,7 @@ def early_window_results(
     Ticks start after the window's first reading; the one at its end ``is_final``.
     """
     summary = windows.early_means(size_ms, every_ms)
-    readings = usable_readings(spark, source, pace)
+    readings = usable_readings(spark, source, pace.in_any_order())
     return _summarise(readings, Workspace.of(spark, output), "early_means", summary, pace).select(
         "sensor_id", "window_end_ms", "tick_ms", "reading_count", "avg_temperature", "is_final"
     )
@@ -165,7 +156,8 @@ def latest_window_max(
         step.write({maxima: windows.latest_maximum(readings, size_ms)})
         return {one_row: board(maxima.read(), "max_temperature", board_sensors)}
 
-    run_steps(usable_readings(spark, source, pace), work, "latest_window_max", pace, refresh)
+    readings = usable_readings(spark, source, pace.in_any_order())
+    run_steps(readings, work, "latest_window_max", pace, refresh)
     return maxima.read()
 
 
@@ -192,7 +184,7 @@ def assign_windows(
     pace: Pace = BACKLOG,
 ) -> DataFrame:
     """Label each reading with its tumbling window, for consumers that aggregate by themselves."""
-    labelled = windows.with_window(usable_readings(spark, source, pace), size_ms)
+    labelled = windows.with_window(usable_readings(spark, source, pace.in_any_order()), size_ms)
     return append_stream(labelled, Workspace.of(spark, output), "windowed_readings", pace)
 
 
@@ -202,6 +194,7 @@ def sliding_word_count(
     output: Output = None,
     *,
     topic: str = "text_lines",
+    text_files: bool | None = None,
     size_ms: int = 5_000,
     slide_ms: int = 1_000,
     drop_empty: bool = False,
@@ -209,11 +202,15 @@ def sliding_word_count(
 ) -> DataFrame:
     """Count the words of a topic's lines in sliding windows of the records' times.
 
-    Lines are split at every ASCII white-space character. No line is too late to count. For
-    lines in text files, see ``text_word_count``.
+    Lines are split at every ASCII white-space character. No line is too late to count. With
+    ``text_files``, the default for a folder without tables, the lines are those of the folder's
+    files or of ``socket://host:port``, timed on arrival.
     """
     work = Workspace.of(spark, output)
     summary = windows.word_counts(size_ms, slide_ms)
+    if holds_lines(spark, source) if text_files is None else text_files:
+        found = windows.words(stream_lines(spark, source, pace.in_any_order()), drop_empty)
+        return _summarise(found, work, "word_counts", summary, pace)
     table = work.merged_table("word_counts", summary.rule)
 
     def count(records: DataFrame, step: Step) -> Outputs:
@@ -236,22 +233,32 @@ def text_word_count(
     drop_empty: bool = False,
     pace: Pace = BACKLOG,
 ) -> DataFrame:
-    """Count the words of plain text in sliding windows of the time at which each line arrives.
+    """Count the words of a folder of text files in sliding windows of their time of arrival.
 
-    ``source`` is a folder of newline-delimited text files, or ``socket://host:port``.
+    The windows go to the table ``word_counts``. Returns each word's sum over its windows, their
+    number, and its greatest count in one.
     """
-    found = windows.words(stream_lines(spark, source, pace), drop_empty)
-    summary = windows.word_counts(size_ms, slide_ms)
-    return _summarise(found, Workspace.of(spark, output), "text_word_counts", summary, pace)
+    chosen = {"size_ms": size_ms, "slide_ms": slide_ms, "drop_empty": drop_empty, "pace": pace}
+    counts = sliding_word_count(spark, source, output, text_files=True, **chosen)
+    return counts.groupBy("word").agg(
+        F.sum("word_count").alias("total_count"),
+        F.count("*").alias("window_count"),
+        F.max("word_count").alias("peak_count"),
+    )
 
 
 def _summarise(
     stream: DataFrame, work: Workspace, name: str, summary: windows.WindowSummary, pace: Pace
 ) -> DataFrame:
-    if pace.live:
-        closed = summary.of_live(stream, pace.disorder_ms)
-        wait_for(start_appending(closed, work, f"{name}_live", pace))
-        return read_appended(closed, work, f"{name}_live")
     table = work.merged_table(name, summary.rule)
-    run_steps(stream, work, name, pace, lambda rows, step: {table: summary.of(rows)})
-    return table.read()
+    with _closed_windows(stream, work, name, summary, pace):
+        return write_stream(stream, work, name, pace, table, summary.of)
+
+
+def _closed_windows(
+    stream: DataFrame, work: Workspace, name: str, summary: windows.WindowSummary, pace: Pace
+) -> AbstractContextManager:
+    if not pace.live:
+        return nullcontext()
+    closed = summary.of_live(stream, pace.disorder_ms)
+    return alongside(start_appending(closed, work, f"{name}_live", pace), pace)

@@ -32,6 +32,14 @@ def start_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def allow_repeated_json_names(spark: SparkSession) -> None:
+    """Let the last of two equal names in a JSON object count, as other readers do.
+
+    Spark has only a session setting for this. Jobs that parse JSON switch it on when they start.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can keep busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import time
 import uuid
 from collections.abc import Callable, Collection
@@ -132,6 +133,7 @@ class Commits:
 
     def __init__(self, root: Folder):
         self.root = root
+        self._turn = threading.Lock()
         self._made_here: set[int] = set()
         self._unwanted_since: dict[int, float] = {}
 
@@ -157,8 +159,13 @@ class Commits:
     ) -> Commit:
         """Make the next commit, unless ``batch`` was written before. Returns the latest commit.
 
-        ``write`` gets the folder to fill and the previous commit, and returns the note.
+        ``write`` gets the folder to fill and the previous commit, and returns the note. Threads
+        that share this object take turns.
         """
+        with self._turn:
+            return self._add(write, batch)
+
+    def _add(self, write: Callable, batch: Batch | None) -> Commit:
         previous = self.latest()
         if previous and batch and previous.holds(batch):
             return previous
@@ -196,3 +203,8 @@ class Commits:
                 self.folder(number)._remove()
                 self._made_here.remove(number)
                 del self._unwanted_since[number]
+
+    def discard_own_file(self, number: int, name: str) -> None:
+        """Remove one file of a commit, if this very object made that commit."""
+        if number in self._made_here:
+            (self.folder(number) / name)._remove()

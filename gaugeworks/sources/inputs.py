@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from gaugeworks.microbatch.pace import BACKLOG, Pace
 from gaugeworks.sources import schemas
-from gaugeworks.sources.database import DatabaseTable
+from gaugeworks.sources.database import DatabaseTable, table_names
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.kafka import read_kafka
-from gaugeworks.microbatch.pace import BACKLOG, Pace
+from gaugeworks.sources.tables import retired_files, without_files
 
 Source = str | Mapping[str, str | DataFrame]
 
@@ -48,6 +49,16 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return _load_files(spark.read, _files_of(spark, place, name), schema)
 
 
+def tables_of(spark: SparkSession, source: Source) -> list[str]:
+    """The names of all tables in a folder, a database or a mapping."""
+    if isinstance(source, Mapping):
+        return sorted(source)
+    if source.startswith(JDBC):
+        return table_names(spark, source)
+    files = Folder(spark, source).find_names(r"\w+\.parquet")
+    return sorted(name.removesuffix(".parquet") for name in files)
+
+
 def is_volatile(source: Source, name: str) -> bool:
     """Whether a table that ``read_table`` gave can still change. Files are listed only once."""
     place = place_of(source, name)
@@ -89,11 +100,20 @@ def stream_topic(spark: SparkSession, source: Source, topic: str, pace: Pace) ->
     return stream_table(spark, source, TOPICS, pace).where(F.col("topic") == topic)
 
 
+def holds_lines(spark: SparkSession, source: Source) -> bool:
+    """Whether a source is a socket, or a folder that holds no tables."""
+    place = place_of(source, TOPICS)
+    if isinstance(place, DataFrame) or place.startswith((JDBC, KAFKA)):
+        return False
+    return place.startswith(SOCKET) or not (place.endswith(".parquet") or tables_of(spark, place))
+
+
 def stream_lines(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     """Lines of text as ``line``, with the time of their arrival as ``ts_ms``.
 
-    They come from a folder of newline-delimited files, or from ``socket://host:port``. A socket
-    cannot be read a second time, so a job on one cannot be resumed.
+    Lines end at line feeds, and one carriage return right before is dropped. They come from a
+    folder of files, or from ``socket://host:port``. A socket cannot be read a second time, so a
+    job on one cannot be resumed.
     """
     place = place_of(source, "lines")
     if place.startswith(SOCKET):
@@ -102,7 +122,7 @@ def stream_lines(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     else:
         lines = pace.reader(spark).text(place, lineSep="\n")
     return lines.select(
-        F.make_valid_utf8("value").alias("line"),
+        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
         F.unix_millis(F.current_timestamp()).alias("ts_ms"),
     )
 
@@ -143,4 +163,7 @@ def _load_files(reader, files: Folder, ddl: str) -> DataFrame:
     reader = reader.schema(schema)
     if files.find_names(f"(?:{'|'.join(schema.names)})=[^/,]*"):
         return reader.parquet(files.path).select(*schema.names)
-    return reader.parquet(files.path, recursiveFileLookup=True)
+    topics = files.sub_folders() if ddl == schemas.TOPIC_RECORDS else []
+    tables = [files, *(files / name for name in topics if "=" not in name)]
+    retired = [name for table in tables for name in retired_files(table)]
+    return without_files(reader.parquet(files.path, recursiveFileLookup=True), retired)

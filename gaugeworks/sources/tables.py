@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any, Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeworks.functions.times import window_start
 from gaugeworks.operators.merges import MergeRule, last_by_key
 from gaugeworks.sources.folders import COMMIT_COLUMN, Batch, Commit, CommitConflict, Commits, Folder
 
@@ -52,20 +55,19 @@ class _FileTable:
     def _scan(self, commit: Commit, folders: Sequence[Folder], *extra: str) -> DataFrame:
         schema = StructType.fromJson(commit.note["schema"])
         columns = [*schema.names, *extra]
-        rows = self.root.spark.read.load(
-            [folder.path for folder in folders],
-            format=self._format,
-            schema=schema.add(COMMIT_COLUMN, "long"),
-            basePath=self.root.path,
-        )
+        for name in dict.fromkeys([COMMIT_COLUMN, *extra]):
+            schema.add(name, "long")
+        paths = [folder.path for folder in folders]
+        rows = self.root.spark.read.load(paths, self._format, schema, basePath=self.root.path)
+        rows = without_files(rows, commit.note.get("retired", []))
         return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 
 class AppendTable(_FileTable):
-    """A table that only grows. Any Parquet reader, batch or streaming, can read its folder."""
+    """A table that is added to. Its folder is plain Parquet, and can be read as a stream."""
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.commits.add(lambda folder, _: self._save(rows, folder), batch)
+        self.commits.add(lambda to, last: {**self._carried(last), **self._save(rows, to)}, batch)
 
     def read(self) -> DataFrame:
         return self._scan(self._latest(), [self.root])
@@ -74,6 +76,74 @@ class AppendTable(_FileTable):
         commit = self._latest()
         return self._scan(commit, [commit.folder])
 
+    def remove(self, unwanted: Column) -> None:
+        """Take rows out in one step. If there are none to take, nothing is written.
+
+        Only the files that hold such a row are retired, and their other rows are written anew.
+        Those that this object wrote are deleted; the others stay on disk as ``superseded``.
+        """
+        rows = self.read().withColumn("_file", _file_name())
+        files = [row[0] for row in rows.where(unwanted).select("_file").distinct().collect()]
+        if not files:
+            return
+        kept = rows.where(F.col("_file").isin(files) & ~unwanted.eqNullSafe(True)).drop("_file")
+        note = {"retired": [*self._retired_on_disk(), *files]}
+        self.commits.add(lambda to, last: {**self._carried(last), **self._save(kept, to), **note})
+        for name in files:
+            number, _, within = unquote(name).partition("/")
+            self.commits.discard_own_file(int(number), within)
+
+    def superseded(self) -> list[str]:
+        """Files that earlier runs wrote and that are no longer part of the table."""
+        return [self._file(name).path for name in self._retired_on_disk()]
+
+    def _carried(self, previous: Commit | None) -> dict[str, Any]:
+        """What a commit's note takes over from the one before."""
+        return {"retired": previous.note.get("retired", []) if previous else []}
+
+    def _retired_on_disk(self) -> list[str]:
+        return [name for name in retired_files(self.root) if self._file(name).exists()]
+
+    def _file(self, name: str) -> Folder:
+        return self.root / f"{COMMIT_COLUMN}={unquote(name)}"
+
+
+class SpannedTable(AppendTable):
+    """An appended table from which spans of a whole number, such as hours, can be read alone.
+
+    Spans take turns in ``SLOTS`` folders, so absurd values can't make arbitrarily many of those.
+    """
+
+    SLOTS = 512
+
+    def __init__(self, root: Folder, column: str, width: int):
+        super().__init__(root)
+        self._column, self._width = column, width
+
+    def read_before(self, batch: Batch, near: DataFrame | None = None) -> DataFrame | None:
+        """The rows written before ``batch``; None if there was no such write.
+
+        With ``near``, only the folders are read that hold the spans in which it has a row.
+        """
+        commit = self.commits.latest()
+        writes = commit.number + (not commit.holds(batch)) if commit else 0
+        if not writes:
+            return None
+        wanted = F.col(COMMIT_COLUMN) < writes
+        if near is not None:
+            slots = near.select(self._slot()).distinct().collect()
+            wanted &= F.col("slot").isin([slot for (slot,) in slots])
+        rows = self._scan(commit, [self.root], COMMIT_COLUMN, "slot")
+        return rows.where(wanted).drop(COMMIT_COLUMN, "slot")
+
+    def _slot(self) -> Column:
+        span = F.call_function("div", window_start(self._column, self._width), F.lit(self._width))
+        return F.pmod(span, F.lit(self.SLOTS))
+
+    def _save(self, rows: DataFrame, folder: Folder) -> dict[str, Any]:
+        rows.withColumn("slot", self._slot()).write.parquet(folder.path, partitionBy="slot")
+        return {"schema": rows.schema.jsonValue()}
+
 
 class SnapshotTable(_FileTable):
     """A table that is replaced whole. Readers see the old rows or the new, never a mix."""
@@ -98,12 +168,11 @@ class SnapshotTable(_FileTable):
 class MergedTable(_FileTable):
     """A table with one row per key, written in parts that are merged when it is read.
 
-    A write costs as much as its own rows, not as much as the table. Whenever ``MERGE_AFTER``
-    parts of one generation have piled up they are rewritten as one of the next, so a reader
-    opens only logarithmically many. The keys of one write are distinct, and hold no nulls.
+    A write costs as much as its own rows, not as much as the table. After ``MERGE_AFTER`` parts
+    the table is published whole again. The keys of one write are distinct, and hold no nulls.
     """
 
-    MERGE_AFTER = 8
+    MERGE_AFTER = 64
 
     def __init__(self, root: Folder, rule: MergeRule):
         super().__init__(root)
@@ -114,14 +183,14 @@ class MergedTable(_FileTable):
         before = self.commits.latest()
         if before and batch and before.holds(batch):
             return
-        if before:
-            self._merge_parts(before)
+        if before and len(self._parts(before)) >= self.MERGE_AFTER:
+            self._add_part(self.read(), in_place_of=before)
         commit = self._add_part(rows, batch)
         self.commits.discard_own(self._parts(commit), READER_GRACE_SECONDS)
 
     def read(self) -> DataFrame:
         commit = self._latest()
-        return self._read_parts(commit, self._parts(commit))
+        return self._read_parts(commit, self._parts(commit)).where(self._rule.shown)
 
     def read_before(self, batch: Batch) -> DataFrame | None:
         """The table without ``batch``, if that was its last write; None if nothing is left."""
@@ -138,7 +207,7 @@ class MergedTable(_FileTable):
 
     @staticmethod
     def _parts(commit: Commit) -> list[int]:
-        return [*commit.note["earlier_parts"], commit.number]
+        return list(range(commit.note["first_part"], commit.number + 1))
 
     def _read_parts(self, commit: Commit, parts: Sequence[int]) -> DataFrame:
         oldest, *younger = [self.commits.folder(part) for part in parts]
@@ -154,29 +223,17 @@ class MergedTable(_FileTable):
         untouched = base.join(changed, self._keys, "left_anti")
         return untouched.select(*columns).unionByName(merged.select(*columns))
 
-    def _merge_parts(self, commit: Commit) -> None:
-        while True:
-            youngest = commit.note["generations"][-self.MERGE_AFTER :]
-            if len(youngest) < self.MERGE_AFTER or len(set(youngest)) > 1:
-                return
-            rows = self._read_parts(commit, self._parts(commit)[-self.MERGE_AFTER :])
-            commit = self._add_part(rows, merged_from=commit)
-
     def _add_part(
-        self, rows: DataFrame, batch: Batch | None = None, merged_from: Commit | None = None
+        self, rows: DataFrame, batch: Batch | None = None, in_place_of: Commit | None = None
     ) -> Commit:
-        """Add new rows, or rows that replace the youngest parts of the commit ``merged_from``."""
-
         def save(folder: Folder, previous: Commit | None) -> dict[str, Any]:
-            parts = self._parts(previous) if previous else []
-            generations = [*(previous.note["generations"] if previous else []), 0]
-            if merged_from:
-                if previous.number != merged_from.number:
+            first_part = previous.note["first_part"] if previous else 0
+            if in_place_of:
+                if previous.number != in_place_of.number:
                     raise CommitConflict(f"{self.root.path} was written while it was merged")
-                parts = parts[: -self.MERGE_AFTER]
-                generations[len(parts) :] = [generations[len(parts)] + 1]
-            layout = {"earlier_parts": parts, "generations": generations}
-            return {**self._save(rows, folder), **layout, "rule": asdict(self._rule)}
+                first_part = previous.number + 1
+            layout = {"first_part": first_part, "rule": asdict(self._rule)}
+            return {**self._save(rows, folder), **layout}
 
         return self.commits.add(save, batch)
 
@@ -209,3 +266,19 @@ def open_versioned(root: Folder) -> SnapshotTable | MergedTable:
     if commit and "rule" in commit.note:
         return MergedTable(root, MergeRule(**commit.note["rule"]))
     return SnapshotTable(root)
+
+
+def retired_files(root: Folder) -> list[str]:
+    """The files that ``AppendTable.remove`` has taken out of the table in a folder."""
+    commit = Commits(root).latest()
+    return commit.note.get("retired", []) if commit else []
+
+
+def without_files(scan: DataFrame, retired: Sequence[str]) -> DataFrame:
+    """A scan of files that doesn't open the retired ones."""
+    return scan.where(~_file_name().isin(*retired)) if retired else scan
+
+
+def _file_name() -> Column:
+    """A row's file, from the number of its commit on, so that a table can be moved."""
+    return F.substring_index("_metadata.file_path", f"{COMMIT_COLUMN}=", -1)

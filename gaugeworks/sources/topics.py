@@ -40,7 +40,7 @@ def addressed(records: DataFrame, partitions: int, headers: StructType) -> DataF
 
 
 class FileTopic(AppendTable):
-    """A topic in Parquet files. Each partition's offsets run from 0 without gaps.
+    """A topic in Parquet files. Each partition's offsets are given out from 0, each only once.
 
     A partition is only a column here, so any number of tasks can write the same one.
     """
@@ -53,7 +53,8 @@ class FileTopic(AppendTable):
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         def save(folder: Folder, previous: Commit | None) -> dict[str, Any]:
-            starts = self._end_offsets(previous)
+            carried = self._carried(previous)
+            starts = carried["start_offsets"]
             records = addressed(rows, self._partitions, self._headers)
             start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})[partition_no]")
             log = numbered(records, ["partition_no"], self._headers.names, "_number").select(
@@ -62,10 +63,13 @@ class FileTopic(AppendTable):
                 (start + F.col("_number") - 1).alias("record_offset"),
                 *records.columns[1:],
             )
-            return {**self._save(log, folder), "start_offsets": starts}
+            return {**carried, **self._save(log, folder)}
 
         self.commits.add(save, batch)
 
+    def _carried(self, previous: Commit | None) -> dict[str, Any]:
+        return {**super()._carried(previous), "start_offsets": self._end_offsets(previous)}
+
     def _end_offsets(self, commit: Commit | None) -> list[int]:
         """Each partition's next offset. Only the records of the last write are read for it."""
         if commit is None:
@@ -73,5 +77,13 @@ class FileTopic(AppendTable):
         starts = commit.note["start_offsets"]
         if len(starts) != self._partitions:
             raise ValueError(f"topic {self.name} has {len(starts)} partitions")
-        counts = dict(self._scan(commit, [commit.folder]).groupBy("partition_no").count().collect())
-        return [start + counts.get(partition, 0) for partition, start in enumerate(starts)]
+        written = self._scan(commit, [commit.folder]).groupBy("partition_no")
+        last = dict(written.max("record_offset").collect())
+        return [max(start, last.get(partition, -1) + 1) for partition, start in enumerate(starts)]
+
+
+def open_log(root: Folder, name: str) -> AppendTable:
+    """The records in a folder, to read or to purge; a topic keeps count of its offsets."""
+    table = AppendTable(root)
+    starts = table.commits.latest().note.get("start_offsets")
+    return FileTopic(root, name, len(starts), "record_offset bigint") if starts else table

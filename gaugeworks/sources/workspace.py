@@ -18,18 +18,19 @@ from gaugeworks.sources.tables import (
     KeyedTable,
     MergedTable,
     SnapshotTable,
+    SpannedTable,
     open_versioned,
 )
-from gaugeworks.sources.topics import FileTopic
+from gaugeworks.sources.topics import FileTopic, open_log
 
 
 class Workspace:
     """A folder of tables, topics and checkpoints.
 
     Appended tables and topics are laid out like a source, so one job's workspace can be the
-    next job's input. With a ``database`` URL, ``table`` and ``keyed_table`` live there;
-    with ``brokers``, topics go to Kafka. Without a ``path``, a new folder is made under
-    ``spark.checkpoint.dir``.
+    next job's input. With a ``database`` URL, ``table`` and ``keyed_table`` live there, with
+    text keys of up to ``key_length`` characters; with ``brokers``, topics go to Kafka. Without a
+    ``path``, a new folder is made under ``spark.checkpoint.dir``.
     """
 
     def __init__(
@@ -39,11 +40,14 @@ class Workspace:
         *,
         database: str | None = None,
         brokers: str | None = None,
+        key_length: int = 1_000,
     ):
         self.spark = spark
         self.folder = Folder(spark, path or f"{shared_folder(spark)}/job-{uuid.uuid4().hex}")
         self.database = database
         self.brokers = brokers
+        self._key_length = key_length
+        self._commits: dict[str, Commits] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, output: Output) -> Workspace:
@@ -66,7 +70,7 @@ class Workspace:
         return open_versioned(self.folder / name).read()
 
     def superseded(self) -> list[str]:
-        """The versions of tables and of job state that earlier runs left and nothing uses.
+        """The files and versions that earlier runs left and nothing uses, expired rows included.
 
         They can be deleted while no job or reader is at work here.
         """
@@ -78,7 +82,7 @@ class Workspace:
 
     def files(self, name: str, partition_by: Sequence[str] = ()) -> AppendTable:
         """An appended table that stays in files even if there is a database."""
-        return AppendTable(self.folder / f"{name}.parquet", partition_by)
+        return self._own(AppendTable(self.folder / f"{name}.parquet", partition_by))
 
     def lines(self, name: str) -> AppendTable:
         """Appended text files, with one line for each ``value``."""
@@ -89,11 +93,19 @@ class Workspace:
             return DatabaseTable(self.spark, self.database, name)
         return self.files(name)
 
+    def spanned_table(self, name: str, column: str, width: int) -> SpannedTable | DatabaseTable:
+        """Like ``table``, for one in which a job looks up rows by spans of ``column``."""
+        if self.database:
+            return DatabaseTable(self.spark, self.database, name)
+        return SpannedTable(self.files(name).root, column, width)
+
     def keyed_table(
         self, name: str, keys: Sequence[str], version: str | None = None
     ) -> KeyedTable | DatabaseTable:
         if self.database:
-            return DatabaseTable(self.spark, self.database, name, keys, version)
+            return DatabaseTable(
+                self.spark, self.database, name, keys, version, key_length=self._key_length
+            )
         return KeyedTable(self.folder / name, keys, version)
 
     def merged_table(self, name: str, rule: MergeRule) -> MergedTable:
@@ -116,17 +128,31 @@ class Workspace:
         if self.brokers:
             sent = self.progress(f"sent_to_{name}")
             return KafkaTopic(sent, self.brokers, name, partitions, headers)
-        return FileTopic(self.folder / f"{TOPICS}.parquet" / name, name, partitions, headers)
+        return self._own(FileTopic(self.files(TOPICS).root / name, name, partitions, headers))
+
+    def copied_records(self) -> AppendTable:
+        """The part of this workspace's topics that came from elsewhere, offsets and all."""
+        return self._own(AppendTable(self.files(TOPICS).root / "copied-records"))
+
+    def logs(self) -> list[AppendTable]:
+        """Everything that makes up this workspace's topics in files."""
+        root = self.files(TOPICS).root
+        written = [name for name in root.sub_folders() if Commits(root / name).numbers()]
+        return [self._own(open_log(root / name, name)) for name in written]
+
+    def _own(self, table: AppendTable) -> AppendTable:
+        """Let all objects for one table know which commits were made through this workspace."""
+        table.commits = self._commits.setdefault(table.root.path, table.commits)
+        return table
 
 
 Output = str | Workspace | None
 
 
-def _superseded_in(folder: Folder) -> Iterator[str]:
+def _superseded_in(folder: Folder, appended: bool = False) -> Iterator[str]:
+    """Appended tables and topics are those under a name with a suffix."""
     if Commits(folder).numbers():
-        yield from open_versioned(folder).superseded()
+        yield from (AppendTable(folder) if appended else open_versioned(folder)).superseded()
         return
-    # Appended tables, whose names have a suffix, need all their commits.
     for name in folder.sub_folders():
-        if not name.endswith((".parquet", ".txt")):
-            yield from _superseded_in(folder / name)
+        yield from _superseded_in(folder / name, appended or name.endswith((".parquet", ".txt")))

@@ -84,26 +84,29 @@ def test_a_silent_sensor_is_forgotten(spark, feed, work):
     assert_same_rows(sensors, [("awake",), ("clock",), ("silent",)])
 
 
-def test_live_windows_close_with_the_watermark_and_drop_what_is_later(spark, feed, work):
+def test_live_windows_close_with_the_watermark_and_later_rows_still_count(spark, feed, work):
     feed.add_readings(("a", 0, 50.0), ("a", 9_000, 32.0), (None, 0, 1.0))
     feed.add_readings(("a", 4_999, 68.0), ("a", 10_000, 32.0), first_seq=4)
     pace = Pace(live=True, files_per_batch=1)
-    means = windows.window_avg_celsius(spark, feed.path, work, pace=pace)
-    assert_same_rows(means, [("a", 5_000, 2, 15.0)])
+    windows.window_avg_celsius(spark, feed.path, work, pace=pace)
+    assert_same_rows(work.read("celsius_means_live").drop("celsius_sum"), [("a", 5_000, 2, 15.0)])
 
-    feed.add_readings(("a", 1, 212.0), ("a", 15_000, 32.0), first_seq=6)
+    feed.add_readings(("a", 1, 212.0), ("a", 15_000, 32.0), ("a", 10**17, 32.0), first_seq=6)
     means = windows.window_avg_celsius(spark, feed.path, work, pace=pace)
-    assert_same_rows(means, [("a", 5_000, 2, 15.0), ("a", 10_000, 1, 0.0)])
-    ignored = read_table(spark, work.folder.path, "ignored_readings_live")
-    assert_same_rows(ignored.select("seq", "reason"), [(3, "no_sensor_id")])
+    closed = work.read("celsius_means_live").drop("celsius_sum")
+    assert_same_rows(closed, [("a", 5_000, 2, 15.0), ("a", 10_000, 1, 0.0)])
+    counts = [(5_000, 3), (10_000, 1), (15_000, 1), (20_000, 1), (10**17 + 5_000, 1)]
+    assert_same_rows(means.select("window_end_ms", "reading_count"), counts)
+    assert_same_rows(work.read("ignored_readings").select("seq", "reason"), [(3, "no_sensor_id")])
 
 
 def test_live_early_results_stop_at_the_watermark(spark, feed, work):
     feed.add_readings(("a", 27_500, 10.0), ("a", 29_000, 20.0), ("a", 30_000, 7.0))
     feed.add_readings(("b", 32_500, 1.0), first_seq=4)
-    early = windows.early_window_results(spark, feed.path, work, pace=Pace(True, disorder_ms=1_000))
+    windows.early_window_results(spark, feed.path, work, pace=Pace(True, disorder_ms=1_000))
+    early = work.read("early_means_live")
     assert_same_rows(
-        early.drop("sensor_id"),
+        early.select("window_end_ms", "tick_ms", "reading_count", "avg_temperature", "is_final"),
         [
             (30_000, 28_000, 1, 10.0, False),
             (30_000, 29_000, 1, 10.0, False),
@@ -142,10 +145,16 @@ def test_the_board_shows_zero_for_sensors_without_a_result(spark, feed, work):
 def test_words_of_text_files_count_in_five_windows(spark, tmp_path, work):
     Path(tmp_path, "lines").mkdir()
     Path(tmp_path, "lines", "a.txt").write_bytes(b"a  b a \r\n\xff\n")
-    counts = windows.text_word_count(spark, str(tmp_path / "lines"), work)
+    counts = windows.sliding_word_count(spark, str(tmp_path / "lines"), work)
     expected = [("a", 2), ("", 1), ("b", 1), ("\ufffd", 1)]
     assert_same_rows(counts.select("word", "word_count"), 5 * expected)
 
+    Path(tmp_path, "lines", "b.txt").write_bytes(b"\r\n \t\nb\rb\n")
+    totals = windows.text_word_count(spark, str(tmp_path / "lines"), work)
+    expected = [("a", 10), ("", 10), ("b", 15), ("\ufffd", 5)]
+    assert_same_rows(totals.select("word", "total_count"), expected)
+    assert_same_rows(totals.where("word = 'a'"), [("a", 10, 5, 2)])
+
 
 @pytest.mark.parametrize("level, expected", [("Low", [(1,), (4,)]), ("High", [(2,)])])
 def test_fire_alerts_follow_the_chosen_smoke_level(spark, feed, level, expected):
@@ -161,7 +170,8 @@ def test_switches_can_be_given_as_a_list(spark, feed, work):
     feed.add_readings(("a", 9_999, 1.0), ("a", 10_000, 1.0), first_seq=4)
     passed = alerts.switch_gated_readings(spark, feed.path, work, switches=switches)
     assert_same_rows(passed.select("seq"), [(2,), (4,)])
-    assert remembered(work, "gated_readings", "controls").count() == 2
+    events = spark.read.parquet((work.progress("gated_readings") / "events.parquet").path)
+    assert events.where("last_open_ms IS NOT NULL").count() == 2
 
 
 def test_rules_can_be_given_as_a_list(spark, feed):
@@ -170,7 +180,7 @@ def test_rules_can_be_given_as_a_list(spark, feed):
     assert_same_rows(found.select("seq", "threshold"), [(2, 0.4), (5, 4.0)])
 
 
-def test_live_readings_wait_for_rules_and_old_rules_are_released(spark, feed, work):
+def test_a_late_rule_applies_to_readings_that_came_before_it(spark, feed, work):
     now = 3 * DAY_MS
 
     def add_rules(*rules):
@@ -180,7 +190,6 @@ def test_live_readings_wait_for_rules_and_old_rules_are_released(spark, feed, wo
     feed.add_readings(("a", now - 9_000, 1.0), ("a", now - 8_000, 2.0), ("a", now, 2.5))
     found = alerts.dynamic_threshold_alerts(spark, feed.path, work, pace=LIVE)
     assert_same_rows(found.select("seq", "threshold"), [(2, 1.5)])
-    assert_same_rows(remembered(work, "threshold_alerts", "controls").select("ts_ms"), [(2,)])
 
     add_rules((now - 1, 1.2))
     feed.add_readings(("a", now + 6_000, 2.5), first_seq=4)

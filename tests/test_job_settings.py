@@ -3,13 +3,13 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import mentioned_terms, shard_of
 from gaugeworks.functions.times import HOUR_MS
 from gaugeworks.operators.readings import spread
-from gaugeworks.plans import dashboard, feeds, loads, loads_sql
+from gaugeworks.plans import alerts, feeds, loads, loads_sql, monitoring
 from gaugeworks.sources.inputs import literal_table
 from tests.support.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.support.feeding import Feed, load
@@ -100,8 +100,8 @@ def test_an_update_can_be_confined_to_the_lowest_ids(spark, feed):
 
 
 def test_the_series_table_is_divided_and_explains_its_rejects(spark, tables, work):
-    points = dashboard.series_store_load(spark, tables, work).count()
-    assert dashboard.series_store_load(spark, tables, work).count() == points
+    points = monitoring.series_store_load(spark, tables, work).count()
+    assert monitoring.series_store_load(spark, tables, work).count() == points
     assert list(Path(work.folder.path).glob("series.parquet/*/measurement=*/hour_start_ms=*"))
     inputs = "(FROM db_readings UNION ALL BY NAME SELECT seq FROM pressure_samples)"
     total = run_sql(f"SELECT 1 FROM {inputs} UNION ALL SELECT 1 FROM smoke_samples", tables)
@@ -112,9 +112,36 @@ def test_retention_leaves_no_expired_row_in_the_store(spark, feed, work):
     hour = HOUR_MS * 1000
     times = [0, hour + 6, hour + 7, hour + 8, 2 * hour + 7]
     feed.add("db_readings", [(key, None, time) for key, time in enumerate(times)])
-    dashboard.series_retention(spark, feed.path, work)
-    on_disk = spark.read.parquet((work.folder / "retained_series").path)
+    monitoring.series_retention(spark, feed.path, work)
+    on_disk = spark.read.parquet(work.files("retained_series").root.path)
     assert_same_rows(on_disk.select("reading_id"), [(3,), (4,)])
-    assert dashboard.series_retention(spark, feed.path, work).count() == 2
-    later = dashboard.series_retention(spark, feed.path, work, now_ms=3 * HOUR_MS)
+    assert monitoring.series_retention(spark, feed.path, work).count() == 2
+    later = monitoring.series_retention(spark, feed.path, work, now_ms=3 * HOUR_MS)
     assert_same_rows(later.select("reading_id"), [(4,)])
+
+    feed.add("db_readings", [(5, None, 3 * hour + 7)])
+    for _ in range(2):
+        newest = monitoring.series_retention(spark, feed.path, work)
+        assert_same_rows(newest.select("reading_id"), [(5,)])
+        assert work.files("retained_series").commits.numbers() == [0, 1, 2, 3]
+    assert spark.read.parquet(work.files("retained_series").root.path).count() == 1
+
+
+def test_a_fraction_is_no_digit(spark):
+    found = mentioned_terms(F.lit("sport½ usa٣"), ["sport", "usa"])
+    assert spark.range(1).select(found).first()[0] == ["sport"]
+
+
+def test_redeliveries_are_refused_out_of_order(spark, feed, work):
+    feeds.reading_dedupe(spark, feed.add_readings(("a", 0, 1.0), first_seq=9), work)
+    with pytest.raises(PySparkException, match="lower seq"):
+        feeds.reading_dedupe(spark, feed.add_readings(("a", 0, 1.0), first_seq=1), work)
+
+
+def test_calibrating_again_adds_only_rules_that_changed(spark, feed, work):
+    feed.add_readings(("a", 0, 1.0), ("a", 1, 2.0), ("b", 0, 1.0), ("b", 1, 3.0))
+    for more in ([], [], [("a", 2, 10.0)]):
+        feed.add_readings(*more, first_seq=5)
+        alerts.threshold_calibration(spark, feed.path, work, min_steps=1)
+    rules = work.read("sensor_controls").select("seq", "sensor_id", "threshold")
+    assert_same_rows(rules, [(1, "a", 2.0), (2, "b", 3.0), (3, "a", 5.0)])

@@ -38,6 +38,9 @@ RESUMED = {
     "smoke_alert_publish": "smoke_samples",
     "customer_validate": "topic_records",
     "reading_blocks_unpack": "topic_records",
+    "replica_from_topic": "topic_records",
+    "alert_rule_monitor": "db_readings",
+    "series_retention": "db_readings",
 }
 
 

@@ -70,7 +70,7 @@ def test_timers_and_temperatures_survive_a_stop(spark, feed, work):
     for start in range(0, len(readings), 300):
         feed.add("sensor_readings", readings[start : start + 300])
         so_far = rising_alerts(spark, feed.path, work, pace=Pace(live=True))
-        assert 0 < so_far.count() < len(stepped(readings))
+        assert_same_rows(so_far.select("sensor_id", "alert_ms"), stepped(readings[: start + 300]))
     alerts = rising_alerts(spark, feed.path, work)
     assert_same_rows(alerts.select("sensor_id", "alert_ms"), stepped(readings))
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gaugeworks import Workspace
 from gaugeworks.operators.merges import new_rows, updated_rows
@@ -105,8 +106,8 @@ def test_many_small_writes_leave_few_parts(work, pairs, monkeypatch):
     monkeypatch.setattr("gaugeworks.sources.tables.READER_GRACE_SECONDS", 0)
     table.write(pairs((1, "9")), Batch("load", 9))
     assert_same_rows(table.read(), [(0, "8"), (1, "9"), (2, "6"), (3, "7")])
-    # The first eight writes have become one part, and the last two are parts of their own.
-    assert len(table.commits.numbers()) == 3 and table.superseded() == []
+    # The first nine writes have become one part, and the last is a part of its own.
+    assert len(table.commits.numbers()) == 2 and table.superseded() == []
 
 
 def test_another_session_reads_any_table_by_its_name(spark, feed, work):
@@ -142,3 +143,29 @@ def test_updates_never_insert_and_inserts_never_update(spark, pairs):
     changes = literal_table(spark, rows, "id bigint, value string, n int")
     assert_same_rows(updated_rows(target, changes, ["id"], ["value"], ["n"]), [(1, None)])
     assert_same_rows(new_rows(pairs((2, "x"), (3, "y")), target, ["id"]), [(3, "y")])
+
+
+def test_removed_rows_are_gone_for_readers_and_only_own_files_for_good(spark, work, pairs):
+    def on_disk():
+        return spark.read.parquet(table.root.path).select("id")
+
+    Workspace(spark, work.folder.path).files("log").write(pairs((1, "old"), (2, None)))
+    table = work.files("log")
+    table.write(pairs((3, "old"), (4, "kept")))
+    table.write(pairs((5, "untouched")))
+    for _ in range(2):
+        table.remove(F.col("value") == "old")
+    assert table.commits.numbers() == [0, 1, 2, 3]
+    assert_same_rows(table.read(), [(2, None), (4, "kept"), (5, "untouched")])
+    assert_same_rows(on_disk(), [(1,), (2,), (2,), (4,), (5,)])
+    (left_by_the_earlier_run,) = work.superseded()
+    Path(left_by_the_earlier_run).unlink()
+    assert_same_rows(on_disk(), [(2,), (4,), (5,)])
+
+
+def test_a_stray_value_opens_only_its_own_span(work, pairs):
+    table = work.spanned_table("seen", "id", width=10)
+    table.write(pairs(*((key, None) for key in range(0, 100, 5))), Batch("job", 0))
+    table.write(pairs((96, "of the same batch")), Batch("job", 1))
+    near = table.read_before(Batch("job", 1), near=pairs((1, None), (99, None)))
+    assert_same_rows(near.select("id"), [(0,), (5,), (90,), (95,)])

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from gaugeworks.functions.times import HOUR_MS
 from gaugeworks.plans import payloads, posts, topics
+from gaugeworks.session import settings
 from gaugeworks.sources.folders import Batch
-from gaugeworks.sources.inputs import literal_table, read_topic
+from gaugeworks.sources.inputs import literal_table, read_table, read_topic
 from gaugeworks.sources.kafka import connector_options, from_kafka, subscription, to_kafka
-from gaugeworks.microbatch.consumer import committed_positions
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.support.feeding import load, pieces
 
@@ -51,7 +51,8 @@ def test_a_record_may_ask_for_its_partition(spark, work):
 
 def test_each_group_has_a_position_of_its_own(spark, feed, work):
     def position_of(group):
-        return rows_of(committed_positions(work, group, "text_lines"))
+        received = work.read(f"consumed_by_{group}").groupBy("topic", "partition_no")
+        return rows_of(received.agg(F.count("*"), F.max("record_offset") + 1))
 
     topics.topic_consume(spark, feed.add_values("text_lines", "a", "b"), work, group="early")
     feed.add_values("text_lines", "b", first_offset=1)
@@ -77,8 +78,39 @@ def test_retention_can_differ_per_topic(spark, feed, work):
     for _ in range(2):
         report = topics.topic_retention(spark, feed.path, work, per_topic_ms={"b": HOUR_MS})
         assert_same_rows(report, [("a", 0, 3, 1, 7), ("b", 0, 1, 3, 30)])
-        kept = work.read("retained_log").select("topic", "record_offset")
+        kept = read_table(spark, work.folder.path, "topic_records").select("topic", "record_offset")
         assert_same_rows(kept, [("a", 7), ("a", 29), ("a", 30), ("b", 30)])
+    assert work.copied_records().commits.numbers() == [0]
+
+    feed.add("topic_records", [("a", 0, 31, 31 * HOUR_MS * 1000)])
+    topics.topic_retention(spark, feed.path, work, per_topic_ms={"b": HOUR_MS})
+    consumed = topics.topic_consume(spark, work.folder.path, topic="a")
+    assert_same_rows(consumed.select("record_offset"), [(29,), (30,), (31,)])
+
+
+def test_a_topic_is_purged_in_place_and_its_offsets_go_on(spark, feed, work):
+    def publish(seq, hour):
+        feed.add("sensor_readings", [(seq, "a", 0, 1.0, None, hour * HOUR_MS * 1000)])
+        return topics.topic_publish(spark, feed.path, work.folder.path, partitions=1)
+
+    publish(1, hour=30)
+    publish(2, hour=1)
+    report = topics.topic_retention(spark, work.folder.path, work.folder.path)
+    assert_same_rows(report, [("sensor_readings", 0, 1, 1, 0)])
+    assert_same_rows(publish(3, hour=31).select("seq", "record_offset"), [(1, 0), (3, 2)])
+    consumed = topics.topic_consume(spark, work.folder.path, topic="sensor_readings")
+    assert_same_rows(consumed.select("record_offset"), [(0,), (2,)])
+
+
+def test_a_consumer_whose_position_was_purged_carries_on(spark, feed, work):
+    def received(*alarms, group):
+        feed.add("smoke_samples", [(seq, 7, ts_ms, None, -1) for seq, ts_ms in alarms])
+        job = topics.topic_publish_purge_consume
+        return job(spark, feed.path, work, retention_ms=10, group=group).drop("message")
+
+    assert_same_rows(received((1, 100), (2, 91), (3, 90), group="g"), [(0, 100), (1, 91)])
+    assert_same_rows(received((4, 5), (5, 101), group="g"), [(0, 100), (1, 91), (4, 101)])
+    assert_same_rows(received(group=None), [(0, 100), (4, 101)])
 
 
 def test_versions_of_a_post_share_a_partition_and_others_get_a_reason(spark, feed, work):
@@ -129,3 +161,14 @@ def test_an_address_and_a_seek_become_options_of_the_kafka_connector():
         "assign": '{"t": [0]}',
         "startingOffsets": '{"t": {"0": 15}}',
     }
+
+
+def test_a_publish_to_kafka_is_spread_by_key_and_not_by_partition(spark):
+    headers = StructType.fromDDL("seq bigint")
+    records = spark.range(0, 1_000, 1, 5).selectExpr("id AS seq", "'v' AS record_value")
+    keyed = records.withColumn("record_key", (F.col("seq") % 100).cast("string"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        senders = to_kafka(keyed, 1, headers).select("key", F.spark_partition_id()).distinct()
+        keys, tasks = zip(*rows_of(senders))
+    assert len(keys) == 100 and len(set(tasks)) == 8
+    assert to_kafka(records, 1, headers).rdd.getNumPartitions() == 5
