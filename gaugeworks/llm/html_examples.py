@@ -45,7 +45,7 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".sp
 _FURNITURE_NAMES = frozenset(
     name for part, (_, names) in PARTS.items() if part != "article" for name in names.split()
 )
-_MAIN_MARK = ""
+_MAIN_MARK = "\ue000"
 
 
 class Example(NamedTuple):
@@ -81,13 +81,14 @@ def from_markup(page: str) -> Example | None:
 
 
 def _place(element: Element) -> tuple[Element | None, bool, bool]:
-    """The outermost article around an element, and whether it is in furniture or in a box in that."""
+    """An element's outermost article; whether it is in furniture; whether in a named box within."""
     article, furniture, boxed, named = None, False, False, False
     while element:
         if element.tag == "article":
             article, boxed = element, named
         named |= bool(element.names)
-        furniture |= element.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(element.names)
+        furniture |= element.tag in _FURNITURE_TAGS
+        furniture |= not _FURNITURE_NAMES.isdisjoint(element.names)
         element = element.parent
     return article, furniture, boxed
 
@@ -98,10 +99,11 @@ class Layouts:
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._random = random.Random(seed)
         self._paragraphs = paragraphs
-        self._semantic = self._named = True
+        self._semantic = self._named = self._tabular = False
 
     def example(self) -> Example:
         self._semantic, self._named = self._chance(0.5), self._chance(0.8)
+        self._tabular = not self._semantic and self._chance(0.2)
         above = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         beside = self._some(self._sidebar, self._advert, self._form)
         under = self._some(self._sharing, self._sidebar, self._comments, self._form, self._advert)
@@ -194,19 +196,23 @@ class Layouts:
             classes.append(self._random.choice(names.split()))
             # As in "main-menu" or "post-comments".
             classes += [self._random.choice(PARTS["article"][1].split())] * self._chance(0.15)
-        return f'<{tag} class="{"-".join(classes)}">{content}</{tag}>'
+        frame = '<{0} class="{1}">{2}</{0}>'
+        if self._tabular:
+            tag, frame = "td", f"<table><tr>{frame}</tr></table>" if self._chance(0.7) else frame
+        return frame.format(tag, "-".join(classes), content)
 
     def _wrapped(self, content: str, semantic_tag: str = "div") -> str:
         if self._chance(0.55):
             return content
-        if not self._semantic and self._chance(0.15):
+        if self._tabular:
             return f"<table><tr><td>{content}</td></tr></table>"
         tag = semantic_tag if self._semantic else "div"
         name = self._random.choice([self._meaningless_name(), "", "content", "main"])
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _links(self, part: str, words: int) -> str:
-        item, frame = self._random.choice([("<li>{}</li>", "<ul>{}</ul>"), ("{} ", "{}")])
+        in_line = self._random.choice(["{} ", "{} | "]), "{}"
+        item, frame = self._random.choice([("<li>{}</li>", "<ul>{}</ul>"), in_line])
         link = item.format('<a href="#">{}</a>')
         return frame.format(self._several(lambda: link.format(self._phrase(part, words)), 7))
 
@@ -222,7 +228,9 @@ class Layouts:
         return html.escape(self._paragraph()) + link
 
     def _phrase(self, part: str, words: int) -> str:
-        return self._random.choice(_STOCK_PHRASES[part]) if self._chance(0.3) else self._words(words)
+        if self._chance(0.3):
+            return self._random.choice(_STOCK_PHRASES[part])
+        return self._words(words)
 
     def _words(self, most: int) -> str:
         return html.escape(" ".join(self._paragraph().split()[: self._random.randint(1, most)]))
