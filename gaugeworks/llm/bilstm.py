@@ -48,7 +48,8 @@ class Reading:
             if before:
                 cells[:, step] += keeping[:, step] * cells[:, before]
             states[:, step] = showing[:, step] * np.tanh(cells[:, step])
-        self.logits = self._in_given_order(states @ weights["output"])[:, 0] + weights["output_bias"]
+        outputs = self._in_given_order(states @ weights["output"])
+        self.logits = outputs[:, 0] + weights["output_bias"]
 
     def gradients(self, by_logit: np.ndarray) -> tuple[Weights, np.ndarray]:
         """Back-propagation through time: the gradients of the weights, and of the input vectors."""

@@ -20,14 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.arrays import (
-    HashIndex,
-    group_offsets,
-    owners,
-    owners_at,
-    ranges,
-    sorted_groups,
-)
+from gaugeworks.llm.arrays import HashIndex, group_offsets, owners, owners_at, ranges, sorted_groups
 from gaugeworks.llm.tasks import sum_over, text_of, unused_name, with_computed
 from gaugeworks.llm.words import Words, normalised, window_hashes
 from gaugeworks.session import stable_copy
@@ -85,10 +78,11 @@ def find_contamination(
     and ``start`` and ``end`` count the remaining words from 0.
 
     Null and empty texts, and items shorter than a seed, match nothing; so an empty table on either
-    side gives no rows. A repeated document is reported each time, a repeated item once. Ids are only
-    carried along, null or not. Other columns are ignored.
+    side gives no rows. A repeated document is reported each time, a repeated item once. Ids are
+    only carried along, null or not. Other columns are ignored.
     """
-    matched = _with_matches(docs.select("doc_id", "text"), benchmark, "found", matching, shard_bytes)
+    texts = docs.select("doc_id", "text")
+    matched = _with_matches(texts, benchmark, "found", matching, shard_bytes)
     return matched.select("doc_id", F.inline("found"))
 
 
@@ -184,8 +178,9 @@ class _SeedIndex:
 
         row, item = owners_at(words.offsets, places), owners_at(self._offsets, in_item)
         reach = 1 + MATCH // -GAP
-        start = np.maximum(places - reach * (in_item - self._offsets[item]), words.offsets[row])
-        end = np.minimum(places + reach * (self._offsets[item + 1] - in_item), words.offsets[row + 1])
+        before, after = in_item - self._offsets[item], self._offsets[item + 1] - in_item
+        start = np.maximum(places - reach * before, words.offsets[row])
+        end = np.minimum(places + reach * after, words.offsets[row + 1])
         order = np.lexsort((start, item, row))
         row, item, start, end = (column[order] for column in (row, item, start, end))
         apart = owners(group_offsets(row, item)) * (len(hashes) + 1)

@@ -11,7 +11,7 @@ from gaugeworks.llm.arrays import Lockstep
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """``transition[i, j]`` leads from state i to j; ``emission[i, s]`` gives symbol s in state i."""
+    """``transition[i, j]`` leads from state i to j; ``emission[i, s]`` is for symbol s in i."""
 
     start: np.ndarray
     transition: np.ndarray

@@ -44,7 +44,7 @@ _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``names`` are the words in its class, id and role; ``prose`` counts its unlinked characters."""
+    """``names`` are the words in its class, id and role; ``prose`` counts unlinked characters."""
 
     tag: str
     names: tuple[str, ...]
@@ -65,7 +65,7 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(page: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space as single spaces."""
+    """The visible blocks in page order, with references decoded and white space collapsed."""
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -97,7 +97,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         if not self._current.hidden:
             if "&" in text:
-                text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self._pieces.append(text)
             self._linked += len(text.strip()) if self._in_link else 0
 
@@ -156,4 +156,5 @@ def _described(attributes: str) -> tuple[tuple[str, ...], bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)
     names = dict.fromkeys(part.lower() for part in _NAME_PART.findall(naming))
-    return tuple(names), "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    return tuple(names), hidden

@@ -108,16 +108,17 @@ class BlockLabeller:
 
 
 def train(pages: DataFrame, training: Training = Training()) -> BlockLabeller:
-    """Learn from a sample of the distinct ``html``, or from generated pages alone if there is none."""
+    """Learn from a sample of the distinct ``html``; without any, from generated pages alone."""
     small = pages.select(text_of("html")).where(
         F.octet_length("html").between(1, training.max_page_bytes)
     )
     # Choosing among hashes first keeps the candidates of all tasks from meeting as whole pages.
     lot = F.xxhash64("html").alias("lot")
     lots = small.select(lot).distinct().orderBy("lot").limit(training.sample_pages).collect()
-    sample = small.where(lot.isin([row.lot for row in lots])).distinct().limit(training.sample_pages)
+    sample = small.where(lot.isin([row.lot for row in lots])).distinct()
+    collected = sample.limit(training.sample_pages).collect()
 
-    found = (from_markup(page) for (page,) in sorted(sample.collect()))
+    found = (from_markup(page) for (page,) in sorted(collected))
     examples = [example for example in found if example]
     paragraphs = [block.text[:1000] for example in examples for block in compress(*example)]
     layouts = Layouts(paragraphs, training.seed)
@@ -136,7 +137,8 @@ def fit(examples: Sequence[Example], training: Training = Training()) -> BlockLa
 
     shuffled, batches = random.permutation(len(examples)), []
     for first in range(0, len(examples), training.batch_pages):
-        pages, labels = zip(*(examples[at] for at in shuffled[first : first + training.batch_pages]))
+        chosen = shuffled[first : first + training.batch_pages]
+        pages, labels = zip(*(examples[at] for at in chosen))
         batches.append((_Batch(pages, path_features), np.array([*chain(*labels)], float)))
 
     optimiser, steps = Adam(weights), training.epochs * len(batches)
@@ -200,7 +202,7 @@ def _paths(page: Sequence[Block], known: Mapping[str, int]) -> Iterator[frozense
 
 
 def _measures(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
-    """Size, links, punctuation, moves through the tree, and the nearest elements' share of prose."""
+    """Size, links, punctuation, moves through the tree, and near elements' share of prose."""
     prose = 1 + sum(len(block.text) * (1 - block.linked_share) for block in page)
     for block, following in zip(page, [*page[1:], None]):
         parent = block.element.parent or block.element

@@ -154,7 +154,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Texts as symbols, and the sum of their log counts with all ``rare`` tokens taken as unseen."""
+    """Texts as symbols, and the sum of their log counts as if no ``rare`` token were known."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batch: pa.Array) -> list:

@@ -9,8 +9,10 @@ windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
     QUALIFY count(*) OVER ahead = 13),
-repeats AS (SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
-covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place, true AS cut FROM repeats)
+repeats AS (
+    SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
+covered AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place, true AS cut FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(cut) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (cut IS NULL), '')) AS kept_sha256
 FROM (SELECT doc_id FROM documents) LEFT JOIN words USING (doc_id)

@@ -56,9 +56,9 @@ def remove_repeats(
     ``removed`` (the cut ranges as start and end, in words from 0) and ``kept_text`` (the other
     words, joined by one space), replacing columns of these names.
 
-    A null or empty text has no words. Rows with equal ``doc_id`` don't cut each other, and rows with
-    a null one neither cut nor are cut. A task needs about 25 times ``block_bytes`` of memory; raise
-    it with the corpus, so that a block still has several fingerprints for each bucket.
+    A null or empty text has no words. Rows with equal ``doc_id`` don't cut each other, and rows
+    with a null one neither cut nor are cut. A task needs about 25 times ``block_bytes`` of memory;
+    raise it with the corpus, so that a block still has several fingerprints for each bucket.
     """
     if min(min_words, first_length) < 1:
         raise ValueError("a window has at least one word")

@@ -67,7 +67,8 @@ class Evidence:
         hashes, offsets = _features(texts)
         features = known.find(hashes)
         found = np.flatnonzero(features >= 0)
-        pairs, counts = np.unique(owners_at(offsets, found) << 32 | features[found], return_counts=True)
+        text_and_feature = owners_at(offsets, found) << 32 | features[found]
+        pairs, counts = np.unique(text_and_feature, return_counts=True)
         rows = np.searchsorted(pairs >> 32, np.arange(len(offsets)))
         return cls(pairs & 0xFFFFFFFF, counts, rows, np.diff(offsets) // len(_STEM_BYTES))
 
@@ -120,7 +121,7 @@ def train(
 
         def counted(texts: pa.Array) -> list:
             found = Evidence.of(texts, index)
-            lists = (list_column(values, found.offsets) for values in (found.features, found.counts))
+            lists = (list_column(each, found.offsets) for each in (found.features, found.counts))
             return [*lists, found.words]
 
         fields = "features array<int>, counts array<int>, words long"
@@ -140,7 +141,9 @@ def score_toxicity(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame
     column ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
-    return with_computed(docs, text_of(), lambda texts: [shared.value.scores(texts)], "score double")
+    return with_computed(
+        docs, text_of(), lambda texts: [shared.value.scores(texts)], "score double"
+    )
 
 
 def non_negative_risk(
@@ -153,7 +156,8 @@ def non_negative_risk(
     """
     toxic_share, mixed_share = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
     clean_share, score = mixed_share - toxic_share, sigmoid(logits)
-    toxic_risk, clean_risk, slope = toxic_share @ (1 - score), clean_share @ score, score * (1 - score)
+    toxic_risk, clean_risk = toxic_share @ (1 - score), clean_share @ score
+    slope = score * (1 - score)
     if clean_risk < 0:
         return toxic_risk, -clean_share * slope
     return toxic_risk + clean_risk, (clean_share - toxic_share) * slope
