@@ -30,7 +30,7 @@ from gaugeworks.llm.arrays import (
     row_sums,
 )
 from gaugeworks.llm.hmm import HiddenMarkovModel
-from gaugeworks.llm.tasks import map_slices, sum_over, text_of, with_computed
+from gaugeworks.llm.tasks import drawn, map_slices, sum_over, text_of, with_computed
 from gaugeworks.llm.words import blank_separated
 from gaugeworks.session import stable_copy
 from gaugeworks.sources.scratch import Scratch
@@ -217,8 +217,8 @@ def _expected_counts(encoded: DataFrame, model: HiddenMarkovModel, longest: int)
 def _warmed_up(encoded: DataFrame, weights: np.ndarray, training: Training) -> HiddenMarkovModel:
     """States need many iterations to grow apart from a random start, but only little text."""
     opening = F.substring("symbols", 1, training.sequence_tokens * _SYMBOL.itemsize)
-    sample = encoded.select(opening.alias("symbols")).orderBy(F.xxhash64("symbols"))
-    sequences = _sequences(sample.limit(training.warm_up_sequences).toArrow()["symbols"])
+    sample = drawn(encoded.select(opening.alias("symbols")), training.warm_up_sequences)
+    sequences = _sequences(sample.toArrow()["symbols"])
     model = HiddenMarkovModel.random(training.states, weights, training.seed)
     for _ in range(training.warm_up_iterations):
         counts = np.zeros(model.counts_shape)

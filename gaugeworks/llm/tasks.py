@@ -24,6 +24,7 @@ from gaugeworks.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 20
 _SUMS_PER_ROW = 16
+_MAX_FILTER_BITS = 1 << 29
 
 
 def text_of(name: str = "text") -> Column:
@@ -120,6 +121,41 @@ def sum_over(
     return total.ravel()[:size].reshape(shape)
 
 
+def drawn(rows: DataFrame, limit: int, expected: int | None = None) -> DataFrame:
+    """At most ``limit`` distinct rows, chosen by their hashes, so the same ones in every run.
+
+    The ``expected`` number of rows, by default their count, tells how many can be passed over
+    unseen; only a few times ``limit`` are shuffled, however many tasks there are.
+    """
+    one_in = max(1, (rows.count() if expected is None else expected) // (4 * limit))
+    lot = F.xxhash64(*rows.columns)
+    return rows.where(F.pmod(lot, F.lit(one_in)) == 0).distinct().orderBy(lot).limit(limit)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is wanted and about 6% of the others, found without shuffling them.
+
+    It goes before a join that few of the rows survive. The keys are counted first: if their bitmap
+    would exceed 64 MB, nothing is broadcast and the join gets all rows.
+    """
+    bits = 64 * (wanted.count() // 4 + 1)
+    if bits > _MAX_FILTER_BITS:
+        return rows
+    bit = F.pmod(F.xxhash64(key), F.lit(bits))
+    words = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6))
+    places, masks = words.agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow().columns
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[places.to_numpy()] = masks.to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def is_set(batch: pa.Array) -> list[np.ndarray]:
+        numbers = batch.to_numpy()
+        return [(shared.value[numbers >> 6] >> (numbers & 63)) & 1 == 1]
+
+    passes = unused_name(rows, "passes")
+    return with_computed(rows, bit, is_set, f"{passes} boolean").where(passes).drop(passes)
+
+
 @lru_cache(maxsize=1)
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless ``--py-files`` already has."""

@@ -30,7 +30,7 @@ from gaugeworks.llm.arrays import (
     sorted_groups,
 )
 from gaugeworks.llm.descent import Adam, Weights, sigmoid
-from gaugeworks.llm.tasks import map_slices, text_of, with_computed
+from gaugeworks.llm.tasks import drawn, map_slices, text_of, with_computed
 from gaugeworks.llm.words import normalised
 from gaugeworks.sources.scratch import Scratch
 
@@ -194,16 +194,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
-    """The documents with the least hashes of their ids. The limits bound what is broadcast."""
+    """The texts of two draws of ids, whose limits bound what is broadcast."""
     ids = docs.select("doc_id").dropna()
-
-    def drawn(ids: DataFrame, limit: int, positive: bool) -> DataFrame:
-        first = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        return first.withColumn("positive", F.lit(positive))
-
-    positives = drawn(ids.join(confirmed, "doc_id", "left_semi"), training.max_positives, True)
+    positives = drawn(ids.join(confirmed, "doc_id", "left_semi"), training.max_positives)
     roles = (
-        positives.union(drawn(ids, training.max_unlabelled, False))
+        positives.withColumn("positive", F.lit(True))
+        .union(drawn(ids, training.max_unlabelled).withColumn("positive", F.lit(False)))
         .groupBy("doc_id")
         .agg(F.max("positive").alias("positive"), (~F.min("positive")).alias("unlabelled"))
     )
