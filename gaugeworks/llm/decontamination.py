@@ -6,24 +6,25 @@ frequencies make it unlikely to arise by chance and few items share it. How ofte
 occurs plays no part, so an item that leaked into millions of documents is still found in them all.
 
 The items are broadcast in shards of checked size, and each shard takes two scans of the corpus:
-one to count words, one to join and align. No document is shuffled.
+one to count words, one to join and align. Finding the items shuffles no document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.arrays import HashIndex, group_offsets, owners, owners_at, ranges, sorted_groups
 from gaugeworks.llm.tasks import sum_over, text_of, unused_name, with_computed
 from gaugeworks.llm.words import Words, normalised, window_hashes
-from gaugeworks.session import stable_copy
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 SHARD_BYTES = 16 << 20
@@ -81,9 +82,7 @@ def find_contamination(
     side gives no rows. A repeated document is reported each time, a repeated item once. Ids are
     only carried along, null or not. Other columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
-    matched = _with_matches(texts, benchmark, "found", matching, shard_bytes)
-    return matched.select("doc_id", F.inline("found"))
+    return _matches(docs, list(_indexes(docs, benchmark, matching, shard_bytes)))
 
 
 def decontaminate(
@@ -93,9 +92,15 @@ def decontaminate(
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds no item."""
+    indexes = list(_indexes(docs, benchmark, matching, shard_bytes))
     found = unused_name(docs, "found")
-    matched = _with_matches(docs, benchmark, found, matching, shard_bytes)
-    return matched.where(F.size(found) == 0).drop(found)
+    if len(indexes) == 1:
+        return _with_matches(docs, *indexes, found).where(F.size(found) == 0).drop(found)
+    # A task holds only one shard, so the verdicts of several have to be joined to the rows.
+    digest = F.sha2("text", 256)
+    leaked = _matches(docs.select(digest.alias("doc_id"), "text"), indexes)
+    leaked = leaked.select(F.col("doc_id").alias(found)).distinct()
+    return docs.join(leaked, digest == F.col(found), "left_anti")
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
@@ -190,29 +195,30 @@ class _SeedIndex:
         return zip(*(column.tolist() for column in merged))
 
 
-def _with_matches(
-    docs: DataFrame, benchmark: DataFrame, name: str, matching: Matching, shard_bytes: int
-) -> DataFrame:
-    """Add a column with each row's matches. Tasks hold the index of only one shard at a time."""
-    matched = docs.withColumn(name, F.array().cast(_MATCHES))
-    more = unused_name(matched, "more")
+def _indexes(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, shard_bytes: int
+) -> Iterator[Broadcast[_SeedIndex]]:
     items = benchmark.select(F.col("item_id").cast("long"), text_of()).where("text != ''")
-    for number, shard in enumerate(_shards(items.distinct(), shard_bytes)):
+    for shard in _shards(items.distinct(), shard_bytes):
         words = normalised(shard["text"].combine_chunks())
         frequencies = _corpus_frequencies(docs, words.hashes())
         index = _SeedIndex(shard["item_id"].to_pylist(), words, frequencies, matching)
-        matched = _with_index_matches(stable_copy(matched) if number else matched, index, more)
-        matched = matched.withColumn(name, F.concat(name, more)).drop(more)
-    return matched
+        yield docs.sparkSession.sparkContext.broadcast(index)
 
 
-def _with_index_matches(docs: DataFrame, index: _SeedIndex, name: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _with_matches(docs: DataFrame, index: Broadcast[_SeedIndex], name: str) -> DataFrame:
     return with_computed(
-        docs, text_of(), lambda texts: [shared.value.matches(texts)], f"{name} {_MATCHES}"
+        docs, text_of(), lambda texts: [index.value.matches(texts)], f"{name} {_MATCHES}"
     )
 
 
+def _matches(docs: DataFrame, indexes: list[Broadcast[_SeedIndex]]) -> DataFrame:
+    texts = docs.select("doc_id", "text")
+    none = texts.limit(0).withColumn("found", F.array().cast(_MATCHES))
+    by_shard = (_with_matches(texts, index, "found") for index in indexes)
+    return reduce(DataFrame.union, by_shard, none).select("doc_id", F.inline("found"))
+
+
 def _shards(items: DataFrame, limit: int, depth: int = 0) -> Iterator[pa.Table]:
     """The items in parts of at most ``limit`` bytes, or of one item; each is measured first."""
     rows, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 16)).first()
