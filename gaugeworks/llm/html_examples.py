@@ -41,6 +41,14 @@ _STOCK_PHRASES = {
     "form": ("Subscribe to our newsletter", "Search", "Your email", "Sign up"),
     "comments": ("Comments", "Reply", "Leave a comment", "wrote:", "says:"),
 }
+# Ways in which a passage is set off within an article.
+_FRAMES = (
+    "<blockquote>{}</blockquote>",
+    "<blockquote><p>{}</p></blockquote>",
+    "<dl><dd>{}</dd></dl>",
+    "<figure><figcaption>{}</figcaption></figure>",
+    "<pre>{}</pre>",
+)
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     name for part, (_, names) in PARTS.items() if part != "article" for name in names.split()
@@ -107,7 +115,8 @@ class Layouts:
         above = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         beside = self._some(self._sidebar, self._advert, self._form)
         under = self._some(self._sharing, self._sidebar, self._comments, self._form, self._advert)
-        middle = [self._wrapped(self._article() + under, "main"), beside]
+        article = "" if self._named and self._chance(0.06) else self._article()
+        middle = [self._wrapped(article + under, "main"), beside]
         self._random.shuffle(middle)
         below = self._some(self._footer, share=0.9) + self._some(self._notice, share=0.2)
         blocks = leaf_blocks(self._wrapped(above + self._wrapped("".join(middle)) + below))
@@ -124,23 +133,29 @@ class Layouts:
         parts = [self._main(tag, self._prose())]
         for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 8, 12])):
             parts.append(self._inset() if self._chance(0.3) else self._main(tag, self._prose()))
+        if self._chance(0.08):
+            parts = [_MAIN_MARK, self._several(lambda: f"{self._prose()}<br>")]
         body = self._wrapped("".join(parts), self._random.choice(["div", "section"]))
-        return self._part("article", heading * self._chance(0.85) + body)
+        content = heading * self._chance(0.85) + body
+        return content if self._named and self._chance(0.08) else self._part("article", content)
 
     def _inset(self) -> str:
         """Something other than a paragraph within an article, which may or may not belong to it."""
-        match self._random.randrange(8):
+        match self._random.randrange(10):
             case 0 | 1:
-                return self._main(self._random.choice(["h2", "h3", "h4"]), self._words(8))
+                return self._main(f"h{self._random.randint(2, 5)}", self._words(8))
             case 2:
                 tag = self._random.choice(["ul", "ol"])
                 return f"<{tag}>{self._several(lambda: self._main('li', self._words(30)))}</{tag}>"
             case 3:
                 cells = self._several(lambda: self._main("td", self._words(30)))
                 return f"<table><tr>{cells}</table>"
-            case 4:
-                quoted = self._random.choice(["", "<p>"]) + _MAIN_MARK + self._prose()
-                return "<{0}>{1}</{0}>".format(self._random.choice(["blockquote", "pre"]), quoted)
+            case 4 | 5:
+                return self._random.choice(_FRAMES).format(_MAIN_MARK + self._prose())
+            case 6:
+                paragraphs = self._several(lambda: self._main("p", self._prose()), 3)
+                tag = "section" if self._semantic else "div"
+                return f"<{tag}>{self._main('h2', self._words(8))}{paragraphs}</{tag}>"
         recognisable = [self._sharing]
         recognisable += [self._sidebar, self._form] * (self._named or self._semantic)
         recognisable += [self._advert, self._advert, self._notice, self._comments] * self._named
@@ -153,16 +168,15 @@ class Layouts:
         return self._part("sharing", self._links("sharing", 2))
 
     def _header(self) -> str:
-        title = "<{0}>{1}</{0}>".format(self._random.choice(["div", "h1", "p"]), self._words(4))
+        title = "<{0}>{1}</{0}>".format(self._random.choice(["div", "h1", "h2"]), self._words(4))
         return self._part("header", title + self._some(self._menu, self._line, self._form))
 
     def _footer(self) -> str:
         return self._part("footer", self._some(self._menu) + self._line("footer"))
 
     def _sidebar(self) -> str:
-        title = f"<h3>{self._phrase('sidebar', 3)}</h3>" * self._chance(0.6)
         boxes = self._some(lambda: self._links("sidebar", 8), self._line, share=0.7)
-        return self._part("sidebar", title + boxes)
+        return self._part("sidebar", self._title("sidebar") + boxes)
 
     def _notice(self) -> str:
         button = f"<button>{self._words(2)}</button>" * self._chance(0.5)
@@ -185,12 +199,13 @@ class Layouts:
             author = f'<div><a href="#">{self._words(2)}</a> {self._phrase("comments", 2)}</div>'
             return f"<{tag}{name}>{author * signed}<p>{self._prose()}</p></{tag}>"
 
-        title = f"<h3>{self._phrase('comments', 2)}</h3>" * self._chance(0.6)
-        return self._part("comments", title + self._several(comment))
+        return self._part("comments", self._title("comments") + self._several(comment))
 
     def _part(self, part: str, content: str) -> str:
         semantic_tag, names = PARTS[part]
-        tag = semantic_tag if self._semantic else "div"
+        if part == "article" and self._chance(0.25):
+            semantic_tag = "main"
+        tag = semantic_tag if self._semantic and self._chance(0.9) else "div"
         classes = [self._meaningless_name()] * self._chance(0.4)
         if self._named and (tag in ("div", "section") or self._chance(0.4)):
             classes.append(self._random.choice(names.split()))
@@ -220,8 +235,16 @@ class Layouts:
         return f"<{tag}>{_MAIN_MARK}{content}</{tag}>"
 
     def _line(self, part: str = "sidebar") -> str:
-        frame = self._random.choice(["{}", "<p>{}</p>", "<div>{}</div>"])
-        return frame.format(self._phrase(part, 60 if self._named else 15))
+        """Furniture uses the tags of articles too, so that no tag alone passes for main text."""
+        frames = ["{}", "<p>{}</p>", "<div>{}</div>"]
+        if self._named and self._chance(0.2):
+            frames = [*_FRAMES, "<h2>{}</h2>", "<ol><li>{}</ol>", "<section><p>{}</section>"]
+        sign = "© " if part == "footer" and self._chance(0.4) else ""
+        return self._random.choice(frames).format(sign + self._phrase(part, 15 + 45 * self._named))
+
+    def _title(self, part: str) -> str:
+        title = "<h{0}>{1}</h{0}>".format(self._random.randint(2, 5), self._phrase(part, 3))
+        return title * self._chance(0.6)
 
     def _prose(self) -> str:
         link = f' <a href="#">{self._words(3)}</a> {self._words(9)}.' * self._chance(0.15)

@@ -24,10 +24,10 @@ from gaugeworks.llm.arrays import offsets_of, owners, row_sums
 from gaugeworks.llm.descent import Adam, Weights, sigmoid
 from gaugeworks.llm.html_blocks import Block, Element, leaf_blocks
 from gaugeworks.llm.html_examples import Example, Layouts, from_markup
-from gaugeworks.llm.tasks import text_of, with_computed
+from gaugeworks.llm.tasks import drawn, text_of, with_computed
 from gaugeworks.llm.words import normalised
 
-_PATH_SIZE, _WORD_SIZE, _MEASURES = 16, 4, 10
+_PATH_SIZE, _WORD_SIZE, _MEASURES = 16, 4, 11
 _WORD_BUCKETS = 4096
 # Vectors of rare names and words shrink towards 0, so that they aren't learnt by heart.
 _DECAY = {"path": 1e-5, "word": 1e-4}
@@ -43,7 +43,7 @@ class Training:
 
     sample_pages: int = 200
     max_page_bytes: int = 1 << 18
-    layouts: int = 1600
+    layouts: int = 2000
     hidden: int = 16
     epochs: int = 6
     batch_pages: int = 32
@@ -112,13 +112,8 @@ def train(pages: DataFrame, training: Training = Training()) -> BlockLabeller:
     small = pages.select(text_of("html")).where(
         F.octet_length("html").between(1, training.max_page_bytes)
     )
-    # Choosing among hashes first keeps the candidates of all tasks from meeting as whole pages.
-    lot = F.xxhash64("html").alias("lot")
-    lots = small.select(lot).distinct().orderBy("lot").limit(training.sample_pages).collect()
-    sample = small.where(lot.isin([row.lot for row in lots])).distinct()
-    collected = sample.limit(training.sample_pages).collect()
-
-    found = (from_markup(page) for (page,) in sorted(collected))
+    sample = drawn(small, training.sample_pages, expected=pages.count()).collect()
+    found = (from_markup(page) for (page,) in sample)
     examples = [example for example in found if example]
     paragraphs = [block.text[:1000] for example in examples for block in compress(*example)]
     layouts = Layouts(paragraphs, training.seed)
@@ -191,10 +186,16 @@ def _all_features(page: Sequence[Block]) -> set[str]:
 
 
 def _paths(page: Sequence[Block], known: Mapping[str, int]) -> Iterator[frozenset[int]]:
-    """The numbers of the known features on each block's path."""
+    """The numbers of the known features on each block's path.
+
+    A wrapper of the whole page is left out, as its names may describe any part ("has-sidebar").
+    """
+    forks = [block.element.depth - block.entered for block in page[1:]]
+    wrappers = min(forks) if len(forks) > 3 else 0
     paths: dict[Element | None, frozenset[int]] = {None: frozenset()}
     for element in _ancestry(page):
-        own = [known[name] for name in _own_features(element) if name in known]
+        is_wrapper = element.depth <= wrappers and element.tag in ("div", "form")
+        own = [known[name] for name in _own_features(element) if name in known and not is_wrapper]
         paths[element] = paths[element.parent].union(own)
     for block in page:
         leaf = known.get(_leaf_feature(block.element))
@@ -210,6 +211,7 @@ def _measures(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             min(log1p(len(block.text)), 7) / 2 - 2,
             block.linked_share,
             block.text[-1:] in ".!?。",
+            "©" in block.text,
             min(block.left, 4) / 2,
             min(block.entered, 4) / 2,
             min(following.left if following else block.element.depth, 4) / 2,

@@ -34,6 +34,8 @@ PAGES = {
         <footer>Filed under boats</footer><div class="comments"><p>{OTHER}</p></div></article>""",
     "line breaks": f"""<div class="nav">{MENU}</div><div id="content"><h1>{TITLE}</h1>
         {FIRST}<br><br>{SECOND}</div><div class="footer">{OTHER}</div>""",
+    "wrapped": f"""<form><div class="has-sidebar"><nav>{MENU}</nav><main><h1>{TITLE}</h1>
+        <section><p>{FIRST}</section><section><p>{SECOND}</section></main><aside>{OTHER}</aside>""",
     "nothing else": f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>",
 }
 
