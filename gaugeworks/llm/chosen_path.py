@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.arrays import GOLDEN, group_offsets, mix
 from gaugeworks.llm.components import local_roots
+from gaugeworks.llm.tasks import probably_among
 from gaugeworks.sources.scratch import Scratch
 
 SAMPLES = 128
@@ -95,16 +96,16 @@ def candidate_groups(sets: DataFrame, search: PathSearch, scratch: Scratch) -> D
             for runs in count(1)
             if search.recall_after(depths + runs * [expected]) >= search.recall
         )
-        levels = list(_descend(sets, range(len(depths), len(depths) + more), search, scratch))
-        groups = scratch.keep(_groups(reduce(DataFrame.union, levels), search), "groups")
-        depths += more * [len(levels)]
+        leaves, reached = _descend(sets, range(len(depths), len(depths) + more), search, scratch)
+        groups = scratch.keep(_groups(leaves, search), "groups")
+        depths += reached
     return groups
 
 
 def _descend(
     sets: DataFrame, runs: range, search: PathSearch, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """For each depth, the members of the buckets that are not split further."""
+) -> tuple[DataFrame, list[int]]:
+    """The members of the buckets that are not split further, and how deep each run went."""
     roots = F.transform(
         F.sequence(F.lit(runs[0]), F.lit(runs[-1])),
         lambda run: F.struct(
@@ -114,24 +115,28 @@ def _descend(
         ),
     )
     active = sets.select("set_id", "tokens", "sketch", roots.alias("buckets"))
+    leaves, open_runs, reached = [], runs, {}
     for depth in range(MAX_DEPTH):
-        placed = _split(active, depth, search).join(active.drop("buckets"), "set_id")
-        placed = scratch.keep(placed)
-        yield placed.select("set_id", "sketch", F.inline("buckets")).where("final")
+        reached |= dict.fromkeys(open_runs, depth + 1)
+        placed = _split(active, depth, search, scratch)
+        members = placed.select("set_id", "sketch", F.inline("buckets"))
+        leaves.append(members.where("final"))
+        open_runs = members.where("NOT final").agg(F.collect_set("run")).first()[0]
+        if not open_runs:
+            break
         open_buckets = F.filter("buckets", lambda bucket: ~bucket["final"])
         active = placed.where("goes_on").drop("goes_on").withColumn("buckets", open_buckets)
-        if active.isEmpty():
-            return
+    return reduce(DataFrame.union, leaves), list(reached.values())
 
 
-def _split(active: DataFrame, depth: int, search: PathSearch) -> DataFrame:
-    """Each set's child buckets, without those in which it is alone."""
+def _children(active: DataFrame, depth: int, search: PathSearch) -> DataFrame:
+    """For each set and each of its buckets, the child that it goes to in every draw."""
     sure_draws, extra_draw = divmod(1 / search.threshold, 1)
     lucky = F.pmod("path", 1 << 20) < extra_draw * (1 << 20)
     draws = F.sequence(F.lit(1), int(sure_draws) + lucky.cast("int"))
     first_slot = F.pmod(F.col("run") + depth, MAX_DEPTH) * _SLOTS_PER_DEPTH
     slot = first_slot + F.pmod(F.shiftright("path", 20) + F.col("draw"), _SLOTS_PER_DEPTH)
-    children = (
+    return (
         active.select("set_id", "tokens", F.inline("buckets"))
         .withColumn("draw", F.explode(draws))
         .select(
@@ -141,9 +146,16 @@ def _split(active: DataFrame, depth: int, search: PathSearch) -> DataFrame:
             F.xxhash64("path", slot, F.get("tokens", slot.cast("int"))).alias("path"),
         )
     )
+
+
+def _split(active: DataFrame, depth: int, search: PathSearch, scratch: Scratch) -> DataFrame:
+    """The sets with their child buckets, leaving out those in which they are alone."""
+    children, samples = _children(active, depth, search), active.drop("buckets")
     sizes = children.groupBy("path").agg(
         F.count("*").alias("members"), F.min("set_id").alias("anchor")
     )
+    # Joined as a table, and not straight from the aggregate, a hot path can be split by Spark.
+    sizes = scratch.keep(sizes.where("members > 1"))
     # The share of the parent's pairs that stayed together estimates its mean similarity.
     similarity = F.coalesce((F.col("members") / F.col("parent_members")) ** 2, F.lit(0.0))
     final = (
@@ -152,11 +164,18 @@ def _split(active: DataFrame, depth: int, search: PathSearch) -> DataFrame:
         | F.lit(depth == MAX_DEPTH - 1)
     )
     bucket = F.struct("run", "path", "members", "anchor", final.alias("final"))
-    return (
-        children.join(sizes.where("members > 1"), "path")
+    # The first split leaves most sets alone in every bucket; they are kept out of its joins.
+    if depth == 0:
+        children = probably_among(children, sizes, "path")
+    moved = (
+        children.join(sizes, "path")
         .groupBy("set_id")
         .agg(F.collect_list(bucket).alias("buckets"), F.bool_or(~final).alias("goes_on"))
     )
+    if depth == 0:
+        moved = scratch.keep(moved)
+        samples = probably_among(samples, moved, "set_id")
+    return scratch.keep(moved.join(samples, "set_id"))
 
 
 def _groups(leaves: DataFrame, search: PathSearch) -> DataFrame:

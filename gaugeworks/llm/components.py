@@ -28,7 +28,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.keep(edges.distinct())
     while not _are_stars(edges):
-        edges = scratch.keep(_small_star(_large_star(edges)))
+        edges = scratch.keep(_small_star(_large_star(edges, scratch)))
     return edges
 
 
@@ -43,9 +43,9 @@ def _least_roots(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hand every node's larger neighbours on to its least neighbour."""
-    onward = _least_roots(edges).withColumnRenamed("node", "root")
+    onward = scratch.keep(_least_roots(edges)).withColumnRenamed("node", "root")
     moved = edges.join(onward, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 

@@ -23,7 +23,7 @@ from gaugeworks.llm.arrays import binary_column, list_column, mix, row_sums
 from gaugeworks.llm.chosen_path import SAMPLES, PathSearch, candidate_groups
 from gaugeworks.llm.components import component_roots, local_roots
 from gaugeworks.llm.shingles import intersection_sizes, sampled_tokens, shingle_sets
-from gaugeworks.llm.tasks import text_of, unused_name, with_computed
+from gaugeworks.llm.tasks import probably_among, text_of, unused_name, with_computed
 from gaugeworks.session import stable_copy
 from gaugeworks.sources.scratch import Scratch
 
@@ -57,7 +57,7 @@ def similarity_classes(
         sets = scratch.keep(_distinct_sets(members, signed))
 
         visits = _visits(candidate_groups(sets, search, scratch), sets, scratch)
-        tiles = _tiles(visits, texts, tile_side)
+        tiles = _tiles(visits, texts.withColumnRenamed("doc_id", "set_id"), tile_side, scratch)
         links = scratch.keep(_compared(tiles, shingle_words, search.threshold))
         edges = links.where("root != set_id").select(F.col("set_id").alias("node"), "root")
         roots = component_roots(edges, scratch).withColumnRenamed("node", "set_id")
@@ -130,16 +130,16 @@ def _visits(groups: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(visits.join(sets.select("set_id", "version", "size", "copies"), "set_id"))
 
 
-def _tiles(visits: DataFrame, texts: DataFrame, tile_side: int) -> DataFrame:
+def _tiles(visits: DataFrame, texts: DataFrame, tile_side: int, scratch: Scratch) -> DataFrame:
     """Cut both parties of a meeting into cells, and copy each text to the tiles of its cell."""
     needed = F.greatest(F.count("*") / tile_side, F.sum("size") / _SHINGLES_PER_TILE_SIDE)
-    parties = visits.groupBy("home", "host").agg(F.ceil(needed).alias("cells"))
+    parties = scratch.keep(visits.groupBy("home", "host").agg(F.ceil(needed).alias("cells")))
     facing = parties.toDF("host", "home", "host_cells")
     own_cell = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("cells")))
     other_cell = F.xxhash64("host", "host_cell")
     return (
         visits.join(parties.join(facing, ["home", "host"]), ["home", "host"])
-        .join(texts.withColumnRenamed("doc_id", "set_id"), ["set_id", "version"])
+        .join(probably_among(texts, visits, "set_id"), ["set_id", "version"])
         .withColumn("host_cell", F.explode(F.sequence(F.lit(0), F.col("host_cells") - 1)))
         .select(
             F.least(own_cell, other_cell).alias("left"),
