@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,15 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from gaugeworks.llm.arrays import (
-    binary_column,
-    list_column,
-    offsets_of,
-    owners,
-    ragged,
-    ranges,
-    row_sums,
-)
+from gaugeworks.llm.arrays import binary_column, list_column, offsets_of, owners, ragged, ranges
 from gaugeworks.llm.tasks import text_of, with_computed
 
 # Contractions, words, numbers, signs and white space: merges never cross two matches.
@@ -38,11 +30,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bounds the broadcast; the largest public vocabularies take about 4 MB.
 MAX_VOCABULARY_BYTES = 64 << 20
 
+OUTPUTS = {
+    "ids": "array<int>",
+    "starts": "array<int>",
+    "ends": "array<int>",
+    "packed_ids": "binary",
+    "decoded_bytes": "binary",
+}
+
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 # The first bytes of all white space characters in UTF-8.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_ENCODE_SLICE_BYTES = 4 << 20
-_PIECES_PER_CALL = 1024
+_ENCODE_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 4 << 20
+_WORDS_PER_CALL = 1024
 
 
 def byte_characters() -> list[str]:
@@ -107,16 +108,18 @@ class BytePairCodec:
     def _token_sizes(self) -> np.ndarray:
         return pc.binary_length(self._token_bytes).to_numpy()
 
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts as a ragged array. Each distinct word is encoded only once."""
+        """The ids of the texts as a ragged array. A common word is encoded only once."""
         data, bounds = ragged(texts)
-        cuts = _word_cuts(data, bounds)
-        words = binary_column(data, cuts).dictionary_encode()
-        ids, id_offsets = self._encode_each(words.dictionary)
-        occurrences = words.indices.to_numpy()
-        sizes = np.diff(id_offsets)[occurrences]
-        per_text = row_sums(sizes, np.searchsorted(cuts, bounds))
-        return ids[ranges(id_offsets[occurrences], sizes)], offsets_of(per_text)
+        is_cut = _before_words(data, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, by_word = self._memory.ids_of(binary_column(data, cuts), self._encode_each)
+        return ids, by_word[np.searchsorted(cuts, bounds)]
 
     def character_spans(
         self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray
@@ -137,31 +140,65 @@ class BytePairCodec:
         lengths = id_lists.value_lengths().fill_null(0).to_numpy()
         return binary_column(data, places[offsets_of(lengths)])
 
-    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings, found = pieces.cast(pa.large_string()), [np.empty(0, np.int32)]
-        for first in range(0, len(strings), _PIECES_PER_CALL):
-            some = strings.slice(first, _PIECES_PER_CALL).to_pylist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            found.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(found)
-        return ids, np.searchsorted(offsets_of(self._token_sizes[ids]), ragged(pieces)[1])
-
-
-def encode(docs: DataFrame, codec: BytePairCodec, offsets: bool = True) -> DataFrame:
-    """Add ``ids``, the tokens of the whole ``text``, with no special tokens.
-
-    With ``offsets``, ``starts`` and ``ends`` give each token's place in code points, the end
-    excluded. A null or empty text has empty lists. Among equal merges the leftmost goes first.
-    Repeated rows get equal results, and columns of these names are replaced.
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library is quicker on long strings, so words are joined where no match can cross."""
+        data, bounds = ragged(words)
+        apart = ~_before_words(data, bounds)[bounds]
+        apart[::_WORDS_PER_CALL] = True
+        strings = binary_column(data, bounds[apart]).cast(pa.large_string()).to_pylist()
+        found = (self.tokenizer.encode(string, add_special_tokens=False).ids for string in strings)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        return ids, np.searchsorted(offsets_of(self._token_sizes[ids]), bounds)
+
+
+class _WordMemory:
+    """The ids of the first few megabytes of distinct words, among which are all common ones."""
+
+    def __init__(self):
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._offsets = np.empty(0, np.int32), offsets_of([])
+
+    def ids_of(self, words: pa.Array, encode_each: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word, as a ragged array. Only the distinct new words are encoded."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new_ids, new_offsets = encode_each(numbered.dictionary[known:])
+        ids = np.append(self._ids, new_ids)
+        offsets = np.append(self._offsets[:-1], len(self._ids) + new_offsets)
+        if len(ragged(numbered.dictionary)[0]) <= _REMEMBERED_BYTES:
+            self._words, self._ids, self._offsets = numbered.dictionary, ids, offsets
+        numbers = numbered.indices.to_numpy()[known:]
+        sizes = np.diff(offsets)[numbers]
+        return ids[ranges(offsets[numbers], sizes)], offsets_of(sizes)
+
+
+def encode(
+    docs: DataFrame, codec: BytePairCodec, outputs: Sequence[str] = ("ids", "starts", "ends")
+) -> DataFrame:
+    """Encode the whole ``text``, with no special tokens, and add the chosen ``outputs``:
+
+    * ``ids``, or ``packed_ids``, the same as little-endian unsigned 32-bit integers;
+    * ``starts`` and ``ends``, each token's place in code points, the end excluded;
+    * ``decoded_bytes``, what ``decode`` makes of the ids, to verify them in the same pass.
+
+    A null or empty text has no tokens. Among equal merges the leftmost goes first. Repeated rows
+    get equal results, and columns that bear the name of an output are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(codec.definition))
 
     def encoded(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = shared.value.encode(texts)
-        spans = shared.value.character_spans(texts, ids, bounds) if offsets else ()
-        return [list_column(values.astype(np.int32), bounds) for values in (ids, *spans)]
-
-    fields = "ids array<int>" + (", starts array<int>, ends array<int>" if offsets else "")
+        ids, offsets = shared.value.encode(texts)
+        found = {"ids": list_column(ids, offsets)}
+        if "packed_ids" in outputs:
+            found["packed_ids"] = binary_column(ids.astype("<u4"), offsets)
+        if "starts" in outputs or "ends" in outputs:
+            spans = shared.value.character_spans(texts, ids, offsets)
+            found["starts"], found["ends"] = (list_column(places, offsets) for places in spans)
+        if "decoded_bytes" in outputs:
+            found["decoded_bytes"] = shared.value.decode(found["ids"])
+        return [found[name] for name in outputs]
+
+    fields = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
     return with_computed(docs, text_of(), encoded, fields, _ENCODE_SLICE_BYTES)
 
 
@@ -196,10 +233,8 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Byte positions that no match of the pattern crosses: text bounds, and spaces before words."""
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[bounds] = True
-    cut[spaces[~_MAY_START_BLANK[data[spaces + 1]] & ~cut[spaces + 1]]] = True
-    return np.flatnonzero(cut)
+def _before_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each byte position, whether a space and then no blank follow. No match crosses those."""
+    visible = np.append(~_MAY_START_BLANK[data], [False, False])
+    visible[bounds] = False
+    return np.append(data == 0x20, False) & visible[1:]

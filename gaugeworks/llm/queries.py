@@ -8,10 +8,6 @@ results can be evaluated. Long outputs are reported as SHA-256 digests.
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +23,6 @@ from gaugeworks.llm import (
     top_k,
     toxicity,
 )
-from gaugeworks.llm.arrays import ragged
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -82,7 +77,7 @@ def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.3) ->
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
     kinds = [shape.kind for shape in secret_scan.SHAPES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -139,17 +134,10 @@ def nearest_embeddings(spark: SparkSession, source: str, k: int = 5, every: int
 def token_round_trips(spark: SparkSession, source: str, rank_file: str = RANK_FILE) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
     codec = byte_bpe.BytePairCodec.from_rank_file(rank_file)
-    encoded = byte_bpe.encode(read_texts(spark, source), codec, offsets=False)
-    return byte_bpe.decode(encoded, codec).select(
+    encoded = byte_bpe.encode(read_texts(spark, source), codec, ["packed_ids", "decoded_bytes"])
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
-
-
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids, offsets = ragged(id_lists)
-    packed = (ids[start:end].astype("<u4") for start, end in pairwise(offsets))
-    return pa.array([hashlib.sha256(some).hexdigest() for some in packed], pa.string())
