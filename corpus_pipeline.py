@@ -50,12 +50,12 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens.
     """
     codec = byte_bpe.BytePairCodec.from_rank_file(RANK_FILE)
-    encoded = byte_bpe.encode(docs.select("doc_id", text_of()), codec, offsets=False)
-    return byte_bpe.decode(encoded, codec).select(
+    encoded = byte_bpe.encode(docs.select("doc_id", text_of()), codec, ["ids", "decoded_bytes"])
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        (F.col("decoded_text") == F.col("text")).alias("round_trip"),
+        (F.col("decoded_bytes") == F.col("text").cast("binary")).alias("round_trip"),
     )
 
 
