@@ -73,8 +73,9 @@ class Step(Memory):
         self._values[name] = value
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        with settings(rows.sparkSession, _CACHE_SETTINGS):
-            self._cached.append(rows.persist())
+        if not rows.is_cached:
+            with settings(rows.sparkSession, _CACHE_SETTINGS):
+                self._cached.append(rows.persist())
         return rows
 
     def write(self, outputs: Outputs) -> None:

@@ -82,14 +82,16 @@ def running(
     order: Sequence[str],
     folds: Folds,
     start: DataFrame | None = None,
+    narrow: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per fold, accumulated per key in ascending ``order``.
 
     The order columns are numbers or text; rows that tie in all of them come in any order.
     ``start`` holds values to continue from, at most one row per key, as ``totals`` gives them.
-    ``rows`` is scanned twice by this call and twice by its result, so cache it if it is costly.
+    Finding and summarising the slices takes up to three more scans. They go to ``narrow``, if that
+    is given: the same rows, cached, with just the keys, the order and what the folds need.
     """
-    slices = _Slices(rows, keys, order)
+    slices = _Slices(rows if narrow is None else narrow, keys, order)
     values = slices.label(_with_values(rows, folds).withColumn(_IS_ROW, F.lit(True)))
     if start is not None:
         start = start.withColumn(_SLICE, slices.of_key)
@@ -98,7 +100,8 @@ def running(
         placement = list(keys or [_SLICE])
         seeded = union_all(values, start).repartition(*placement)
     else:
-        summaries = _fold_groups(values.where(slices.is_cut), [_SLICE, *keys], order, folds)
+        surveyed = values if narrow is None else slices.label(_with_values(narrow, folds))
+        summaries = _fold_groups(surveyed.where(slices.is_cut), [_SLICE, *keys], order, folds)
         if start is not None:
             summaries = union_all(summaries, start.where(slices.is_cut))
         # Slices are dealt out to the tasks in turn; hashing them would pile some up.
@@ -144,7 +147,7 @@ def by_arrival(
     One row per key is remembered, for the keys whose totals meet ``keep``.
     """
     name = "_".join(["by", *keys])
-    start = memory.recall(name)
+    rows, start = memory.cache(rows), memory.recall(name)
     if memory.lasting:
         reached = totals(rows, keys, ["seq"], {**folds, "last_seq": Fold("max", "seq")}, start)
         memory.remember(name, reached if keep is None else reached.where(keep))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeworks.operators.ordered import numbered
+from gaugeworks.operators.ordered import row_count, running
 from gaugeworks.sources.folders import Batch, Commit, Folder
 from gaugeworks.sources.tables import AppendTable
 
@@ -52,20 +52,25 @@ class FileTopic(AppendTable):
         self._headers = StructType.fromDDL(headers)
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        records, order = addressed(rows, self._partitions, self._headers), self._headers.names
+        places = records.select("partition_no", *order).persist()
+
         def save(folder: Folder, previous: Commit | None) -> dict[str, Any]:
             carried = self._carried(previous)
-            starts = carried["start_offsets"]
-            records = addressed(rows, self._partitions, self._headers)
-            start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})[partition_no]")
-            log = numbered(records, ["partition_no"], self._headers.names, "_number").select(
+            starts = ", ".join(f"{offset}L" for offset in carried["start_offsets"])
+            counted = running(records, ["partition_no"], order, {"_n": row_count()}, narrow=places)
+            log = counted.select(
                 F.lit(self.name).alias("topic"),
                 "partition_no",
-                (start + F.col("_number") - 1).alias("record_offset"),
+                F.expr(f"array({starts})[partition_no] + _n - 1").alias("record_offset"),
                 *records.columns[1:],
             )
             return {**carried, **self._save(log, folder)}
 
-        self.commits.add(save, batch)
+        try:
+            self.commits.add(save, batch)
+        finally:
+            places.unpersist()
 
     def _carried(self, previous: Commit | None) -> dict[str, Any]:
         return {**super()._carried(previous), "start_offsets": self._end_offsets(previous)}
