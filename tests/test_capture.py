@@ -115,5 +115,5 @@ def test_the_sink_catches_up_on_several_polls_and_reports_its_lag(work, table_of
     replica = replication.Replication(work)
     replica.capture.poll(versions[0])
     report = replica.follow(iter(versions[1:]).__next__, [None])
-    assert_same_rows(report.drop("took_ms"), [(2, 1, 1, 7)])
+    assert_same_rows(report.drop("took_ms"), [(2, 1, 1, 7, 0, 1)])
     assert_same_rows(replica.audit(versions[1]).select("state"), [("current",)])

@@ -24,7 +24,9 @@ def test_options_reach_the_job(spark, feed, tmp_path):
     places = ["--input", feed.path, "--output", tmp_path / "out"]
     options = ["--size-ms", 60_000, "--live", "--disorder-ms", 100]
     means = run(spark, "window_avg_celsius", *places, *options)
-    assert_same_rows(means, [("a", 60_000, 2, 50.0)])
+    assert_same_rows(means, [("a", 60_000, 2, 50.0), ("a", 120_000, 1, 0.0)])
+    closed = spark.read.parquet(str(tmp_path / "out" / "celsius_means_live.parquet"))
+    assert_same_rows(closed.drop("celsius_sum"), [("a", 60_000, 2, 50.0)])
 
 
 def test_a_list_can_come_from_a_file_and_a_table_from_elsewhere(spark, feed, tmp_path):

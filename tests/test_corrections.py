@@ -2,8 +2,10 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gaugeworks import Pace, Workspace
 from gaugeworks.functions.times import DAY_MS, HOUR_MS
@@ -71,6 +73,19 @@ def test_a_straggler_withdraws_an_alert_and_every_event_is_stored_once(spark, fe
     assert_same_rows(stored.select("seq"), [(seq,) for seq in range(1, 6)])
 
 
+def test_a_correction_that_was_stored_but_not_logged_is_made_again(spark, feed, work):
+    def run():
+        return alerts.dynamic_threshold_alerts(spark, feed.path, work, rules=[("a", 2.0)])
+
+    feed.add_readings(("a", 0, 1.0), ("a", 5 * HOUR_MS, 3.0))
+    run()
+    feed.add_readings(("a", HOUR_MS, 2.5), first_seq=3)
+    broken_log = Mock(**{"write.side_effect": OSError("made-up outage")})
+    with patch.object(work, "table", return_value=broken_log), pytest.raises(PySparkException):
+        run()
+    assert_same_rows(run().select("seq", "previous_temperature"), [(3, 1.0)])
+
+
 def test_a_new_reading_reopens_only_the_hours_up_to_the_nearest_falls(spark):
     def outline(rows):
         columns = "seq bigint, sensor_id string, ts_ms bigint, temperature double"

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks import Workspace
 from gaugeworks.plans import feeds, loads, loads_sql, replication
@@ -72,3 +73,26 @@ def test_rows_marked_in_place_are_captured_again(spark, database, work):
         captured.select("poll", "reading_id", "reading_description"),
         [(1, 1, "a"), (1, 2, None), (2, 1, "__UPDATED__a"), (2, 2, "__UPDATED__")],
     )
+
+
+def test_a_keyed_table_is_scanned_in_ranges_of_its_key(spark, database):
+    table = database.keyed_table("replica", ["id"], version="change_seq")
+    table.load(spark.range(160).selectExpr("bigint(NULL) AS change_seq", "id"), Batch("test"))
+    per_task = table.read().groupBy(F.spark_partition_id()).count()
+    assert per_task.count() == 16
+
+
+def test_text_keys_can_be_long(spark, database):
+    roomy = Workspace(spark, database.folder.path, database=database.database, key_length=2_000)
+    table = roomy.keyed_table("latest", ["name"])
+    table.write(literal_table(spark, [("x" * 1_500,)], "name string"), Batch("test"))
+    assert_same_rows(table.read(), [("x" * 1_500,)])
+
+
+def test_a_database_is_captured_whole_and_replicated_into_a_database(spark, database, work):
+    database.table("db_readings").write(readings(spark, (1, 1, "a"), (2, 2, None)), Batch("test"))
+    replication.capture_tables_to_topics(spark, database.database, work, prefix="all_")
+    replica = replication.replica_from_topic(
+        spark, work.folder.path, database, topic="all_db_readings"
+    )
+    assert_same_rows(replica.select("reading_id", "reading_description"), [(1, "a"), (2, None)])

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from gaugeworks import Pace
 from gaugeworks.microbatch.steps import run_steps
 from gaugeworks.operators import running
-from gaugeworks.operators.event_time import release
+from gaugeworks.operators.merges import union_all
 from gaugeworks.plans.alerts import jump_alerts
 from gaugeworks.plans.feeds import usable_readings
 from gaugeworks.plans.lateness import late_readings
@@ -60,8 +60,13 @@ def test_a_failure_between_two_writes_loses_and_doubles_nothing(feed, work):
 
 
 def hold_back(first, second):
+    """Readings after time 0 wait in memory for the end of the input."""
+
     def handle(rows, step):
-        released = release(rows, step).select("seq")
+        rows = union_all(step.recall("waiting"), rows)
+        ready = "true" if step.closing else "ts_ms <= 0"
+        step.remember("waiting", rows.where(f"NOT {ready}"))
+        released = rows.where(ready).select("seq")
         step.write({first: released})
         return {second: released}
 
@@ -82,7 +87,7 @@ def test_a_live_step_is_repeated_as_a_live_step(feed, work):
 
 def test_an_interrupted_closing_step_is_finished_before_new_input(feed, work):
     first, second = work.files("first"), FailsOnce(work.files("second"))
-    feed.add_readings(("a", 0, 1.0))
+    feed.add_readings(("a", 1, 1.0))
     run(feed, work, hold_back(first, second.sink), Pace(live=True))
     with pytest.raises(OSError):
         run(feed, work, hold_back(first, second))
