@@ -100,8 +100,8 @@ def running(
         placement = list(keys or [_SLICE])
         seeded = union_all(values, start).repartition(*placement)
     else:
-        surveyed = values if narrow is None else slices.label(_with_values(narrow, folds))
-        summaries = _fold_groups(surveyed.where(slices.is_cut), [_SLICE, *keys], order, folds)
+        to_sum = values if narrow is None else slices.label(_with_values(narrow, folds))
+        summaries = _fold_groups(to_sum.where(slices.is_cut), [_SLICE, *keys], order, folds)
         if start is not None:
             summaries = union_all(summaries, start.where(slices.is_cut))
         # Slices are dealt out to the tasks in turn; hashing them would pile some up.
