@@ -9,6 +9,7 @@ import zlib
 import pytest
 
 from gaugeworks.llm import queries, queries_sql
+from gaugeworks.llm.__main__ import parse
 from gaugeworks.llm.byte_bpe import BytePairCodec
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.support.feeding import load
@@ -99,3 +100,8 @@ def test_tokens_are_digested_and_decode_to_their_text(spark, source, texts):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         expected.append((key, len(ids), digest(packed), digest(text.encode())))
     assert_same_rows(queries.token_round_trips(spark, source), expected)
+
+
+def test_the_command_line_names_jobs_by_their_functions():
+    arguments = parse(["secret_findings", "--input", "in", "--output", "out"])
+    assert vars(arguments) == {"job": queries.secret_findings, "input": "in", "output": "out"}

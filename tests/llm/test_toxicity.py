@@ -53,7 +53,7 @@ def test_without_examples_every_text_scores_the_prior(spark):
     assert score_toxicity(docs.limit(0), untrained).isEmpty()
 
 
-def test_the_gradient_follows_the_risk_and_turns_round_when_it_overfits():
+def test_the_gradient_follows_the_risk_and_reverses_when_it_overfits():
     positive, unlabelled = np.arange(10) < 2, np.ones(10, bool)
     logits = np.linspace(1, -1, 10)
     risk, gradient = non_negative_risk(logits, positive, unlabelled, 0.4)
