@@ -3,7 +3,7 @@
 Each set stands for ``SAMPLES`` of its tokens. A bucket draws ``1 / threshold`` of the sample slots
 on average, and for each drawn slot its members go to the child bucket of their token there; so two
 similar sets expect to meet again in at least one child. A small bucket is not split but compared
-by brute force. Nor is one that hardly shrank, as most of its members must then be alike.
+by brute force. Nor is one whose members are, on average, nearly as alike as the threshold asks.
 
 The buckets of one depth, of all runs, are split by one Spark job. A large bucket is only ever
 counted; no task gathers it.
@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.arrays import GOLDEN, group_offsets, mix
@@ -34,6 +34,8 @@ _SLOTS_PER_DEPTH = SAMPLES // MAX_DEPTH
 _USUAL_DEPTH = 8
 # Splitting stops paying off when a bucket's mean similarity is this near to the threshold.
 _NEARLY = 0.9
+# So many members of a bucket, on average, show their sketches to its children.
+_WITNESSES = 16
 _GROUPS = "group long, set_id long, anchor long"
 
 
@@ -136,13 +138,14 @@ def _children(active: DataFrame, depth: int, search: PathSearch) -> DataFrame:
     draws = F.sequence(F.lit(1), int(sure_draws) + lucky.cast("int"))
     first_slot = F.pmod(F.col("run") + depth, MAX_DEPTH) * _SLOTS_PER_DEPTH
     slot = first_slot + F.pmod(F.shiftright("path", 20) + F.col("draw"), _SLOTS_PER_DEPTH)
+    is_witness = F.pmod(F.xxhash64("set_id", "path"), F.col("members")) < _WITNESSES
     return (
-        active.select("set_id", "tokens", F.inline("buckets"))
+        active.select("set_id", "tokens", "sketch", F.inline("buckets"))
         .withColumn("draw", F.explode(draws))
         .select(
             "set_id",
             "run",
-            F.col("members").alias("parent_members"),
+            F.when(is_witness, F.col("sketch")).alias("witness"),
             F.xxhash64("path", slot, F.get("tokens", slot.cast("int"))).alias("path"),
         )
     )
@@ -151,16 +154,15 @@ def _children(active: DataFrame, depth: int, search: PathSearch) -> DataFrame:
 def _split(active: DataFrame, depth: int, search: PathSearch, scratch: Scratch) -> DataFrame:
     """The sets with their child buckets, leaving out those in which they are alone."""
     children, samples = _children(active, depth, search), active.drop("buckets")
+    alike = _mean_similarity(F.collect_list("witness")) if depth else F.lit(0.0)
     sizes = children.groupBy("path").agg(
-        F.count("*").alias("members"), F.min("set_id").alias("anchor")
+        F.count("*").alias("members"), F.min("set_id").alias("anchor"), alike.alias("similarity")
     )
     # Joined as a table, and not straight from the aggregate, a hot path can be split by Spark.
     sizes = scratch.keep(sizes.where("members > 1"))
-    # The share of the parent's pairs that stayed together estimates its mean similarity.
-    similarity = F.coalesce((F.col("members") / F.col("parent_members")) ** 2, F.lit(0.0))
     final = (
         (F.col("members") <= search.bucket_size)
-        | (similarity >= _NEARLY * search.threshold)
+        | (F.col("similarity") >= _NEARLY * search.threshold)
         | F.lit(depth == MAX_DEPTH - 1)
     )
     bucket = F.struct("run", "path", "members", "anchor", final.alias("final"))
@@ -178,6 +180,22 @@ def _split(active: DataFrame, depth: int, search: PathSearch, scratch: Scratch)
     return scratch.keep(moved.join(samples, "set_id"))
 
 
+def _mean_similarity(sketches: Column) -> Column:
+    """The share of samples on which random pairs of the sketches agree; 0 if they are too few."""
+
+    def agreement(left: Column, right: Column) -> Column:
+        def same(at: Column) -> Column:
+            return F.substring(left["sketch"], at, 1) == F.substring(right["sketch"], at, 1)
+
+        return F.size(F.filter(F.sequence(F.lit(1), F.lit(SAMPLES)), same))
+
+    lots = F.transform(sketches, lambda each: F.struct(F.xxhash64(each), each.alias("sketch")))
+    shuffled, pairs = F.sort_array(lots), F.size(sketches) - 1
+    agreements = F.zip_with(F.slice(shuffled, 1, pairs), F.slice(shuffled, 2, pairs), agreement)
+    total = F.aggregate(agreements, F.lit(0), lambda so_far, more: so_far + more)
+    return F.when(pairs >= _WITNESSES // 3, total / (SAMPLES * pairs)).otherwise(0.0)
+
+
 def _groups(leaves: DataFrame, search: PathSearch) -> DataFrame:
     """A large bucket is a group as it stands; a small one falls apart into its similar members."""
     least = search.least_agreement

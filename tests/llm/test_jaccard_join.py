@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from gaugeworks.llm.chosen_path import PathSearch
+from gaugeworks.llm.chosen_path import PathSearch, candidate_groups
 from gaugeworks.llm.components import component_roots
 from gaugeworks.llm.jaccard_join import keep_one_per_class, similarity_classes
 from gaugeworks.sources.scratch import Scratch
@@ -64,6 +64,19 @@ def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spa
     assert_same_rows(found, [(key,) for key in range(600) if key % 4 < 2])
 
 
+def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
+    def counted(*arguments):
+        groups = candidate_groups(*arguments)
+        candidates.append(groups.count())
+        return groups
+
+    candidates = []
+    monkeypatch.setattr("gaugeworks.llm.jaccard_join.candidate_groups", counted)
+    texts = [f"{made_up_text(0, 60)} {made_up_text(own, 60)}" for own in range(1, 1_500)]
+    assert similarity_classes(documents(spark, texts)).where("n_links > 0").isEmpty()
+    assert candidates == [0]
+
+
 def test_more_runs_raise_the_recall_and_deeper_ones_less_so():
     recall = PathSearch().recall_after
     assert recall([1]) == pytest.approx(0.84, abs=0.001)
