@@ -13,8 +13,9 @@ from gaugeworks.operators.merges import new_rows, updated_rows
 from gaugeworks.plans.feeds import sensor_id_tokens
 from gaugeworks.plans.running import last_temperature_table, running_sums
 from gaugeworks.plans.windows import window_avg_mergeable
-from gaugeworks.sources.folders import Batch, CommitConflict, Commits
+from gaugeworks.sources.folders import Batch, CommitConflict, Commits, Folder
 from gaugeworks.sources.inputs import literal_table, read_table
+from gaugeworks.sources.scratch import Scratch
 from gaugeworks.sources.tables import MergedTable
 from tests.support.comparing import assert_same_rows
 
@@ -169,3 +170,11 @@ def test_a_stray_value_opens_only_its_own_span(work, pairs):
     table.write(pairs((96, "of the same batch")), Batch("job", 1))
     near = table.read_before(Batch("job", 1), near=pairs((1, None), (99, None)))
     assert_same_rows(near.select("id"), [(0,), (5,), (90,), (95,)])
+
+
+def test_scratch_tables_add_up_by_name_and_go_with_their_block(spark, pairs):
+    with Scratch(spark) as scratch:
+        scratch.keep(pairs((1, "a")), "both")
+        kept = scratch.keep(pairs((2, "b")), "both")
+        assert_same_rows(kept, [(1, "a"), (2, "b")])
+    assert not any(Folder(spark, path).exists() for path in kept.inputFiles())
