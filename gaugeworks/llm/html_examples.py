@@ -132,7 +132,7 @@ class Layouts:
         tag = self._random.choice(["p", "p", "p", "div"])
         parts = [self._main(tag, self._prose())]
         for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 8, 12])):
-            parts.append(self._inset() if self._chance(0.3) else self._main(tag, self._prose()))
+            parts.append(self._inset() if self._chance(0.35) else self._main(tag, self._prose()))
         if self._chance(0.08):
             parts = [_MAIN_MARK, self._several(lambda: f"{self._prose()}<br>")]
         body = self._wrapped("".join(parts), self._random.choice(["div", "section"]))
@@ -141,7 +141,7 @@ class Layouts:
 
     def _inset(self) -> str:
         """Something other than a paragraph within an article, which may or may not belong to it."""
-        match self._random.randrange(10):
+        match self._random.randrange(12):
             case 0 | 1:
                 return self._main(f"h{self._random.randint(2, 5)}", self._words(8))
             case 2:
@@ -157,7 +157,7 @@ class Layouts:
                 tag = "section" if self._semantic else "div"
                 return f"<{tag}>{self._main('h2', self._words(8))}{paragraphs}</{tag}>"
         recognisable = [self._sharing]
-        recognisable += [self._sidebar, self._form] * (self._named or self._semantic)
+        recognisable += [self._sidebar, self._sidebar, self._form] * (self._named or self._semantic)
         recognisable += [self._advert, self._advert, self._notice, self._comments] * self._named
         return self._random.choice(recognisable)()
 
@@ -235,12 +235,14 @@ class Layouts:
         return f"<{tag}>{_MAIN_MARK}{content}</{tag}>"
 
     def _line(self, part: str = "sidebar") -> str:
-        """Furniture uses the tags of articles too, so that no tag alone passes for main text."""
-        frames = ["{}", "<p>{}</p>", "<div>{}</div>"]
-        if self._named and self._chance(0.2):
-            frames = [*_FRAMES, "<h2>{}</h2>", "<ol><li>{}</ol>", "<section><p>{}</section>"]
+        """Where markup gives furniture away, it also has the tags and the prose of articles."""
+        frames, line = ["{}", "<p>{}</p>", "<div>{}</div>"], self._phrase(part, 15)
+        if self._named or (self._semantic and PARTS[part][0] != "div"):
+            line = self._prose() if self._chance(0.5) else line
+            if self._chance(0.2):
+                frames = [*_FRAMES, "<h2>{}</h2>", "<ol><li>{}</ol>", "<section><p>{}</section>"]
         sign = "© " if part == "footer" and self._chance(0.4) else ""
-        return self._random.choice(frames).format(sign + self._phrase(part, 15 + 45 * self._named))
+        return self._random.choice(frames).format(sign + line)
 
     def _title(self, part: str) -> str:
         title = "<h{0}>{1}</h{0}>".format(self._random.randint(2, 5), self._phrase(part, 3))
