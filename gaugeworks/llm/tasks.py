@@ -45,6 +45,9 @@ def slices(batches: Iterable, limit: int = SLICE_BYTES) -> Iterator:
     for batch in batches:
         for start, end in pairwise(group_offsets(np.cumsum(_row_bytes(batch)) // limit)):
             yield batch.slice(start, end - start)
+        # Workers are reused, and would otherwise keep the peak of every operator that they ran.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def with_computed(
