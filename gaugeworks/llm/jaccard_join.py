@@ -2,26 +2,29 @@
 
 1. Documents with equal shingle sets become one set, so any number of copies costs one row.
 2. ``chosen_path`` finds groups of sets that may be similar.
-3. Those sets are compared exactly, in tiles of bounded size. A tile reports how many links each of
-   its sets has and enough edges to connect them, never the pairs themselves.
-4. The connected components of those edges are the classes.
+3. In a large crowd of near copies, ``dense_cores`` proves most members linked to each other. Their
+   links are counted by one aggregate.
+4. All other pairs are compared exactly, in tiles of bounded size. A tile reports how many links
+   each of its sets has and enough edges to connect them, never the pairs themselves.
+5. The connected components of those edges are the classes.
 
 The groups of different runs overlap, yet each pair must be counted once. So every set gets one
 home, the least id that it is grouped with, and visits the homes of its fellows. Two sets can only
-meet where their two homes do, and there in exactly one tile. Comparing n distinct texts that are
-all alike takes time in n squared, as counting their links must, but is spread over all tasks.
+meet where their two homes do, and there in exactly one tile. A crowd of n texts, of which r lie
+outside its core, takes time in n * (r + 1), spread over all tasks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.arrays import binary_column, list_column, mix, row_sums
 from gaugeworks.llm.chosen_path import SAMPLES, PathSearch, candidate_groups
 from gaugeworks.llm.components import component_roots, local_roots
+from gaugeworks.llm.dense_cores import core_members
 from gaugeworks.llm.shingles import intersection_sizes, sampled_tokens, shingle_sets
 from gaugeworks.llm.tasks import probably_among, text_of, unused_name, with_computed
 from gaugeworks.session import stable_copy
@@ -57,8 +60,14 @@ def similarity_classes(
         sets = scratch.keep(_distinct_sets(members, signed))
 
         visits = _visits(candidate_groups(sets, search, scratch), sets, scratch)
-        tiles = _tiles(visits, texts.withColumnRenamed("doc_id", "set_id"), tile_side, scratch)
-        links = scratch.keep(_compared(tiles, shingle_words, search.threshold))
+        texts = texts.withColumnRenamed("doc_id", "set_id")
+        crowds = _crowds(visits, texts, tile_side, scratch)
+        if crowds is not None:
+            cores = core_members(crowds, shingle_words, search.threshold)
+            visits = scratch.keep(_with_cores(visits, cores))
+            scratch.keep(_links_within_cores(visits, scratch), "links")
+        tiles = _tiles(visits, texts, tile_side, scratch)
+        links = scratch.keep(_compared(tiles, shingle_words, search.threshold), "links")
         edges = links.where("root != set_id").select(F.col("set_id").alias("node"), "root")
         roots = component_roots(edges, scratch).withColumnRenamed("node", "set_id")
 
@@ -127,20 +136,83 @@ def _visits(groups: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     housed = scratch.keep(groups.join(homes, "set_id").select("group", "set_id", "home"))
     hosts = housed.select("group", F.col("home").alias("host")).distinct()
     visits = housed.join(hosts, "group").select("set_id", "home", "host").distinct()
-    return scratch.keep(visits.join(sets.select("set_id", "version", "size", "copies"), "set_id"))
+    visits = visits.join(sets.select("set_id", "version", "size", "copies"), "set_id")
+    return scratch.keep(visits.withColumn("in_core", F.lit(False)))
+
+
+def _cells_for(members: Column, tile_side: int) -> Column:
+    """An aggregate: how many cells of bounded size the rows that are ``members`` need."""
+    shingles = F.sum(F.when(members, F.col("size")))
+    return F.ceil(F.greatest(F.count_if(members) / tile_side, shingles / _SHINGLES_PER_TILE_SIDE))
+
+
+def _cell_of(set_id: str, cells: Column) -> Column:
+    return F.pmod(F.xxhash64(set_id), cells)
+
+
+def _with_texts(visits: DataFrame, texts: DataFrame) -> DataFrame:
+    return visits.join(probably_among(texts, visits, "set_id"), ["set_id", "version"])
+
+
+def _crowds(
+    visits: DataFrame, texts: DataFrame, tile_side: int, scratch: Scratch
+) -> DataFrame | None:
+    """The texts of the homes that are too large for one tile, in cells; None if there are none."""
+    at_home = visits.where("home = host")
+    homes = at_home.groupBy("home").agg(
+        _cells_for(F.lit(True), tile_side).alias("cells"), F.min("set_id").alias("least")
+    )
+    crowded = scratch.keep(homes.where("cells > 1"))
+    if crowded.isEmpty():
+        return None
+    members = _with_texts(at_home.join(crowded, "home"), texts)
+    cell, sample_cell = (_cell_of(name, F.col("cells")) for name in ("set_id", "least"))
+    return scratch.keep(
+        members.dropDuplicates(["set_id", "version"]).select(
+            "set_id", "text", "home", "cells", cell.alias("cell"), sample_cell.alias("sample_cell")
+        )
+    )
+
+
+def _with_cores(visits: DataFrame, cores: DataFrame) -> DataFrame:
+    """A set is ``in_core`` only at home; with the sets of other homes it must still be compared."""
+    marked = visits.join(cores.withColumn("near", F.lit(True)), "set_id", "left")
+    return marked.withColumn("in_core", F.expr("near IS TRUE AND home = host")).drop("near")
+
+
+def _links_within_cores(visits: DataFrame, scratch: Scratch) -> DataFrame:
+    """What comparing all members of each core would report, as (set_id, partners, root)."""
+    members = visits.where("in_core")
+    cores = members.groupBy("home").agg(F.sum("copies").alias("all"), F.min("set_id").alias("root"))
+    others = F.col("all") - F.col("copies")
+    return members.join(scratch.keep(cores), "home").select(
+        "set_id", others.alias("partners"), "root"
+    )
 
 
 def _tiles(visits: DataFrame, texts: DataFrame, tile_side: int, scratch: Scratch) -> DataFrame:
-    """Cut both parties of a meeting into cells, and copy each text to the tiles of its cell."""
-    needed = F.greatest(F.count("*") / tile_side, F.sum("size") / _SHINGLES_PER_TILE_SIDE)
-    parties = scratch.keep(visits.groupBy("home", "host").agg(F.ceil(needed).alias("cells")))
-    facing = parties.toDF("host", "home", "host_cells")
-    own_cell = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("cells")))
-    other_cell = F.xxhash64("host", "host_cell")
-    return (
+    """Cut both parties of a meeting into cells, and copy each text to the tiles of its cell.
+
+    The cells of a core come first in their party, and don't meet each other.
+    """
+    in_core, core_cells = F.col("in_core"), F.col("core_cells")
+    inner, outer = _cells_for(in_core, tile_side), _cells_for(~in_core, tile_side)
+    parties = visits.groupBy("home", "host").agg(
+        inner.alias("core_cells"), (inner + outer).alias("cells")
+    )
+    parties = scratch.keep(parties)
+    facing = parties.drop("core_cells").toDF("host", "home", "host_cells")
+    meetings = (
         visits.join(parties.join(facing, ["home", "host"]), ["home", "host"])
-        .join(probably_among(texts, visits, "set_id"), ["set_id", "version"])
-        .withColumn("host_cell", F.explode(F.sequence(F.lit(0), F.col("host_cells") - 1)))
+        .withColumn("first_cell", F.when(in_core, core_cells).otherwise(0))
+        .where("first_cell < host_cells")
+    )
+    outer_cell = core_cells + _cell_of("set_id", F.col("cells") - core_cells)
+    number = F.when(in_core, _cell_of("set_id", core_cells)).otherwise(outer_cell)
+    own_cell, other_cell = F.xxhash64("home", number), F.xxhash64("host", "host_cell")
+    return (
+        _with_texts(scratch.keep(meetings), texts)
+        .withColumn("host_cell", F.explode(F.sequence("first_cell", F.col("host_cells") - 1)))
         .select(
             F.least(own_cell, other_cell).alias("left"),
             F.greatest(own_cell, other_cell).alias("right"),

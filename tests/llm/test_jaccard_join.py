@@ -3,10 +3,16 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from gaugeworks.llm import jaccard_join
+from gaugeworks.llm.arrays import mix, offsets_of
 from gaugeworks.llm.chosen_path import PathSearch, candidate_groups
 from gaugeworks.llm.components import component_roots
+from gaugeworks.llm.dense_cores import in_core
 from gaugeworks.llm.jaccard_join import keep_one_per_class, similarity_classes
 from gaugeworks.sources.scratch import Scratch
 from tests.llm.support import (
@@ -77,6 +83,37 @@ def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
     assert candidates == [0]
 
 
+@pytest.mark.parametrize("outliers", [0, 5])
+def test_the_core_of_a_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch, outliers):
+    def counted(tiles, *arguments):
+        shipped.append(tiles.count())
+        return compared(tiles, *arguments)
+
+    shipped, compared = [], jaccard_join._compared
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    words, texts = made_up_words(0, 200), []
+    for copy in range(300):
+        places = range(20, 160, 40) if copy < outliers else [copy % 200]
+        edits = {place: f"edit{copy}" for place in places}
+        texts.append(" ".join(edits.get(place, word) for place, word in enumerate(words)))
+    texts += texts[::7]
+    found = similarity_classes(documents(spark, texts), tile_side=16)
+    assert_same_rows(found, brute_force(texts, 0.8))
+    # Each member of the core meets the outliers' one cell; they meet its 19 cells and their own.
+    assert shipped == [295 + 5 * 20 if outliers else 0]
+
+
+@given(st.lists(st.sets(st.integers(0, 49), max_size=7)), st.sampled_from([0.6, 0.8, 0.9, 1.0]))
+def test_any_two_members_of_a_core_reach_the_threshold(changes, threshold):
+    centre = set(range(40))
+    sets = [centre ^ changed for changed in changes]
+    shingles = mix(np.array([value for each in sets for value in each], np.uint64))
+    offsets = offsets_of([len(each) for each in sets])
+    inside = in_core(shingles, offsets, mix(np.arange(40, dtype=np.uint64)), threshold)
+    core = [each for each, is_inside in zip(sets, inside) if is_inside]
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(core, 2))
+
+
 def test_more_runs_raise_the_recall_and_deeper_ones_less_so():
     recall = PathSearch().recall_after
     assert recall([1]) == pytest.approx(0.84, abs=0.001)
