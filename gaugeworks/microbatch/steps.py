@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -21,11 +22,13 @@ from gaugeworks.microbatch.pace import Pace
 from gaugeworks.operators.memory import Memory
 from gaugeworks.session import allow_repeated_json_names, settings, side_by_side
 from gaugeworks.sources.folders import Batch, Commit, Commits, Folder, new_writer
-from gaugeworks.sources.tables import Sink
+from gaugeworks.sources.tables import KeyedTable, Sink
 from gaugeworks.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+# Keyed state is stored under one struct, in which a null is a key like any other.
+_KEY = "_key"
 _CACHE_SETTINGS = {
     # The rows are read back at once, so compressing them would cost more than it saves.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -44,7 +47,14 @@ class Step(Memory):
 
     lasting = True
 
-    def __init__(self, spark: SparkSession, pace: Pace, start: Commit, previous: Commit | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        pace: Pace,
+        start: Commit,
+        previous: Commit | None,
+        keyed_state: Callable[[str], KeyedTable],
+    ):
         self.batch = Batch(start.note["writer"], start.number)
         self.time_ms = start.note["time_ms"]
         self.closing = start.note["closing"]
@@ -53,6 +63,8 @@ class Step(Memory):
         self._previous = previous
         self._values = dict(previous.note["values"]) if previous else {}
         self._remembered: dict[str, DataFrame] = {}
+        self._keyed_state = keyed_state
+        self._updates: dict[Sink, DataFrame] = {}
         self._cached: list[DataFrame] = []
 
     def recall(self, name: str) -> DataFrame | None:
@@ -66,6 +78,22 @@ class Step(Memory):
             raise ValueError(f"two operators of one job both remember {name!r}")
         self._remembered[name] = rows
 
+    def look_up(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
+        if self.recall(name) is not None:
+            raise ValueError(f"this output holds {name!r} as a snapshot, not by key; use a new one")
+        earlier = self._keyed_state(name).read_before(self.batch)
+        if earlier is None:
+            return None
+        wanted = rows.select(*keys).distinct().select(F.struct(*keys).alias(_KEY))
+        found = earlier.join(wanted, _KEY, "left_semi")
+        return self.cache(found.select(f"{_KEY}.*", "*").drop(_KEY))
+
+    def update(self, name: str, keys: Sequence[str], rows: DataFrame) -> None:
+        table = self._keyed_state(name)
+        if table in self._updates:
+            raise ValueError(f"two operators of one job both update {name!r}")
+        self._updates[table] = rows.withColumn(_KEY, F.struct(*keys)).drop(*keys)
+
     def value(self, name: str) -> Any:
         return self._values.get(name)
 
@@ -85,7 +113,7 @@ class Step(Memory):
     def run(self, handle: Handler, rows: DataFrame, state: Folder) -> dict[str, Any]:
         """Write the step's outputs, and its memory to ``state``. Returns the note for the next."""
         try:
-            writes = self._writes(handle(rows, self))
+            writes = self._writes(handle(rows, self)) + self._writes(self._updates)
             for name, kept in self._remembered.items():
                 writes.append(partial(kept.write.parquet, (state / name).path))
             side_by_side(self._spark, writes)
@@ -115,6 +143,10 @@ def run_steps(
     started = Commits(progress / "started")
     finished = Commits(progress / "finished")
 
+    @cache
+    def keyed_state(name: str) -> KeyedTable:
+        return KeyedTable(progress / "state" / name, [_KEY])
+
     def take_step(rows: DataFrame, micro_batch: int | None, closing: bool) -> None:
         # A repeated step keeps the settings of its first attempt, so that its outputs agree.
         start = started.latest()
@@ -128,7 +160,8 @@ def run_steps(
 
         def run(state: Folder, previous: Commit | None) -> dict[str, Any]:
             logger.info("%s: step %d", job, start.number)
-            return Step(rows.sparkSession, pace, start, previous).run(handle, rows, state)
+            step = Step(rows.sparkSession, pace, start, previous, keyed_state)
+            return step.run(handle, rows, state)
 
         finished.add(run, Batch(job, start.number))
         started.discard_own(keep=[start.number])

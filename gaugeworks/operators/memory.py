@@ -7,6 +7,7 @@ to meet in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,13 @@ class Memory:
     def remember(self, name: str, rows: DataFrame) -> None:
         """Keep rows for the next piece only."""
 
+    def look_up(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
+        """What earlier pieces last gave to ``update`` for the keys that occur in these rows."""
+        return None
+
+    def update(self, name: str, keys: Sequence[str], rows: DataFrame) -> None:
+        """Keep one row per key until a later piece replaces it. Other keys are left untouched."""
+
     def value(self, name: str) -> Any:
         """The value last noted under this name, or None."""
         return None

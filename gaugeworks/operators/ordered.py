@@ -144,13 +144,17 @@ def by_arrival(
 ) -> DataFrame:
     """``running`` in the order of ``seq``, continued from the earlier pieces of a feed.
 
-    One row per key is remembered, for the keys whose totals meet ``keep``.
+    One row per key is carried over, and a piece writes only those of its own keys. With ``keep``,
+    every piece reviews all keys instead, and forgets those whose totals don't meet it.
     """
-    name = "_".join(["by", *keys])
-    rows, start = memory.cache(rows), memory.recall(name)
+    name, rows = "_".join(["by", *keys]), memory.cache(rows)
+    start = memory.look_up(name, keys, rows) if keep is None else memory.recall(name)
     if memory.lasting:
         reached = totals(rows, keys, ["seq"], {**folds, "last_seq": Fold("max", "seq")}, start)
-        memory.remember(name, reached if keep is None else reached.where(keep))
+        if keep is None:
+            memory.update(name, keys, reached)
+        else:
+            memory.remember(name, reached.where(keep))
     if start is None:
         return running(rows, keys, ["seq"], folds)
 

@@ -15,6 +15,7 @@ from gaugeworks.plans.lateness import late_readings
 from gaugeworks.plans.running import high_count_by_shard
 from gaugeworks.session import settings
 from gaugeworks.sources.inputs import with_heartbeat
+from gaugeworks.sources.tables import MergedTable
 from tests.support.comparing import assert_same_rows
 
 
@@ -59,6 +60,44 @@ def test_a_failure_between_two_writes_loses_and_doubles_nothing(feed, work):
         assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 3), (4, 4)])
 
 
+def counting_into(sink):
+    def count(rows, step):
+        return {sink: running.counts(rows, step, n="sensor_id").select("seq", "n")}
+
+    return count
+
+
+def test_a_step_writes_the_state_of_its_own_keys_only(spark, feed, work):
+    feed.add_readings(*((f"s{number}", 0, 1.0) for number in range(50)))
+    feed.add_readings(("s1", 0, 1.0), ("s1", 0, 1.0), first_seq=100)
+    feed.add_readings(("s2", 0, 1.0), ("s1", 0, 1.0), first_seq=200)
+    run(feed, work, counting_into(work.files("out")), Pace(files_per_batch=1))
+    assert_same_rows(work.read("out").where("seq >= 100"), [(100, 2), (101, 3), (200, 2), (201, 4)])
+    written = spark.read.parquet((work.progress("job") / "state" / "by_sensor_id").path)
+    assert_same_rows(written.groupBy("commit_no").count(), [(0, 50), (1, 1), (2, 2)])
+
+
+def test_state_that_a_failed_step_wrote_is_not_counted_twice(feed, work, monkeypatch):
+    monkeypatch.setattr(MergedTable, "MERGE_AFTER", 2)
+    sink = FailsOnce(work.files("out"))
+    for seq, sensor in enumerate("abaa", 1):
+        feed.add_readings((sensor, 0, 1.0), first_seq=seq)
+        sink.armed = True
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            run(feed, work, counting_into(sink))
+        run(feed, work, counting_into(sink))
+    assert_same_rows(work.read("out"), [(1, 1), (2, 1), (3, 2), (4, 3)])
+
+
+def test_a_null_key_is_carried_over_like_any_other(feed, work):
+    count = counting_into(work.files("out"))
+    for seq in (1, 2, 3):
+        feed.add_readings(("a", 0, 1.0), first_seq=seq)
+    pace = Pace(files_per_batch=1)
+    run(feed, work, lambda rows, step: count(rows.replace("a", None), step), pace)
+    assert_same_rows(work.read("out"), [(1, 1), (2, 2), (3, 3)])
+
+
 def hold_back(first, second):
     """Readings after time 0 wait in memory for the end of the input."""
 
