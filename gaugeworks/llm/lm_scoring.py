@@ -215,9 +215,14 @@ def _expected_counts(encoded: DataFrame, model: HiddenMarkovModel, longest: int)
 
 
 def _warmed_up(encoded: DataFrame, weights: np.ndarray, training: Training) -> HiddenMarkovModel:
-    """States need many iterations to grow apart from a random start, but only little text."""
-    opening = F.substring("symbols", 1, training.sequence_tokens * _SYMBOL.itemsize)
-    sample = drawn(encoded.select(opening.alias("symbols")), training.warm_up_sequences)
+    """States need many iterations to grow apart from a random start, but only little text.
+
+    Any of a text's sequences may be drawn, so that the start is not fitted to openings alone.
+    """
+    width = training.sequence_tokens * _SYMBOL.itemsize
+    chosen = F.pmod(F.xxhash64("symbols"), F.ceil(F.octet_length("symbols") / width))
+    sequence = F.substring("symbols", (chosen * width + 1).cast("int"), width)
+    sample = drawn(encoded.select(sequence.alias("symbols")), training.warm_up_sequences)
     sequences = _sequences(sample.toArrow()["symbols"])
     model = HiddenMarkovModel.random(training.states, weights, training.seed)
     for _ in range(training.warm_up_iterations):
