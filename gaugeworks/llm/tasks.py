@@ -24,7 +24,7 @@ from gaugeworks.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 20
 _SUMS_PER_ROW = 16
-_MAX_FILTER_BITS = 1 << 29
+_MIN_FILTER_BITS, _MAX_FILTER_BITS = 1 << 23, 1 << 29
 
 
 def text_of(name: str = "text") -> Column:
@@ -136,12 +136,13 @@ def drawn(rows: DataFrame, limit: int, expected: int | None = None) -> DataFrame
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is wanted and about 6% of the others, found without shuffling them.
+    """All rows whose ``key`` is wanted and up to 6% of the others, found without shuffling them.
 
     It goes before a join that few of the rows survive. The keys are counted first: if their bitmap
-    would exceed 64 MB, nothing is broadcast and the join gets all rows.
+    would exceed 64 MB, nothing is broadcast and the join gets all rows. It takes at least 1 MB, so
+    that a few keys let next to nothing else through.
     """
-    bits = 64 * (wanted.count() // 4 + 1)
+    bits = max(64 * (wanted.count() // 4 + 1), _MIN_FILTER_BITS)
     if bits > _MAX_FILTER_BITS:
         return rows
     bit = F.pmod(F.xxhash64(key), F.lit(bits))
