@@ -3,7 +3,9 @@
 Each set stands for ``SAMPLES`` of its tokens. A bucket draws ``1 / threshold`` of the sample slots
 on average, and for each drawn slot its members go to the child bucket of their token there; so two
 similar sets expect to meet again in at least one child. A small bucket is not split but compared
-by brute force. Nor is one whose members are, on average, nearly as alike as the threshold asks.
+by brute force. Nor is one whose members are, on average, nearly as alike as the threshold asks;
+they become a crowd, and no other run then tries to part them. A set that the first split leaves
+alone on too many of its tokens has no partner, and goes no further.
 
 The buckets of one depth, of all runs, are split by one Spark job. A large bucket is only ever
 counted; no task gathers it.
@@ -60,7 +62,11 @@ class PathSearch:
     @property
     def least_agreement(self) -> int:
         """The equal samples that brute force asks for; it may cause 1% of the allowed misses."""
-        return int(np.searchsorted(np.cumsum(self._agreements()), (1 - self.recall) / 100))
+        return self.least_among(SAMPLES)
+
+    def least_among(self, samples: int) -> int:
+        """Of so many samples, a similar pair agrees on fewer only in 1% of the allowed misses."""
+        return int(np.searchsorted(np.cumsum(self._agreements(samples)), self._filter_loss))
 
     def recall_after(self, depths: Iterable[int]) -> float:
         """The chance that runs of these depths have found a pair at the threshold."""
@@ -74,13 +80,18 @@ class PathSearch:
                 met = 1 - (1 - in_child) ** sure_draws * (1 - extra_draw * in_child)
             missed *= 1 - met
         missed[: self.least_agreement] = 1
-        return 1 - float(self._agreements() @ missed)
+        # The last term is for pairs of which the first split wrongly gives up one set.
+        return 1 - float(self._agreements(SAMPLES) @ missed) - self._filter_loss
+
+    @property
+    def _filter_loss(self) -> float:
+        return (1 - self.recall) / 100
 
-    def _agreements(self) -> np.ndarray:
+    def _agreements(self, samples: int) -> np.ndarray:
         """The distribution of the number of samples on which a pair at the threshold agrees."""
         same, other = self.threshold, 1 - self.threshold
         return np.array(
-            [comb(SAMPLES, n) * same**n * other ** (SAMPLES - n) for n in range(SAMPLES + 1)], float
+            [comb(samples, n) * same**n * other ** (samples - n) for n in range(samples + 1)], float
         )
 
 
@@ -116,11 +127,15 @@ def _descend(
             F.lit(None).cast("long").alias("members"),
         ),
     )
-    active = sets.select("set_id", "tokens", "sketch", roots.alias("buckets"))
+    no_crowd = F.lit(None).cast("long").alias("crowd")
+    active = sets.select("set_id", "tokens", "sketch", no_crowd, roots.alias("buckets"))
+    # All sets start on the same slots. Only the first runs give sets up, so that loss counts once.
+    slots = _children(active.limit(1), 0, search).select("slot").distinct().count()
+    least_shared = search.least_among(slots) if runs[0] == 0 else 0
     leaves, open_runs, reached = [], runs, {}
     for depth in range(MAX_DEPTH):
         reached |= dict.fromkeys(open_runs, depth + 1)
-        placed = _split(active, depth, search, scratch)
+        placed = _split(active, depth, search, least_shared, scratch)
         members = placed.select("set_id", "sketch", F.inline("buckets"))
         leaves.append(members.where("final"))
         open_runs = members.where("NOT final").agg(F.collect_set("run")).first()[0]
@@ -140,19 +155,26 @@ def _children(active: DataFrame, depth: int, search: PathSearch) -> DataFrame:
     slot = first_slot + F.pmod(F.shiftright("path", 20) + F.col("draw"), _SLOTS_PER_DEPTH)
     is_witness = F.pmod(F.xxhash64("set_id", "path"), F.col("members")) < _WITNESSES
     return (
-        active.select("set_id", "tokens", "sketch", F.inline("buckets"))
+        active.select("set_id", "tokens", "sketch", "crowd", F.inline("buckets"))
         .withColumn("draw", F.explode(draws))
         .select(
             "set_id",
             "run",
-            F.when(is_witness, F.col("sketch")).alias("witness"),
+            slot.alias("slot"),
+            F.when(is_witness, F.struct(F.xxhash64("sketch"), "sketch", "crowd")).alias("witness"),
             F.xxhash64("path", slot, F.get("tokens", slot.cast("int"))).alias("path"),
         )
     )
 
 
-def _split(active: DataFrame, depth: int, search: PathSearch, scratch: Scratch) -> DataFrame:
-    """The sets with their child buckets, leaving out those in which they are alone."""
+def _split(
+    active: DataFrame, depth: int, search: PathSearch, least_shared: int, scratch: Scratch
+) -> DataFrame:
+    """The sets with their child buckets, leaving out those in which they are alone.
+
+    The first split keeps only the sets that have company on ``least_shared`` slots. A set's
+    ``crowd`` is the least anchor of the large buckets in which it has come to rest.
+    """
     children, samples = _children(active, depth, search), active.drop("buckets")
     alike = _mean_similarity(F.collect_list("witness")) if depth else F.lit(0.0)
     sizes = children.groupBy("path").agg(
@@ -166,31 +188,41 @@ def _split(active: DataFrame, depth: int, search: PathSearch, scratch: Scratch)
         | F.lit(depth == MAX_DEPTH - 1)
     )
     bucket = F.struct("run", "path", "members", "anchor", final.alias("final"))
-    # The first split leaves most sets alone in every bucket; they are kept out of its joins.
+    crowd = F.when(final & (F.col("members") > search.bucket_size), F.col("anchor"))
+    # The first split leaves most sets alone in most buckets; they are kept out of its joins.
     if depth == 0:
         children = probably_among(children, sizes, "path")
     moved = (
         children.join(sizes, "path")
         .groupBy("set_id")
-        .agg(F.collect_list(bucket).alias("buckets"), F.bool_or(~final).alias("goes_on"))
+        .agg(
+            F.collect_list(bucket).alias("buckets"),
+            F.bool_or(~final).alias("goes_on"),
+            F.min(crowd).alias("joined"),
+            F.size(F.collect_set("slot")).alias("shared"),
+        )
     )
     if depth == 0:
-        moved = scratch.keep(moved)
+        moved = scratch.keep(moved.where(F.col("shared") >= least_shared))
         samples = probably_among(samples, moved, "set_id")
-    return scratch.keep(moved.join(samples, "set_id"))
+    placed = moved.join(samples, "set_id").withColumn("crowd", F.least("crowd", "joined"))
+    return scratch.keep(placed.drop("joined", "shared"))
 
 
-def _mean_similarity(sketches: Column) -> Column:
-    """The share of samples on which random pairs of the sketches agree; 0 if they are too few."""
+def _mean_similarity(witnesses: Column) -> Column:
+    """The share of samples on which random pairs of the witnesses agree; 0 if they are too few.
+
+    Two of one crowd count as equal: they will be compared anyway, so parting them saves nothing.
+    """
 
     def agreement(left: Column, right: Column) -> Column:
         def same(at: Column) -> Column:
             return F.substring(left["sketch"], at, 1) == F.substring(right["sketch"], at, 1)
 
-        return F.size(F.filter(F.sequence(F.lit(1), F.lit(SAMPLES)), same))
+        equal_samples = F.size(F.filter(F.sequence(F.lit(1), F.lit(SAMPLES)), same))
+        return F.when(left["crowd"] == right["crowd"], SAMPLES).otherwise(equal_samples)
 
-    lots = F.transform(sketches, lambda each: F.struct(F.xxhash64(each), each.alias("sketch")))
-    shuffled, pairs = F.sort_array(lots), F.size(sketches) - 1
+    shuffled, pairs = F.sort_array(witnesses), F.size(witnesses) - 1
     agreements = F.zip_with(F.slice(shuffled, 1, pairs), F.slice(shuffled, 2, pairs), agreement)
     total = F.aggregate(agreements, F.lit(0), lambda so_far, more: so_far + more)
     return F.when(pairs >= _WITNESSES // 3, total / (SAMPLES * pairs)).otherwise(0.0)

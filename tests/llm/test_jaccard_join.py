@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -120,6 +121,15 @@ def test_more_runs_raise_the_recall_and_deeper_ones_less_so():
     assert recall([8]) < recall([1]) < recall(10 * [8]) < 0.9999 < recall(40 * [8])
 
 
+@pytest.mark.parametrize("slots", [0, 5, 31, 128])
+def test_giving_up_lonely_sets_costs_at_most_a_hundredth_of_the_allowed_misses(slots):
+    def fewer_than(least):
+        return sum(comb(slots, n) * 0.8**n * 0.2 ** (slots - n) for n in range(least))
+
+    least = PathSearch().least_among(slots)
+    assert fewer_than(least) <= 1e-6 < fewer_than(least + 1)
+
+
 def test_a_long_chain_becomes_one_component(spark):
     nodes = random.Random(1).sample(range(100), 100)
     edges = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(201, 200)]
