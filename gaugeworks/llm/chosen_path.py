@@ -21,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.arrays import GOLDEN, group_offsets, mix
@@ -181,13 +181,8 @@ def _split(
         F.count("*").alias("members"), F.min("set_id").alias("anchor"), alike.alias("similarity")
     )
     # Joined as a table, and not straight from the aggregate, a hot path can be split by Spark.
-    sizes = scratch.keep(sizes.where("members > 1"))
-    final = (
-        (F.col("members") <= search.bucket_size)
-        | (F.col("similarity") >= _NEARLY * search.threshold)
-        | F.lit(depth == MAX_DEPTH - 1)
-    )
-    bucket = F.struct("run", "path", "members", "anchor", final.alias("final"))
+    sizes = scratch.keep(sizes.where("members > 1").withColumn("final", _is_final(depth, search)))
+    final, bucket = F.col("final"), F.struct("run", "path", "members", "anchor", "final")
     crowd = F.when(final & (F.col("members") > search.bucket_size), F.col("anchor"))
     # The first split leaves most sets alone in most buckets; they are kept out of its joins.
     if depth == 0:
@@ -209,6 +204,23 @@ def _split(
     return scratch.keep(placed.drop("joined", "shared"))
 
 
+def _is_final(depth: int, search: PathSearch) -> Column:
+    """Whether a bucket is small, dense, or another run's view of a dense one.
+
+    Such a view has the same anchor, at most twice the members, and they are still fairly alike. The
+    window over an anchor holds no more buckets than that one set lies in.
+    """
+    members, similarity = F.col("members"), F.col("similarity")
+    small = members <= search.bucket_size
+    if depth == 0:
+        return small
+    if depth == MAX_DEPTH - 1:
+        return F.lit(True)
+    dense = ~small & (similarity >= _NEARLY * search.threshold)
+    crowd_size = F.max(F.when(dense, members).otherwise(0)).over(Window.partitionBy("anchor"))
+    return small | dense | ((members <= 2 * crowd_size) & (similarity >= search.threshold / 2))
+
+
 def _mean_similarity(witnesses: Column) -> Column:
     """The share of samples on which random pairs of the witnesses agree; 0 if they are too few.
 
