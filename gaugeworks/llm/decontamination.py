@@ -2,8 +2,9 @@
 
 Rare word n-grams of the items are seeds. A seed that occurs in a document joins the passage around
 it to the item, and Smith-Waterman alignment scores the two. A seed is rare if the corpus's word
-frequencies make it unlikely to arise by chance and few items share it. How often the n-gram itself
-occurs plays no part, so an item that leaked into millions of documents is still found in them all.
+frequencies make it unlikely to arise by chance. How often the n-gram itself occurs plays no part,
+so an item that leaked into millions of documents is still found in them all, and a passage that
+many items share is found for each of them.
 
 The items are broadcast in shards of checked size, and each shard takes two scans of the corpus:
 one to count words, one to join and align. Finding the items shuffles no document.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,7 @@ from gaugeworks.llm.words import Words, normalised, window_hashes
 MATCH, MISMATCH, GAP = 2, -1, -1
 SHARD_BYTES = 16 << 20
 
+_BLOCK_PAIRS = 1 << 18
 _MATCHES = "array<struct<item_id: long, score: double, points: long, start: long, end: long>>"
 
 
@@ -37,8 +40,9 @@ class Matching:
     """Which n-grams are seeds, and which alignments count.
 
     An n-gram of ``seed_words`` is a seed if the product of its words' frequencies is at most
-    ``max_chance`` and the items hold it at most ``max_uses`` times. Whatever those say, every item
-    keeps its ``least_seeds`` rarest n-grams.
+    ``max_chance``, or too small to expect it more than once in the corpus, however many items hold
+    it. Of the n-grams whose words all occur in the corpus, every item also keeps its
+    ``least_seeds`` rarest, and as many that the items repeat least.
 
     An alignment counts if it earns ``min_score`` of the points of a verbatim copy, but at least
     those of ``least_words`` matching words (a shorter item must match whole). The points of
@@ -47,7 +51,6 @@ class Matching:
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    max_uses: int = 16
     least_seeds: int = 8
     min_score: float = 0.5
     least_words: int = 8
@@ -95,10 +98,11 @@ def decontaminate(
     indexes = list(_indexes(docs, benchmark, matching, shard_bytes))
     found = unused_name(docs, "found")
     if len(indexes) == 1:
-        return _with_matches(docs, *indexes, found).where(F.size(found) == 0).drop(found)
+        judged = _with_matches(docs, *indexes, found, any_item=True)
+        return judged.where(F.size(found) == 0).drop(found)
     # A task holds only one shard, so the verdicts of several have to be joined to the rows.
     digest = F.sha2("text", 256)
-    leaked = _matches(docs.select(digest.alias("doc_id"), "text"), indexes)
+    leaked = _matches(docs.select(digest.alias("doc_id"), "text"), indexes, any_item=True)
     leaked = leaked.select(F.col("doc_id").alias(found)).distinct()
     return docs.join(leaked, digest == F.col(found), "left_anti")
 
@@ -127,32 +131,44 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
 class _SeedIndex:
     """The words of one shard of items, and the places of their seeds."""
 
-    def __init__(self, item_ids: list, items: Words, frequencies: np.ndarray, matching: Matching):
+    def __init__(
+        self, item_ids: list, items: Words, counts: np.ndarray, total: float, matching: Matching
+    ):
         self._item_ids, self._matching = item_ids, matching
         self._words, self._offsets = items.hashes(), items.offsets
         places = items.window_starts(matching.seed_words)
         grams = window_hashes(self._words, matching.seed_words)[places]
+        frequencies = counts / total
         chance = np.prod([frequencies[places + at] for at in range(matching.seed_words)], axis=0)
         _, gram, uses = np.unique(grams, return_inverse=True, return_counts=True)
-        uses = uses[gram]
 
-        item = owners_at(items.offsets, places)
-        rarity = np.empty(len(places), np.int64)
-        rarest_first = np.lexsort((chance, np.maximum(uses, matching.max_uses), item))
-        rarity[rarest_first] = ranges(0, np.diff(group_offsets(item)))
-        rare = (chance <= matching.max_chance) & (uses <= matching.max_uses)
-        seeds = np.flatnonzero(rare | (rarity < matching.least_seeds))
-
-        order, self._seed_offsets = sorted_groups(grams[seeds])
-        self._seed_places = places[seeds[order]]
-        self._seeds = HashIndex(grams[seeds[order[self._seed_offsets[:-1]]]])
-
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the items that align well enough with one of its passages."""
+        item, possible = owners_at(items.offsets, places), chance > 0
+        leading = ranges(0, np.diff(group_offsets(item))) < matching.least_seeds
+        chosen = chance <= max(matching.max_chance, 1 / total)
+        chosen[np.lexsort((chance, ~possible, item))[leading]] = True
+        chosen[np.lexsort((chance, uses[gram], ~possible, item))[leading]] = True
+        grams, item, places = (column[chosen & possible] for column in (grams, item, places))
+
+        # A use is a seed in an item. If it repeats there, its outermost places stand for all.
+        order, repeats = sorted_groups(grams, item)
+        first, last = order[repeats[:-1]], order[repeats[1:] - 1]
+        self._use_items = item[first]
+        self._words_before = places[last] - items.offsets[self._use_items]
+        self._words_after = items.offsets[self._use_items + 1] - places[first]
+        self._seed_offsets = group_offsets(grams[first])
+        self._seeds = HashIndex(grams[first[self._seed_offsets[:-1]]])
+
+    def matches(self, texts: pa.Array, any_item: bool = False) -> list[list[tuple]]:
+        """For each text, the items that align well enough with one of its passages.
+
+        With ``any_item``, the question is only whether there is one, which the first settles.
+        """
         words = normalised(texts)
         hashes = words.hashes()
         best: list[dict[int, Alignment]] = [{} for _ in range(len(texts))]
         for row, item, start, end in self._passages(words, hashes):
+            if any_item and best[row]:
+                continue
             wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
             passage, needed = hashes[start:end], self._matching.points_needed(len(wanted))
             present = set(passage.tolist())
@@ -174,25 +190,39 @@ class _SeedIndex:
         Beyond the seed, each word of the item can pay for two inserted ones, which bounds how far
         an alignment reaches. Overlapping stretches are merged.
         """
+        reach = 1 + MATCH // -GAP
+        for places, uses in self._joined(words, hashes):
+            row, item = owners_at(words.offsets, places), self._use_items[uses]
+            start = np.maximum(places - reach * self._words_before[uses], words.offsets[row])
+            end = np.minimum(places + reach * self._words_after[uses], words.offsets[row + 1])
+            order = np.lexsort((start, item, row))
+            row, item, start, end = (column[order] for column in (row, item, start, end))
+            apart = owners(group_offsets(row, item)) * (len(hashes) + 1)
+            reached = np.maximum.accumulate(end + apart)
+            heads = np.flatnonzero(start + apart > np.append(-1, reached)[:-1])
+            merged = row[heads], item[heads], start[heads], np.maximum.reduceat(end, heads)
+            yield from zip(*(column.tolist() for column in merged))
+
+    def _joined(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every place of a seed in the texts with every use of that seed, in blocks of whole items.
+
+        An item meets a place at most once, so a block exceeds ``_BLOCK_PAIRS`` by no more than the
+        texts have words, however many items share a seed.
+        """
         places = words.window_starts(self._matching.seed_words)
         seeds = self._seeds.find(window_hashes(hashes, self._matching.seed_words)[places])
         places, seeds = places[seeds >= 0], seeds[seeds >= 0]
-        uses = self._seed_offsets[seeds + 1] - self._seed_offsets[seeds]
-        in_item = self._seed_places[ranges(self._seed_offsets[seeds], uses)]
-        places = np.repeat(places, uses)
+        order, bounds = sorted_groups(seeds)
+        places, seeds = places[order], seeds[order[bounds[:-1]]]
 
-        row, item = owners_at(words.offsets, places), owners_at(self._offsets, in_item)
-        reach = 1 + MATCH // -GAP
-        before, after = in_item - self._offsets[item], self._offsets[item + 1] - in_item
-        start = np.maximum(places - reach * before, words.offsets[row])
-        end = np.minimum(places + reach * after, words.offsets[row + 1])
-        order = np.lexsort((start, item, row))
-        row, item, start, end = (column[order] for column in (row, item, start, end))
-        apart = owners(group_offsets(row, item)) * (len(hashes) + 1)
-        reached = np.maximum.accumulate(end + apart)
-        heads = np.flatnonzero(start + apart > np.append(-1, reached)[:-1])
-        merged = row[heads], item[heads], start[heads], np.maximum.reduceat(end, heads)
-        return zip(*(column.tolist() for column in merged))
+        sharing = self._seed_offsets[seeds + 1] - self._seed_offsets[seeds]
+        uses = ranges(self._seed_offsets[seeds], sharing)
+        first, hits = np.repeat(bounds[:-1], sharing), np.repeat(np.diff(bounds), sharing)
+        order, by_item = sorted_groups(self._use_items[uses])
+        pairs_so_far = np.cumsum(hits[order])[by_item[1:] - 1]
+        for start, end in pairwise(by_item[group_offsets(pairs_so_far // _BLOCK_PAIRS)]):
+            block = order[start:end]
+            yield places[ranges(first[block], hits[block])], np.repeat(uses[block], hits[block])
 
 
 def _indexes(
@@ -201,21 +231,25 @@ def _indexes(
     items = benchmark.select(F.col("item_id").cast("long"), text_of()).where("text != ''")
     for shard in _shards(items.distinct(), shard_bytes):
         words = normalised(shard["text"].combine_chunks())
-        frequencies = _corpus_frequencies(docs, words.hashes())
-        index = _SeedIndex(shard["item_id"].to_pylist(), words, frequencies, matching)
+        counts, total = _corpus_counts(docs, words.hashes())
+        index = _SeedIndex(shard["item_id"].to_pylist(), words, counts, total, matching)
         yield docs.sparkSession.sparkContext.broadcast(index)
 
 
-def _with_matches(docs: DataFrame, index: Broadcast[_SeedIndex], name: str) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, index: Broadcast[_SeedIndex], name: str, any_item: bool
+) -> DataFrame:
     return with_computed(
-        docs, text_of(), lambda texts: [index.value.matches(texts)], f"{name} {_MATCHES}"
+        docs, text_of(), lambda texts: [index.value.matches(texts, any_item)], f"{name} {_MATCHES}"
     )
 
 
-def _matches(docs: DataFrame, indexes: list[Broadcast[_SeedIndex]]) -> DataFrame:
+def _matches(
+    docs: DataFrame, indexes: list[Broadcast[_SeedIndex]], any_item: bool = False
+) -> DataFrame:
     texts = docs.select("doc_id", "text")
     none = texts.limit(0).withColumn("found", F.array().cast(_MATCHES))
-    by_shard = (_with_matches(texts, index, "found") for index in indexes)
+    by_shard = (_with_matches(texts, index, "found", any_item) for index in indexes)
     return reduce(DataFrame.union, by_shard, none).select("doc_id", F.inline("found"))
 
 
@@ -231,8 +265,8 @@ def _shards(items: DataFrame, limit: int, depth: int = 0) -> Iterator[pa.Table]:
         yield items.toArrow()
 
 
-def _corpus_frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The share that each of the given words has of all words in all documents."""
+def _corpus_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, float]:
+    """How often the documents hold each of the given words, and any word (at least 1)."""
     distinct, inverse = np.unique(words, return_inverse=True)
     shared = docs.sparkSession.sparkContext.broadcast(HashIndex(distinct))
 
@@ -242,4 +276,4 @@ def _corpus_frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     # All other words are counted in one more cell, the last.
     counts = sum_over(docs.select(text_of()), add, (len(distinct) + 1,))
     shared.destroy()
-    return counts[inverse] / max(counts.sum(), 1)
+    return counts[inverse], max(counts.sum(), 1)

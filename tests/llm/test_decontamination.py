@@ -3,14 +3,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gaugeworks.llm import decontamination
 from gaugeworks.llm.decontamination import (
     Matching,
     decontaminate,
     find_contamination,
     smith_waterman,
 )
+from gaugeworks.llm.words import normalised
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -105,6 +108,47 @@ def test_an_item_that_every_document_holds_is_found_in_all(spark):
     assert find_contamination(docs, items(spark, " ".join(ITEM))).count() == 300
 
 
+@pytest.mark.parametrize("questions, other_words", [(17, 0), (40, 2_000)])
+def test_a_passage_that_many_items_share_is_found_for_each(spark, questions, other_words):
+    passage = made_up_words(20, 100)
+    bank = [passage + made_up_words(100 + number, 12) for number in range(questions)]
+    edited = [*passage[40:50], "other", *passage[51:60]]
+    texts = [" ".join(passage), planted(edited), made_up_text(21, other_words)]
+    expected = [
+        (doc_id, item_id, points)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(bank)
+        if (points := textbook(item, text.split())) >= Matching().points_needed(len(item))
+    ]
+    docs, benchmark = documents(spark, texts), items(spark, *map(" ".join, bank))
+    found = find_contamination(docs, benchmark)
+    assert len(expected) == 2 * questions
+    assert_same_rows(found.select("doc_id", "item_id", "points"), expected)
+    assert_same_rows(decontaminate(docs, benchmark).select("doc_id"), [(2,)])
+
+
+def test_a_question_in_common_words_is_found_without_its_shared_passage(spark):
+    passage, questions = made_up_words(20, 100), [made_up_words(100 + n, 14) for n in range(17)]
+    docs = documents(spark, [" ".join(passage), *20 * [" ".join(questions[3])]])
+    benchmark = items(spark, *(" ".join(passage + question) for question in questions))
+    found = find_contamination(docs, benchmark).where("doc_id > 0").select("doc_id", "item_id")
+    assert_same_rows(found, [(doc_id, 3) for doc_id in range(1, 21)])
+
+
+@pytest.mark.parametrize("block_pairs", [1, 50, 1 << 18])
+def test_blocks_of_any_size_align_repetitive_items_whole(monkeypatch, block_pairs):
+    monkeypatch.setattr(decontamination, "_BLOCK_PAIRS", block_pairs)
+    refrain = made_up_words(22, 4)
+    bank = [made_up_words(100 + n, n) + refrain * (4 + n) for n in range(20)]
+    texts = [planted(refrain * 30), "", planted(bank[9]), planted(refrain * 4)]
+    words = normalised(pa.array(map(" ".join, bank)))
+    counts = np.ones(len(words.starts))
+    index = decontamination._SeedIndex(list(range(20)), words, counts, 10_000, Matching())
+    for text, found in zip(texts, index.matches(pa.array(texts)), strict=True):
+        expected = [(n, textbook(item, text.split())) for n, item in enumerate(bank) if text]
+        assert sorted((item_id, points) for item_id, _, points, *_ in found) == expected
+
+
 def test_odd_rows_stay_with_all_their_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "clean"), *zip([50, 50, None], 3 * [planted(ITEM)])]
     docs = with_clashing(table(spark, rows), "found", "more", "item_id")
