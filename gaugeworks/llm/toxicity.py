@@ -6,7 +6,7 @@ the toxic part of it. That difference can't truly be negative; when its estimate
 learning the examples by heart, and is pushed back (Kiryo et al., 2017).
 
 Features are the hashed words of a text and their stems. Spark picks those that are commonest among
-the examples against the unlabelled text, NumPy fits their weights on a bounded sample, and scoring
+all examples against all unlabelled text, NumPy fits their weights on a bounded sample, and scoring
 is one scan against the broadcast weights.
 """
 
@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.arrays import (
     HashIndex,
+    group_offsets,
     list_column,
     owners,
     owners_at,
     ragged,
     row_sets,
     row_sums,
-    sorted_groups,
 )
 from gaugeworks.llm.descent import Adam, Weights, sigmoid
-from gaugeworks.llm.tasks import drawn, map_slices, text_of, with_computed
+from gaugeworks.llm.tasks import drawn, map_slices, probably_among, text_of, with_computed
 from gaugeworks.llm.words import normalised
 from gaugeworks.sources.scratch import Scratch
 
@@ -41,13 +41,15 @@ _STEM_BYTES = (None, 5, 7)
 class Training:
     """The bounds of the sample, the size of the model, and its fit.
 
-    At most ``max_positives`` and ``max_unlabelled`` whole documents are learnt from, and only their
-    counts of at most ``max_features`` features are collected. ``sparsity`` is an L1 penalty.
+    Features are chosen on all documents, and every telling one stays unless ``max_features`` is
+    set. Their weights are fitted on at most ``max_positives`` and ``max_unlabelled`` whole
+    documents, of which only the counts of those features are collected. ``sparsity`` is an L1
+    penalty.
     """
 
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
-    max_features: int = 1024
+    max_features: int | None = None
     steps: int = 300
     rate: float = 0.2
     sparsity: float = 1e-5
@@ -115,8 +117,12 @@ def train(
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.keep(_sample(docs, confirmed, training))
-        chosen = _telling_features(sample, training.max_features)
+        ids = scratch.keep(docs.select("doc_id").dropna().groupBy("doc_id").count())
+        toxic = scratch.keep(ids.join(confirmed, "doc_id", "left_semi").select("doc_id"))
+        texts = _one_text_each(docs, scratch.keep(ids.where("count > 1")))
+        share = toxic.count() / (ids.count() + 1)
+        chosen = _telling_features(texts, toxic, share, training.max_features, scratch)
+        sample = _sample(texts, ids.select("doc_id"), toxic, training)
         index = HashIndex(chosen)
 
         def counted(texts: pa.Array) -> list:
@@ -193,39 +199,55 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(kinds).ravel(), words.offsets * len(kinds)
 
 
-def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
+def _one_text_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The greatest text of each id. Only those of the ``repeated`` ids have to be compared."""
+    texts = docs.select("doc_id", text_of()).dropna(subset="doc_id")
+    greatest = texts.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text"))
+    return texts.join(repeated, "doc_id", "left_anti").union(greatest)
+
+
+def _sample(texts: DataFrame, ids: DataFrame, toxic: DataFrame, training: Training) -> DataFrame:
     """The texts of two draws of ids, whose limits bound what is broadcast."""
-    ids = docs.select("doc_id").dropna()
-    positives = drawn(ids.join(confirmed, "doc_id", "left_semi"), training.max_positives)
     roles = (
-        positives.withColumn("positive", F.lit(True))
+        drawn(toxic, training.max_positives)
+        .withColumn("positive", F.lit(True))
         .union(drawn(ids, training.max_unlabelled).withColumn("positive", F.lit(False)))
         .groupBy("doc_id")
         .agg(F.max("positive").alias("positive"), (~F.min("positive")).alias("unlabelled"))
     )
-    texts = docs.select("doc_id", text_of()).join(F.broadcast(roles), "doc_id")
-    return texts.groupBy(*roles.columns).agg(F.max("text").alias("text"))
+    return texts.join(F.broadcast(roles), "doc_id")
+
+
+def _holders(texts: DataFrame) -> DataFrame:
+    """For each slice of the texts, its features and the number ``n`` of texts that hold each."""
 
+    def counted(rows: pa.RecordBatch) -> list:
+        features = np.sort(row_sets(*_features(rows["text"]))[0])
+        groups = group_offsets(features)
+        return [features[groups[:-1]].view(np.int64), np.diff(groups)]
 
-def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose excess among the positives is the least likely to be chance."""
+    return map_slices(texts.select("text"), counted, "feature long, n long", 2 << 20)
 
-    def holders(rows: pa.RecordBatch) -> list:
-        features, offsets = row_sets(*_features(rows["text"]))
-        order, groups = sorted_groups(features)
-        texts = owners(offsets)[order]
-        roles = (rows[role].to_numpy(zero_copy_only=False) for role in ("positive", "unlabelled"))
-        counts = (row_sums(role[texts], groups, np.int64) for role in roles)
-        return [features[order[groups[:-1]]].view(np.int64), *counts]
 
-    positives, unlabelled = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
+def _telling_features(
+    texts: DataFrame, toxic: DataFrame, share: float, limit: int | None, scratch: Scratch
+) -> np.ndarray:
+    """The features whose excess among the ``toxic`` ids, a ``share`` of all, is hardly chance."""
+    seen, expected = F.col("seen"), (F.col("anywhere") + 1) * share
+    surprise = seen * F.log(F.try_divide(seen, expected)) - (seen - expected)
+    telling = (seen > 2 * expected) & (surprise > 4)
+
+    examples = _holders(texts.join(toxic, "doc_id", "left_semi"))
+    candidates = examples.groupBy("feature").agg(F.sum("n").alias("seen"))
+    # What would not be telling even if no other text held it needs no count of the other texts.
+    candidates = candidates.withColumn("anywhere", seen).where(telling).drop("anywhere")
+    candidates = scratch.keep(candidates)
     counts = (
-        map_slices(sample, holders, "feature long, seen long, elsewhere long", 2 << 20)
+        probably_among(_holders(texts), candidates, "feature")
         .groupBy("feature")
-        .agg(F.sum("seen").alias("seen"), F.sum("elsewhere").alias("elsewhere"))
+        .agg(F.sum("n").alias("anywhere"))
     )
-    seen, expected = F.col("seen"), (F.col("elsewhere") + 1) * (positives / (unlabelled + 1))
-    surprise = seen * F.log(F.try_divide(seen, expected)) - (seen - expected)
-    telling = counts.where((seen > 2 * expected) & (surprise > 4))
-    table = telling.orderBy(surprise.desc(), "feature").limit(limit).select("feature").toArrow()
-    return table["feature"].to_numpy().view(np.uint64)
+    chosen = counts.join(candidates, "feature").where(telling)
+    if limit is not None:
+        chosen = chosen.orderBy(surprise.desc(), "feature").limit(limit)
+    return np.sort(chosen.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gaugeworks.llm.toxicity import Training, non_negative_risk, score_toxicity, train
+from gaugeworks.llm.toxicity import Evidence, Training, non_negative_risk, score_toxicity, train
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, table, with_clashing
 
 PLAIN, ABUSE = made_up_words(1, 400), made_up_words(2, 6)
@@ -43,6 +44,26 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, classifier)
     assert scored.columns == ["doc_id", "text", "computed", "odd.name", "score"]
 
 
+def test_features_are_chosen_on_all_documents_whatever_the_sample(spark):
+    texts = corpus(3, 900)
+    once = "onlyonce " + texts[0]
+    docs = table(spark, [*enumerate(texts), *30 * [(900, once), (None, once)]])
+    confirmed = docs.where("doc_id % 15 = 0")
+    known = train(docs, confirmed, 0.2, Training(max_positives=2, max_unlabelled=10)).features
+    held = np.diff(Evidence.of(pa.array([*ABUSE, "onlyonce"]), known).offsets) > 0
+    assert held.tolist() == [*len(ABUSE) * [True], False]
+
+
+def test_every_word_of_a_large_toxic_vocabulary_gets_a_weight(spark):
+    chance, abuse = random.Random(6), made_up_words(7, 600)
+    toxic = [" ".join([*chance.choices(PLAIN, k=5), word]) for word in abuse * 8]
+    clean = [" ".join(chance.choices(PLAIN, k=6)) for _ in range(4 * len(toxic))]
+    docs = documents(spark, toxic + clean)
+    trained = train(docs, docs.where(f"doc_id < {len(toxic)}"), 0.2)
+    assert (trained.scores(pa.array(abuse)) >= 0.3).all()
+    assert (trained.scores(pa.array(clean)) < 0.3).all()
+
+
 def test_without_examples_every_text_scores_the_prior(spark):
     docs = documents(spark, ["a", None])
     for known in (docs, docs.limit(0)):
