database_to_dashboard: stop redoing work within a poll

Symptom: Each poll decoded part of its records twice, and a later poll scanned all stored versions four times to update the means.
Evidence: Two writes raced to fill one cache and decoded 293,980 records again; the changed buckets were derived anew for every branch of the plan; each read of the versions or means scanned the first load twice to compare it with later writes.
Fix: Work out each result once: decode into a narrow cache, keep the replaced versions and changed buckets for the step, and settle the winning version on writing, so reads need not compare again. A first load sums its buckets without searching for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 804 s, shuffle 1.24 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 2.40 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 305 -> 134 MB; at 6 GB of input CPU 2473 -> 2202 s, shuffle 11.44 -> 9.75 GB, spill 0.00 -> 0.00 GB, read 51.80 -> 14.44 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 327 -> 436 MB; with hot keys, at 1 GB of input CPU 947 -> 820 s, shuffle 1.22 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 2.38 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 305 -> 122 MB.

@@ -25,6 +25,8 @@ class MergeRule:
         aggregates: Or else, for each column, the aggregate function that merges it.
         derived: Further columns, as SQL over the aggregated ones.
         shown: Which merged rows a table shows, as SQL; the others stand for deleted keys.
+        replacing: Whether the writer sees to it that each row it writes comes last for its key,
+            so that a table needn't compare it with those of earlier writes.
     """
 
     keys: Sequence[str]
@@ -32,6 +34,7 @@ class MergeRule:
     aggregates: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
     shown: str = "true"
+    replacing: bool = False
 
     def apply(self, rows: DataFrame) -> DataFrame:
         if self.last_by:

@@ -18,6 +18,7 @@ from gaugeworks.functions.times import (
     window_end,
     window_start,
 )
+from gaugeworks.operators.memory import WHOLE_INPUT, Memory
 from gaugeworks.operators.merges import MergeRule, union_all
 from gaugeworks.operators.ordered import Folds
 from gaugeworks.operators.quantiles import median, percentile, ranked
@@ -34,7 +35,9 @@ BUCKET_MEANS = MergeRule(
     derived={"mean_value": "value_sum / point_count"},
 )
 # Of results of ``revised_means`` the latest counts, and an emptied bucket is not shown.
-CURRENT_MEANS = MergeRule(BUCKET_MEANS.keys, last_by=["revision"], shown="point_count > 0")
+CURRENT_MEANS = MergeRule(
+    BUCKET_MEANS.keys, last_by=["revision"], shown="point_count > 0", replacing=True
+)
 
 
 def bucket_means(points: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
@@ -51,11 +54,19 @@ def bucket_of(readings: DataFrame, bucket_ms: int, *kept: str) -> DataFrame:
     return readings.select(*kept, "sensor_id", start, value)
 
 
-def revised_means(current: DataFrame, changed: DataFrame) -> DataFrame:
-    """Count and mean of the ``current`` values in each bucket that a ``changed`` row names."""
+def revised_means(
+    current: DataFrame, changed: DataFrame | None, memory: Memory = WHOLE_INPUT
+) -> DataFrame:
+    """Count and mean of the ``current`` values in each bucket that a ``changed`` row names.
+
+    If ``changed`` is None all rows are new, and every bucket is summed without a search for it.
+    """
     bucket = list(BUCKET_MEANS.keys)
-    named = changed.select(*bucket).dropna().distinct()
-    values = union_all(current.join(named, bucket, "left_semi"), named).groupBy(*bucket)
+    if changed is None:
+        values = current.dropna(subset=bucket).groupBy(*bucket)
+    else:
+        named = memory.cache(changed.select(*bucket).dropna().distinct())
+        values = union_all(current.join(named, bucket, "left_semi"), named).groupBy(*bucket)
     return values.agg(F.count("value").alias("point_count"), F.avg("value").alias("mean_value"))
 
 

@@ -275,19 +275,29 @@ def topic_to_current_means(
     can't be decoded go to ``bucket_means_undecodable``.
     """
     work, key = Workspace.of(spark, output), [READINGS.key]
-    versions = KeyedTable(work.folder / "last_versions", key, "record_offset")
+    versions = KeyedTable(work.folder / "last_versions", key, "record_offset", replacing=True)
     means = work.merged_table("bucket_means", CURRENT_MEANS)
     aside = work.files("bucket_means_undecodable")
 
     def apply(records: DataFrame, step: Step) -> Outputs:
         registry = read_table(spark, source, "schema_registry")
-        decoded = step.cache(decode_as(records, registry, CAPTURED_READING))
-        arrived = bucket_of(decoded.where("status = 'ok'"), bucket_ms, *key, "record_offset")
-        undecodable = decoded.where("status != 'ok'").select(*records.columns, "status")
-        step.write({versions: arrived, aside: undecodable})
-        before = versions.read_before(step.batch)
-        replaced = None if before is None else before.join(arrived, key, "left_semi")
-        revised = revised_means(versions.read(), union_all(arrived, replaced))
+        decoded, is_ok = decode_as(records, registry, CAPTURED_READING), F.col("status") == "ok"
+        # Only a record that is set aside needs its bytes any longer.
+        decoded = decoded.withColumn("record", F.when(~is_ok, F.struct(*records.columns)))
+        kept = step.cache(bucket_of(decoded, bucket_ms, *key, "record_offset", "record", "status"))
+        arrived = kept.where(is_ok).drop("record", "status")
+        # This comes first, as writes side by side would each find the cache empty and decode.
+        step.write({aside: kept.where(~is_ok).select("record.*", "status")})
+
+        before, changed, still_last = versions.read_before(step.batch), None, None
+        if before is not None:
+            offsets = arrived.groupBy(*key).agg(F.max("record_offset").alias("new_offset"))
+            known = step.cache(before.join(offsets, key))
+            # A stored version that outranks all new ones is written again, so it isn't replaced.
+            still_last = known.where("record_offset > coalesce(new_offset, -1)").drop("new_offset")
+            changed = union_all(arrived, known)
+        step.write({versions: union_all(arrived, still_last)})
+        revised = revised_means(versions.read(), changed, step)
         return {means: revised.withColumn("revision", long(step.batch.number))}
 
     records = stream_topic(spark, source, topic, pace.in_any_order())

@@ -219,7 +219,12 @@ class MergedTable(_FileTable):
         changes = self._scan(commit, younger, COMMIT_COLUMN)
         columns = base.columns[:-1]
         changed = changes.select(*self._keys)
-        merged = self._rule.apply(base.join(changed, self._keys, "left_semi").unionByName(changes))
+        # Parts from before the writer took up a replacing rule are still compared.
+        if self._rule.replacing and self.commits.get(parts[1]).note["rule"].get("replacing"):
+            merged = changes if len(younger) == 1 else self._rule.apply(changes)
+        else:
+            rewritten = base.join(changed, self._keys, "left_semi")
+            merged = self._rule.apply(rewritten.unionByName(changes))
         untouched = base.join(changed, self._keys, "left_anti")
         return untouched.select(*columns).unionByName(merged.select(*columns))
 
@@ -242,12 +247,15 @@ class KeyedTable(MergedTable):
     """A table whose writes insert new keys and replace the rows of known ones.
 
     With a ``version`` column the row with the greatest version wins, whenever it is written,
-    and a write may repeat keys. Without one the later write wins.
+    and a write may repeat keys. Without one the later write wins. A writer that never takes a key
+    back to a lower version can say so with ``replacing``, which saves every read a scan.
     """
 
-    def __init__(self, root: Folder, keys: Sequence[str], version: str | None = None):
+    def __init__(
+        self, root: Folder, keys: Sequence[str], version: str | None = None, replacing: bool = False
+    ):
         order = [version, COMMIT_COLUMN] if version else [COMMIT_COLUMN]
-        super().__init__(root, MergeRule(keys, last_by=order))
+        super().__init__(root, MergeRule(keys, last_by=order, replacing=replacing))
         self._version = version
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -6,9 +6,10 @@ import pytest
 
 from gaugeworks.functions.times import HOUR_MS
 from gaugeworks.plans import alerts, avro_topics, payloads, posts, replication
+from gaugeworks.sources.record_schemas import CAPTURED_READING
 from tests.support.comparing import assert_same_rows
 from tests.support.feeding import Feed
-from tests.support.plain_avro import frame
+from tests.support.plain_avro import PlainAvro, frame
 
 
 @pytest.fixture
@@ -88,6 +89,42 @@ def test_an_update_takes_its_old_value_out_of_its_bucket(spark, work, tmp_path):
     assert_same_rows(last_write.select("bucket_start_ms"), [(0,), (5_000,), (15_000,)])
 
 
+def test_means_follow_the_greatest_offset_whatever_else_a_topic_holds(spark, feed, work):
+    avro = PlainAvro(spark, CAPTURED_READING)
+
+    def reading(key, ms, value, sensor="s"):
+        fields = {
+            "reading_id": key,
+            "reading_guid": None,
+            "reading_timestamp": ms,
+            "reading_value": value and {"double": value},
+            "reading_description": None,
+            "sensor_id": sensor and {"string": sensor},
+        }
+        return frame(8, avro.encode(fields))
+
+    def means_after(*values, at):
+        feed.add_values("db_readings_avro", *values, first_offset=at)
+        return replication.topic_to_current_means(spark, feed.path, work).drop("sensor_id")
+
+    feed.add("schema_registry", [(8, "db_readings_avro-value", 1, CAPTURED_READING)])
+    sound = [reading(1, 5_000, 9.0), reading(1, 0, 1.0), reading(2, 0, 3.0)]
+    no_points = [reading(3, 0, 9.0, sensor=None), reading(4, 10_000, None)]
+    # The corrupt value is made up for the test.
+    assert_same_rows(means_after(*sound, *no_points, None, b"junk", at=10), [(0, 2, 2.0)])
+    assert_same_rows(
+        work.read("bucket_means_undecodable").drop("topic"),
+        [(0, 15, 0, None, None, "tombstone"), (0, 16, 0, None, b"junk", "bad_frame")],
+    )
+
+    outranked = [reading(1, 15_000, 9.0), reading(3, 0, 9.0)]
+    assert_same_rows(means_after(*outranked, reading(5, 0, 5.0), at=0), [(0, 3, 3.0)])
+    assert_same_rows(means_after(at=3), [(0, 3, 3.0)])
+    # Of two versions with one offset, that which came later counts.
+    moved = means_after(reading(2, 0, 3.0, sensor=None), reading(3, 5_000, 7.0), at=12)
+    assert_same_rows(moved, [(0, 2, 3.0), (5_000, 1, 7.0)])
+
+
 def test_every_table_is_captured_and_rebuilt_from_its_topic_alone(spark, feed, work):
     feed.add("sensor_info_feed", [(1, 7, 'a "model"', None)])
     feed.add("post_feed", [(1, 1_999, "{}")])

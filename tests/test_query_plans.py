@@ -7,7 +7,7 @@ import pytest
 from gaugeworks.microbatch.capture import Capture
 from gaugeworks.operators import controls, jumps
 from gaugeworks.operators.readings import usable
-from gaugeworks.plans import dashboard, lateness, running, topics
+from gaugeworks.plans import dashboard, lateness, replication, running, topics
 from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import read_table
 from tests.support.stated import JOBS
@@ -74,3 +74,13 @@ def test_a_few_changes_do_not_shuffle_a_keyed_table(spark, work, plan_of):
         table.write(spark.range(size).selectExpr("id", "-id AS value"), Batch("test", number))
     plan = plan_of(table.read())
     assert nodes(plan, "BroadcastHashJoin") == 2 and nodes(plan, "Exchange") == 1
+
+
+def test_versions_and_means_are_read_with_one_scan_of_their_first_load(spark, feed, work, plan_of):
+    for number in (1, 2):
+        feed.add("db_readings", [(number, None, number, 0.5, None, "s")])
+        replication.database_to_dashboard(spark, feed.path, work)
+    for name in ("last_versions", "bucket_means"):
+        plan = plan_of(work.read(name))
+        # The first load, the keys of the later write, and its rows.
+        assert nodes(plan, "Scan parquet") == 3 and "Aggregate" not in plan

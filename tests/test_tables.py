@@ -16,7 +16,7 @@ from gaugeworks.plans.windows import window_avg_mergeable
 from gaugeworks.sources.folders import Batch, CommitConflict, Commits, Folder
 from gaugeworks.sources.inputs import literal_table, read_table
 from gaugeworks.sources.scratch import Scratch
-from gaugeworks.sources.tables import MergedTable
+from gaugeworks.sources.tables import KeyedTable, MergedTable
 from tests.support.comparing import assert_same_rows
 
 
@@ -95,6 +95,13 @@ def test_the_greatest_version_wins_whenever_it_is_written(spark, work):
     assert_same_rows(table.read(), [(1, -1, 1.5), (2, 7, None)])
 
 
+def test_versions_from_before_a_table_became_replacing_are_still_compared(spark, work):
+    for row, replacing in [((1, 7), False), ((1, 3), False), ((2, 1), True)]:
+        table = KeyedTable(work.folder / "latest", ["id"], "version", replacing)
+        table.write(literal_table(spark, [row], "id int, version bigint"))
+    assert_same_rows(table.read(), [(1, 7), (2, 1)])
+
+
 def test_many_small_writes_leave_few_parts(work, pairs, monkeypatch):
     monkeypatch.setattr(MergedTable, "MERGE_AFTER", 2)
     table = work.keyed_table("latest", ["id"])
