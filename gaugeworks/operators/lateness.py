@@ -7,17 +7,17 @@ the feed happens to be cut. This one moves with every row, so a replay gives the
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import celsius, long
 from gaugeworks.functions.times import SECOND_MS, behind, window_end
 from gaugeworks.operators.memory import WHOLE_INPUT, Memory
 from gaugeworks.operators.merges import union_all
-from gaugeworks.operators.ordered import OUT_OF_ORDER, Fold, running
-from gaugeworks.session import shuffle_width, side_by_side
+from gaugeworks.operators.ordered import OUT_OF_ORDER, Fold, draw_lots, running
+from gaugeworks.session import shuffle_width
 
 DELAY_MS = 5 * SECOND_MS
 
@@ -38,10 +38,12 @@ def with_watermark(
     time = F.col("ts_ms") if marker is None else F.when(marker, F.col("ts_ms"))
     clock_before = memory.value("clock_ms")
     folds = {"watermark_ms": Fold("max", time, "before")}
-    scans = [partial(running, readings, [], ["seq"], folds)]
+    lots = None
     if memory.lasting:
-        scans.append(partial(_note_clock, readings, time, memory))
-    timed = side_by_side(readings.sparkSession, scans)[0]
+        ends = F.min("seq").alias("first_seq"), F.max("seq").alias("clock_seq")
+        lots = draw_lots(readings, "seq", *ends, F.max(time).alias("clock_ms"))
+        _note_clock(lots, memory)
+    timed = running(readings, [], ["seq"], folds, lots=lots)
     watermark = behind(F.greatest("watermark_ms", long(clock_before)), delay_ms)
     return timed.withColumn("watermark_ms", watermark)
 
@@ -138,18 +140,15 @@ def on_time_means(
     )
 
 
-def _note_clock(readings: DataFrame, time: Column, memory: Memory) -> None:
+def _note_clock(lots: Sequence[Row], memory: Memory) -> None:
     """Note the greatest event time and arrival number so far, for the next piece of the feed."""
     seq_before = memory.value("clock_seq")
-    first_seq, last_seq, clock = readings.agg(
-        F.min("seq"),
-        F.greatest(F.max("seq"), long(seq_before)),
-        F.greatest(F.max(time), long(memory.value("clock_ms"))),
-    ).collect()[0]
+    first_seq = min((lot.first_seq for lot in lots if lot.first_seq is not None), default=None)
     if memory.checks_order and None not in (first_seq, seq_before) and first_seq <= seq_before:
         raise ValueError(OUT_OF_ORDER)
-    memory.note("clock_ms", clock)
-    memory.note("clock_seq", last_seq)
+    for name in ("clock_ms", "clock_seq"):
+        values = [memory.value(name), *(lot[name] for lot in lots)]
+        memory.note(name, max((value for value in values if value is not None), default=None))
 
 
 def _in_windows(readings: DataFrame, size_ms: int, delay_ms: int, memory: Memory) -> DataFrame:

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks import Pace
 from gaugeworks.functions.numbers import LONG_MAX, LONG_MIN
@@ -14,7 +15,7 @@ from gaugeworks.operators.windows import early_means
 from gaugeworks.plans import alerts, windows
 from gaugeworks.plans.lateness import allowed_lateness_counts, late_readings, window_first_on_time
 from gaugeworks.sources.folders import Commits
-from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.inputs import read_table, stream_table
 from tests.support.comparing import assert_same_rows
 
 LIVE = Pace(live=True)
@@ -84,6 +85,25 @@ def test_a_silent_sensor_is_forgotten(spark, feed, work):
     assert_same_rows(sensors, [("awake",), ("clock",), ("silent",)])
 
 
+def test_expiring_jumps_scan_their_feed_three_times(spark, feed, work):
+    scans = spark.sparkContext.accumulator(0)
+    scanned = F.udf(lambda: scans.add(1) or True, "boolean").asNondeterministic()
+    readings = stream_table(spark, feed.add_readings(("a", 0, 50.0)), "sensor_readings")
+    alerts.jump_alerts_expiring(spark, {"sensor_readings": readings.where(scanned())}, work)
+    # For the clock and the cuts, for the summaries of the slices, and for the rows themselves.
+    assert scans.value == 3
+
+
+def test_the_clock_outlasts_empty_batches_and_null_or_repeated_numbers(spark, feed, work):
+    feed.add("sensor_readings", [(None, "a", 0, 10.0)])
+    feed.add("sensor_readings", [(1, "a", 1, 20.0), (1, "a", 1, 20.0), (2, "b", HOUR_MS + 1, 1.0)])
+    feed.add("sensor_readings", [])
+    feed.add_readings((None, DAY_MS, 1.0), ("b", None, 9.0), ("b", DAY_MS, None), first_seq=3)
+    feed.add_readings(("a", 2, 40.0), ("a", 3, 80.0), first_seq=LONG_MAX - 1)
+    jumps = alerts.jump_alerts_expiring(spark, feed.path, work, pace=Pace(files_per_batch=1))
+    assert_same_rows(jumps, [(LONG_MAX, "a", 80.0, 40.0)])
+
+
 def test_live_windows_close_with_the_watermark_and_later_rows_still_count(spark, feed, work):
     feed.add_readings(("a", 0, 50.0), ("a", 9_000, 32.0), (None, 0, 1.0))
     feed.add_readings(("a", 4_999, 68.0), ("a", 10_000, 32.0), first_seq=4)

@@ -8,7 +8,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.ordered import Fold, numbered, previous, row_count, running, totals
+from gaugeworks.operators.ordered import (
+    Fold,
+    draw_lots,
+    numbered,
+    previous,
+    row_count,
+    running,
+    totals,
+)
 from gaugeworks.operators.quantiles import median, percentile, ranked
 from gaugeworks.session import settings
 from gaugeworks.sources.inputs import literal_table
@@ -86,6 +94,16 @@ def test_no_task_gets_a_large_key_whole(spark, keys):
     assert max(size for _, size in per_task) < 200_000 / 5
 
 
+@pytest.mark.parametrize("rows_per_task, most", [(200_000, 40_000), (500, 1_000)])
+def test_lots_share_out_an_uneven_order(spark, cut_small_keys, monkeypatch, rows_per_task, most):
+    monkeypatch.setattr("gaugeworks.operators.ordered.MOST_ROWS_PER_TASK", rows_per_task)
+    rows = spark.range(200_000).selectExpr("id", "if(id < 150000, id, id * id * id) AS time")
+    counted = running(rows, [], ["time"], {"n": row_count()}, lots=draw_lots(rows, "time"))
+    per_task = counted.groupBy(F.spark_partition_id()).agg(F.expr("count_if(n = id + 1)")).collect()
+    sizes = [size for _, size in per_task]
+    assert sum(sizes) == 200_000 and max(sizes) < most
+
+
 def test_quantiles_are_exact(spark, cut_small_keys):
     rows = [row for row in skewed_rows(700, seed=4) if row[3] is not None]
     rows = [(key, 0, n, value * (n % 5)) for key, _, n, value in rows] + [("single", 0, -1, 4)]
