window_first_on_time: judge each reading's lateness once

Symptom: The stage that gives readings their watermark was started three times per micro-batch.
Evidence: The first readings, the late readings and the open windows were written side by side and each found the shared cache empty, so 110 MB of shuffle were read where 95 MB were written.
Fix: Write the late readings first, so that the other two writes find the cache filled. It now holds whether a reading is late instead of its watermark.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 600 -> 474 s, shuffle 0.96 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 5.35 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1729 -> 1334 s, shuffle 5.71 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 50.00 -> 32.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 606 -> 437 s, shuffle 0.97 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 5.34 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -69,9 +69,10 @@ def first_and_late(
     Only the windows that are still open are remembered.
     """
     columns = ["seq", "sensor_id", "window_end_ms", "ts_ms", "temperature"]
-    marked = memory.cache(_in_windows(readings, size_ms, delay_ms, memory))
+    marked = _in_windows(readings, size_ms, delay_ms, memory)
+    marked = memory.cache(marked.select(*columns, _has_closed().alias("late")))
     first = (
-        marked.where(~_has_closed())
+        marked.where("NOT late")
         .groupBy(*_WINDOW)
         .agg(*(F.min_by(name, "seq").alias(name) for name in ("seq", "ts_ms", "temperature")))
     )
@@ -81,7 +82,7 @@ def first_and_late(
     seen = union_all(reported, marked.select(*_WINDOW))
     still_open = seen.where(~_has_closed(next_watermark(memory, delay_ms)))
     memory.remember("reported_windows", still_open.distinct())
-    return first.select(*columns), marked.where(_has_closed()).select(*columns)
+    return first.select(*columns), marked.where("late").select(*columns)
 
 
 def corrected_counts(

@@ -68,7 +68,10 @@ def window_first_on_time(
     late = work.table("late_for_window")
 
     def divert(readings: DataFrame, step: Step) -> Outputs:
-        return dict(zip((first, late), lateness.first_and_late(readings, size_ms, delay_ms, step)))
+        first_rows, late_rows = lateness.first_and_late(readings, size_ms, delay_ms, step)
+        # This comes first, as writes side by side would each find the cache empty and fill it.
+        step.write({late: late_rows})
+        return {first: first_rows}
 
     run_steps(usable_readings(spark, source, pace), work, "window_first_on_time", pace, divert)
     both = union_all(

@@ -46,6 +46,17 @@ def test_a_window_is_remembered_only_while_it_is_open(spark, feed, work):
     assert_same_rows(still_open, [("a", 20_000), ("a", 30_000)])
 
 
+def test_first_and_late_readings_among_repeats_nulls_and_empty_batches(spark, feed, work):
+    feed.add_readings((None, DAY_MS, 1.0), ("a", None, 1.0), ("a", DAY_MS, None))
+    feed.add("sensor_readings", 2 * [(4, "a", 14_998, 1.0), (5, "a", 1, 1.0), (6, "", -1, 1.0)])
+    feed.add("sensor_readings", [])
+    feed.add_readings(*at_seconds(2, 14.999, 3), ("a", LONG_MIN, 1.0), first_seq=7)
+    result = window_first_on_time(spark, feed.path, work, pace=Pace(files_per_batch=1))
+    late = [(seq, "late") for seq in (6, 6, 9, 10)]
+    assert_same_rows(result.select("seq", "output"), [(4, "first"), (5, "first"), *late])
+    assert_same_rows(remembered(work, "window_first_on_time", "reported_windows"), [("a", 20_000)])
+
+
 def test_late_readings_correct_a_count_until_the_window_is_forgotten(spark, feed, work):
     def counts_after(*seconds, first_seq):
         feed.add_readings(*at_seconds(*seconds), first_seq=first_seq)

@@ -10,6 +10,7 @@ from gaugeworks.operators.readings import usable
 from gaugeworks.plans import dashboard, lateness, replication, running, topics
 from gaugeworks.sources.folders import Batch
 from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.tables import AppendTable
 from tests.support.stated import JOBS
 
 
@@ -84,3 +85,17 @@ def test_versions_and_means_are_read_with_one_scan_of_their_first_load(spark, fe
         plan = plan_of(work.read(name))
         # The first load, the keys of the later write, and its rows.
         assert nodes(plan, "Scan parquet") == 3 and "Aggregate" not in plan
+
+
+def test_first_and_late_readings_do_not_race_to_fill_their_cache(spark, feed, plan_of, monkeypatch):
+    write, plans = AppendTable.write, []
+
+    def explain_and_write(table, rows, batch):
+        if "first_in_window" in table.root.path:
+            plans.append(plan_of(rows))
+        write(table, rows, batch)
+
+    monkeypatch.setattr(AppendTable, "write", explain_and_write)
+    lateness.window_first_on_time(spark, feed.add_readings(("a", 0, 1.0)))
+    # The plan behind a cache is final once it has run.
+    assert "InMemoryRelation" in plans[0] and "isFinalPlan=true" in plans[0]
